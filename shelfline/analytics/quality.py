@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.feeds.catalog import RECENCY, daily_stats, is_stub, with_appid
 from shelfline.feeds.detail_responses import open_envelopes
-from shelfline.functions.literals import is_literal
+from shelfline.functions.literals import as_json
 from shelfline.functions.nested import is_complete, json_kind
 from shelfline.functions.text import GAP_TEXTS, is_gap
 from shelfline.operators.frames import latest_day, stack
@@ -35,25 +36,37 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
-def stacked_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack two named frames by column name and count, in one scan, the values of every column."""
-    stacked = stack(frames.values())
-    profiles = []
-    for field in stacked.schema:
-        sources = [name for name, frame in frames.items() if field.name in frame.columns]
+def _column_counts(frame: DataFrame, stacked: T.StructType) -> DataFrame:
+    """What one frame adds to each column of the stack, from a single scan of the columns it has."""
+
+    def counts(field: T.StructField) -> Column:
+        is_own = field.name in frame.columns
         values = F.col(f"`{field.name}`")
-        gap_texts = F.count_if(values.isin(*GAP_TEXTS)) if field.dataType == TEXT else F.lit(0).cast("bigint")
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(sources[0] if len(sources) == 1 else "both").alias("found_in"),
-                F.count("*").alias("row_count"),
-                F.count(values).alias("non_null_count"),
-                gap_texts.alias("gap_text_count"),
-            )
+        gap_texts = F.count_if(values.isin(*GAP_TEXTS)) if is_own and field.dataType == TEXT else F.lit(0)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            (F.count(values) if is_own else F.lit(None)).alias("values"),
+            gap_texts.alias("gap_texts"),
         )
-    return stacked.agg(F.array(*profiles).alias("profiles")).select(F.inline_outer("profiles"))
+
+    totals = frame.agg(F.count("*").alias("rows"), F.array(*map(counts, stacked)).alias("columns"))
+    return totals.select("rows", F.inline_outer("columns"))
+
+
+def stacked_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the values of every column that two named frames have when they are stacked by column name.
+
+    The stack only supplies the schema. Counting each frame by itself spares it the other's null columns.
+    """
+    stacked = stack(frames.values()).schema
+    parts = stack(_column_counts(frame, stacked).withColumn("feed", F.lit(name)) for name, frame in frames.items())
+    return parts.groupBy("column_name", "data_type").agg(
+        F.when(F.count("values") > 1, "both").otherwise(F.max_by("feed", "values")).alias("found_in"),
+        F.sum("rows").alias("row_count"),
+        F.sum("values").alias("non_null_count"),
+        F.sum("gap_texts").alias("gap_text_count"),
+    )
 
 
 def nested_text_classes(details: DataFrame, columns: Sequence[str] = CHILD_COLUMNS) -> DataFrame:
@@ -63,7 +76,7 @@ def nested_text_classes(details: DataFrame, columns: Sequence[str] = CHILD_COLUM
         F.array(*columns),
         lambda text: F.when(is_gap(text), "gap")
         .when(is_complete(text, single_quotes=True), "strict")
-        .when(is_literal(text), "literal_only")
+        .when(as_json(text).isNotNull(), "literal_only")
         .otherwise("broken"),
     )
     records = details.select("record_id", "snapshot_date", verdicts.alias("verdicts")).distinct()

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import daily_stats
 from shelfline.functions.dates import week_start
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8 percent.
@@ -61,7 +60,7 @@ def heavy_publishers(stats: DataFrame, share: float = 0.01) -> DataFrame:
 def approx_weekly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per day, then estimate distinct apps, developers and publishers from the summaries."""
     summaries = daily_summaries(read_table(spark, data_dir, "app_stats"))
-    return distinct_counts(overwrite_table(summaries, scratch_folder(spark, "daily-summaries")))
+    return distinct_counts(Lake.scratch(spark).overwrite("daily_summaries", summaries))
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.ordering import number_rows
-from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
+from shelfline.schemas import NUMBERED_LISTS
 
 BATCH_SIZE = 100
 LIST = ["collector_id", "list_date"]
 ENTRY_ORDER = ["appid", "name"]
-NUMBERED_LIST = struct_of(collector_id=BIGINT, list_date=DATE, list_pos=BIGINT, appid=BIGINT, name=TEXT)
 
 
 def list_of_snapshot() -> list[Column]:
@@ -20,4 +19,4 @@ def list_of_snapshot() -> list[Column]:
 def number_lists(entries: DataFrame) -> DataFrame:
     """Number each list by id, then name. Repeats and nulls stay, and every partition comes out sorted."""
     numbered = number_rows(entries.select(*LIST, *ENTRY_ORDER), LIST, ENTRY_ORDER, "list_pos")
-    return numbered.select(*NUMBERED_LIST.names).sortWithinPartitions("list_date", "collector_id", "list_pos")
+    return numbered.select(*NUMBERED_LISTS.names).sortWithinPartitions("list_date", "collector_id", "list_pos")

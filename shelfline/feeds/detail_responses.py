@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_start
-from shelfline.functions.nested import read_variant, typed
+from shelfline.functions.nested import opens_nested, read_complete, typed
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT
@@ -21,12 +21,14 @@ def is_throttled() -> Column:
     return F.col("body").eqNullSafe(THROTTLED_BODY)
 
 
+def weekly_answers(responses: DataFrame) -> DataFrame:
+    """The responses that are answers, each with the Monday of its week as ``snapshot_date``."""
+    return responses.where(~is_throttled()).withColumn("snapshot_date", week_start("fetched_at"))
+
+
 def last_answers(responses: DataFrame) -> DataFrame:
-    """The last answer per collector, week (``snapshot_date``, its Monday) and app, still undecoded."""
-    answers = responses.where(~is_throttled()).select(
-        "collector_id", week_start("fetched_at").alias("snapshot_date"), "appid", "name", "body", "fetched_at", "fetch_id"
-    )
-    return latest_per_key(answers, [*RUN, "appid"], ["fetched_at", "fetch_id"])
+    """The last answer per collector, week and app, still undecoded."""
+    return latest_per_key(weekly_answers(responses).drop("http_status"), [*RUN, "appid"], ["fetched_at", "fetch_id"])
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
 
     The outcome is ``rate_limited``, ``detail``, ``refused`` or ``unreadable``. No body raises an error.
     """
-    envelope = F.try_element_at(read_variant("body", "map<string,variant>"), F.col("appid").cast("string"))
+    members = F.when(opens_nested("body"), read_complete("body", "map<string,variant>"))
+    envelope = F.try_element_at(members, F.col("appid").cast("string"))
     success = typed(F.try_variant_get("envelope", "$.success", "variant"), FLAG)
     data = F.when(success, F.try_variant_get("envelope", "$.data", "map<string,variant>"))
     outcome = (

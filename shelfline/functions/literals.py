@@ -1,10 +1,11 @@
 """Reading nested values that were stored as printed Python lists and dicts.
 
-Such text differs from JSON in its quotes, three bare words and a few escapes, so it is respelled with
-regular expressions and handed to Spark's JSON reader; no Python runs per row. Syntax that printing
-decoded JSON never yields (tuples, sets, keys that aren't strings, string prefixes) is unreadable.
+Such text differs from JSON in its quotes, three bare words and a few escapes, so it is respelled and
+handed to Spark's JSON reader; no Python runs per row. Syntax that printing decoded JSON never yields
+(tuples, sets, keys that aren't strings, string prefixes) is unreadable.
 
-All patterns are possessive, which keeps them linear and free of recursion on texts of any length.
+Plain replacements do for most texts. Only the rest is taken apart by regular expressions, which are all
+possessive, and so linear and free of recursion on texts of any length.
 """
 
 import json
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import ColumnOrName, as_column, let
-from shelfline.functions.nested import is_complete, read_variant, typed
+from shelfline.functions.nested import opens_nested, read_complete, typed
 
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _JSON_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'''
@@ -23,6 +24,7 @@ _ONLY_JSON_TOKENS = rf"""\A(?:{_JSON_STRING}|[^'",NTF]++|{_INNER_COMMA})*+\z"""
 _ONLY_PYTHON_TOKENS = rf"(?s)\A(?:{_STRING}|[\[{{](?!\s*+,)|[-+.0-9eE\]}},:\s]++|None|True|False)*+\z"
 _RAW_CONTROL = r"[\x01-\x09\x0b\x0c\x0e-\x1f]"
 _ESCAPE_OR_RUN = r"(?s)\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)|[^\\\x00-\x1f]++|."
+_NO_FRACTIONS = r"\A(?:(?>[^.]+)|\.(?![-0-9E]++[,\]}]))*+\z"
 
 # Python's bare words with their JSON spelling.
 _BARE_WORDS = {"None": "null", "True": "true", "False": "false"}
@@ -51,7 +53,7 @@ def _replace_outside_strings(text: Column, target: str, other_text: str, replace
     return F.regexp_replace(text, rf"(?s)\G((?:{_STRING}|{other_text})*+){target}", "$1" + replacement)
 
 
-def _respell(text: Column) -> Column:
+def _respell_by_token(text: Column) -> Column:
     """JSON as it is, a Python literal as JSON with its own quotes, and null for a mix of the two."""
     pieces = F.regexp_extract_all(text, F.lit(_ESCAPE_OR_RUN), 0)
     escaped = F.array_join(F.transform(pieces, _respell_escape), "")
@@ -62,15 +64,33 @@ def _respell(text: Column) -> Column:
     return F.when(text.rlike(_ONLY_JSON_TOKENS), text).when(text.rlike(_ONLY_PYTHON_TOKENS), respelled)
 
 
-def is_literal(text: ColumnOrName) -> Column:
-    """Whether the text is a complete list or object, as JSON or as a Python literal. Never null."""
-    return let(_respell(as_column(text)), lambda respelled: is_complete(respelled, single_quotes=True))
+def _respell_blindly(text: Column) -> Column:
+    """A literal without escapes as JSON with its own quotes; otherwise null, or text that is no JSON.
+
+    Bare words are replaced wherever they stand, with a tab after them. Between values a tab is white
+    space, but inside a string it is an error, so a string that was altered is never read.
+    """
+    respelled, is_simple = text, ~text.contains("\\")
+    for word, spelling in _BARE_WORDS.items():
+        respelled = F.replace(respelled, F.lit(word), F.lit(f"{spelling}\t"))
+        is_simple &= ~text.contains(spelling)
+    return F.when(is_simple, respelled)
+
+
+def _read(text: ColumnOrName, shape: str) -> Column:
+    respellings = (_respell_blindly(as_column(text)), _respell_by_token(as_column(text)))
+    attempts = [read_complete(respelled, shape, single_quotes=True) for respelled in respellings]
+    return F.when(opens_nested(text), F.coalesce(*attempts))
+
+
+def as_json(text: ColumnOrName) -> Column:
+    """A complete list or object, be it JSON or a Python literal, as JSON of the same value; else null."""
+    return _read(text, "string")
 
 
 def read_literal(text: ColumnOrName, schema: T.DataType) -> Column:
     """Read JSON or a Python literal under ``schema``. Unreadable text and mistyped parts hold nulls."""
-    value = let(_respell(as_column(text)), lambda respelled: read_variant(respelled, single_quotes=True))
-    return let(value, lambda variant: typed(variant, schema))
+    return let(_read(text, "variant"), lambda variant: typed(variant, schema))
 
 
 def _quote(text: Column) -> Column:
@@ -86,18 +106,14 @@ def _requote_token(token: Column) -> Column:
     return F.when(token.rlike(r"\A['\"]"), _quote(decoded)).otherwise(token)
 
 
-def _requote(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(rf"""(?s){_STRING}|[^'"]++"""), 0)
-    is_plain = ~text.contains('"') & ~text.contains("\\")
-    swapped = F.replace(text, F.lit("'"), F.lit('"'))
-    return F.when(is_plain, swapped).otherwise(F.array_join(F.transform(tokens, _requote_token), ""))
-
-
-def literal_to_json(text: ColumnOrName) -> Column:
-    """A complete list or object as compact JSON, with its order and digits kept; null for other text."""
+def as_canonical_json(text: ColumnOrName) -> Column:
+    """``as_json`` in one fixed spelling: no white space, order and digits kept, and the fewest escapes."""
+    tokens = F.regexp_extract_all(_respell_by_token(as_column(text)), F.lit(rf"""(?s){_STRING}|[^'"\s]++"""), 0)
+    by_token = F.array_join(F.transform(tokens, _requote_token), "")
 
-    def compact(respelled: Column) -> Column:
-        unspaced = F.regexp_replace(respelled, rf"({_STRING})|\s++", "$1")
-        return F.when(is_complete(respelled, single_quotes=True), let(unspaced, _requote))
+    def canonical(written: Column) -> Column:
+        # Spark's own spelling differs only in fractions and in what it escapes by code point.
+        is_canonical = ~written.contains("\\u") & written.rlike(_NO_FRACTIONS)
+        return F.when(written.isNull() | is_canonical, written).otherwise(by_token)
 
-    return let(_respell(as_column(text)), compact)
+    return let(as_json(text), canonical)

@@ -15,22 +15,25 @@ from shelfline.functions.columns import ColumnOrName, as_column, let
 _VARIANT_KINDS = {T.StringType(): "STRING", T.LongType(): "BIGINT", T.BooleanType(): "BOOLEAN"}
 
 
-def _parse_framed(text: Column, members: str, single_quotes: bool) -> Column:
-    # Gaps and error pages are turned away unparsed: a parse that fails costs an exception.
-    opens = text.rlike(r"\A\s*[\[{]")
-    framed = F.when(opens, F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')))
+def opens_nested(text: ColumnOrName) -> Column:
+    """Whether the text starts like a list or object. Other text is best not parsed: failing costs an exception."""
+    return as_column(text).rlike(r"\A\s*[\[{]")
+
+
+def _parse_framed(text: ColumnOrName, members: str, single_quotes: bool) -> Column:
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
     return F.from_json(framed, members, options)
 
 
 def is_complete(text: ColumnOrName, single_quotes: bool = False) -> Column:
     """Whether the text is one complete JSON list or object. Never null, and no value is built."""
-    return _parse_framed(as_column(text), "complete boolean", single_quotes)["complete"].isNotNull()
+    return opens_nested(text) & _parse_framed(text, "complete boolean", single_quotes)["complete"].isNotNull()
 
 
-def read_variant(text: ColumnOrName, shape: str = "variant", single_quotes: bool = False) -> Column:
-    """A complete JSON list or object as a variant or a map of variants; null for any other text."""
-    frame = _parse_framed(as_column(text), f"value {shape}, complete boolean", single_quotes)
+def read_complete(text: ColumnOrName, shape: str, single_quotes: bool = False) -> Column:
+    """One complete JSON value as the SQL type ``shape``; null for any other text."""
+    frame = _parse_framed(text, f"value {shape}, complete boolean", single_quotes)
     return let(frame, lambda parsed: F.when(parsed["complete"], parsed["value"]))
 
 

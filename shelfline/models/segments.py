@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import newest_stats
-from shelfline.sources.scratch import materialize_counted, scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize_counted
 from shelfline.sources.tables import read_table
 
 MEASURES = ("positive", "negative", "ccu", "average_forever", "average_2weeks")
@@ -15,18 +15,25 @@ _APPS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 4
 
 
-def segment_apps(stats: DataFrame, centres_dir: str, segments: int = 6, seed: int = 1) -> DataFrame:
+def _standardized(apps: DataFrame) -> DataFrame:
+    """Add ``features``: the measures scaled to mean 0 and variance 1, or 0 where all apps agree."""
+    # The last digits of a distributed sum vary from run to run, and must not reach the points.
+    moments = apps.agg(*[F.array(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in MEASURES]).first()
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, moments)
+    ]
+    return apps.withColumn("features", array_to_vector(F.array(*scaled)))
+
+
+def segment_apps(stats: DataFrame, lake: Lake, segments: int = 6, seed: int = 1) -> DataFrame:
     """Assign each app a segment by k-means on the standardized logarithms of its ``MEASURES``.
 
-    Each segment's size and centre, in the measures' own units, are written to ``centres_dir``.
+    Each segment's size and centre, in the measures' own units, go to the table ``segment_centres``.
     """
     complete = newest_stats(stats, *MEASURES).where(" and ".join(f"{name} >= 0" for name in MEASURES))
     apps, count = materialize_counted(complete.select("appid", *[F.log1p(name).alias(name) for name in MEASURES]))
     if count:
-        # The last digits of a distributed sum vary from run to run, and must not reach the points.
-        moments = apps.agg(*[F.array(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in MEASURES])
-        scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, moments.first())]
-        points = apps.withColumn("features", array_to_vector(F.array(*scaled)))
+        points = _standardized(apps)
         # Starting centres are drawn by partition and position, so both are made to depend on the data alone.
         partitions = max(_MIN_PARTITIONS, count // _APPS_PER_PARTITION)
         arranged = points.repartition(partitions, "appid").sortWithinPartitions("appid")
@@ -35,10 +42,10 @@ def segment_apps(stats: DataFrame, centres_dir: str, segments: int = 6, seed: in
         assigned = apps.withColumn("segment", F.lit(0))
 
     centre = [F.expm1(F.avg(name)).alias(name) for name in MEASURES]
-    overwrite_table(assigned.groupBy("segment").agg(F.count("*").alias("app_count"), *centre), centres_dir)
+    lake.overwrite("segment_centres", assigned.groupBy("segment").agg(F.count("*").alias("app_count"), *centre))
     return assigned.select("appid", "segment")
 
 
 def app_engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the catalog into six segments of apps with similar engagement."""
-    return segment_apps(read_table(spark, data_dir, "app_stats"), scratch_folder(spark, "segment-centres"))
+    return segment_apps(read_table(spark, data_dir, "app_stats"), Lake.scratch(spark))

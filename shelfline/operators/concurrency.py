@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_ACTIONS_AT_ONCE = 5
 
-
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
+def for_each(
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result], at_once: int = 5
+) -> list[Result]:
     """Run ``action`` for every item and return the results in order. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each action gets its own copy of the job group and other local properties, which Spark alters.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

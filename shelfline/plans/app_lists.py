@@ -1,13 +1,12 @@
 """Storing the daily app lists, through which the stats feed drives the details feed."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.feeds.app_lists import ENTRY_ORDER, LIST, NUMBERED_LIST, list_of_snapshot, number_lists
-from shelfline.operators.frames import empty_frame
+from shelfline.feeds.app_lists import ENTRY_ORDER, LIST, list_of_snapshot, number_lists
 from shelfline.operators.joins import without
-from shelfline.sources import files
 from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_tables
 
@@ -16,41 +15,29 @@ class MissingAppList(FileNotFoundError):
     """The details job was started for a day on which the stats job has not run."""
 
 
-def _day_folder(lake: Lake, day: dt.date) -> str:
-    return f"{lake.app_lists}/list_date={day}"
-
-
-def write_day_lists(snapshot: DataFrame, lake: Lake, day: dt.date) -> None:
-    """Replace a day's lists by those of its stats snapshot. An empty snapshot gives an empty list."""
-    lists = number_lists(snapshot.select(*list_of_snapshot(), *ENTRY_ORDER))
-    lists.drop("list_date").write.mode("overwrite").parquet(_day_folder(lake, day))
+def write_lists(snapshots: DataFrame, lake: Lake, days: Sequence[dt.date]) -> None:
+    """Replace the lists of ``days`` by those of their stats snapshots. An empty snapshot gives an empty list."""
+    lists = number_lists(snapshots.select(*list_of_snapshot(), *ENTRY_ORDER))
+    lake.app_lists().replace_days(lists, days, {day.isoformat(): "listed" for day in days})
 
 
 def read_day_lists(lake: Lake, day: dt.date) -> DataFrame:
     """The lists that were written for a day."""
-    folder = _day_folder(lake, day)
-    if not files.exists(lake.spark, folder):
-        raise MissingAppList(f"no app list at {folder}: run the stats job for {day} first")
-    stored = lake.spark.read.schema(NUMBERED_LIST).option("basePath", lake.app_lists).parquet(folder)
-    return stored.select(*NUMBERED_LIST.names)
-
-
-def read_lists(lake: Lake) -> DataFrame:
-    """All lists in the lake."""
-    if not files.exists(lake.spark, lake.app_lists):
-        return empty_frame(lake.spark, NUMBERED_LIST)
-    return lake.spark.read.schema(NUMBERED_LIST).parquet(lake.app_lists).select(*NUMBERED_LIST.names)
+    lists = lake.app_lists()
+    if day.isoformat() not in lists.progress and day not in lists.days():
+        raise MissingAppList(f"{lists.root} has no app list of {day}: run the stats job for that day first")
+    return lists.read_days([day])
 
 
 def build_missing_lists(stats: DataFrame, known_lists: DataFrame, lake: Lake) -> None:
     """Add a list for every stats snapshot that has none, either in ``known_lists`` or in the lake."""
-    existing = known_lists.select(*LIST).union(read_lists(lake).select(*LIST))
-    entries = without(stats.select(*list_of_snapshot(), *ENTRY_ORDER), existing, LIST)
-    number_lists(entries).write.mode("append").partitionBy("list_date").parquet(lake.app_lists)
+    lists = lake.app_lists()
+    existing = known_lists.select(*LIST).union(lists.read().select(*LIST))
+    lists.append(number_lists(without(stats.select(*list_of_snapshot(), *ENTRY_ORDER), existing, LIST)))
 
 
 def app_list_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sorted app lists that the stats history still lacks, and return them as stored."""
     lake = Lake.scratch(spark)
     build_missing_lists(*read_tables(spark, data_dir, "app_stats", "app_lists"), lake)
-    return read_lists(lake)
+    return lake.app_lists().read()

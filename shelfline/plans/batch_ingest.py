@@ -4,22 +4,23 @@ A batch is a number on its rows rather than a file of its own, which would mean
 Each sitting writes to folders that carry its number and logs its checkpoints last. One that dies
 before that leaves nothing that is read, and the next one writes over it::
 
-    root/batches/snapshot_date=<Monday>/sitting=<n>/
-    root/remaining_apps/<n>/
-    root/checkpoints/
+    ingest/batches/snapshot_date=<Monday>/sitting=<n>/
+    ingest/remaining_apps/<n>/
+    ingest/checkpoints/
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, open_envelopes
+from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, open_envelopes, weekly_answers
 from shelfline.operators.frames import empty_frame
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.latest import latest_per_key
 from shelfline.operators.ordering import batch_of, number_rows
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, INT, LOCAL_TIME, TEXT, struct_of
-from shelfline.sources.scratch import materialize_counted, scratch_folder
+from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize_counted
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 
@@ -30,11 +31,11 @@ CHECKPOINT = struct_of(_RUN, sitting=INT, logged_at=LOCAL_TIME, list_path=TEXT,
 
 
 class BatchIngest:
-    """The batches, remaining lists and checkpoint log under ``root``. A run is a collector's week."""
+    """The batches, remaining lists and checkpoint log of a lake. A run is a collector's week."""
 
-    def __init__(self, spark: SparkSession, root: str, batch_size: int = BATCH_SIZE):
-        self.spark, self.root, self.batch_size = spark, root, batch_size
-        self._log = VersionedTable(spark, f"{root}/checkpoints", CHECKPOINT)
+    def __init__(self, lake: Lake, batch_size: int = BATCH_SIZE):
+        self.spark, self.root, self.batch_size = lake.spark, lake.path("ingest"), batch_size
+        self._log = VersionedTable(lake.spark, f"{self.root}/checkpoints", CHECKPOINT)
 
     def checkpoints(self) -> DataFrame:
         """The newest checkpoint of every run that was started."""
@@ -58,14 +59,13 @@ class BatchIngest:
 
         A run's queue is fixed when it starts, so a finished run is never opened again.
         """
-        answers = last_answers(responses)
         is_due = F.lit(True) if max_batches is None else F.col("batch_num") < F.col("next_batch") + max_batches
-        queue, queued = materialize_counted(self._queue(answers).withColumn("due", is_due))
+        queue, queued = materialize_counted(self._queue(responses).withColumn("due", is_due))
         if not queued:
             return
         sitting = self._log.version + 1
 
-        due = queue.where("due").join(answers, [*RUN, "appid"])
+        due = queue.where("due").join(last_answers(responses), [*RUN, "appid"])
         records = as_text_records(open_envelopes(due), *QUEUE.names, F.lit(sitting).alias("sitting"))
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date", "sitting").parquet(f"{self.root}/batches")
@@ -78,12 +78,12 @@ class BatchIngest:
             F.count_if(~F.col("due")).alias("remaining"),
             F.coalesce(F.min(F.when(~F.col("due"), F.col("batch_num"))), F.max("batch_num")).alias("next_batch"),
         )
-        self._log.overwrite(self._log.read().unionByName(checkpoints))
+        self._log.append(checkpoints)
 
-    def _queue(self, answers: DataFrame) -> DataFrame:
+    def _queue(self, responses: DataFrame) -> DataFrame:
         """The open entries of all runs, each with its batch and the batch its run goes on with."""
         checkpoints = self.checkpoints()
-        unstarted = without(answers.select(*RUN, "appid"), checkpoints, RUN)
+        unstarted = without(weekly_answers(responses).select(*RUN, "appid").distinct(), checkpoints, RUN)
         batch_num = batch_of("position", self.batch_size).cast("int")
         fresh = number_rows(unstarted, RUN, ["appid"], "position").select(
             *RUN, "appid", batch_num.alias("batch_num"), F.lit(1).alias("next_batch")
@@ -97,8 +97,8 @@ class BatchIngest:
 def details_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed responses with a stop after the first batch and a restart; return the batches."""
     responses = read_table(spark, data_dir, "detail_payloads")
-    root = scratch_folder(spark, "batches")
-    BatchIngest(spark, root).run(responses, max_batches=1)
-    restarted = BatchIngest(spark, root)
+    lake = Lake.scratch(spark)
+    BatchIngest(lake).run(responses, max_batches=1)
+    restarted = BatchIngest(lake)
     restarted.run(responses)
     return restarted.batches()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfline.functions.dates import dated_name, day_of, monday_of, week_start
 from shelfline.operators.frames import latest_day
 from shelfline.operators.joins import lookup
 from shelfline.operators.ordering import batch_of
-from shelfline.plans.app_lists import read_day_lists, read_lists
+from shelfline.plans.app_lists import read_day_lists
 from shelfline.plans.details_job import WEEK, load_details_tables
 from shelfline.plans.stats_job import run_stats_job
 from shelfline.schemas import BIGINT, DETAIL_FIELDS, TEXT, struct_of
@@ -24,7 +25,9 @@ from shelfline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 # Stored beside each record of a list-driven snapshot: the entry it answers, and how.
-_RECEIPT = struct_of(collector_id=BIGINT, list_pos=BIGINT, outcome=TEXT, identity=struct_of(store_appid=BIGINT, name=TEXT))
+_RECEIPT = struct_of(
+    collector_id=BIGINT, list_pos=BIGINT, outcome=TEXT, identity=struct_of(store_appid=BIGINT, name=TEXT)
+)
 
 
 def _batch_num() -> Column:
@@ -47,18 +50,19 @@ def run_listed_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_
     load_details_tables(read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week), warehouse, week)
 
 
+def _run_once(lake: Lake, step: str, run: Callable[[], object]) -> None:
+    if lake.is_done(step):
+        log.info("%s is already complete", step)
+    else:
+        run()
+        lake.mark_done(step)
+
+
 def run_both_feeds(stats_dir: str, details_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date) -> None:
     """Run both feeds in order. A feed that is complete for its day or week is skipped."""
-    steps = {
-        dated_name("stats", run_date): lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]),
-        dated_name("details", monday_of(run_date)): lambda: run_listed_details_job(details_dir, lake, warehouse, run_date),
-    }
-    for step, run in steps.items():
-        if lake.is_done(step):
-            log.info("%s is already complete", step)
-        else:
-            run()
-            lake.mark_done(step)
+    _run_once(lake, dated_name("stats", run_date), lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]))
+    details_step = dated_name("details", monday_of(run_date))
+    _run_once(lake, details_step, lambda: run_listed_details_job(details_dir, lake, warehouse, run_date))
 
 
 def entry_outcomes(lists: DataFrame, lake: Lake) -> DataFrame:
@@ -77,4 +81,4 @@ def both_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_date = latest_day(read_table(spark, data_dir, "stats_pages").where(F.weekday("snapshot_date") == 0))
     if run_date:
         run_both_feeds(data_dir, data_dir, lake, lake.warehouse(), run_date)
-    return entry_outcomes(read_lists(lake), lake)
+    return entry_outcomes(lake.app_lists().read(), lake)

@@ -6,17 +6,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources.scratch import materialize
+from shelfline.operators.layout import ROWS_PER_FILE, DailyLayout
 from shelfline.sources.versioned import DatedTable
 from shelfline.sources.warehouse import RowCountMismatch
 
-ROWS_PER_FILE = 4_000_000
-
 
 def _rows_and_files(stored: DataFrame, moment: str) -> DataFrame:
-    per_file = stored.select("snapshot_date", F.input_file_name().alias("file")).groupBy("snapshot_date", "file").count()
-    return per_file.groupBy("snapshot_date").agg(
-        F.sum("count").alias(f"rows_{moment}"), F.count("*").alias(f"files_{moment}")
+    located = stored.select("snapshot_date", F.input_file_name().alias("file"))
+    return (
+        located.groupBy("snapshot_date", "file")
+        .count()
+        .groupBy("snapshot_date")
+        .agg(F.sum("count").alias(f"rows_{moment}"), F.count("*").alias(f"files_{moment}"))
     )
 
 
@@ -30,25 +31,21 @@ def compact_history(
     """
     days = history.days() if days is None else list(days)
     stored = history.read_days(days)
-    unnumbered = F.isnull("record_id")
-    records = stored.groupBy("snapshot_date").agg((F.count_distinct("record_id") + F.count_if(unnumbered)).alias("records"))
-    before = materialize(_rows_and_files(stored, "before").join(records, "snapshot_date"))
+    layout = DailyLayout(stored, rows_per_file)
 
     def verify(written: DataFrame) -> None:
-        counted = before.join(written.groupBy("snapshot_date").count(), "snapshot_date", "left")
-        wrong = counted.where(~F.col("records").eqNullSafe(F.col("count"))).first()
-        if wrong:
-            raise RowCountMismatch(f"{wrong.snapshot_date}: wrote {wrong['count']} rows for {wrong.records} records")
+        rows_per_day = dict(written.groupBy("snapshot_date").count().collect())
+        for day, records in layout.records_per_day.items():
+            if rows_per_day.get(day) != records:
+                raise RowCountMismatch(f"{day}: wrote {rows_per_day.get(day, 0)} rows for {records} records")
 
-    unique = stored.where(~unnumbered).distinct().union(stored.where(unnumbered))
-    file_no = F.pmod(F.xxhash64("record_id", "collector_id", "page", "appid"), F.ceil(F.col("records") / rows_per_file))
-    # ``before`` has one row per day.
-    laid_out = unique.join(F.broadcast(before), "snapshot_date").repartition("snapshot_date", file_no)
-    history.replace_days(laid_out.select(*stored.columns), days, verify=verify)
+    history.replace_days(layout.arrange(stored), days, verify=verify)
 
     compacted = history.read_days(days)
     content = compacted.groupBy("snapshot_date").agg(
         F.count_distinct("appid").alias("app_count"), F.sum("ccu").alias("ccu_sum")
     )
-    report = before.join(_rows_and_files(compacted, "after"), "snapshot_date").join(content, "snapshot_date")
-    return report.select("snapshot_date", "rows_before", "rows_after", "app_count", "ccu_sum", "files_before", "files_after")
+    sizes = _rows_and_files(stored, "before").join(_rows_and_files(compacted, "after"), "snapshot_date")
+    return sizes.join(content, "snapshot_date").select(
+        "snapshot_date", "rows_before", "rows_after", "app_count", "ccu_sum", "files_before", "files_after"
+    )

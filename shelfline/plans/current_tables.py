@@ -13,7 +13,8 @@ from shelfline.feeds.catalog import RECENCY, is_stub, with_appid
 from shelfline.functions.dates import day_of, week_start
 from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, FLAG, STATS_FIELDS, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.sources.lake import Lake
+from shelfline.sources.loads import split_into_loads
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 
@@ -38,51 +39,39 @@ def merge_details(current: DataFrame, load: DataFrame) -> DataFrame:
 
 
 def _merge_loads(
-    table: VersionedTable,
-    rows: DataFrame,
-    load_of_row: Column,
-    is_in_load: Callable[[Column], Column],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Merge and commit one load after the other, oldest first. A load is named by a date.
-
-    Each commit notes the load's size, so a restart skips what was merged but takes up a load that has
+    table: VersionedTable, rows: DataFrame, day: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge and commit the load of each ``day``, oldest first, and return the table.
+
+    Each commit notes the load's extent, so a restart skips what was merged but takes up a load that has
     since grown by late rows.
     """
-    loads = rows.groupBy(load_of_row).agg(F.count("*"), F.max("record_id")).collect()
-    for day, size, last_record in sorted(loads):
-        name, extent = day.isoformat(), f"{size} rows up to record {last_record}"
-        if table.progress.get(name) != extent:
-            table.overwrite(merge(table.read(), rows.where(is_in_load(F.lit(day)))), {name: extent})
-
-
-def upsert_stats(stats: DataFrame, root: str) -> DataFrame:
-    """Merge stats rows into the table at ``root``, a week of ``written_at`` at a time, and return it."""
+    for load in split_into_loads(rows, day, "record_id"):
+        name = load.day.isoformat()
+        if table.progress.get(name) != load.extent:
+            table.overwrite(merge(table.read(), rows.where(load.condition)), {name: load.extent})
+    return table.read()
 
-    def is_written_in_week(monday: Column) -> Column:
-        # A range, unlike a comparison of week starts, is pushed down to the scan.
-        return day_of("written_at").between(monday, F.date_add(monday, 6))
 
-    table = VersionedTable(stats.sparkSession, root, CURRENT_STATS)
-    _merge_loads(table, stats, week_start("written_at"), is_written_in_week, merge_stats)
-    return table.read()
+def upsert_stats(stats: DataFrame, lake: Lake) -> DataFrame:
+    """Merge stats rows into the table ``current_stats``, a week of ``written_at`` at a time, and return it."""
+    return _merge_loads(lake.versioned("current_stats", CURRENT_STATS), stats, week_start("written_at"), merge_stats)
 
 
-def upsert_details(details: DataFrame, root: str) -> DataFrame:
-    """Merge details rows into the table at ``root``, a snapshot at a time, and return it."""
-    table = VersionedTable(details.sparkSession, root, CURRENT_DETAILS)
-    _merge_loads(table, details, F.col("snapshot_date"), lambda day: F.col("snapshot_date") == day, merge_details)
-    return table.read()
+def upsert_details(details: DataFrame, lake: Lake) -> DataFrame:
+    """Merge details rows into the table ``current_details``, a snapshot at a time, and return it."""
+    table = lake.versioned("current_details", CURRENT_DETAILS)
+    return _merge_loads(table, details, F.col("snapshot_date"), merge_details)
 
 
 def stats_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's current stats, merged from the history load by load."""
-    return upsert_stats(read_table(spark, data_dir, "app_stats"), scratch_folder(spark, "current-stats"))
+    return upsert_stats(read_table(spark, data_dir, "app_stats"), Lake.scratch(spark))
 
 
 def details_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's current details record, merged from the weekly snapshots."""
-    current = upsert_details(read_table(spark, data_dir, "app_details"), scratch_folder(spark, "current-details"))
+    current = upsert_details(read_table(spark, data_dir, "app_details"), Lake.scratch(spark))
     return current.select(
         "appid", "record_id", "snapshot_date", "last_checked", "is_stub", "type", "name", "genres", "price_overview"
     )

@@ -2,6 +2,8 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,14 @@ from shelfline.operators.concurrency import for_each
 from shelfline.operators.frames import distinct_days, empty_frame, latest_day, small_frame, stack
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, INT, TEXT, struct_of
 from shelfline.sources.lake import Lake
+from shelfline.sources.loads import split_into_loads
 from shelfline.sources.scratch import materialize
 from shelfline.sources.snapshots import read_snapshots, report_rows, write_snapshots
 from shelfline.sources.tables import read_table, read_tables
 from shelfline.sources.warehouse import Warehouse
 
 WEEK = dt.timedelta(days=7)
+_WEEKS_AT_ONCE = 3
 
 
 def details_table_name(table: DetailsTable, week: dt.date) -> str:
@@ -41,9 +45,23 @@ def load_details_tables(records: DataFrame, warehouse: Warehouse, week: dt.date)
     return rows
 
 
-def run_details_job(
-    data_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date | None = None
-) -> dt.date | None:
+def store_new_records(responses: DataFrame, lake: Lake) -> list[dt.date]:
+    """Decode the responses of each week into its snapshot folder, and return the weeks' Mondays.
+
+    A week is passed over if it has got no response since it was last decoded.
+    """
+    loads = split_into_loads(responses, week_start("fetched_at"), "fetch_id")
+    steps = {f"{dated_name('decoded', load.day)}_{load.extent}": load for load in loads}
+    pending = {step: load.condition for step, load in steps.items() if not lake.is_done(step)}
+    if pending:
+        answers = last_answers(responses.where(reduce(or_, pending.values())))
+        write_snapshots(as_text_records(open_envelopes(answers), *RUN), lake.details)
+        for step in pending:
+            lake.mark_done(step)
+    return [load.day for load in loads]
+
+
+def run_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date | None = None) -> dt.date | None:
     """Decode landed responses into their weeks' snapshots, then load five tables from all snapshots.
 
     With a ``run_date``, anything after its week is left out. Without one, the run is for the week of
@@ -51,17 +69,15 @@ def run_details_job(
     nothing to load.
     """
     responses, archive = read_tables(lake.spark, data_dir, "detail_payloads", "app_details")
-    if run_date:
-        week = monday_of(run_date)
+    week = run_date and monday_of(run_date)
+    if week:
         responses = responses.where(day_of("fetched_at") < week + WEEK)
         archive = archive.where(F.col("snapshot_date") <= week)
-    else:
-        week = latest_day(responses, week_start("fetched_at")) or latest_day(archive, week_start("snapshot_date"))
-        if week is None:
-            return None
-    write_snapshots(as_text_records(open_envelopes(last_answers(responses)), *RUN), lake.details)
-    decoded = read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week)
-    load_details_tables(archive.select(*decoded.columns).union(decoded), warehouse, week)
+    answered_weeks = store_new_records(responses, lake)
+    week = week or max(answered_weeks, default=None) or latest_day(archive, week_start("snapshot_date"))
+    if week:
+        decoded = read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week)
+        load_details_tables(archive.select(*decoded.columns).union(decoded), warehouse, week)
     return week
 
 
@@ -83,10 +99,13 @@ def backfill_details(
         return materialize(frame) if table.value_column and len(pending) > 1 else frame
 
     frames = dict(zip(DETAILS_TABLES, for_each(lake.spark, DETAILS_TABLES, derive_once)))
-    for week in pending:
+
+    def load_week(week: dt.date) -> None:
         known_then = {table: frame.where(F.col("snapshot_date") <= week) for table, frame in frames.items()}
         _load(lake.spark, warehouse, known_then, week)
         lake.mark_done(dated_name("backfill", week))
+
+    for_each(lake.spark, pending, load_week, at_once=_WEEKS_AT_ONCE)
     return weeks
 
 
@@ -98,8 +117,8 @@ def _loaded_values(spark: SparkSession, warehouse: Warehouse, weeks: list[dt.dat
         for table in DETAILS_TABLES:
             name = details_table_name(table, week)
             number = {table.value_column: INT} if table.value_column else {}
-            loaded = warehouse.read(name, struct_of(store_appid=TEXT, **number))
-            frames.append(loaded.withColumnsRenamed(dict.fromkeys(number, "value")).withColumn("table_name", F.lit(name)))
+            loaded = warehouse.read(name, struct_of(store_appid=TEXT, **number)).withColumn("table_name", F.lit(name))
+            frames.append(loaded.withColumnsRenamed(dict.fromkeys(number, "value")))
     return stack(frames)
 
 
@@ -118,11 +137,12 @@ def details_weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tables of every stored week and count the rows and values of each."""
     lake = Lake.scratch(spark)
     weeks = backfill_details(read_table(spark, data_dir, "app_details"), lake, lake.warehouse())
-    has_value = F.when(F.col("table_name").startswith("details_raw_"), F.isnotnull("store_appid"))
+    is_raw = F.col("table_name").startswith("details_raw_")
+    has_value = F.when(is_raw, F.isnotnull("store_appid")).otherwise(F.isnotnull("value"))
     counts = (
         _loaded_values(spark, lake.warehouse(), weeks)
         .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.count_if(has_value.otherwise(F.isnotnull("value"))).alias("value_count"))
+        .agg(F.count("*").alias("row_count"), F.count_if(has_value).alias("value_count"))
     )
     names = [(details_table_name(table, week), week) for week in weeks for table in DETAILS_TABLES]
     tables = small_frame(spark, names, struct_of(table_name=TEXT, run_date=DATE))

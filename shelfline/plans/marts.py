@@ -7,8 +7,7 @@ from shelfline.feeds import catalog
 from shelfline.feeds.children import categories_table, genres_table
 from shelfline.functions.text import comma_list, owners_band, whole_number
 from shelfline.operators.frames import stack
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table, read_tables
 
 _TAG = ["tag_kind", "tag_id"]
@@ -72,13 +71,21 @@ def app_overview(stats: DataFrame, details: DataFrame) -> DataFrame:
     return figures.join(facts, "appid", "left")
 
 
+def write_tag_dimensions(details: DataFrame, lake: Lake) -> DataFrame:
+    """Overwrite the table ``tag_dimensions``, with a folder each for genres and categories, and return it."""
+    return lake.overwrite("tag_dimensions", tag_dimension_rows(details), "tag_kind")
+
+
+def write_app_overview(stats: DataFrame, details: DataFrame, lake: Lake) -> DataFrame:
+    """Overwrite the table ``app_overview`` and return it."""
+    return lake.overwrite("app_overview", app_overview(stats, details))
+
+
 def tag_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the genre and the category dimension, one folder each, and return both."""
-    rows = tag_dimension_rows(read_table(spark, data_dir, "app_details"))
-    return overwrite_table(rows, scratch_folder(spark, "tags"), "tag_kind")
+    """Build the genre and the category dimension, with one agreed description per id."""
+    return write_tag_dimensions(read_table(spark, data_dir, "app_details"), Lake.scratch(spark))
 
 
 def app_overview_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard table that joins both feeds, and return it."""
-    rows = app_overview(*read_tables(spark, data_dir, "app_stats", "app_details"))
-    return overwrite_table(rows, scratch_folder(spark, "overview"))
+    """Build the dashboard table that joins both feeds into one row per app."""
+    return write_app_overview(*read_tables(spark, data_dir, "app_stats", "app_details"), Lake.scratch(spark))

@@ -5,31 +5,30 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import platforms, recommendation_count, release
 from shelfline.functions.dates import written_day
-from shelfline.functions.literals import literal_to_json
+from shelfline.functions.literals import as_canonical_json
 from shelfline.functions.text import gap_to_null, is_gap, text_flag, whole_number
 from shelfline.schemas import NESTED_COLUMNS
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table
 
 
-def migrate_to_json(details: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write each record once, with its nested columns as compact JSON, to ``root/details`` by week.
+def migrate_to_json(details: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Write each record once, with its nested columns as compact JSON, to the table ``details_json`` by week.
 
-    Text that is neither a gap nor convertible becomes null there and is kept in ``root/unconverted``.
+    Text that is neither a gap nor convertible becomes null there and is kept in ``unconverted_text``.
     Returns both tables. That text is first stored in a map beside its record, so that the conversion
     runs once and a stop before the side table is written loses nothing.
     """
     texts = F.array(*NESTED_COLUMNS)
-    converted = details.distinct().withColumn("json", F.transform(texts, lambda text: literal_to_json(text)))
+    converted = details.distinct().withColumn("json", F.transform(texts, as_canonical_json))
     lost = F.zip_with(texts, "json", lambda text, json: F.when(json.isNull() & ~is_gap(text), text))
     unconverted = F.map_filter(F.map_from_arrays(F.lit(NESTED_COLUMNS), lost), lambda _, text: text.isNotNull())
     as_json = {name: F.col("json")[index] for index, name in enumerate(NESTED_COLUMNS)}
     migrated = converted.withColumns({"unconverted": unconverted, **as_json}).drop("json")
 
-    stored = overwrite_table(migrated, f"{root}/details", "snapshot_date")
+    stored = lake.overwrite("details_json", migrated, "snapshot_date")
     side = stored.select("record_id", "snapshot_date", F.explode("unconverted").alias("column_name", "text"))
-    return stored.drop("unconverted"), overwrite_table(side, f"{root}/unconverted")
+    return stored.drop("unconverted"), lake.overwrite("unconverted_text", side)
 
 
 def typed_details(details: DataFrame) -> DataFrame:
@@ -50,13 +49,17 @@ def typed_details(details: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def write_typed_details(details: DataFrame, lake: Lake) -> DataFrame:
+    """Overwrite the table ``details_typed``, which has a folder per week, and return it."""
+    return lake.overwrite("details_typed", typed_details(details), "snapshot_date")
+
+
 def nested_text_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the stored snapshots from Python literals to JSON and return the converted columns."""
-    migrated, _ = migrate_to_json(read_table(spark, data_dir, "app_details"), scratch_folder(spark, "json"))
+    migrated, _ = migrate_to_json(read_table(spark, data_dir, "app_details"), Lake.scratch(spark))
     return migrated.select("record_id", *NESTED_COLUMNS)
 
 
 def details_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed details table by week and return it."""
-    typed = typed_details(read_table(spark, data_dir, "app_details"))
-    return overwrite_table(typed, scratch_folder(spark, "typed"), "snapshot_date")
+    """Turn the all-text details snapshots into a typed table."""
+    return write_typed_details(read_table(spark, data_dir, "app_details"), Lake.scratch(spark))

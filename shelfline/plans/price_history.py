@@ -9,9 +9,8 @@ from shelfline.feeds.catalog import daily_stats
 from shelfline.functions.text import whole_number
 from shelfline.operators.frames import latest_day
 from shelfline.schemas import BIGINT, DATE, INT, struct_of
-from shelfline.sources.scratch import scratch_folder
+from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table
-from shelfline.sources.versioned import VersionedTable
 
 _TERMS = ["price", "initialprice", "discount"]
 PRICE_HISTORY = struct_of(
@@ -26,7 +25,7 @@ def extend_versions(versions: DataFrame, stats: DataFrame) -> DataFrame:
     build and a daily merge. Closed versions aren't shuffled.
     """
     observed = daily_stats(stats, *[whole_number(name).alias(name) for name in _TERMS]).dropna(subset=_TERMS)
-    days = observed.select("appid", F.col("snapshot_date").alias("valid_from"), *_TERMS, F.lit(1).alias("observed_days"))
+    days = observed.withColumnRenamed("snapshot_date", "valid_from").withColumn("observed_days", F.lit(1))
     spans = versions.where(F.isnull("valid_to")).unionByName(days, allowMissingColumns=True)
 
     in_order = Window.partitionBy("appid").orderBy("valid_from")
@@ -41,12 +40,12 @@ def extend_versions(versions: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def update_price_history(stats: DataFrame, root: str, until: dt.date | None = None) -> DataFrame:
-    """Merge the days after those stored at ``root``, up to ``until`` or the latest, and return the history.
+def update_price_history(stats: DataFrame, lake: Lake, until: dt.date | None = None) -> DataFrame:
+    """Merge the days after those in the table ``price_history``, up to ``until`` or the latest, and return it.
 
     A merged day is final; ``until`` holds back days for which late rows are still expected.
     """
-    table = VersionedTable(stats.sparkSession, root, PRICE_HISTORY)
+    table = lake.versioned("price_history", PRICE_HISTORY)
     merged = table.progress.get("last_day")
     fresh = stats.where(F.col("snapshot_date") > F.lit(merged).cast("date")) if merged else stats
     last_day = latest_day(fresh.where(F.col("snapshot_date") <= until) if until else fresh)
@@ -58,8 +57,8 @@ def update_price_history(stats: DataFrame, root: str, until: dt.date | None = No
 
 def price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price history of all days but the latest, then merge the latest day into it."""
-    stats, root = read_table(spark, data_dir, "app_stats"), scratch_folder(spark, "price-history")
+    stats, lake = read_table(spark, data_dir, "app_stats"), Lake.scratch(spark)
     last_day = latest_day(stats)
     if last_day:
-        update_price_history(stats, root, until=last_day - dt.timedelta(days=1))
-    return update_price_history(stats, root)
+        update_price_history(stats, lake, until=last_day - dt.timedelta(days=1))
+    return update_price_history(stats, lake)

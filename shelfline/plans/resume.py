@@ -12,15 +12,16 @@ from shelfline.functions.text import whole_number
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.ordering import batch_of, number_rows
 from shelfline.schemas import RESUME_LOG
-from shelfline.sources.scratch import materialize, scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_tables
-from shelfline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def remaining_queue(lists: DataFrame, checkpoints: DataFrame, details: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def remaining_queue(
+    lists: DataFrame, checkpoints: DataFrame, details: DataFrame, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The entries that each unstarted or stopped run has yet to fetch, numbered into its next batches.
 
     Only batches below the checkpoint count as done: the batch that it names may have been cut short.
@@ -37,31 +38,31 @@ def remaining_queue(lists: DataFrame, checkpoints: DataFrame, details: DataFrame
     return queue.select(*LIST, "queue_pos", batch_num.cast("int").alias("batch_num"), *ENTRY_ORDER)
 
 
-def plan_resume(lists: DataFrame, resume_log: DataFrame, details: DataFrame, root: str) -> DataFrame:
-    """Write the remaining lists to ``root/remaining_apps`` and return them.
+def plan_resume(lists: DataFrame, resume_log: DataFrame, details: DataFrame, lake: Lake) -> DataFrame:
+    """Write the remaining lists to the table ``resume_plan`` and return them.
 
-    Runs whose checkpoint can't be read get no list; they are reported in ``root/unreadable_logs``.
+    Runs whose checkpoint can't be read get no list; they are reported in the table ``unreadable_logs``.
     """
     checkpoints = latest_checkpoints(resume_log)
     unreadable = checkpoints.where(F.col("run_state") == "unreadable").select(*RUN, "line_count")
-    skipped = overwrite_table(unreadable, f"{root}/unreadable_logs").count()
+    skipped = lake.overwrite("unreadable_logs", unreadable).count()
     if skipped:
-        log.warning("%d runs have an unreadable checkpoint; see %s/unreadable_logs", skipped, root)
-    return overwrite_table(remaining_queue(lists, checkpoints, details), f"{root}/remaining_apps", "list_date")
+        log.warning("%d runs have an unreadable checkpoint; see %s", skipped, lake.path("unreadable_logs"))
+    return lake.overwrite("resume_plan", remaining_queue(lists, checkpoints, details), "list_date")
 
 
-def write_checkpoints(lists: DataFrame, details: DataFrame, resume_log: DataFrame, root: str) -> DataFrame:
+def write_checkpoints(lists: DataFrame, details: DataFrame, resume_log: DataFrame, lake: Lake) -> DataFrame:
     """Put a line that describes the stored batches on top of each run's log, and return all logs.
 
-    The remaining lists go to ``root/remaining_apps`` first, so no line in ``root/logs`` ever refers to a
-    list that isn't there.
+    The remaining lists go to the table ``remaining_apps`` first, so no line in ``resume_logs`` ever refers
+    to a list that isn't there.
     """
     entries = lists.withColumnRenamed("list_date", "snapshot_date")
     stored = details.groupBy(*RUN).agg(F.max("batch_num").alias("last_batch"), F.max("written_at").alias("logged_at"))
     runs = materialize(stored.join(entries.select(*RUN).distinct(), RUN))
     fetched = details.select(*RUN, whole_number("store_appid").alias("appid"))
     wanted = lookup(entries.where(F.isnotnull("appid")), runs, RUN, "left_semi")
-    remaining = overwrite_table(without(wanted, fetched, [*RUN, "appid"]), f"{root}/remaining_apps", "snapshot_date")
+    remaining = lake.overwrite("remaining_apps", without(wanted, fetched, [*RUN, "appid"]), "snapshot_date")
 
     left = F.coalesce("count", F.lit(0))
     line = log_line(F.col("logged_at"), remaining_list_path(left), F.col("last_batch") + (left > 0).cast("bigint"))
@@ -71,7 +72,7 @@ def write_checkpoints(lists: DataFrame, details: DataFrame, resume_log: DataFram
     old_lines = lookup(resume_log, runs, RUN, "left").select(
         *RUN, (F.col("line_no") + F.isnotnull("last_batch").cast("int")).alias("line_no"), "line_text"
     )
-    logs = VersionedTable(lists.sparkSession, f"{root}/logs", RESUME_LOG)
+    logs = lake.versioned("resume_logs", RESUME_LOG)
     logs.overwrite(new_lines.union(old_lines))
     return logs.read()
 
@@ -79,10 +80,10 @@ def write_checkpoints(lists: DataFrame, details: DataFrame, resume_log: DataFram
 def details_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed apps remain after a stop, and in which batches they are to be fetched."""
     tables = read_tables(spark, data_dir, "app_lists", "resume_log", "app_details")
-    return plan_resume(*tables, scratch_folder(spark, "resume"))
+    return plan_resume(*tables, Lake.scratch(spark))
 
 
 def resume_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair stale and missing checkpoint logs from the batches that are really stored."""
     tables = read_tables(spark, data_dir, "app_lists", "app_details", "resume_log")
-    return write_checkpoints(*tables, scratch_folder(spark, "checkpoints"))
+    return write_checkpoints(*tables, Lake.scratch(spark))

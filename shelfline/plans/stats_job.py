@@ -11,11 +11,11 @@ from shelfline.functions.dates import dated_name, dated_name_column
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.frames import distinct_days, empty_frame, stack
 from shelfline.operators.joins import without
-from shelfline.plans.app_lists import write_day_lists
+from shelfline.plans.app_lists import write_lists
 from shelfline.schemas import BIGINT, DATE, STATS_FIELDS, struct_of
 from shelfline.sources.lake import Lake
 from shelfline.sources.scratch import materialize
-from shelfline.sources.snapshots import cluster_by_day, report_rows
+from shelfline.sources.snapshots import report_rows
 from shelfline.sources.tables import read_table, read_tables
 from shelfline.sources.versioned import DatedTable
 from shelfline.sources.warehouse import Warehouse
@@ -40,11 +40,11 @@ def run_stats_job(
     days = distinct_days(responses) if run_dates is None else sorted(set(run_dates))
     history = lake.stats_history()
     history.replace_days(decode_crawls(responses.where(F.col("snapshot_date").isin(days)), rule), days)
+    write_lists(history.read_days(days), lake, days)
 
     def publish(day: dt.date) -> int:
         snapshot = history.read_days([day]).select(*STATS_TABLE.names)
         rows = report_rows(snapshot, f"the stats snapshot of {day}")
-        write_day_lists(snapshot, lake, day)
         warehouse.overwrite(dated_name(STATS_TABLE_PREFIX, day), snapshot)
         return rows
 
@@ -76,7 +76,7 @@ def stats_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stats history, load the landed crawls into it twice, and describe every snapshot."""
     stats, responses = read_tables(spark, data_dir, "app_stats", "stats_pages")
     history = Lake.scratch(spark).stats_history()
-    history.overwrite(cluster_by_day(stats))
+    history.overwrite(stats)
     decoded = materialize(decode_crawls(responses))
     reload_crawls(history, decoded)
     reload_crawls(history, decoded)

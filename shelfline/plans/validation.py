@@ -1,16 +1,18 @@
 """Checking stats records before they are loaded, and setting the bad ones aside with their reasons."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import APP_DAY
 from shelfline.functions.text import owners_band, whole_number
 from shelfline.operators.joins import lookup
-from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.snapshots import overwrite_table
+from shelfline.operators.layout import DailyLayout
+from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,38 +43,36 @@ def _checks() -> dict[str, Column]:
 
 
 def with_reasons(stats: DataFrame) -> DataFrame:
-    """Each record once, with ``reasons``: the checks it fails, joined by commas, or null if it is clean."""
-    # Only app days with several records matter here, so this side is usually small enough to broadcast.
-    corrected = (
+    """Add ``reasons``: the checks that a row fails, joined by commas, or null if it is clean."""
+    # Only app days with several records matter. Stored, they have a known size, so that Spark joins
+    # them without shuffling the history whenever they are few.
+    corrected = materialize(
         stats.where(F.isnotnull("appid"))
         .groupBy(*APP_DAY)
         .agg(F.min("record_id").alias("first_record"), F.max("record_id").alias("last_record"))
         .where("first_record < last_record")
     )
     failed = F.concat_ws(",", *[F.when(~holds.eqNullSafe(True), name) for name, holds in _checks().items()])
-    judged = lookup(stats.distinct(), corrected, APP_DAY, "left").select(*stats.columns, failed.alias("reasons"))
+    judged = lookup(stats, corrected, APP_DAY, "left").select(*stats.columns, failed.alias("reasons"))
     return judged.withColumn("reasons", F.nullif("reasons", F.lit("")))
 
 
-def validate_stats(stats: DataFrame, root: str) -> Validated:
-    """Write the tables ``root/verdict=clean`` and ``root/verdict=quarantine``, both by day, in one pass."""
-    is_clean = F.isnull("reasons")
-    judged = with_reasons(stats).withColumn("verdict", F.when(is_clean, "clean").otherwise("quarantine"))
-    counts = Observation()
-    laid_out = judged.hint("rebalance", "verdict", "snapshot_date").observe(
-        counts, F.count_if(is_clean).alias("clean"), F.count("reasons").alias("quarantine")
-    )
-    stored = overwrite_table(laid_out, root, "verdict", "snapshot_date")
-    log.info("%(clean)d records are clean and %(quarantine)d are in quarantine", counts.get)
+def validate_stats(stats: DataFrame, lake: Lake) -> Validated:
+    """Write each record once, in one pass, to ``validated_stats/verdict=clean`` or ``=quarantine``, by day."""
+    judged = DailyLayout(stats).arrange(with_reasons(stats))
+    verdict = F.when(F.isnull("reasons"), "clean").otherwise("quarantine")
+    stored = lake.overwrite("validated_stats", judged.withColumn("verdict", verdict), "verdict", "snapshot_date")
+    counts = Counter(dict(stored.groupBy("verdict").count().collect()))
+    log.info("%d records are clean and %d are in quarantine", counts["clean"], counts["quarantine"])
     return Validated(
         clean=stored.where(F.col("verdict") == "clean").select(*stats.columns),
         quarantine=stored.where(F.col("verdict") == "quarantine").drop("verdict"),
-        clean_count=counts.get["clean"],
-        quarantine_count=counts.get["quarantine"],
+        clean_count=counts["clean"],
+        quarantine_count=counts["quarantine"],
     )
 
 
 def stats_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stats history and list the quarantined records with their reasons."""
-    validated = validate_stats(read_table(spark, data_dir, "app_stats"), scratch_folder(spark, "validated"))
+    validated = validate_stats(read_table(spark, data_dir, "app_stats"), Lake.scratch(spark))
     return validated.quarantine.select("record_id", "snapshot_date", "appid", "reasons")

@@ -68,6 +68,7 @@ APP_STATS = struct_of(
     STATS_FIELDS,
 )
 APP_LISTS = struct_of(collector_id=BIGINT, list_date=DATE, appid=BIGINT, name=TEXT)
+NUMBERED_LISTS = struct_of(collector_id=BIGINT, list_date=DATE, list_pos=BIGINT, appid=BIGINT, name=TEXT)
 DETAIL_PAYLOADS = struct_of(
     fetch_id=BIGINT,
     collector_id=BIGINT,

@@ -1,14 +1,19 @@
-"""The folder in which the feed jobs keep their snapshots, lists and record of finished steps."""
+"""The folder in which the jobs keep their tables and their record of finished steps.
+
+Callers choose only the root. Every job names its own tables beneath it, so none can overwrite a folder
+that holds something else.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from shelfline.schemas import APP_STATS
+from shelfline.schemas import APP_STATS, NUMBERED_LISTS
 from shelfline.sources import files
 from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.versioned import DatedTable
-from shelfline.sources.warehouse import ParquetWarehouse
+from shelfline.sources.versioned import DatedTable, VersionedTable
+from shelfline.sources.warehouse import ParquetWarehouse, checked_name
 
 
 @dataclass(frozen=True)
@@ -23,23 +28,40 @@ class Lake:
         """A new, empty lake in the shared working folder."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    @property
-    def app_lists(self) -> str:
-        """The folder of the daily app lists."""
-        return f"{self.root}/app_lists"
+    def path(self, name: str) -> str:
+        """The folder of the table ``name``."""
+        return f"{self.root}/{checked_name(name)}"
 
-    @property
-    def details(self) -> str:
-        """The folder of the weekly details snapshots."""
-        return f"{self.root}/details"
+    def overwrite(self, name: str, frame: DataFrame, *partition_columns: str) -> DataFrame:
+        """Replace a plain Parquet table, one that a rerun can derive again, and return it as stored."""
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_columns).parquet(self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
+
+    def versioned(self, name: str, schema: T.StructType) -> VersionedTable:
+        """A table that a job merges into, and that must therefore outlast a stop in mid-write."""
+        return VersionedTable(self.spark, self.path(name), schema)
+
+    def dated(self, name: str, schema: T.StructType, day_column: str = "snapshot_date") -> DatedTable:
+        """A versioned table in which single days are read and replaced."""
+        return DatedTable(self.spark, self.path(name), schema, day_column)
 
     def stats_history(self) -> DatedTable:
         """The daily stats snapshots. Rows decoded from pages have no ``record_id`` and ``written_at``."""
-        return DatedTable(self.spark, f"{self.root}/stats", APP_STATS)
+        return self.dated("stats", APP_STATS)
+
+    def app_lists(self) -> DatedTable:
+        """The daily app lists, through which the stats feed drives the details feed."""
+        return self.dated("app_lists", NUMBERED_LISTS, "list_date")
+
+    @property
+    def details(self) -> str:
+        """The folder of the weekly details snapshots."""
+        return self.path("details")
 
     def warehouse(self) -> ParquetWarehouse:
         """The warehouse that jobs load when they are given no database."""
-        return ParquetWarehouse(self.spark, f"{self.root}/warehouse")
+        return ParquetWarehouse(self.spark, self.path("warehouse"))
 
     def is_done(self, step: str) -> bool:
         """Whether an earlier run finished ``step``."""

@@ -17,21 +17,9 @@ log = logging.getLogger(__name__)
 _DATED_FOLDER = r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
-def cluster_by_day(frame: DataFrame, day_column: str = "snapshot_date") -> DataFrame:
-    """Shuffle so that a write leaves few large files per day; a large day is still split across tasks."""
-    return frame.hint("rebalance", day_column)
-
-
-def write_snapshots(frame: DataFrame, root: str, day_column: str = "snapshot_date") -> None:
+def write_snapshots(frame: DataFrame, root: str) -> None:
     """Replace the folders of the dates that occur in ``frame`` and leave all others alone."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_column).parquet(root)
-
-
-def overwrite_table(frame: DataFrame, root: str, *partition_columns: str) -> DataFrame:
-    """Replace a whole table and return it as stored."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_columns).parquet(root)
-    return frame.sparkSession.read.schema(frame.schema).parquet(root).select(*frame.columns)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(root)
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, until: dt.date | None = None) -> DataFrame:

@@ -47,6 +47,10 @@ class VersionedTable:
         """Make ``frame``, which may be derived from ``read``, the table's content."""
         self._commit(self._write(frame), progress)
 
+    def append(self, frame: DataFrame, progress: Progress | None = None) -> None:
+        """Add all rows of ``frame`` or, after a stop, none. No stored file is touched."""
+        self._commit(self._folders + self._write(frame), progress)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to expire while no writer runs."""
         in_use = {folder.split("/")[0] for folder in self._folders}
@@ -60,7 +64,7 @@ class VersionedTable:
         return reader.parquet(*[f"{self.root}/data/{folder}" for folder in folders]).select(*self.schema.names)
 
     def _write(self, frame: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = _new_folder()
         frame.write.parquet(f"{self.root}/data/{folder}")
         return [folder]
 
@@ -81,7 +85,7 @@ class DatedTable(VersionedTable):
 
     def days(self) -> list[dt.date]:
         """The days that have rows, oldest first."""
-        return sorted(map(_day_of_folder, self._folders))
+        return sorted({_day_of_folder(folder) for folder in self._folders})
 
     def read_days(self, days: Iterable[dt.date]) -> DataFrame:
         """The rows of the given days. No other folder is listed or opened."""
@@ -107,10 +111,15 @@ class DatedTable(VersionedTable):
         self._commit(kept + written, progress)
 
     def _write(self, frame: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = _new_folder()
         frame.write.partitionBy(self.day_column).parquet(f"{self.root}/data/{folder}")
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/data/{folder}")]
 
 
+def _new_folder() -> str:
+    # The letter keeps Spark from taking an id such as 12e4 for a number.
+    return f"write=w{uuid.uuid4().hex}"
+
+
 def _day_of_folder(folder: str) -> dt.date:
     return dt.date.fromisoformat(folder.rpartition("=")[2])

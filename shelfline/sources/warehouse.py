@@ -23,7 +23,8 @@ class Warehouse(Protocol):
         """Read the columns of ``schema`` from a loaded table."""
 
 
-def _checked(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name, if it is safe both in a path and in a statement."""
     if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", name, re.ASCII):
         raise ValueError(f"not a plain table name: {name!r}")
     return name
@@ -38,11 +39,11 @@ class ParquetWarehouse:
 
     def overwrite(self, name: str, frame: DataFrame) -> None:
         """Create the table, or replace all that it held."""
-        frame.write.mode("overwrite").parquet(f"{self.root}/{_checked(name)}")
+        frame.write.mode("overwrite").parquet(f"{self.root}/{checked_name(name)}")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read the columns of ``schema`` from a loaded table."""
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{_checked(name)}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{checked_name(name)}")
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class JdbcWarehouse:
         expected = frame.count()
         writer = frame.write.format("jdbc").mode("overwrite").options(**self._connection())
         for _ in range(2):
-            writer.save(dbtable=_checked(name), numPartitions=self.connections, batchsize=self.batch_size)
+            writer.save(dbtable=checked_name(name), numPartitions=self.connections, batchsize=self.batch_size)
             loaded = self.row_count(name)
             if loaded == expected:
                 return
@@ -88,11 +89,11 @@ class JdbcWarehouse:
 
     def row_count(self, name: str) -> int:
         """The number of rows in a table, counted by the database."""
-        return self._reader().load(query=f"SELECT COUNT(*) AS n FROM {_checked(name)}").first()[0]
+        return self._reader().load(query=f"SELECT COUNT(*) AS n FROM {checked_name(name)}").first()[0]
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Read the columns of ``schema``, in parallel over ranges of its first bigint or date column."""
-        reader = self._reader().option("dbtable", _checked(name))
+        reader = self._reader().option("dbtable", checked_name(name))
         split = next((f.name for f in schema if isinstance(f.dataType, (T.LongType, T.DateType))), None)
         if split:
             bounds = f'SELECT MIN("{split}") AS lowest, MAX("{split}") AS highest FROM {name}'
