@@ -10,12 +10,15 @@ from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import DATE, DETAIL_COLUMNS, struct_of
 from shelfline.sources.tables import read_table
 
+_STORED_DAY = struct_of(snapshot_date=DATE, day_before=DATE, day_after=DATE)
+
 
 def catalog_changes(stats: DataFrame) -> DataFrame:
     """Apps that were added, removed or renamed from each stored day to the next stored day."""
     days = distinct_days(stats)
     neighbours = list(zip(days, [None, *days], [*days[1:], None]))
-    calendar = small_frame(stats.sparkSession, neighbours, struct_of(snapshot_date=DATE, day_before=DATE, day_after=DATE))
+    # One row per stored day, so the calendar bounds what is broadcast.
+    calendar = small_frame(stats.sparkSession, neighbours, _STORED_DAY)
     seen = daily_stats(stats, "name").join(F.broadcast(calendar), "snapshot_date").withColumns(
         {
             "is_new": ~F.lag("snapshot_date").over(app_timeline()).eqNullSafe(F.col("day_before")),
@@ -41,7 +44,8 @@ def record_changes(details: DataFrame) -> DataFrame:
     fields = [name for name in DETAIL_COLUMNS if name != "store_appid"]
     values = {name: gap_to_null(name) for name in fields}
     values["required_age"] = F.regexp_replace(values["required_age"], r"\.0\z", "")
-    records = with_appid(details.where(~is_stub())).select(*APP_DAY, "record_id", F.array(*values.values()).alias("new_value"))
+    compared = F.array(*values.values()).alias("new_value")
+    records = with_appid(details.where(~is_stub())).select(*APP_DAY, "record_id", compared)
     paired = latest_per_key(records, APP_DAY, ["record_id"]).withColumns(
         {
             "previous_date": F.lag("snapshot_date").over(app_timeline()),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE, LIST, list_of_snapshot
-from shelfline.feeds.catalog import is_stub, newest_stats, with_appid
+from shelfline.feeds.catalog import APP_DAY, is_stub, newest_stats, with_appid
 from shelfline.feeds.detail_responses import is_throttled
 from shelfline.feeds.stats_pages import CRAWL, CrawlRule, page_verdicts
 from shelfline.functions.dates import MICROS_PER_SECOND, clock_micros, dated_name_column, day_of, week_start
@@ -38,18 +38,46 @@ def crawl_stops(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFram
     )
 
 
+def pages_to_refetch(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFrame:
+    """The holes of each crawl: pages before its last good one that ``failed`` or were ``never_asked`` for.
+
+    A crawl without any good page has to start again, so it gets its first page.
+    """
+    # The page range bounds these lists.
+    crawls = page_verdicts(responses, rule).groupBy(*CRAWL).agg(
+        F.collect_list("page").alias("asked"),
+        F.collect_list(F.when(F.isnotnull("fetch_id"), F.col("page"))).alias("good"),
+    )
+    first = F.lit(rule.first_page).cast("bigint")
+    holes = F.array_except(F.sequence(first, F.coalesce(F.array_max("good"), first)), "good")
+    reason = F.when(F.array_contains("asked", F.col("page")), "failed").otherwise("never_asked")
+    return crawls.withColumn("page", F.explode(holes)).select(*CRAWL, "page", reason.alias("reason"))
+
+
+def failing_apps(details: DataFrame) -> DataFrame:
+    """The apps that have had nothing but stubs since their last real record, or ever, and for how many weeks."""
+    weeks = with_appid(details).groupBy(*APP_DAY).agg(F.bool_or(~is_stub()).alias("has_record"))
+    last_record = F.max(F.when(F.col("has_record"), F.col("snapshot_date"))).over(Window.partitionBy("appid"))
+    dated = weeks.withColumn("last_record_date", last_record)
+    failed = dated.where("last_record_date is null or snapshot_date > last_record_date")
+    return failed.groupBy("appid", "last_record_date").agg(
+        F.min("snapshot_date").alias("failing_since"), F.count("*").alias("failed_weeks")
+    )
+
+
 def snapshot_calendar(stats: DataFrame, details: DataFrame) -> DataFrame:
     """For every collector and day of the stored period, the tables due and the records stored for them."""
     is_late = day_of("written_at") > F.col("snapshot_date")
-    daily = stats.select(*CRAWL, "record_id", is_late.alias("is_late")).distinct().groupBy(*CRAWL)
+    records = stats.select(*CRAWL, "record_id", is_late.alias("is_late")).distinct()
+    daily = records.groupBy(*CRAWL).agg(F.count("*").alias("stats_rows"), F.count_if("is_late").alias("late_rows"))
     weekly = details.groupBy(*CRAWL).agg(F.count_distinct("record_id").alias("details_rows"))
-    counts = materialize(stack([daily.agg(F.count("*").alias("stats_rows"), F.count_if("is_late").alias("late_rows")), weekly]))
+    counts = materialize(stack([daily, weekly]))
 
     period = counts.select(F.sequence(F.min("snapshot_date"), F.max("snapshot_date"))).scalar()
     days = counts.select("collector_id").distinct().select("collector_id", F.explode(period).alias("run_date"))
     due = days.withColumn("week_start", week_start("run_date"))
     of_day = counts.dropna(subset="stats_rows").drop("details_rows").withColumnRenamed("snapshot_date", "run_date")
-    of_week = counts.dropna(subset="details_rows").selectExpr("collector_id", "snapshot_date as week_start", "details_rows")
+    of_week = counts.select(*weekly.columns).dropna().withColumnRenamed("snapshot_date", "week_start")
     found = due.join(of_day, ["collector_id", "run_date"], "left").join(of_week, ["collector_id", "week_start"], "left")
     return found.fillna(0).select(
         *due.columns,
@@ -65,7 +93,9 @@ def list_progress(lists: DataFrame, details: DataFrame, batch_size: int = BATCH_
     """Per app list, the batches it needs and those that its details run has stored."""
     sizes = lists.groupBy(*LIST).agg(F.count("*").alias("entry_count"), F.count("appid").alias("id_count"))
     records = details.select(*list_of_snapshot(), "batch_num", "record_id", is_stub().alias("is_stub")).distinct()
-    batches = records.groupBy(*LIST, "batch_num").agg(F.count("*").alias("records"), F.count_if("is_stub").alias("stubs"))
+    batches = records.groupBy(*LIST, "batch_num").agg(
+        F.count("*").alias("records"), F.count_if("is_stub").alias("stubs")
+    )
 
     # A missing batch is batch 1 or follows a stored one, so each batch also nominates the next number.
     number = F.col("batch_num").cast("bigint")
@@ -107,8 +137,8 @@ def request_loads(responses: DataFrame, limit: int = REQUEST_LIMIT, seconds: int
     span and the next, and no window ever holds more than two spans of one collector.
     """
     length = seconds * MICROS_PER_SECOND
-    requests = responses.select("fetch_id", "collector_id", "fetched_at", is_throttled().alias("is_throttled")).distinct()
-    instants = requests.groupBy("collector_id", "fetched_at").agg(
+    requests = responses.select("fetch_id", "collector_id", "fetched_at", is_throttled().alias("is_throttled"))
+    instants = requests.distinct().groupBy("collector_id", "fetched_at").agg(
         F.count("*").alias("requests"), F.count_if("is_throttled").alias("throttled")
     )
     start = F.col("clock") - F.col("offset")
@@ -136,6 +166,16 @@ def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_stops(read_table(spark, data_dir, "stats_pages"))
 
 
+def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats pages to fetch again so that each crawl is whole, which is cheaper than repeating the crawl."""
+    return pages_to_refetch(read_table(spark, data_dir, "stats_pages"))
+
+
+def failing_app_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps whose details requests keep failing, and so use up the request limit for nothing."""
+    return failing_apps(read_table(spark, data_dir, "app_details"))
+
+
 def snapshot_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated tables due per collector and day, showing snapshots that are missing or came late."""
     return snapshot_calendar(*read_tables(spark, data_dir, "app_stats", "app_details"))

@@ -35,7 +35,8 @@ def genre_market(stats: DataFrame, details: DataFrame) -> DataFrame:
         F.count(score).alias("rated_apps"),
         F.when((F.count(score) >= 3) & both_vary, correlation).alias("critic_player_corr"),
     )
-    return totals.join(exact_median(members, ["genre_id"], "paid_cents", "median_paid_cents"), "genre_id", "left").select(
+    medians = exact_median(members, ["genre_id"], "paid_cents", "median_paid_cents")
+    return totals.join(medians, "genre_id", "left").select(
         "genre_id", "app_count", "owners_low_sum", "median_paid_cents", "rated_apps", "critic_player_corr"
     )
 
@@ -74,9 +75,9 @@ def top_charts(stats: DataFrame, size: int = 100) -> DataFrame:
         "owned": owners_band("owners")["low"],
     }
     apps = catalog.daily_stats(stats, "name", "ccu", *[value.alias(chart) for chart, value in charts.items()])
-    entries = apps.unpivot([*catalog.APP_DAY, "name", "ccu"], list(charts), "chart", "chart_value").where("chart_value > 0")
+    entries = apps.unpivot([*catalog.APP_DAY, "name", "ccu"], list(charts), "chart", "chart_value")
     order = [F.desc("chart_value"), F.desc_nulls_last("ccu"), "appid"]
-    leaders = top_per_group(entries, ["snapshot_date", "chart"], order, size, "chart_pos")
+    leaders = top_per_group(entries.where("chart_value > 0"), ["snapshot_date", "chart"], order, size, "chart_pos")
     return leaders.select("snapshot_date", "chart", "chart_pos", "appid", "name", "chart_value")
 
 
@@ -86,9 +87,10 @@ def best_reviewed(stats: DataFrame, details: DataFrame, size: int = 10, min_revi
         {"review_count": catalog.review_count(), "positive_share": catalog.positive_share()}
     )
     games = catalog.newest_details(details, "type", "genres").where(F.col("type") == "game")
-    entries = reviewed.where(F.col("review_count") >= min_reviews).join(games, "appid")
+    qualified = reviewed.where(F.col("review_count") >= min_reviews).join(games, "appid")
+    entries = qualified.withColumn("genre_id", F.explode(catalog.genre_ids()))
     order = [F.desc("positive_share"), F.desc("review_count"), "appid"]
-    best = top_per_group(entries.withColumn("genre_id", F.explode(catalog.genre_ids())), ["genre_id"], order, size, "genre_pos")
+    best = top_per_group(entries, ["genre_id"], order, size, "genre_pos")
     return best.select("genre_id", "genre_pos", "appid", "name", "review_count", "positive_share")
 
 

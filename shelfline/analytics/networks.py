@@ -19,9 +19,8 @@ def addon_families(details: DataFrame) -> DataFrame:
     apps = materialize(records.select(F.col("appid").alias("node"), "type", addon_ids().alias("addons")))
     games = apps.where(F.col("type") == "game").select(F.col("node").alias("origin"))
     family = graph.reachable(apps.select("node", F.explode("addons").alias("target")), games)
-    return family.join(apps, "node", "left").select(
-        F.col("origin").alias("game_appid"), F.col("node").alias("addon_appid"), "depth", F.isnotnull("type").alias("known")
-    )
+    described = family.join(apps, "node", "left").select("origin", "node", "depth", F.isnotnull("type").alias("known"))
+    return described.withColumnsRenamed({"origin": "game_appid", "node": "addon_appid"})
 
 
 def _studio_teams(details: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def connected_studios(details: DataFrame) -> DataFrame:
     """Each studio with its group: all studios that shared apps connect it to, directly or through others."""
     teams = _studio_teams(details)
     # An app is counted for the first studio of its team, so that it counts once for the group.
-    led = teams.groupBy("team", "copies").agg(F.min("node").alias("node")).groupBy("node").agg(F.sum("copies").alias("apps"))
+    leaders = teams.groupBy("team", "copies").agg(F.min("node").alias("node"))
+    led = leaders.groupBy("node").agg(F.sum("copies").alias("apps"))
     studios = graph.connected_components(teams)
     groups = studios.join(led, "node", "left").groupBy("component").agg(
         F.count("*").alias("group_studios"), F.sum("apps").alias("group_apps")

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import catalog
 from shelfline.functions.dates import day_of
+from shelfline.functions.literals import read_literal
+from shelfline.functions.nested import is_complete, opens_nested
 from shelfline.functions.text import whole_number
 from shelfline.operators.frames import stack
 from shelfline.operators.latest import latest_per_key
+from shelfline.schemas import BIGINT, TEXT, struct_of
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table, read_tables
 
+_RECOVERED_PRICE = struct_of(currency=TEXT, initial=BIGINT, final=BIGINT, final_formatted=TEXT)
+
 
 def bundle_costs(details: DataFrame) -> DataFrame:
     """Each game that lists add-ons, priced together with those of them that are sold in its currency."""
-    records = catalog.newest_details(details, "type", "dlc", "price_overview").withColumn("quote", catalog.local_price())
+    records = catalog.newest_details(details, "type", "dlc", "price_overview")
     apps = materialize(
-        records.select(
+        records.withColumn("quote", catalog.local_price()).select(
             "appid",
             "quote.currency",
             F.col("quote.final").cast("bigint").alias("base_price"),
@@ -43,7 +48,8 @@ def regional_price_levels(stats: DataFrame, details: DataFrame) -> DataFrame:
     """
     us_prices = catalog.daily_stats(stats, whole_number("price").alias("price")).where("price > 0")
     # The generator keeps the filter below from being pushed into the parse, which would repeat it.
-    parsed = catalog.with_appid(details).select("appid", "written_at", "record_id", F.inline(F.array(catalog.local_price())))
+    price_fields = F.inline(F.array(catalog.local_price()))
+    parsed = catalog.with_appid(details).select("appid", "written_at", "record_id", price_fields)
     quoted = parsed.where("currency is not null and final > 0").withColumn("snapshot_date", day_of("written_at"))
     quotes = latest_per_key(quoted, catalog.APP_DAY, ["written_at", "record_id"]).select(
         *catalog.APP_DAY, F.struct("currency", "final", F.col("snapshot_date").alias("day")).alias("quote")
@@ -60,7 +66,8 @@ def regional_price_levels(stats: DataFrame, details: DataFrame) -> DataFrame:
 
 def discount_campaigns(stats: DataFrame, baseline_days: int = 7) -> DataFrame:
     """Each unbroken run of an app's discounted days, with its players against the full-price days before."""
-    days = catalog.daily_stats(stats, whole_number("discount").alias("discount"), "ccu").where("discount <= 100 and ccu >= 0")
+    reported = catalog.daily_stats(stats, whole_number("discount").alias("discount"), "ccu")
+    days = reported.where("discount <= 100 and ccu >= 0")
     in_order = Window.partitionBy("appid").orderBy("day_no")
     full_price_ccu = F.when(F.col("discount") == 0, F.col("ccu"))
     # The days of one campaign have the same number of full-price days behind them.
@@ -81,6 +88,44 @@ def discount_campaigns(stats: DataFrame, baseline_days: int = 7) -> DataFrame:
     return campaigns.drop("campaign").withColumn("uplift", F.try_divide("ccu_during", "ccu_before"))
 
 
+def unearned_discounts(stats: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """The first days of discounts that are counted from a list price above the lowest of the days before.
+
+    ``real_discount`` is the saving in percent on that lowest price; it is negative if the app was cheaper.
+    """
+    terms = {"price_cents": "price", "list_cents": "initialprice", "stated_discount": "discount"}
+    reported = catalog.daily_stats(stats, *[whole_number(text).alias(name) for name, text in terms.items()])
+    days = reported.where("price_cents between 1 and list_cents and stated_discount <= 100")
+    in_order = Window.partitionBy("appid").orderBy("day_no")
+    compared = days.withColumn("day_no", F.unix_date("snapshot_date")).withColumns(
+        {
+            "discount_before": F.lag("stated_discount").over(in_order),
+            "prior_low": F.min("price_cents").over(in_order.rangeBetween(-lookback_days, -1)),
+        }
+    )
+    starts = compared.where("stated_discount > 0 and discount_before = 0 and prior_low < list_cents")
+    real_discount = (F.col("prior_low") - F.col("price_cents")) / F.col("prior_low") * 100
+    return starts.select(*catalog.APP_DAY, *terms, "prior_low", real_discount.alias("real_discount"))
+
+
+def recovered_prices(details: DataFrame) -> DataFrame:
+    """Each record whose price the price table loses, although it can be read as a Python literal."""
+    lost = details.where(opens_nested("price_overview") & ~is_complete("price_overview", single_quotes=True))
+    price_fields = F.inline(F.array(read_literal("price_overview", _RECOVERED_PRICE)))
+    parsed = lost.select("record_id", "snapshot_date", "store_appid", price_fields)
+    return parsed.dropna(subset=["currency", "final"]).distinct()
+
+
+def lost_prices_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the prices that the price table loses, among them all in currencies written with a no-break space."""
+    return recovered_prices(read_table(spark, data_dir, "app_details"))
+
+
+def overstated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the discounts that look deeper than they are, as the app sold below list price in the last 30 days."""
+    return unearned_discounts(read_table(spark, data_dir, "app_stats"))
+
+
 def dlc_bundle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each game together with all the add-ons it lists."""
     return bundle_costs(read_table(spark, data_dir, "app_details"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.feeds.catalog import RECENCY, daily_stats, is_stub, with_appid
-from shelfline.feeds.detail_responses import open_envelopes
+from shelfline.feeds.detail_responses import ANY_FIELDS, open_envelopes, with_identity
 from shelfline.functions.literals import as_json
 from shelfline.functions.nested import is_complete, json_kind
 from shelfline.functions.text import GAP_TEXTS, is_gap
 from shelfline.operators.frames import latest_day, stack
+from shelfline.operators.latest import without_copies
 from shelfline.schemas import DETAIL_COLUMNS, TEXT
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table, read_tables, read_undeclared
@@ -21,7 +22,7 @@ CHILD_COLUMNS = ("price_overview", "metacritic", "categories", "genres")
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per top-level key of the details records and kind of JSON value, how many records have it."""
-    records = open_envelopes(responses.select("fetch_id", "appid", "body").distinct())
+    records = open_envelopes(without_copies(responses.select("fetch_id", "appid", "body"), "fetch_id"), ANY_FIELDS)
     kinds = F.map_entries(F.transform_values("data", lambda _, value: json_kind(value)))
     # The null element stands for the record itself, so the same pass also counts the records.
     fields = records.select(F.inline(F.concat(kinds, F.array(F.lit(None)))).alias("field_name", "json_kind"))
@@ -36,6 +37,18 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
+def redirects(responses: DataFrame) -> DataFrame:
+    """Each pair of a requested app and another app whose record the store sent for it, and how often and when."""
+    # The generator keeps the filter below from being pushed into the parse, which would repeat it.
+    served = F.explode(F.array("identity.store_appid")).alias("store_appid")
+    answers = with_identity(responses).select("fetch_id", "fetched_at", "appid", served)
+    return answers.where("store_appid != appid").distinct().groupBy("appid", "store_appid").agg(
+        F.count("*").alias("response_count"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+
+
 def _column_counts(frame: DataFrame, stacked: T.StructType) -> DataFrame:
     """What one frame adds to each column of the stack, from a single scan of the columns it has."""
 
@@ -114,6 +127,11 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_profile(read_table(spark, data_dir, "detail_payloads"))
 
 
+def store_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the store answers with another app's record, which therefore never count as fetched."""
+    return redirects(read_table(spark, data_dir, "detail_payloads"))
+
+
 def feeds_union_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the snapshots of both feeds with the schemas found in their files."""
     return stacked_profile({feed: read_undeclared(spark, data_dir, f"app_{feed}") for feed in ("stats", "details")})

@@ -13,7 +13,8 @@ SELECT collector_id, run_date, week_start,
        (SELECT count(DISTINCT record_id) FROM app_stats s
         WHERE s.collector_id = d.collector_id AND snapshot_date = run_date) AS stats_rows,
        (SELECT count(DISTINCT record_id) FROM app_stats s
-        WHERE s.collector_id = d.collector_id AND snapshot_date = run_date AND written_at::DATE > run_date) AS late_rows,
+        WHERE s.collector_id = d.collector_id AND snapshot_date = run_date
+          AND written_at::DATE > run_date) AS late_rows,
        (SELECT count(DISTINCT record_id) FROM app_details r
         WHERE r.collector_id = d.collector_id AND snapshot_date = week_start) AS details_rows
 FROM (SELECT *, date_trunc('week', run_date)::DATE AS week_start FROM due) d

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import with_appid
 from shelfline.feeds.listings import credited_names
+from shelfline.functions.columns import exclusive_or
 from shelfline.functions.text import is_gap, strip_white_space
 from shelfline.operators.graph import connected_components
 from shelfline.operators.joins import lookup
@@ -30,7 +31,7 @@ def _without_accents(text: Column) -> Column:
     """Latin, Greek and Cyrillic letters without their marks, whether composed or decomposed."""
     decomposed = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x2000)}
     plain = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1 and letter.islower()}
-    return F.regexp_replace(F.translate(text, "".join(plain), "".join(plain.values())), r"[̀-ͯ]", "")
+    return F.regexp_replace(F.translate(text, "".join(plain), "".join(plain.values())), r"[\u0300-\u036f]", "")
 
 
 def match_key(name: Column) -> Column:
@@ -47,31 +48,36 @@ def studio_mentions(stats: DataFrame, details: DataFrame) -> DataFrame:
     """The distinct ``appid``, ``spelling`` and ``feed`` of all credits in any snapshot."""
     # The stats feed joins studios by commas, but the comma before a legal form is part of a name.
     separator = rf"(?i),(?!\s*{_LEGAL_FORM}\.?\s*(?:,|\z))"
-    joined = F.concat_ws(",", "developer", "publisher")
+    names = F.split(F.concat_ws(",", "developer", "publisher"), separator)
     credits = stats.select("appid", "developer", "publisher").distinct()
-    in_stats = credits.select("appid", F.explode(F.split(joined, separator)).alias("name"), F.lit("stats").alias("feed"))
+    in_stats = credits.select("appid", F.explode(names).alias("name"), F.lit("stats").alias("feed"))
     lists = credited_names(with_appid(details).select("appid", "developers", "publishers").distinct())
     in_details = lists.select("appid", F.explode_outer("names").alias("name"), F.lit("details"))
     mentions = in_stats.union(in_details).select("appid", strip_white_space("name").alias("spelling"), "feed")
     return mentions.where(~is_gap("spelling")).distinct()
 
 
-def _slip_teams(mentions: DataFrame) -> DataFrame:
-    """Teams of the keys that are credited on one app and become equal when each loses at most one letter."""
-    keys = mentions.select("appid", F.col("key").alias("node")).distinct()
-    words = keys.select("*", F.split("node", " ").alias("words")).select(
-        "appid",
-        "node",
-        F.aggregate(
-            F.transform("words", lambda word, index: F.xxhash64(word, index)), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)
-        ).alias("all_words"),
-        F.posexplode("words").alias("index", "word"),
-    )
-    may_slip = F.isnotnull("appid") & F.col("word").rlike(rf"\A\p{{L}}{{{_MIN_WORD_LETTERS},{_MAX_WORD_LETTERS}}}\z")
-    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length("word")).otherwise(0))))
+def _slip_variants(keys: DataFrame) -> DataFrame:
+    """For each distinct ``key``, a hash of itself and of every text that it becomes by losing one letter."""
+    all_words = exclusive_or(F.transform(F.split("key", " "), lambda word, index: F.xxhash64(word, index)))
+    each_word = F.posexplode(F.split("key", " ")).alias("index", "word")
+    words = keys.withColumn("all_words", all_words).select("*", each_word)
+    # A word loses the letter at each place in turn, place 0 standing for none.
+    may_slip = F.col("word").rlike(rf"\A\p{{L}}{{{_MIN_WORD_LETTERS},{_MAX_WORD_LETTERS}}}\z")
+    last_place = F.when(may_slip, F.length("word")).otherwise(0)
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
     shortened = F.when(F.col("place") > 0, F.overlay("word", F.lit(""), "place", 1)).otherwise(F.col("word"))
     other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word", "index"))
-    return places.select(F.struct("appid", F.xxhash64(other_words, "index", shortened).alias("variant")).alias("team"), "node").distinct()
+    return places.select("key", F.xxhash64(other_words, "index", shortened).alias("variant"))
+
+
+def _slip_teams(mentions: DataFrame) -> DataFrame:
+    """Teams of the keys that are credited on one app and become equal when each loses at most one letter."""
+    variants = _slip_variants(mentions.select("key").distinct())
+    owners = variants.groupBy("variant").agg((F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("several"))
+    shared = lookup(variants, owners.where("several"), ["variant"], "left_semi")
+    credited = mentions.where(F.isnotnull("appid")).join(shared, "key")
+    return credited.select(F.struct("appid", "variant").alias("team"), F.col("key").alias("node")).distinct()
 
 
 def resolve_studios(stats: DataFrame, details: DataFrame) -> DataFrame:
@@ -86,14 +92,15 @@ def resolve_studios(stats: DataFrame, details: DataFrame) -> DataFrame:
         F.count_distinct("appid").alias("app_count"),
         F.when(F.min("feed") == F.max("feed"), F.min("feed")).otherwise("both").alias("found_in"),
     )
-    components = connected_components(materialize(_slip_teams(mentions))).withColumnRenamed("node", "key")
-    grouped = materialize(lookup(spellings, components, ["key"]))
+    slips = connected_components(materialize(_slip_teams(mentions))).withColumnRenamed("node", "key")
+    merged = lookup(spellings, slips, ["key"], "left")
+    grouped = materialize(merged.withColumn("component", F.coalesce("component", "key")))
 
     spelling = F.col("spelling")
     is_one_case = spelling.isin(F.lower(spelling), F.upper(spelling))
+    preference = F.struct(-F.col("app_count"), is_one_case, F.length(spelling), spelling)
     studios = grouped.groupBy("component").agg(
-        F.min_by(spelling, F.struct(-F.col("app_count"), is_one_case, F.length(spelling), spelling)).alias("studio_name"),
-        F.count("*").alias("spelling_count"),
+        F.min_by(spelling, preference).alias("studio_name"), F.count("*").alias("spelling_count")
     )
     return lookup(grouped, studios, ["component"]).select(
         spelling, F.xxhash64("component").alias("studio_id"), "studio_name", "spelling_count", "app_count", "found_in"

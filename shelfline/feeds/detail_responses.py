@@ -2,19 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.functions.dates import week_start
-from shelfline.functions.nested import opens_nested, read_complete, typed
+from shelfline.functions.nested import is_complete, member_value, typed
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import latest_per_key
-from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT
+from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT, VARIANT, struct_of
 from shelfline.sources.tables import read_table
 
+# The columns that name a run: one collector's work on the details of one week.
 RUN = ["collector_id", "snapshot_date"]
 
 # The whole body of a response when the store's request limit was hit.
 THROTTLED_BODY = "null"
 
+ANY_FIELDS = T.MapType(TEXT, VARIANT)
+_FIELD_TEXTS = T.MapType(TEXT, TEXT)
+# A string field would take a number's digits too, so the texts are read as variants and checked.
+_IDENTITY_FIELDS = struct_of(store_appid=BIGINT, name=VARIANT, type=VARIANT)
+
 
 def is_throttled() -> Column:
     """Whether the store turned the request away for coming too fast. Any other response is an answer."""
@@ -31,60 +38,70 @@ def last_answers(responses: DataFrame) -> DataFrame:
     return latest_per_key(weekly_answers(responses).drop("http_status"), [*RUN, "appid"], ["fetched_at", "fetch_id"])
 
 
-def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``data``, the record's fields as a map of variants, which only a detail has.
+def _envelope(fields: T.DataType) -> Column:
+    envelope = member_value("body", F.col("appid").cast("string"), struct_of(success=FLAG, data=fields))
+    return F.when(is_complete("body"), envelope)
+
+
+def open_envelopes(responses: DataFrame, fields: T.DataType) -> DataFrame:
+    """Add ``outcome`` and ``data``, which only a detail has: its record, read as the struct or map ``fields``.
 
     The outcome is ``rate_limited``, ``detail``, ``refused`` or ``unreadable``. No body raises an error.
     """
-    members = F.when(opens_nested("body"), read_complete("body", "map<string,variant>"))
-    envelope = F.try_element_at(members, F.col("appid").cast("string"))
-    success = typed(F.try_variant_get("envelope", "$.success", "variant"), FLAG)
-    data = F.when(success, F.try_variant_get("envelope", "$.data", "map<string,variant>"))
+    success = F.col("envelope.success")
     outcome = (
         F.when(is_throttled(), "rate_limited")
         .when(F.isnotnull("data"), "detail")
         .when(~success, "refused")
         .otherwise("unreadable")
     )
-    return responses.withColumn("envelope", envelope).withColumn("data", data).withColumn("outcome", outcome)
+    return (
+        responses.withColumn("envelope", _envelope(fields))
+        .withColumn("data", F.when(success, F.col("envelope.data")))
+        .withColumn("outcome", outcome)
+        .drop("envelope")
+    )
+
 
+def with_identity(responses: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``identity``: the typed ``store_appid``, ``name`` and ``type`` of the record or stub."""
+    texts = [typed(F.col("data")[name], TEXT).alias(name) for name in ("name", "type")]
+    record = F.struct("data.store_appid", *texts)
+    stub = F.struct(F.col("appid").alias("store_appid"), "name", F.lit(None).cast(TEXT).alias("type"))
+    identity = F.when(F.isnotnull("data"), record).when(~is_throttled(), stub)
+    return open_envelopes(responses, _IDENTITY_FIELDS).withColumn("identity", identity).drop("data")
 
-def record_identity() -> Column:
-    """For an opened response: the typed ``store_appid``, ``name`` and ``type`` of its record or stub."""
-    kinds = {"store_appid": BIGINT, "name": TEXT, "type": TEXT}
-    record = F.struct(*[typed(F.col("data")[name], kind).alias(name) for name, kind in kinds.items()])
-    stub = F.struct(F.col("appid").alias("store_appid"), F.col("name"), F.lit(None).cast(TEXT).alias("type"))
-    return F.when(F.isnotnull("data"), record).when(~is_throttled(), stub)
 
+def _field_text(name: Column) -> Column:
+    """The stored spelling of one field in the map ``texts``."""
+    text = F.try_element_at("texts", name)
+    # As text, a flag looks like the string "true". The body is parsed again only if it holds such a string.
+    may_be_string = F.col("body").contains(F.concat(F.lit('"'), text, F.lit('"')))
+    was_flag = typed(F.try_element_at(_envelope(ANY_FIELDS)["data"], name), FLAG).isNotNull()
+    is_flag = text.isin("true", "false") & F.isnotnull("data") & (~may_be_string | was_flag)
+    gap = F.when(F.array_contains(F.map_keys("texts"), name), NULL_TEXT).otherwise(ABSENT_TEXT)
+    return F.when(text.isNull(), gap).when(is_flag, F.translate(text, "tf", "TF")).otherwise(text)
 
-def as_text_records(opened: DataFrame, *keep: Column | str) -> DataFrame:
-    """``keep`` and the 33 declared fields of each opened answer as text, which any batch can store.
+
+def as_text_records(answers: DataFrame, *keep: Column | str) -> DataFrame:
+    """``keep`` and the 33 declared fields of each answer as text, which any batch can store.
 
     Absent fields read ``nan``, null ones ``None``, flags ``True`` or ``False``, and lists and objects
     become JSON. An answer without a record gives a stub that holds only the requested name and id.
     """
-    appid = F.col("appid").cast("string")
-    # A variant knows each value's kind but drops the fraction of 1.0, so the text is taken from the body.
-    as_sent = F.try_element_at(F.from_json("body", "map<string,struct<data:map<string,string>>>"), appid)["data"]
-    record = F.coalesce(as_sent, F.col("data").cast("map<string,string>"))
-    stub = F.create_map(F.lit("name"), F.col("name"), F.lit("store_appid"), appid)
-    with_texts = opened.withColumn("texts", F.when(F.isnotnull("data"), record).otherwise(stub))
-
-    def field_text(name: Column) -> Column:
-        text = F.col("texts")[name]
-        is_flag = text.isin("true", "false") & typed(F.col("data")[name], FLAG).isNotNull()
-        gap = F.when(F.array_contains(F.map_keys("texts"), name), NULL_TEXT).otherwise(ABSENT_TEXT)
-        return F.when(is_flag, F.translate(text, "tf", "TF")).otherwise(F.coalesce(text, gap))
-
-    fields = with_texts.withColumn("fields", F.transform(F.lit(DETAIL_COLUMNS), field_text))
-    return fields.select(*keep, *[F.col("fields")[index].alias(name) for index, name in enumerate(DETAIL_COLUMNS)])
+    stub = F.create_map(F.lit("name"), F.col("name"), F.lit("store_appid"), F.col("appid").cast("string"))
+    spelled = (
+        open_envelopes(answers, _FIELD_TEXTS)
+        .withColumn("texts", F.coalesce("data", stub))
+        .withColumn("fields", F.transform(F.lit(DETAIL_COLUMNS), _field_text))
+    )
+    return spelled.select(*keep, *[F.col("fields")[index].alias(name) for index, name in enumerate(DETAIL_COLUMNS)])
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome and identity; ``redirected`` marks a record that belongs to another app."""
-    opened = open_envelopes(responses).withColumn("identity", record_identity())
-    redirected = F.coalesce(F.col("store_appid") != F.col("appid"), F.lit(False))
-    return opened.select("fetch_id", "appid", "outcome", "identity.*").distinct().withColumn("redirected", redirected)
+    classified = with_identity(responses).select("fetch_id", "appid", "outcome", "identity.*").distinct()
+    return classified.withColumn("redirected", F.coalesce(F.col("store_appid") != F.col("appid"), F.lit(False)))
 
 
 def details_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:

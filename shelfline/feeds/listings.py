@@ -10,11 +10,12 @@ from shelfline.functions.text import gap_to_null, is_gap, strip_tags
 from shelfline.schemas import BIGINT, FLAG, TEXT, struct_of
 from shelfline.sources.tables import read_table
 
-# The parts of the store's package groups, media lists and requirements that are unnested.
+# The parts of the store's package groups, media lists, content warnings and requirements that are unnested.
 _OFFER = struct_of(packageid=BIGINT, option_text=TEXT, is_free_license=FLAG, price_in_cents_with_discount=BIGINT)
 _PACKAGE_GROUP = struct_of(name=TEXT, subs=T.ArrayType(_OFFER))
 _SCREENSHOT = struct_of(path_full=TEXT, path_thumbnail=TEXT)
 _MOVIE = struct_of(name=TEXT, highlight=FLAG, mp4=struct_of(**{"max": TEXT, "480": TEXT}))
+_CONTENT_WARNINGS = struct_of(ids=T.ArrayType(BIGINT), notes=TEXT)
 REQUIREMENTS = struct_of(minimum=TEXT, recommended=TEXT)
 
 
@@ -32,8 +33,12 @@ def credited_names(apps: DataFrame) -> DataFrame:
 
 def app_credits(details: DataFrame) -> DataFrame:
     """Each app's distinct studios per role, at their first position. A role without any has one null row."""
+
+    def credit(name: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("pos"), F.trim(name).alias("studio"))
+
     lists = credited_names(newest_details(details, "developers", "publishers"))
-    numbered = F.transform("names", lambda name, index: F.struct((index + 1).alias("pos"), F.trim(name).alias("studio")))
+    numbered = F.transform("names", credit)
     named = lists.select("appid", "credit_role", F.inline_outer(F.filter(numbered, lambda item: item["studio"] != "")))
     first = named.groupBy("appid", "credit_role", "studio").agg(F.coalesce(F.min("pos"), F.lit(0)).alias("credit_pos"))
     return first.select("appid", "credit_role", "credit_pos", "studio")
@@ -120,6 +125,19 @@ def system_requirements(details: DataFrame) -> DataFrame:
     )
 
 
+def content_warnings(details: DataFrame) -> DataFrame:
+    """One row per app and distinct content descriptor, with the notes that the app gives on all of them."""
+    warnings = read_literal("content_descriptors", _CONTENT_WARNINGS).alias("warnings")
+    apps = newest_details(details, "content_descriptors").select("appid", warnings)
+    ids = F.array_distinct(F.array_compact("warnings.ids"))
+    return apps.select("appid", F.explode(ids).alias("descriptor_id"), "warnings.notes")
+
+
+def content_descriptors_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content warnings as one row per app and descriptor, for age and content filters."""
+    return content_warnings(read_table(spark, data_dir, "app_details"))
+
+
 def app_credits_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Developers and publishers as one credits table that also keeps apps without any."""
     return app_credits(read_table(spark, data_dir, "app_details"))

@@ -5,17 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfline.functions.nested import is_complete
+from shelfline.functions.nested import is_complete, member_values
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
-from shelfline.schemas import STATS_FIELDS, TEXT, struct_of
+from shelfline.operators.latest import without_copies
+from shelfline.schemas import STATS_FIELDS, VARIANT, struct_of
 
 CRAWL = ["collector_id", "snapshot_date"]
 PAGE = [*CRAWL, "page"]
 
 # score_rank is parsed as a variant, the one type that tells an absent field from a null one.
-_ENTRY = struct_of(**{f.name: T.VariantType() if f.name == "score_rank" else f.dataType for f in STATS_FIELDS})
+_ENTRY = struct_of(**{f.name: VARIANT if f.name == "score_rank" else f.dataType for f in STATS_FIELDS})
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,7 @@ def page_verdicts(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFr
 
 def decode_pages(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object-valued member of each good response: ``keep`` and the 17 declared fields."""
-    at_once = F.map_values(F.from_json("body", T.MapType(TEXT, _ENTRY)))
-    # A member that is no object fails the typed parse of its page, which is then read member by member.
-    members = F.transform(F.map_values(F.from_json("body", "map<string,variant>")), lambda value: F.to_json(value))
-    one_by_one = F.transform(members, lambda text: F.when(text.startswith("{"), F.from_json(text, _ENTRY)))
-    entries = responses.select(*keep, F.explode(F.coalesce(at_once, one_by_one)).alias("entry"))
+    entries = responses.select(*keep, F.explode(member_values("body", _ENTRY)).alias("entry"))
     rank = F.col("score_rank")
     rank_text = F.when(rank.isNull(), ABSENT_TEXT).otherwise(F.coalesce(rank.cast("string"), F.lit(NULL_TEXT)))
     return entries.where(F.isnotnull("entry")).select(*keep, "entry.*").withColumn("score_rank", rank_text)
@@ -69,5 +65,5 @@ def decode_pages(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
 def decode_crawls(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFrame:
     """The snapshot rows of every crawl. Bodies are shuffled once, by response, and only winners are decoded."""
     winners = page_verdicts(responses, rule).where("reached").select("fetch_id")
-    bodies = responses.where(F.col("http_status") < 400).select("fetch_id", *PAGE, "body").dropDuplicates(["fetch_id"])
+    bodies = without_copies(responses.where(F.col("http_status") < 400).select("fetch_id", *PAGE, "body"), "fetch_id")
     return decode_pages(bodies.join(winners, "fetch_id", "left_semi"), PAGE)

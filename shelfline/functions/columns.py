@@ -22,6 +22,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def exclusive_or(hashes: Column) -> Column:
+    """One hash of an array of hashes, from which another exclusive or takes any of them out again."""
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda combined, item: combined.bitwiseXOR(item))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, or the bound that it exceeds. Unlike with ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -2,17 +2,22 @@
 
 ``from_json`` alone is too forgiving for damaged feeds: it stops at the end of the first value whatever
 follows, and it may keep fields that it read before an error. The text is therefore put into a frame
-whose last member is reached only if the text is exactly one complete value.
+whose last member is reached only if the value before it is complete.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import ColumnOrName, as_column, let
+from shelfline.schemas import BIGINT, FLAG, TEXT, VARIANT
 
 # What ``schema_of_variant`` calls the JSON values that may fill a column of each type.
-_VARIANT_KINDS = {T.StringType(): "STRING", T.LongType(): "BIGINT", T.BooleanType(): "BOOLEAN"}
+_VARIANT_KINDS = {TEXT: "STRING", BIGINT: "BIGINT", FLAG: "BOOLEAN"}
+# Its names for all kinds of value but numbers, with their names in JSON.
+_JSON_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def opens_nested(text: ColumnOrName) -> Column:
@@ -37,18 +42,44 @@ def read_complete(text: ColumnOrName, shape: str, single_quotes: bool = False) -
     return let(frame, lambda parsed: F.when(parsed["complete"], parsed["value"]))
 
 
+def _objects_among(parts_as: Callable[[T.DataType], Column], schema: T.StructType) -> Column:
+    """The array that ``parts_as`` reads from a text, each object under ``schema`` and any other part null.
+
+    A single part that is no object fails Spark's typed parse of the whole text. Only such a text is
+    read again part by part, as variants for the kinds and as text for the exact digits.
+    """
+
+    def read_part(value: Column, text: Column) -> Column:
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(text, schema))
+
+    return F.coalesce(parts_as(schema), F.zip_with(parts_as(VARIANT), parts_as(TEXT), read_part))
+
+
+def member_values(text: ColumnOrName, schema: T.StructType) -> Column:
+    """The values of a complete JSON object as an array, in which those that are no objects are null."""
+    return _objects_among(lambda kind: F.map_values(F.from_json(text, T.MapType(TEXT, kind))), schema)
+
+
+def member_value(text: ColumnOrName, name: Column, schema: T.StructType) -> Column:
+    """The member ``name`` of a complete JSON object; null if there is none or if it is no object."""
+
+    def member_as(kind: T.DataType) -> Column:
+        members = F.from_json(text, T.MapType(TEXT, kind))
+        return let(members, lambda parsed: F.when(parsed.isNotNull(), F.array(F.try_element_at(parsed, name))))
+
+    return _objects_among(member_as, schema)[0]
+
+
 def read_strict(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Column:
     """Read an object, or a list of objects, from JSON whose strings may also be single-quoted.
 
     Text that is cut, or holds a bare ``None`` or an escape like ``\\xa0``, gives null. A number field of
     the wrong type or range is null on its own, and a lone object counts as a list of one.
     """
-    value = F.from_json(text, schema)
     if isinstance(schema, T.ArrayType):
-        # One element that is no object fails the typed parse; such a list is read element by element.
-        elements = F.from_json(text, "array<variant>")
-        one_by_one = F.transform(elements, lambda item: F.from_json(F.to_json(item), schema.elementType))
-        value = F.coalesce(value, one_by_one)
+        value = _objects_among(lambda kind: F.from_json(text, T.ArrayType(kind)), schema.elementType)
+    else:
+        value = F.from_json(text, schema)
     return F.when(is_complete(text, single_quotes=True), value)
 
 
@@ -64,7 +95,5 @@ def typed(value: Column, schema: T.DataType) -> Column:
 
 def json_kind(value: ColumnOrName) -> Column:
     """The JSON name for the kind of a variant: object, array, string, number, boolean or null."""
-    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    lookup = F.create_map(*[F.lit(word) for pair in names.items() for word in pair])
-    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, outer_type), F.lit("number"))
+    kinds = F.create_map(*[F.lit(word) for pair in _JSON_KINDS.items() for word in pair])
+    return F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))

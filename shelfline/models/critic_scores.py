@@ -24,7 +24,8 @@ def impute_critic_scores(stats: DataFrame, details: DataFrame, model_dir: str) -
         "is_game": F.col("type") == "game",
     }
     true_score = F.when(F.col("score").between(0, 100), F.col("score")).alias("true_score")
-    apps = materialize(figures.join(records, "appid").select("appid", true_score, feature_vector(features).alias("features")))
+    in_both = figures.join(records, "appid")
+    apps = materialize(in_both.select("appid", true_score, feature_vector(features).alias("features")))
 
     is_training = F.isnotnull("true_score") & ~is_test_app()
     training = apps.where(is_training).withColumn("label", F.col("true_score"))

@@ -28,7 +28,8 @@ def predict_genres(details: DataFrame, model_dir: str) -> DataFrame:
         )
     )
     is_training = F.isnotnull("true_genre") & ~is_test_app()
-    labels = StringIndexer(inputCol="true_genre", outputCol="label", stringOrderType="alphabetAsc").fit(apps.where(is_training))
+    indexer = StringIndexer(inputCol="true_genre", outputCol="label", stringOrderType="alphabetAsc")
+    labels = indexer.fit(apps.where(is_training))
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
         NaiveBayes(smoothing=0.1),

@@ -40,8 +40,8 @@ def _describe(details: DataFrame) -> DataFrame:
 
 def predict_list_prices(stats: DataFrame, details: DataFrame, model_dir: str) -> DataFrame:
     """Predict the US list price, in cents, of the held-out paid apps by a regression on its logarithm."""
-    prices = catalog.newest_stats(stats, "initialprice").select("appid", whole_number("initialprice").alias("true_cents"))
-    apps = materialize(prices.where("true_cents > 0").join(_describe(details), "appid"))
+    prices = catalog.newest_stats(stats, "initialprice").withColumn("true_cents", whole_number("initialprice"))
+    apps = materialize(prices.select("appid", "true_cents").where("true_cents > 0").join(_describe(details), "appid"))
     stages = [
         HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=_TRAIT_BUCKETS),
         VectorAssembler(inputCols=["scope", "trait_flags"], outputCol="features"),

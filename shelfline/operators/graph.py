@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize, materialize_counted
 
+# The levels found so far are one union, which is stored anew whenever it has grown by this many.
 _LEVELS_PER_MERGE = 16
+# PageRank steps that are planned together and stored once.
 _STEPS_PER_CYCLE = 12
 
 
@@ -23,19 +25,20 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     Only the newest level is followed further, so the work is that of the result and loops end by themselves.
     """
     level = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
-    found, depth, size = level.where(F.lit(False)), 0, 1
-    while size:
+    found = level.where(F.lit(False))
+    depth = 0
+    while True:
         depth += 1
         followed = level.join(links, "node").select("origin", F.col("target").alias("node")).where("node != origin")
         unseen = followed.distinct().join(found, ["origin", "node"], "left_anti")
         level, size = materialize_counted(unseen.withColumn("depth", F.lit(depth)))
+        if not size:
+            return found
         found = found.union(level) if depth % _LEVELS_PER_MERGE else materialize(found.union(level))
-    return found
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("node", F.col("parent").alias("other")), F.struct(F.col("parent").alias("node"), F.col("node").alias("other")))
-    return edges.select(F.inline(ends))
+    return edges.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("node", "other"))
 
 
 def _hook_greater_neighbours(edges: DataFrame) -> DataFrame:
@@ -53,6 +56,7 @@ def _hook_parents(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with several neighbours is less than all of them, and so the centre of a star."""
     nodes = _both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
     return nodes.where("degree > 1 and least < node").isEmpty()
 
@@ -65,7 +69,8 @@ def connected_components(membership: DataFrame) -> DataFrame:
     which needs a logarithmic number of passes for long chains and never adds edges.
     """
     leaders = membership.groupBy("team").agg(F.min("node").alias("parent"))
-    edges = materialize(lookup(membership, leaders, ["team"]).select("node", "parent").where("node != parent").distinct())
+    stars = lookup(membership, leaders, ["team"]).select("node", "parent").where("node != parent")
+    edges = materialize(stars.distinct())
     while not _are_stars(edges):
         edges = materialize(_hook_parents(_hook_greater_neighbours(edges)))
     nodes = membership.select("node").distinct()
@@ -83,8 +88,8 @@ def merge_equal_teams(teams: DataFrame) -> DataFrame:
 def partner_counts(membership: DataFrame) -> DataFrame:
     """Per ``node`` of a stored membership with team sizes, the number of others it shares a team with.
 
-    A node's largest team is counted by its size alone. Only its smaller teams are searched for further
-    partners, so a very large team is not expanded into pairs.
+    A node's largest team, its home, is counted by its size alone. Only its smaller teams are searched
+    for further partners, so a very large team is not expanded into pairs.
     """
     homes = membership.groupBy("node").agg(F.max(F.struct("size", "team")).alias("home"))
     elsewhere = lookup(membership, homes, ["node"]).where("team != home.team").select("node", "team", "home")
@@ -101,34 +106,56 @@ def _step_sizes(damping: float, steps: int) -> list[float]:
     return [size for pair in zip(reversed(sizes), sizes) for size in pair][:steps]
 
 
+def _pool_seats(membership: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The PageRank equation as seats at pools: a node's error is the sum of ``base + gain * pool`` over its seats.
+
+    A team's pool holds its members' shares. Each node also has a pool of its ``own``, through which it
+    takes itself out of its teams' pools and learns its previous share. So a step reads the step before
+    it only once, and a whole cycle of steps is a single chain of a plan.
+    """
+    weight = F.col("weight")
+    shared = membership.join(nodes, "node").withColumns(
+        {"own": F.lit(0), "gain": damping * F.col("copies") / weight, "base": F.lit(0.0)}
+    )
+    private = nodes.withColumns(
+        {
+            "team": F.col("id"),
+            "own": F.lit(1),
+            "gain": -1 - damping * F.col("teams") / weight,
+            "base": (1 - damping) * F.col("even_share"),
+        }
+    )
+    seat = ["id", "team", "own", "gain", "base"]
+    return shared.select(*seat).union(private.select(*seat))
+
+
+def _correct_shares(shares: DataFrame, seats: DataFrame, step: float) -> DataFrame:
+    """Move every node's share by ``step`` times its error."""
+    pools = lookup(seats, shares, ["id"]).groupBy("team", "own").agg(F.sum("share").alias("pool"))
+    received = F.col("own") * F.col("pool") + step * (F.col("base") + F.col("gain") * F.col("pool"))
+    return lookup(seats, pools, ["team", "own"]).groupBy("id").agg(F.sum(received).alias("share"))
+
+
 def team_pagerank(membership: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of each ``node``, two nodes being tied by the number of team copies they share.
 
     ``membership`` is the stored result of ``merge_equal_teams`` without teams of one. Pairs are never
-    formed: a step pools the nodes' shares per team, hands each pool back to its members and takes their
-    own part out again. As ties are symmetric, Chebyshev step sizes shrink the starting error to
+    formed: a step pools the nodes' shares, which are their ranks per unit of weight, and hands each
+    pool back to its team. As ties are symmetric, Chebyshev step sizes shrink the starting error to
     ``tolerance`` in a known number of steps, about a third of what plain iteration needs.
     """
-    nodes, node_count = materialize_counted(
-        membership.groupBy("node")
-        .agg(F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight"), F.sum("copies").alias("teams"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    even_share = F.lit(1 / max(node_count, 1)) / F.col("weight")
-    # A node's previous share reaches it through a pool of its own. So a step reads the previous step
-    # only once, and a whole cycle of steps is a single chain of a plan.
-    shared = membership.join(nodes, "node").select(
-        "id", "team", F.lit(0).alias("own"), (damping * F.col("copies") / F.col("weight")).alias("gain"), F.lit(0.0).alias("base")
+    totals = membership.groupBy("node").agg(
+        F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight"), F.sum("copies").alias("teams")
     )
-    private = nodes.select("id", "id", F.lit(1), -1 - damping * F.col("teams") / F.col("weight"), (1 - damping) * even_share)
-    seats = materialize(shared.union(private))
+    nodes, node_count = materialize_counted(totals.withColumn("id", F.monotonically_increasing_id()))
+    nodes = nodes.withColumn("even_share", 1 / (F.col("weight") * float(node_count)))
+    seats = materialize(_pool_seats(membership, nodes, damping))
 
-    shares = nodes.select("id", even_share.alias("share"))
     shrink_per_cycle = math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
-    for _ in range(math.ceil(math.log(1 / tolerance, shrink_per_cycle))):
+    cycles = math.ceil(math.log(1 / tolerance, shrink_per_cycle)) if node_count else 0
+    shares = nodes.select("id", F.col("even_share").alias("share"))
+    for _ in range(cycles):
         for step in _step_sizes(damping, _STEPS_PER_CYCLE):
-            pools = lookup(seats, shares, ["id"]).groupBy("team", "own").agg(F.sum("share").alias("pool"))
-            received = F.col("own") * F.col("pool") + step * (F.col("base") + F.col("gain") * F.col("pool"))
-            shares = lookup(seats, pools, ["team", "own"]).groupBy("id").agg(F.sum(received).alias("share"))
+            shares = _correct_shares(shares, seats, step)
         shares = materialize(shares)
     return nodes.join(shares, "id").select("node", (F.col("share") * F.col("weight")).alias("rank"))

@@ -1,4 +1,9 @@
-"""Picking the winning rows of each key before anything is shuffled."""
+"""Picking the winning rows of each key before anything is shuffled.
+
+Whatever share of the rows a key holds, every task sends on only its own winners. Aggregates do so by
+nature. For a row number that is filtered straight away, Spark plans a partial ``WindowGroupLimit`` ahead
+of the shuffle, as long as the limit is below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).
+"""
 
 from collections.abc import Sequence
 
@@ -11,29 +16,36 @@ from shelfline.functions.columns import ColumnOrName
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row per key: the greatest by ``order``, plus any ``aggregates`` over all rows of the key.
+def top_per_group(
+    frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], size: int, position: str
+) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1 in the column ``position``."""
+    ranked = frame.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(position) <= size)
 
-    Rows that tie in ``order`` must be copies. Being an aggregate and not a window, this leaves each
-    task with one row per key before the shuffle. An aggregate replaces the column of the same name.
-    """
-    carried = [field for field in frame.schema if field.name not in keys and field.name not in aggregates]
-    extras = [column.alias(name) for name, column in aggregates.items()]
-    grouped = frame.groupBy(*keys)
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order``. Rows that tie in ``order`` must be copies."""
+    carried = [field for field in frame.schema if field.name not in keys]
     if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in carried):
-        # Fixed-width buffers let Spark aggregate by hashing; a struct buffer makes it sort.
-        return grouped.agg(*[F.max_by(field.name, order[0]).alias(field.name) for field in carried], *extras)
-    winner = F.max_by(F.struct(*[field.name for field in carried]), F.struct(*order))
-    return grouped.agg(winner.alias("_winner"), *extras).select(*keys, "_winner.*", *aggregates)
+        # Spark aggregates fixed-width values by hashing, which beats the sort that any other form needs.
+        winners = frame.groupBy(*keys).agg(*[F.max_by(field.name, order[0]).alias(field.name) for field in carried])
+    else:
+        winners = top_per_group(frame, keys, [F.desc(name) for name in order], 1, "_position")
+    return winners.select(*frame.columns)
 
 
-def top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], size: int, position: str
-) -> DataFrame:
-    """The first ``size`` rows of each group, numbered from 1 in the column ``position``.
+def without_copies(frame: DataFrame, receipt: str) -> DataFrame:
+    """One row per ``receipt`` number, rows that share it being copies. Unlike ``distinct``, this hashes no text."""
+    return top_per_group(frame, [receipt], [receipt], 1, "_position").drop("_position")
+
 
-    For sizes below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) Spark applies the limit in
-    every task ahead of the shuffle, so a group's final task sees ``size`` rows per task, not the group.
+def fold_latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """``latest_per_key`` as an aggregate, for streams and for taking ``aggregates`` over all rows of the key.
+
+    An aggregate replaces the column of the same name.
     """
-    ranked = frame.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(position) <= size)
+    carried = [name for name in frame.columns if name not in keys and name not in aggregates]
+    winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_winner")
+    extras = [column.alias(name) for name, column in aggregates.items()]
+    return frame.groupBy(*keys).agg(winner, *extras).select(*keys, "_winner.*", *aggregates)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import small_frame
+from shelfline.operators.latest import without_copies
 from shelfline.schemas import DATE, INT, struct_of
 
 ROWS_PER_FILE = 4_000_000
@@ -43,7 +44,7 @@ class DailyLayout:
         """
         is_numbered = F.isnotnull("record_id")
         if self._is_flooded:
-            frame = frame.where(is_numbered).distinct().union(frame.where(~is_numbered))
+            frame = without_copies(frame.where(is_numbered), "record_id").union(frame.where(~is_numbered))
 
         plan, file_count = [], 0
         for day, records in sorted(self.records_per_day.items()):

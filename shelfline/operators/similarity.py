@@ -7,13 +7,14 @@ a bucket is hopeless. The search goes in three steps instead:
 2. Each set is filed under its subsets that lack up to ``_SLACK`` tags. Of all sets that meet a set in a
    given subset the smallest are the most similar, so each subset keeps only those and loses nothing.
 3. A set that this didn't meet differs by more tags, which bounds its similarity. Where that bound could
-   still beat the neighbours found, an inverted index is searched in full. Only unusual sets get here,
-   and the denser the catalog, the smaller their share.
+   still beat the neighbours found, an index of each set's rarest tags is searched. Only unusual sets get
+   here, and the denser the catalog, the smaller their share.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import exclusive_or
 from shelfline.operators.joins import lookup
 from shelfline.operators.latest import top_per_group
 from shelfline.sources.scratch import materialize
@@ -21,29 +22,36 @@ from shelfline.sources.scratch import materialize
 _SLACK = 3
 # Sets with more tags would have too many subsets; they are left to step 3.
 _WIDEST_FILED = 32
+# The index splits the sets of each tag this many ways, so that a common tag doesn't fall to one task.
 _POSTING_SALTS = 16
+# Keeps float error from ruling out a pair that lies exactly on a bound.
 _EPSILON = 1e-9
 
 
 def _distinct_sets(items: DataFrame, wanted: int) -> DataFrame:
-    members = top_per_group(items, ["tags"], ["id"], wanted, "_pos").groupBy("tags").agg(F.collect_list("id").alias("members"))
-    return members.select(F.array_min("members").alias("set_id"), "tags", "members", F.array_size("tags").alias("size"))
+    """One row per set of tags, with its first ``wanted`` items as ``members`` and the least as ``set_id``."""
+    first_items = top_per_group(items, ["tags"], ["id"], wanted, "_pos")
+    sets = first_items.groupBy("tags").agg(F.min("id").alias("set_id"), F.collect_list("id").alias("members"))
+    return sets.withColumn("size", F.array_size("tags"))
 
 
 def _subsets(sets: DataFrame, min_similarity: float) -> DataFrame:
     """A ``key`` for each subset of ``kept`` tags: the exclusive or of its tags' hashes."""
-    whole = F.aggregate("tags", F.lit(0).cast("bigint"), lambda key, tag: key.bitwiseXOR(F.xxhash64(tag)))
-    rows = sets.where(F.col("size") <= _WIDEST_FILED).withColumns({"key": whole, "kept": F.col("size"), "left_out": F.col("size") + 1})
+    key, kept, left_out = F.col("key"), F.col("kept"), F.col("left_out")
+    hashes = F.transform("tags", lambda tag: F.xxhash64(tag))
+    rows = sets.where(F.col("size") <= _WIDEST_FILED).withColumns(
+        {"key": exclusive_or(hashes), "kept": F.col("size"), "left_out": F.col("size") + 1}
+    )
     for _ in range(_SLACK):
         # Positions are left out in falling order, 0 meaning none, which reaches every subset once.
-        rows = rows.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.greatest(F.col("left_out") - 1, F.lit(0)))))
-        drops = F.col("left_out") > 0
-        dropped_hash = F.when(drops, F.xxhash64(F.get("tags", F.col("left_out") - 1))).otherwise(0)
-        rows = rows.withColumns({"key": F.col("key").bitwiseXOR(dropped_hash), "kept": F.col("kept") - drops.cast("int")})
-    return rows.where(F.col("kept") / F.col("size") >= min_similarity).select("key", "kept", "set_id", "size")
+        rows = rows.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.greatest(left_out - 1, F.lit(0)))))
+        dropped_hash = F.when(left_out > 0, F.xxhash64(F.get("tags", left_out - 1))).otherwise(0)
+        rows = rows.withColumns({"key": key.bitwiseXOR(dropped_hash), "kept": kept - (left_out > 0).cast("int")})
+    return rows.where(kept / F.col("size") >= min_similarity).select("key", "kept", "set_id", "size")
 
 
 def _close_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """Step 2: each set with the smallest sets that are filed under one of its subsets."""
     filed = _subsets(sets, min_similarity)
     smallest = top_per_group(filed, ["key"], ["size", "set_id"], wanted, "_pos").select(
         "key", F.col("set_id").alias("other_set"), F.col("size").alias("other_size")
@@ -53,35 +61,56 @@ def _close_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFra
     return met.groupBy("set_id", "other_set").agg(F.max(similarity).alias("similarity"))
 
 
+def _unsettled_sets(sets: DataFrame, close: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """The sets whose neighbours step 2 may have missed, with the similarity to be reached as ``floor``."""
+    size, last = F.col("size"), F.col("last")
+    last_found = close.where(F.col("_pos") == wanted).select("set_id", F.col("similarity").alias("last"))
+    best_unmet = F.when(size + _SLACK > _WIDEST_FILED, 1.0).otherwise(size / (size + _SLACK + 1))
+    could_improve = F.coalesce(best_unmet > last, best_unmet >= min_similarity)
+    unsettled = sets.join(last_found, "set_id", "left").where(could_improve)
+    return unsettled.select("set_id", F.coalesce(last, F.lit(min_similarity)).alias("floor"))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per set and tag. ``rarity`` is 1 for a set's rarest tag; ``mask`` has a bit for each tag."""
+    one = F.lit(1).cast("bigint")
+    bits = F.transform("tags", lambda tag: F.call_function("shiftleft", one, F.hash(tag)))
+    masked = sets.select("set_id", "tags", "size", exclusive_or(F.array_distinct(bits)).alias("mask"))
+    tagged = masked.withColumn("tag", F.explode("tags"))
+    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "tag"))
+    return lookup(tagged, tagged.groupBy("tag").count(), ["tag"]).withColumn("rarity", rarity)
+
+
 def _in_prefix(similarity: Column | float) -> Column:
     """Whether a tag is among a set's rarest, of which any set this similar must share one."""
     return F.col("rarity") <= F.col("size") - F.ceil(similarity * F.col("size") - _EPSILON) + 1
 
 
 def _distant_pairs(sets: DataFrame, unsettled: DataFrame, min_similarity: float) -> DataFrame:
-    """For each unsettled set, all sets at least as similar as its ``floor``."""
-    bit = F.lit(1).cast("bigint")
-    mask = F.aggregate("tags", bit - 1, lambda bits, tag: bits.bitwiseOR(F.call_function("shiftleft", bit, F.hash(tag))))
-    tagged = sets.withColumn("mask", mask).select("set_id", "tags", "size", "mask", F.explode("tags").alias("tag"))
-    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "tag"))
-    postings = lookup(tagged, tagged.groupBy("tag").count(), ["tag"]).withColumn("rarity", rarity)
-
+    """Step 3: for each unsettled set, all sets at least as similar as its ``floor``."""
+    postings = _postings(sets)
     salts = F.explode(F.sequence(F.lit(0), F.lit(_POSTING_SALTS - 1)))
     probes = postings.join(unsettled, "set_id").where(_in_prefix(F.col("floor"))).withColumn("salt", salts)
     index = postings.where(_in_prefix(min_similarity)).select(
-        "tag", F.pmod(F.hash("set_id"), F.lit(_POSTING_SALTS)).alias("salt"), F.col("set_id").alias("other_set"),
+        "tag",
+        F.pmod(F.hash("set_id"), F.lit(_POSTING_SALTS)).alias("salt"),
+        F.col("set_id").alias("other_set"),
         *[F.col(name).alias(f"other_{name}") for name in ("tags", "size", "mask")],
     )
     # The join is small in bytes but heavy in work, so its width is fixed instead of adapted to its size.
     spread = index.repartition(sets.sparkSession.sparkContext.defaultParallelism, "tag", "salt")
 
-    sizes, differing = F.col("size") + F.col("other_size"), F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
-    shared = F.when(sizes - differing >= F.col("floor") * (sizes + differing) - _EPSILON, F.array_size(F.array_intersect("tags", "other_tags")))
+    # Masks differ in no more bits than their sets do in tags, which rules most pairs out cheaply.
+    sizes = F.col("size") + F.col("other_size")
+    differing = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
+    may_reach_floor = sizes - differing >= F.col("floor") * (sizes + differing) - _EPSILON
+    shared = F.when(may_reach_floor, F.array_size(F.array_intersect("tags", "other_tags")))
     pairs = spread.join(probes, ["tag", "salt"]).withColumn("similarity", shared / (sizes - shared))
     return pairs.where(F.col("similarity") >= F.col("floor")).select("set_id", "other_set", "similarity")
 
 
 def _best_members(pairs: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
+    """For each set, the ``wanted`` most similar items of the sets it is paired with, numbered in ``_pos``."""
     best_sets = top_per_group(pairs, ["set_id"], [F.desc("similarity"), "other_set"], wanted, "_pos")
     members = best_sets.join(sets.select(F.col("set_id").alias("other_set"), "members"), "other_set")
     listed = members.select("set_id", "other_set", "similarity", F.explode("members").alias("other_id"))
@@ -97,16 +126,11 @@ def nearest_neighbours(items: DataFrame, count: int, min_similarity: float) -> D
     items = materialize(items.select("id", F.sort_array("tags").alias("tags"))).where(F.array_size("tags") > 0)
     sets = materialize(_distinct_sets(items, wanted))
     close = materialize(_best_members(_close_pairs(sets, wanted, min_similarity), sets, wanted))
+    distant = _distant_pairs(sets, _unsettled_sets(sets, close, wanted, min_similarity), min_similarity)
+    best = _best_members(close.select(*distant.columns).union(distant).distinct(), sets, wanted)
 
-    last_found = close.where(F.col("_pos") == wanted).select("set_id", F.col("similarity").alias("last"))
-    best_unmet = F.when(F.col("size") + _SLACK > _WIDEST_FILED, 1.0).otherwise(F.col("size") / (F.col("size") + _SLACK + 1))
-    could_improve = F.coalesce(best_unmet > F.col("last"), best_unmet >= min_similarity)
-    floor = F.coalesce("last", F.lit(min_similarity)).alias("floor")
-    unsettled = sets.join(last_found, "set_id", "left").where(could_improve).select("set_id", floor)
-    pairs = close.select("set_id", "other_set", "similarity").union(_distant_pairs(sets, unsettled, min_similarity))
-
-    ranked = F.sort_array(F.collect_list(F.struct("_pos", "other_id", "similarity"))).alias("neighbours")
-    per_set = _best_members(pairs.distinct(), sets, wanted).groupBy("set_id").agg(ranked).join(sets, "set_id")
+    ranked = F.sort_array(F.collect_list(F.struct("_pos", "other_id", "similarity")))
+    per_set = best.groupBy("set_id").agg(ranked.alias("neighbours")).join(sets, "set_id")
     others = F.slice(F.filter("neighbours", lambda neighbour: neighbour["other_id"] != F.col("id")), 1, count)
     matched = lookup(items, per_set, ["tags"]).select("id", F.posexplode(others).alias("index", "neighbour"))
     return matched.select("id", "neighbour.other_id", (F.col("index") + 1).alias("position"), "neighbour.similarity")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, open_envelopes, weekly_answers
+from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, weekly_answers
 from shelfline.operators.frames import empty_frame
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.latest import latest_per_key
@@ -66,7 +66,7 @@ class BatchIngest:
         sitting = self._log.version + 1
 
         due = queue.where("due").join(last_answers(responses), [*RUN, "appid"])
-        records = as_text_records(open_envelopes(due), *QUEUE.names, F.lit(sitting).alias("sitting"))
+        records = as_text_records(due, *QUEUE.names, F.lit(sitting).alias("sitting"))
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date", "sitting").parquet(f"{self.root}/batches")
         queue.where("not due").select(*QUEUE.names).write.mode("overwrite").parquet(self._remaining_path(sitting))

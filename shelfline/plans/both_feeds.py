@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, open_envelopes, record_identity
+from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, with_identity
 from shelfline.functions.dates import dated_name, day_of, monday_of, week_start
 from shelfline.operators.frames import latest_day
 from shelfline.operators.joins import lookup
@@ -45,8 +45,8 @@ def run_listed_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_
     responses = read_table(lake.spark, data_dir, "detail_payloads")
     answers = last_answers(responses.where((day_of("fetched_at") >= run_date) & (day_of("fetched_at") < week + WEEK)))
     answered = lookup(entries.where(F.isnotnull("appid")), answers.drop("name"), ["collector_id", "appid"])
-    receipt = [_batch_num(), "list_pos", "outcome", record_identity().alias("identity")]
-    write_snapshots(as_text_records(open_envelopes(answered), *RUN, *receipt), lake.details)
+    records = as_text_records(with_identity(answered), *RUN, _batch_num(), "list_pos", "outcome", "identity")
+    write_snapshots(records, lake.details)
     load_details_tables(read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week), warehouse, week)
 
 

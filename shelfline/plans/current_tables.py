@@ -1,20 +1,20 @@
 """Stored tables with one current row per app, kept up by merging loads.
 
 A merge keeps the greatest row under a total order and the extreme of a date, so neither replaying a
-load nor changing the order of loads can change the outcome.
+load nor changing the order of loads can change the outcome. Each commit notes the extent of its load,
+so a restart skips what was merged but takes up a load that has since grown by late rows.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import RECENCY, is_stub, with_appid
-from shelfline.functions.dates import day_of, week_start
-from shelfline.operators.latest import latest_per_key
+from shelfline.functions.dates import week_start
+from shelfline.operators.latest import fold_latest
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, FLAG, STATS_FIELDS, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.loads import split_into_loads
+from shelfline.sources.loads import Load, in_any, split_into_loads
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 
@@ -24,44 +24,44 @@ CURRENT_DETAILS = struct_of(
 )
 
 
-def merge_stats(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Insert a load's new apps and replace, whole, the rows of known apps for which it has a newer one."""
-    rows = load.where(F.isnotnull("appid")).withColumn("first_seen", F.col("snapshot_date"))
-    both = current.union(rows.select(*CURRENT_STATS.names))
-    return latest_per_key(both, ["appid"], RECENCY, first_seen=F.min("first_seen"))
+def _unmerged(loads: list[Load], table: VersionedTable) -> list[Load]:
+    return [load for load in loads if table.progress.get(load.name) != load.extent]
 
 
-def merge_details(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Like ``merge_stats``, but a stub only ever replaces a stub: a failed request wipes nothing out."""
-    rows = with_appid(load).withColumns({"last_checked": F.col("snapshot_date"), "is_stub": is_stub()})
-    both = current.union(rows.select(*CURRENT_DETAILS.names)).withColumn("is_real", ~F.col("is_stub"))
-    return latest_per_key(both, ["appid"], ["is_real", *RECENCY], last_checked=F.max("last_checked")).drop("is_real")
+def _fold_stats(rows: DataFrame, *further_keys: str) -> DataFrame:
+    return fold_latest(rows, ["appid", *further_keys], RECENCY, first_seen=F.min("first_seen"))
 
 
-def _merge_loads(
-    table: VersionedTable, rows: DataFrame, day: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge and commit the load of each ``day``, oldest first, and return the table.
+def upsert_stats(stats: DataFrame, lake: Lake) -> DataFrame:
+    """Merge stats rows into the table ``current_stats``, a week of ``written_at`` at a time, and return it.
 
-    Each commit notes the load's extent, so a restart skips what was merged but takes up a load that has
-    since grown by late rows.
+    A newer row replaces an app's stored one whole. All due loads are first cut down to one row per app
+    in a single scan, so catching up on many weeks doesn't read the history once for each.
     """
-    for load in split_into_loads(rows, day, "record_id"):
-        name = load.day.isoformat()
-        if table.progress.get(name) != load.extent:
-            table.overwrite(merge(table.read(), rows.where(load.condition)), {name: load.extent})
+    table, week = lake.versioned("current_stats", CURRENT_STATS), week_start("written_at")
+    loads = _unmerged(split_into_loads(stats, week, "record_id"), table)
+    if loads:
+        due = stats.where(in_any(loads) & F.isnotnull("appid")).withColumn("first_seen", F.col("snapshot_date"))
+        weekly = materialize(_fold_stats(due.select(*CURRENT_STATS.names, week.alias("week")), "week"), "week")
+        for load in loads:
+            arrived = weekly.where(F.col("week") == load.day).drop("week")
+            table.overwrite(_fold_stats(table.read().unionByName(arrived)), {load.name: load.extent})
     return table.read()
 
 
-def upsert_stats(stats: DataFrame, lake: Lake) -> DataFrame:
-    """Merge stats rows into the table ``current_stats``, a week of ``written_at`` at a time, and return it."""
-    return _merge_loads(lake.versioned("current_stats", CURRENT_STATS), stats, week_start("written_at"), merge_stats)
+def merge_details(current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Each app's newest record. A stub only ever replaces a stub, so a failed request wipes nothing out."""
+    rows = with_appid(snapshot).withColumns({"last_checked": F.col("snapshot_date"), "is_stub": is_stub()})
+    both = current.union(rows.select(*CURRENT_DETAILS.names)).withColumn("is_real", ~F.col("is_stub"))
+    return fold_latest(both, ["appid"], ["is_real", *RECENCY], last_checked=F.max("last_checked")).drop("is_real")
 
 
 def upsert_details(details: DataFrame, lake: Lake) -> DataFrame:
     """Merge details rows into the table ``current_details``, a snapshot at a time, and return it."""
     table = lake.versioned("current_details", CURRENT_DETAILS)
-    return _merge_loads(table, details, F.col("snapshot_date"), merge_details)
+    for load in _unmerged(split_into_loads(details, F.col("snapshot_date"), "record_id"), table):
+        table.overwrite(merge_details(table.read(), details.where(load.condition)), {load.name: load.extent})
+    return table.read()
 
 
 def stats_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

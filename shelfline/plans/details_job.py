@@ -2,20 +2,18 @@
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.children import DETAILS_TABLES, DetailsTable
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, open_envelopes
+from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers
 from shelfline.functions.dates import dated_name, day_of, monday_of, week_start
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.frames import distinct_days, empty_frame, latest_day, small_frame, stack
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, INT, TEXT, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.loads import split_into_loads
+from shelfline.sources.loads import in_any, split_into_loads
 from shelfline.sources.scratch import materialize
 from shelfline.sources.snapshots import read_snapshots, report_rows, write_snapshots
 from shelfline.sources.tables import read_table, read_tables
@@ -52,10 +50,10 @@ def store_new_records(responses: DataFrame, lake: Lake) -> list[dt.date]:
     """
     loads = split_into_loads(responses, week_start("fetched_at"), "fetch_id")
     steps = {f"{dated_name('decoded', load.day)}_{load.extent}": load for load in loads}
-    pending = {step: load.condition for step, load in steps.items() if not lake.is_done(step)}
+    pending = {step: load for step, load in steps.items() if not lake.is_done(step)}
     if pending:
-        answers = last_answers(responses.where(reduce(or_, pending.values())))
-        write_snapshots(as_text_records(open_envelopes(answers), *RUN), lake.details)
+        answers = last_answers(responses.where(in_any(list(pending.values()))))
+        write_snapshots(as_text_records(answers, *RUN), lake.details)
         for step in pending:
             lake.mark_done(step)
     return [load.day for load in loads]

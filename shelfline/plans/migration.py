@@ -1,12 +1,13 @@
 """Rewriting the all-text details snapshots in forms that other tools can read: standard JSON, and types."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import platforms, recommendation_count, release
 from shelfline.functions.dates import written_day
 from shelfline.functions.literals import as_canonical_json
 from shelfline.functions.text import gap_to_null, is_gap, text_flag, whole_number
+from shelfline.operators.latest import without_copies
 from shelfline.schemas import NESTED_COLUMNS
 from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table
@@ -20,7 +21,7 @@ def migrate_to_json(details: DataFrame, lake: Lake) -> tuple[DataFrame, DataFram
     runs once and a stop before the side table is written loses nothing.
     """
     texts = F.array(*NESTED_COLUMNS)
-    converted = details.distinct().withColumn("json", F.transform(texts, as_canonical_json))
+    converted = without_copies(details, "record_id").withColumn("json", F.transform(texts, as_canonical_json))
     lost = F.zip_with(texts, "json", lambda text, json: F.when(json.isNull() & ~is_gap(text), text))
     unconverted = F.map_filter(F.map_from_arrays(F.lit(NESTED_COLUMNS), lost), lambda _, text: text.isNotNull())
     as_json = {name: F.col("json")[index] for index, name in enumerate(NESTED_COLUMNS)}

@@ -51,6 +51,14 @@ def run_stats_job(
     return dict(zip(days, for_each(lake.spark, days, publish)))
 
 
+def import_history(stats: DataFrame, history: DatedTable) -> None:
+    """Store landed stats rows as the history's snapshots of their days.
+
+    The rows may lie in any order, so they are gathered by day first; Spark splits the days that are large.
+    """
+    history.replace_days(stats.hint("rebalance", "snapshot_date"), [])
+
+
 def reload_crawls(history: DatedTable, decoded: DataFrame) -> None:
     """Let each crawl in ``decoded`` replace its collector's snapshot of that day, or add it.
 
@@ -62,6 +70,14 @@ def reload_crawls(history: DatedTable, decoded: DataFrame) -> None:
     history.replace_days(stack([others, decoded]), days)
 
 
+def reload_landed_crawls(responses: DataFrame, history: DatedTable, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """Decode the landed crawls of ``days``, by default all, into the history, and return the decoded rows."""
+    due = responses if days is None else responses.where(F.col("snapshot_date").isin(list(days)))
+    decoded = materialize(decode_crawls(due))
+    reload_crawls(history, decoded)
+    return decoded
+
+
 def stats_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stats job for every landed day and return the rows of the tables it loaded."""
     lake = Lake.scratch(spark)
@@ -76,9 +92,8 @@ def stats_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stats history, load the landed crawls into it twice, and describe every snapshot."""
     stats, responses = read_tables(spark, data_dir, "app_stats", "stats_pages")
     history = Lake.scratch(spark).stats_history()
-    history.overwrite(stats)
-    decoded = materialize(decode_crawls(responses))
-    reload_crawls(history, decoded)
+    import_history(stats, history)
+    decoded = reload_landed_crawls(responses, history)
     reload_crawls(history, decoded)
 
     snapshots = history.read().groupBy(*CRAWL).agg(

@@ -1,7 +1,10 @@
 """Cutting a landed table into dated loads, so that a job can pass over those it has already seen."""
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,16 @@ class Load:
     extent: str
     condition: Column
 
+    @property
+    def name(self) -> str:
+        """The load's day as text, under which a job notes its progress."""
+        return self.day.isoformat()
+
+
+def in_any(loads: Sequence[Load]) -> Column:
+    """Whether a row belongs to one of the loads, of which there must be at least one."""
+    return reduce(or_, (load.condition for load in loads))
+
 
 def split_into_loads(table: DataFrame, day: Column, receipt: str) -> list[Load]:
     """One load per value of the date expression ``day``, oldest first, from a scan of two columns.

@@ -23,14 +23,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/shelfline/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute a frame once and read it back from shared storage.
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint``, it also lets later
     reads prune columns and gives the optimizer the true size when it chooses a join.
     """
     path = scratch_folder(frame.sparkSession, "stage")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_columns).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

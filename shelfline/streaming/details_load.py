@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.feeds.children import DETAILS_TABLES
+from shelfline.feeds.children import DETAILS_TABLES, DetailsTable
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.frames import empty_frame, stack
+from shelfline.operators.latest import without_copies
 from shelfline.schemas import APP_DETAILS
 from shelfline.sources.increments import IncrementTable
 from shelfline.streaming.job import StreamJob, replay
@@ -31,9 +32,13 @@ class DetailsLoad(StreamJob):
         raw, *children = DETAILS_TABLES
         low, high = increment.agg(F.min("record_id"), F.max("record_id")).first()
         known = self.tables[raw.name].read(before=number).where(F.col("record_id").between(low, high))
-        unseen = increment.dropDuplicates(["record_id"]).join(known.select("record_id"), "record_id", "left_anti")
+        unseen = without_copies(increment, "record_id").join(known.select("record_id"), "record_id", "left_anti")
         stored = self.tables[raw.name].write(raw.derive(unseen, _RECORD), number)
-        for_each(self.spark, children, lambda child: self.tables[child.name].write(child.derive(stored, _RECORD), number))
+
+        def add_child_rows(child: DetailsTable) -> None:
+            self.tables[child.name].write(child.derive(stored, _RECORD), number)
+
+        for_each(self.spark, children, add_child_rows)
 
     def result(self) -> DataFrame:
         """Per record, what the five tables hold of it: its price, its score and its numbers of tags."""

@@ -5,9 +5,10 @@ folds an increment into stored tables in a way that doesn't depend on the order
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,9 +20,10 @@ from shelfline.sources.versioned import Progress, VersionedTable
 
 
 class StreamJob(ABC):
-    """Keeps tables under ``root`` current from the files of one landed table."""
+    """Keeps tables under ``root`` current from the given ``columns`` of the landed table ``source``."""
 
     source: ClassVar[str]
+    columns: ClassVar[Sequence[str]] = ("*",)
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -44,7 +46,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(LANDED_TABLES[self.source])
         # By default a file is skipped if it is a week older than the newest one.
         stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(landing_dir)
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        prepared = self.prepare(stream.select(*self.columns))
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
@@ -74,13 +77,18 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def _part_by_receipt(table: DataFrame, parts: int) -> Column:
+    """A row's part, from 0, when a landed table is cut into about equal ones by its receipt numbers."""
+    receipt = F.col("fetch_id" if "fetch_id" in table.columns else "record_id")
+    starts = table.agg(F.percentile_approx(receipt, [part / parts for part in range(parts)], 100)).first()[0] or []
+    return sum(((receipt > start).cast("int") for start in starts[1:]), F.lit(0))
+
+
 def replay(job_type: type[StreamJob], spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Run a stored table through a new job in order of receipt, stopping and restarting it between increments."""
-    table, root = read_table(spark, data_dir, job_type.source), scratch_folder(spark, "replay")
-    receipt = F.col("fetch_id" if "fetch_id" in table.columns else "record_id")
-    cuts = table.agg(F.percentile_approx(receipt, [n / increments for n in range(increments)], 100)).first()[0] or []
-    part = sum((receipt > cut).cast("int") for cut in cuts[1:]) + F.lit(0)
-    table.withColumn("part", part).write.partitionBy("part").parquet(f"{root}/waiting")
+    table = read_table(spark, data_dir, job_type.source).select(*job_type.columns)
+    root = scratch_folder(spark, "replay")
+    table.withColumn("part", _part_by_receipt(table, increments)).write.partitionBy("part").parquet(f"{root}/waiting")
     for name in files.list_names(spark, f"{root}/waiting"):
         files.publish(spark, f"{root}/waiting/{name}", f"{root}/landing/{name}")
         job_type(spark, root).catch_up(f"{root}/landing")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.feeds.catalog import APP_DAY, app_timeline, daily_stats, newest_stats
+from shelfline.feeds.catalog import APP_DAY, RECENCY, app_timeline, daily_stats
 from shelfline.functions.text import whole_number
+from shelfline.operators.latest import fold_latest
 from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
 from shelfline.sources.increments import IncrementTable
 from shelfline.sources.versioned import VersionedTable
@@ -26,6 +27,7 @@ class PublisherTotals(StreamJob):
     """
 
     source = "app_stats"
+    columns = ("appid", *RECENCY, "publisher", *_SUMMED)
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,13 +36,14 @@ class PublisherTotals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each app's newest row so far."""
-        return newest_stats(stream, "publisher", *_SUMMED)
+        return fold_latest(stream.where(F.isnotnull("appid")), ["appid"], RECENCY)
 
     def apply(self, increment: DataFrame, number: int) -> None:
         """Replace the totals by those of the apps' current rows."""
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_sum") for name in _SUMMED]
         publishers = increment.where(F.col("publisher") != "").groupBy("publisher")
-        self.totals.overwrite(publishers.agg(F.count("*").alias("app_count"), *sums, F.max("stats_date").alias("newest_date")))
+        newest_date = F.max("snapshot_date").alias("newest_date")
+        self.totals.overwrite(publishers.agg(F.count("*").alias("app_count"), *sums, newest_date))
 
     def result(self) -> DataFrame:
         """One row per publisher that has an app."""
@@ -62,6 +65,7 @@ class RecordLowPrices(StreamJob):
     """Keeps an alert for each day on which an app's price is below that of all its earlier days."""
 
     source = "app_stats"
+    columns = (*APP_DAY, "record_id", "price")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -70,7 +74,7 @@ class RecordLowPrices(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every reported price. Unusable ones stay, as they may correct a usable one."""
-        return stream.where(F.isnotnull("appid")).select(*APP_DAY, whole_number("price").alias("price_cents"), "record_id")
+        return stream.where(F.isnotnull("appid")).withColumn("price_cents", whole_number("price")).drop("price")
 
     def apply(self, increment: DataFrame, number: int) -> None:
         """Work the lows out again from the increment's earliest day on.

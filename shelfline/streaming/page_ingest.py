@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.feeds.stats_pages import PAGE, CrawlRule, decode_pages, is_good_response
 from shelfline.operators.frames import distinct_days
 from shelfline.operators.joins import without
-from shelfline.operators.latest import latest_per_key
+from shelfline.operators.latest import latest_per_key, without_copies
 from shelfline.schemas import BIGINT, DATE, STATS_FIELDS, struct_of
 from shelfline.sources.increments import IncrementTable
 from shelfline.sources.versioned import DatedTable
@@ -33,10 +33,13 @@ class PageIngest(StreamJob):
         offered = increment.where(CrawlRule().covers_page() & is_good_response()).select(*_RESPONSE.names)
         held = self._winners.read(before=number).where(F.col("snapshot_date").isin(distinct_days(increment)))
         contest = held.withColumn("holds", F.lit(True)).union(offered.withColumn("holds", F.lit(False)))
-        winners = self._winners.write(latest_per_key(contest, PAGE, ["fetch_id", "holds"]).where("not holds").drop("holds"), number)
+        # A copy of the response that holds a page loses the tie, and so changes nothing.
+        best = latest_per_key(contest, PAGE, ["fetch_id", "holds"])
+        winners = self._winners.write(best.where("not holds").drop("holds"), number)
 
         days = distinct_days(winners)
-        bodies = increment.select(*_RESPONSE.names, "body").dropDuplicates(["fetch_id"]).join(winners, "fetch_id", "left_semi")
+        responses = without_copies(increment.select(*_RESPONSE.names, "body"), "fetch_id")
+        bodies = responses.join(winners, "fetch_id", "left_semi")
         kept = without(self.snapshots.read_days(days), winners, PAGE)
         self.snapshots.replace_days(kept.unionByName(decode_pages(bodies, _RESPONSE.names)), days, applied(number))
 

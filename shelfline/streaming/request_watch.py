@@ -62,8 +62,9 @@ class RequestWindows(StreamJob):
         """Add the new requests to the stored windows of their days."""
         sums = [F.sum(name).alias(name) for name in _COUNTS]
         start = F.window("fetched_at", WINDOW_LENGTH)["start"].alias("window_start")
+        counted = increment.groupBy("collector_id", start).agg(*sums)
         # This also runs for a repeated increment: Spark saves a stream's state only as its rows are read.
-        added = materialize(increment.groupBy("collector_id", start).agg(*sums).withColumn("day", day_of("window_start")))
+        added = materialize(counted.withColumn("day", day_of("window_start")))
         if not has_applied(self.windows, number):
             days = distinct_days(added, "day")
             merged = self.windows.read_days(days).union(added).groupBy("collector_id", "window_start", "day").agg(*sums)
@@ -148,8 +149,10 @@ def match_retries(attempts: DataFrame) -> DataFrame:
         F.bool_or("is_throttled").alias("is_waiting"),
     )
     start = F.col("clock") - F.pmod("clock", F.lit(reach))
-    spread = instants.withColumn("clock", clock_micros("fetched_at")).withColumn("span", F.explode(F.array(start, start - reach)))
-    later = Window.partitionBy("collector_id", "appid", "span").orderBy(F.desc("clock")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = F.explode(F.array(start, start - reach))
+    spread = instants.withColumn("clock", clock_micros("fetched_at")).withColumn("span", spans)
+    backwards = Window.partitionBy("collector_id", "appid", "span").orderBy(F.desc("clock"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     answer = F.when(F.isnotnull("answer_fetch_id"), F.struct("clock", "answer_fetch_id"))
     wait = F.col("next.clock") - F.col("clock")
     matches = (
