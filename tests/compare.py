@@ -1,8 +1,8 @@
 """Comparing frames with expected rows, or with what DuckDB makes of the same tables, in any row order."""
 
-import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,49 +16,47 @@ def _order(row: tuple) -> str:
 
 
 def _is_close(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, (int, float)):
+    if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a frame as sorted tuples, cut down to ``columns`` if any are given."""
+    """The rows of a frame as tuples in a fixed order, cut down to ``columns`` if any are given."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)
 
 
+def values(frame: DataFrame, column: str) -> list:
+    """The values of one column in ascending order, nulls last."""
+    return sorted((row[0] for row in frame.select(column).collect()), key=lambda value: (value is None, value))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Both sides hold the same rows equally often, floats being compared up to rounding."""
+    """Both sides hold the same rows equally often, floats being compared up to their last digits."""
     actual = rows(actual) if isinstance(actual, DataFrame) else sorted(actual, key=_order)
     expected = sorted(expected, key=_order)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
-
+    assert len(actual) == len(expected)
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the landed tables of ``data_dir`` as views."""
-    connection = duckdb.connect()
-    for name in LANDED_TABLES:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
 
-
-def _respaced(text: str) -> str:
-    try:
-        return json.dumps(json.loads(text), sort_keys=True) if text.startswith(("[", "{")) else text
-    except ValueError:
-        return text
+def query_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a statement over the landed tables of ``data_dir``."""
+    with duckdb.connect() as connection:
+        for name in LANDED_TABLES:
+            path = Path(table_path(data_dir, name))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, json_columns: Sequence[str] = ()) -> None:
-    """The frame has the columns and rows of a statement. In ``json_columns``, spacing and key order are free."""
-    with duckdb_over(data_dir) as connection:
-        result = connection.sql(sql)
-        assert frame.columns == result.columns
-        expected = result.fetchall()
-    is_json = [name in json_columns for name in frame.columns]
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    """The frame has the columns and rows of a statement."""
+    columns, expected = query_duckdb(sql, data_dir)
+    assert frame.columns == columns
+    assert_same_rows(frame, expected)
 
-    def comparable(row: tuple) -> tuple:
-        return tuple(_respaced(value) if flag and value else value for flag, value in zip(is_json, row))
 
-    assert_same_rows(map(comparable, frame.collect()), map(comparable, expected))
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files beneath a folder with the times they were written, to tell whether any was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
