@@ -7,8 +7,8 @@ declared AS (
 SELECT column_name,
        CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
             ELSE lower(column_type) END AS data_type,
-       found_in, count(*) AS row_count, count(text) AS non_null_count,
+       found_in, (SELECT count(*) FROM stacked) AS row_count, count(text) AS non_null_count,
        count(*) FILTER (text IN ('', 'nan', 'None')) AS gap_text_count
 FROM (SELECT COLUMNS(*)::VARCHAR FROM stacked) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
-JOIN declared USING (column_name)
-GROUP BY ALL
+RIGHT JOIN declared USING (column_name)
+GROUP BY column_name, column_type, found_in

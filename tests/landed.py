@@ -105,7 +105,9 @@ def land(data_dir: Path, **tables: Sequence[dict]) -> str:
         if name in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
             table = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
-            pq.write_table(table, folder / f"part-{next(_files)}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(table, folder / "_draft")
+            (folder / "_draft").rename(folder / f"part-{next(_files)}.parquet")
     return str(data_dir)
 
 
