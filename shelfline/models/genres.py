@@ -2,8 +2,8 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import genre_ids, newest_details
@@ -13,26 +13,30 @@ from shelfline.sources.scratch import materialize, scratch_folder
 from shelfline.sources.tables import read_table
 
 _TEXTS = ("short_description", "about_the_game")
-# Words are hashed, so the model has this many weights per genre whatever the size of the vocabulary.
-_WORD_BUCKETS = 1 << 15
+# Words are hashed, so no word is dropped and the model still has at most this many weights per genre.
+_WORD_BUCKETS = 1 << 18
+
+
+def _word_buckets() -> Column:
+    """The distinct buckets of a record's words. All records share the empty word, so none is without one."""
+    text = F.lower(F.concat_ws(" ", *[strip_tags(gap_to_null(name), " ") for name in _TEXTS]))
+    words = F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), "")
+    buckets = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_WORD_BUCKETS)))
+    return F.array_distinct(buckets).cast("array<string>")
 
 
 def predict_genres(details: DataFrame, model_dir: str) -> DataFrame:
     """Predict the first genre of the held-out apps and of those without one, by naive Bayes over whole texts."""
-    text = F.lower(F.concat_ws(" ", *[strip_tags(gap_to_null(name), " ") for name in _TEXTS]))
-    apps = materialize(
-        newest_details(details, "genres", *_TEXTS).select(
-            "appid",
-            F.get(genre_ids(), 0).alias("true_genre"),
-            F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words"),
-        )
-    )
+    records = newest_details(details, "genres", *_TEXTS)
+    true_genre = F.get(genre_ids(), 0).alias("true_genre")
+    apps = materialize(records.select("appid", true_genre, _word_buckets().alias("words")))
     is_training = F.isnotnull("true_genre") & ~is_test_app()
     indexer = StringIndexer(inputCol="true_genre", outputCol="label", stringOrderType="alphabetAsc")
     labels = indexer.fit(apps.where(is_training))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-        NaiveBayes(smoothing=0.1),
+        # Only buckets that occur become features. Smoothing the empty ones would count against small genres.
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_BUCKETS),
+        NaiveBayes(smoothing=0.3),
         IndexToString(inputCol="prediction", outputCol="genre", labels=labels.labels),
     ]
     training = labels.transform(apps.where(is_training))
