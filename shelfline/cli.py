@@ -37,6 +37,7 @@ from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table, table_path
 from shelfline.sources.warehouse import JdbcWarehouse, Warehouse
 from shelfline.streaming.details_load import DetailsLoad
+from shelfline.streaming.job import FILES_PER_INCREMENT
 from shelfline.streaming.market_watch import PublisherTotals, RecordLowPrices
 from shelfline.streaming.page_ingest import PageIngest
 from shelfline.streaming.request_watch import DownloadSittings, RequestWindows, RetryMatching
@@ -231,11 +232,13 @@ def forecast(call: Call) -> None:
 @_command(
     _option("job", "the streaming job", choices=STREAMS),
     _option("--every", "keep running and look for files this often, such as '1 minute' (default: catch up and stop)"),
+    _option("--max-files", "the most files per increment", type=int, default=FILES_PER_INCREMENT),
 )
 def stream(call: Call) -> None:
     """Keep a job's tables current from the files that arrive in the folder of its landed table."""
-    job = STREAMS[call.options.job](call.lake.spark, call.lake.path(f"stream_{call.options.job}"))
-    job.start(table_path(call.options.data, job.source), call.options.every).awaitTermination()
+    options = call.options
+    job = STREAMS[options.job](call.lake.spark, call.lake.path(f"stream_{options.job}"))
+    job.start(table_path(options.data, job.source), options.every, options.max_files).awaitTermination()
 
 
 @_command(_option("names", "any of: %(choices)s", choices=REPORTS, nargs="+", metavar="name"))
@@ -245,6 +248,13 @@ def report(call: Call) -> None:
         call.lake.overwrite(name, REPORTS[name](call.lake.spark, call.options.data))
 
 
+@_command()
+def unused(call: Call) -> None:
+    """Print the folders of replaced table versions, which may be deleted while no job is running."""
+    for folder in call.lake.unused_folders():
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="shelfline", description="Jobs over the two feeds of a game store's catalog.")

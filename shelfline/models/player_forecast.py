@@ -25,7 +25,8 @@ def forecast_players(stats: DataFrame, first_day: dt.date | None, horizon_days:
         {"players": F.log1p("ccu"), "weekday": F.weekday("snapshot_date")}
     )
     of_app = Window.partitionBy("appid")
-    swings = past.withColumn("swing", F.col("players") - F.avg("players").over(of_app))
+    weekdays = past.groupBy("appid", "weekday").agg(F.avg("players").alias("players"))
+    swings = weekdays.withColumn("swing", F.col("players") - F.avg("players").over(of_app))
     rhythm = dict(swings.groupBy("weekday").agg(F.round(F.avg("swing"), 6)).collect())
     swing_on = F.lit([rhythm.get(weekday, 0.0) for weekday in range(7)])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
 from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, weekly_answers
-from shelfline.operators.frames import empty_frame
+from shelfline.operators.frames import empty_frame, stack
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.latest import latest_per_key
 from shelfline.operators.ordering import batch_of, number_rows
@@ -24,10 +24,13 @@ from shelfline.sources.scratch import materialize_counted
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 
+_ENTRY = [*RUN, "appid"]
 _RUN = struct_of(collector_id=BIGINT, snapshot_date=DATE)
 QUEUE = struct_of(_RUN, appid=BIGINT, batch_num=INT)
 BATCH_ROW = struct_of(QUEUE, DETAIL_FIELDS)
-CHECKPOINT = struct_of(_RUN, sitting=INT, logged_at=LOCAL_TIME, list_path=TEXT, remaining=BIGINT, next_batch=INT)
+CHECKPOINT = struct_of(
+    _RUN, sitting=INT, logged_at=LOCAL_TIME, list_path=TEXT, remaining=BIGINT, next_batch=INT, total_batches=INT
+)
 
 
 class BatchIngest:
@@ -57,7 +60,7 @@ class BatchIngest:
     def run(self, responses: DataFrame, max_batches: int | None = None) -> None:
         """Start new runs and go on with stopped ones, for up to ``max_batches`` batches of each.
 
-        A run's queue is fixed when it starts, so a finished run is never opened again.
+        Apps that are first answered after their run has started join it in further batches.
         """
         is_due = F.lit(True) if max_batches is None else F.col("batch_num") < F.col("next_batch") + max_batches
         queue, queued = materialize_counted(self._queue(responses).withColumn("due", is_due))
@@ -65,7 +68,7 @@ class BatchIngest:
             return
         sitting = self._log.version + 1
 
-        due = queue.where("due").join(last_answers(responses), [*RUN, "appid"])
+        due = queue.where("due").join(last_answers(responses), _ENTRY)
         records = as_text_records(due, *QUEUE.names, F.lit(sitting).alias("sitting"))
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date", "sitting").parquet(f"{self.root}/batches")
@@ -76,19 +79,20 @@ class BatchIngest:
             F.localtimestamp().alias("logged_at"),
             F.lit(self._remaining_path(sitting)).alias("list_path"),
             F.count_if(~F.col("due")).alias("remaining"),
-            F.coalesce(F.min(F.when(~F.col("due"), F.col("batch_num"))), F.max("batch_num")).alias("next_batch"),
+            F.coalesce(F.min(F.when(~F.col("due"), F.col("batch_num"))), F.max("batch_num") + 1).alias("next_batch"),
+            F.max("batch_num").alias("total_batches"),
         )
         self._log.append(checkpoints)
 
     def _queue(self, responses: DataFrame) -> DataFrame:
         """The open entries of all runs, each with its batch and the batch its run goes on with."""
-        checkpoints = self.checkpoints()
-        unstarted = without(weekly_answers(responses).select(*RUN, "appid").distinct(), checkpoints, RUN)
-        batch_num = batch_of("position", self.batch_size).cast("int")
-        fresh = number_rows(unstarted, RUN, ["appid"], "position").select(
-            *RUN, "appid", batch_num.alias("batch_num"), F.lit(1).alias("next_batch")
-        )
-        return fresh.unionByName(lookup(self.remaining(), checkpoints.select(*RUN, "next_batch"), RUN))
+        remaining = self.remaining()
+        known = stack([remaining, self.batches().select(*QUEUE.names)])
+        new = without(weekly_answers(responses).select(*_ENTRY).distinct(), known, _ENTRY)
+        entries = stack([remaining, number_rows(new, RUN, ["appid"], "position")])
+        placed = lookup(entries, self.checkpoints(), RUN, "left").fillna({"next_batch": 1, "total_batches": 0})
+        further_batch = (F.col("total_batches") + batch_of("position", self.batch_size)).cast("int")
+        return placed.select(*_ENTRY, F.coalesce("batch_num", further_batch).alias("batch_num"), "next_batch")
 
     def _remaining_path(self, sitting: int) -> str:
         return f"{self.root}/remaining_apps/{sitting}"

@@ -56,7 +56,7 @@ def import_history(stats: DataFrame, history: DatedTable) -> None:
 
     The rows may lie in any order, so they are gathered by day first; Spark splits the days that are large.
     """
-    history.replace_days(stats.hint("rebalance", "snapshot_date"), [])
+    history.replace_days(stats.hint("rebalance", "snapshot_date"), distinct_days(stats))
 
 
 def reload_crawls(history: DatedTable, decoded: DataFrame) -> None:

@@ -63,6 +63,17 @@ class Lake:
         """The warehouse that jobs load when they are given no database."""
         return ParquetWarehouse(self.spark, self.path("warehouse"))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the versioned tables, those of streams included, no longer refer to."""
+
+        def tables_in(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name.isidentifier()]
+
+        outer = tables_in(self.root)
+        places = outer + [path for folder in outer for path in tables_in(folder)]
+        roots = [path for path in places if files.exists(self.spark, f"{path}/manifests")]
+        return [path for root in roots for path in VersionedTable(self.spark, root, T.StructType()).unused_folders()]
+
     def is_done(self, step: str) -> bool:
         """Whether an earlier run finished ``step``."""
         return files.exists(self.spark, f"{self.root}/done/{step}")

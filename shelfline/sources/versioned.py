@@ -77,11 +77,21 @@ class VersionedTable:
 
 
 class DatedTable(VersionedTable):
-    """A versioned table with one folder per day, in which single days are read and replaced."""
+    """A versioned table with folders by day, in which single days are read and replaced.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day_column: str = "snapshot_date"):
+    With ``rows_per_file``, a task starts a new file whenever it has written that many rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        day_column: str = "snapshot_date",
+        rows_per_file: int = 0,
+    ):
         super().__init__(spark, root, schema)
-        self.day_column = day_column
+        self.day_column, self.rows_per_file = day_column, rows_per_file
 
     def days(self) -> list[dt.date]:
         """The days that have rows, oldest first."""
@@ -99,20 +109,21 @@ class DatedTable(VersionedTable):
         progress: Progress | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Replace ``days``, and any other day in ``frame``, in one commit. A day without new rows is emptied.
+        """Give up the stored rows of ``days`` and add those of ``frame``, whatever their days, in one commit.
 
         ``verify`` sees the written rows before the old ones are given up, and may raise to keep those.
         """
         written = self._write(frame)
         if verify:
             verify(self._scan(written))
-        replaced = {*days, *map(_day_of_folder, written)}
+        replaced = set(days)
         kept = [folder for folder in self._folders if _day_of_folder(folder) not in replaced]
         self._commit(kept + written, progress)
 
     def _write(self, frame: DataFrame) -> list[str]:
         folder = _new_folder()
-        frame.write.partitionBy(self.day_column).parquet(f"{self.root}/data/{folder}")
+        writer = frame.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.partitionBy(self.day_column).parquet(f"{self.root}/data/{folder}")
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/data/{folder}")]
 
 

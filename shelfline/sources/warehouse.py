@@ -111,7 +111,9 @@ class JdbcWarehouse:
 
 
 def embedded_warehouse(spark: SparkSession) -> JdbcWarehouse:
-    """An in-memory Derby database for trying JDBC loads without a server. It works in local mode only."""
+    """An in-memory Derby database for trying JDBC loads without a server."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("executors can't reach an embedded database; load a JdbcWarehouse with an address instead")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return JdbcWarehouse(spark, "jdbc:derby:memory:shelfline;create=true", connections=4)

@@ -18,6 +18,8 @@ from shelfline.sources.scratch import scratch_folder
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import Progress, VersionedTable
 
+FILES_PER_INCREMENT = 10_000
+
 
 class StreamJob(ABC):
     """Keeps tables under ``root`` current from the given ``columns`` of the landed table ``source``."""
@@ -41,12 +43,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        """Process the files that the checkpoint hasn't seen and stop, or look for more ``every`` so often."""
+    def start(self, landing_dir: str, every: str | None = None, max_files: int = FILES_PER_INCREMENT) -> StreamingQuery:
+        """Process the files that the checkpoint hasn't seen and stop, or look for more ``every`` so often.
+
+        A backlog is worked off ``max_files`` at a time, so that a failure loses the work on those only.
+        """
         reader = self.spark.readStream.schema(LANDED_TABLES[self.source])
         # By default a file is skipped if it is a week older than the newest one.
-        stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(landing_dir)
-        prepared = self.prepare(stream.select(*self.columns))
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+        prepared = self.prepare(reader.parquet(landing_dir).select(*self.columns))
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", f"{self.root}/checkpoint").start()

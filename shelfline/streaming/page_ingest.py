@@ -27,7 +27,10 @@ class PageIngest(StreamJob):
         self._winners = IncrementTable(spark, f"{root}/winners", _RESPONSE)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        """Find the responses that beat their page's holder, and rewrite just the days they belong to."""
+        """Find the responses that beat their page's holder, and store their rows.
+
+        New pages are simply added. Only a day in which a stored page is beaten has to be rewritten.
+        """
         if has_applied(self.snapshots, number):
             return
         offered = increment.where(CrawlRule().covers_page() & is_good_response()).select(*_RESPONSE.names)
@@ -37,7 +40,7 @@ class PageIngest(StreamJob):
         best = latest_per_key(contest, PAGE, ["fetch_id", "holds"])
         winners = self._winners.write(best.where("not holds").drop("holds"), number)
 
-        days = distinct_days(winners)
+        days = distinct_days(winners.join(held, PAGE, "left_semi"))
         responses = without_copies(increment.select(*_RESPONSE.names, "body"), "fetch_id")
         bodies = responses.join(winners, "fetch_id", "left_semi")
         kept = without(self.snapshots.read_days(days), winners, PAGE)

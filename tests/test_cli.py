@@ -57,6 +57,15 @@ def test_both_feeds_load_the_database_that_the_environment_names(run, spark, mon
     assert (database.row_count("stats_all_2025_01_13"), database.row_count("details_price_2025_01_13")) == (2, 1)
 
 
+def test_replaced_versions_are_listed_and_left_in_place(run, lake, capsys):
+    run("import-stats")
+    (replaced,) = data_files(lake.root)
+    run("compact")
+    run("unused")
+    assert capsys.readouterr().out.split() == [str(replaced.parents[1])]
+    assert replaced.exists()
+
+
 @pytest.mark.parametrize("command", ["report no_such_report", "both-feeds", "stats --days yesterday"])
 def test_wrong_arguments_end_with_a_usage_error(command, run):
     with pytest.raises(SystemExit, match="2"):

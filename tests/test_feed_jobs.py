@@ -174,7 +174,7 @@ def test_an_ingest_goes_on_from_its_checkpoint_and_rewrites_no_batch(lake):
     ingest = BatchIngest(lake, batch_size=2)
     ingest.run(responses)
     assert rows(ingest.batches(), "appid", "batch_num") == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3)]
-    assert rows(ingest.checkpoints(), "remaining", "next_batch") == [(0, 3)]
+    assert rows(ingest.checkpoints(), "remaining", "next_batch") == [(0, 4)]
     finished = data_files(lake.root)
     assert first_sitting.items() <= finished.items()
 
@@ -182,6 +182,17 @@ def test_an_ingest_goes_on_from_its_checkpoint_and_rewrites_no_batch(lake):
     assert data_files(lake.root) == finished
 
 
+def test_apps_answered_late_join_their_run_in_further_batches(lake):
+    def ingest(*appids: int, max_batches: int | None = None) -> list[tuple]:
+        job = BatchIngest(lake, batch_size=2)
+        job.run(frame("detail_payloads", map(detail_response, appids)), max_batches)
+        return rows(job.batches(), "appid", "batch_num")
+
+    assert ingest(5, 6, 7, max_batches=1) == [(5, 1), (6, 1)]
+    assert ingest(2, 5, 6, 7) == [(2, 3), (5, 1), (6, 1), (7, 2)]
+    assert ingest(1, 2, 5, 6, 7, max_batches=1) == [(1, 4), (2, 3), (5, 1), (6, 1), (7, 2)]
+
+
 def record_by_python(response: dict) -> dict:
     try:
         envelope = json.loads(response["body"])[str(response["appid"])]

@@ -68,6 +68,15 @@ def test_a_page_is_held_by_its_highest_good_response_even_one_without_rows(deliv
     assert deliver(PageIngest, low).isEmpty()
 
 
+def test_a_backlog_of_new_pages_is_added_file_by_file_without_rewriting_the_day(spark, tmp_path):
+    for page in range(2):
+        data = land(tmp_path, stats_pages=[page_response(page, page_body(page))])
+    job = PageIngest(spark, str(tmp_path / "job"))
+    job.start(table_path(data, job.source), max_files=1).awaitTermination()
+    assert values(job.result(), "appid") == [0, 1]
+    assert (job.snapshots.version, job.snapshots.unused_folders()) == (2, [])
+
+
 def test_a_publisher_goes_with_its_last_app(deliver):
     assert rows(deliver(PublisherTotals, stats_row(1, publisher="A"))) == [("A", 1, 5, 10, 1, day(0))]
     moved, late = stats_row(1, on=1, publisher="B", ccu=None), stats_row(1, on=-1, publisher="C")
