@@ -62,7 +62,7 @@ def publisher_shares(stats: DataFrame) -> DataFrame:
         F.try_divide("ccu_sum", F.sum(F.col("ccu_sum") * F.col("count")).over(day)).alias("ccu_share"),
         (F.sum("count").over(day.orderBy(F.desc("ccu_sum"))) - F.col("count") + 1).alias("day_rank"),
     )
-    return lookup(publishers, levels, ["snapshot_date", "ccu_sum"]).select(
+    return lookup(publishers, levels, ["snapshot_date", "ccu_sum"], "left").select(
         "snapshot_date", "publisher_key", "app_count", "ccu_sum", "ccu_share", "day_rank", "top_appid"
     )
 

@@ -15,7 +15,7 @@ from shelfline.feeds.listings import credited_names
 from shelfline.functions.columns import exclusive_or
 from shelfline.functions.text import is_gap, strip_white_space
 from shelfline.operators.graph import connected_components
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_tables
 
@@ -75,7 +75,7 @@ def _slip_teams(mentions: DataFrame) -> DataFrame:
     """Teams of the keys that are credited on one app and become equal when each loses at most one letter."""
     variants = _slip_variants(mentions.select("key").distinct())
     owners = variants.groupBy("variant").agg((F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("several"))
-    shared = lookup(variants, owners.where("several"), ["variant"], "left_semi")
+    shared = materialize(lookup(variants, never_broadcast(owners.where("several")), ["variant"], "left_semi"))
     credited = mentions.where(F.isnotnull("appid")).join(shared, "key")
     return credited.select(F.struct("appid", "variant").alias("team"), F.col("key").alias("node")).distinct()
 

@@ -59,14 +59,20 @@ def frequent_category_sets(details: DataFrame, min_share: Fraction = Fraction(1,
     )
 
 
-def game_neighbours(details: DataFrame, count: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """Each game's most similar games: shared genres and categories over those that either one has."""
+def game_neighbours(
+    details: DataFrame, count: int = 5, min_similarity: float = 0.5, accuracy: float = 0.9
+) -> DataFrame:
+    """Each game's most similar games: shared genres and categories over those that either one has.
+
+    Every match is at least ``accuracy`` times as similar as the best one for its position; 1 is exact.
+    """
     games = newest_details(details, "type", "genres", "categories").where(F.col("type") == "game")
     # Genres become even tags and categories odd ones, as the two kinds may use the same ids.
     genres = F.transform(genre_ids(), lambda number: number.cast("bigint") * 2)
     categories = F.transform(category_ids(), lambda number: number.cast("bigint") * 2 + 1)
     items = games.select(F.col("appid").alias("id"), F.concat(genres, categories).alias("tags"))
-    return nearest_neighbours(items, count, min_similarity).toDF("appid", "similar_appid", "match_pos", "similarity")
+    matches = nearest_neighbours(items, count, min_similarity, accuracy)
+    return matches.toDF("appid", "similar_appid", "match_pos", "similarity")
 
 
 def genre_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ _JSON_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'''
 _INNER_COMMA = r",(?!\s*+[\]}])"
 _ONLY_JSON_TOKENS = rf"""\A(?:{_JSON_STRING}|[^'",NTF]++|{_INNER_COMMA})*+\z"""
 _ONLY_PYTHON_TOKENS = rf"(?s)\A(?:{_STRING}|[\[{{](?!\s*+,)|[-+.0-9eE\]}},:\s]++|None|True|False)*+\z"
+_RARE_ESCAPE = r"""\\[^'"nrtux]"""
 _RAW_CONTROL = r"[\x01-\x09\x0b\x0c\x0e-\x1f]"
 _ESCAPE_OR_RUN = r"(?s)\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)|[^\\\x00-\x1f]++|."
-_NO_FRACTIONS = r"\A(?:(?>[^.]+)|\.(?![-0-9E]++[,\]}]))*+\z"
+_FRACTION = r"\.[-0-9E]++[,\]}]"
 
 # Python's bare words with their JSON spelling.
 _BARE_WORDS = {"None": "null", "True": "true", "False": "false"}
@@ -65,12 +66,13 @@ def _respell_by_token(text: Column) -> Column:
 
 
 def _respell_blindly(text: Column) -> Column:
-    """A literal without escapes as JSON with its own quotes; otherwise null, or text that is no JSON.
+    """A literal with only common escapes as JSON with its own quotes; otherwise null, or text that is no JSON.
 
     Bare words are replaced wherever they stand, with a tab after them. Between values a tab is white
     space, but inside a string it is an error, so a string that was altered is never read.
     """
-    respelled, is_simple = text, ~text.contains("\\")
+    respelled = F.replace(text, F.lit(r"\x"), F.lit(r"\u00"))
+    is_simple = ~text.contains("\\") | ~text.rlike(_RARE_ESCAPE)
     for word, spelling in _BARE_WORDS.items():
         respelled = F.replace(respelled, F.lit(word), F.lit(f"{spelling}\t"))
         is_simple &= ~text.contains(spelling)
@@ -113,7 +115,7 @@ def as_canonical_json(text: ColumnOrName) -> Column:
 
     def canonical(written: Column) -> Column:
         # Spark's own spelling differs only in fractions and in what it escapes by code point.
-        is_canonical = ~written.contains("\\u") & written.rlike(_NO_FRACTIONS)
+        is_canonical = ~written.contains("\\u") & ~written.rlike(_FRACTION)
         return F.when(written.isNull() | is_canonical, written).otherwise(by_token)
 
     return let(as_json(text), canonical)

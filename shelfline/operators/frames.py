@@ -1,4 +1,4 @@
-"""Stacking frames, and the few values that a job must know before it can plan its next step."""
+"""Stacking and spreading frames, and the few values that a job must know before it can plan its next step."""
 
 import datetime as dt
 import json
@@ -29,6 +29,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, for a step that is far heavier than the bytes by which Spark would size it."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def distinct_days(frame: DataFrame, day: ColumnOrName = "snapshot_date") -> list[dt.date]:
     """The dates that occur, oldest first. The calendar bounds their number, whatever the row count."""
     return sorted(row[0] for row in frame.select(day).distinct().collect())

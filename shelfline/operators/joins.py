@@ -1,4 +1,4 @@
-"""Joining many rows to a per-key summary when one key may hold much of them."""
+"""Joins that hold up when one key has much of the rows, or when a side is larger than it looks."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Have the next join of ``frame`` shuffle both sides.
+
+    Spark takes an exploded frame to be about as large as its input, and so may set out to broadcast one
+    that is a hundred times larger than it believes.
+    """
+    return frame.hint("merge")
+
+
 def without(rows: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``done``. Repeated rows stay, and null matches null."""
     return lookup(rows, done.select(*keys).distinct(), keys, "left_anti")

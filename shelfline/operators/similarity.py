@@ -1,31 +1,37 @@
-"""Exact nearest neighbours by Jaccard similarity, for items whose sets come from a small vocabulary.
+"""Nearest neighbours by Jaccard similarity, for items whose sets come from a small vocabulary.
 
 With few distinct tags, any tag or hash bucket holds a large part of all items, so pairing the items of
 a bucket is hopeless. The search goes in three steps instead:
 
 1. Items with equal sets are merged. Nobody needs more neighbours from one set than were asked for.
-2. Each set is filed under its subsets that lack up to ``_SLACK`` tags. Of all sets that meet a set in a
-   given subset the smallest are the most similar, so each subset keeps only those and loses nothing.
-3. A set that this didn't meet differs by more tags, which bounds its similarity. Where that bound could
-   still beat the neighbours found, an index of each set's rarest tags is searched. Only unusual sets get
-   here, and the denser the catalog, the smaller their share.
+2. Each set is filed under its subsets that lack at most one tag. Of all sets that meet a set in a given
+   subset the smallest are the most similar, so each subset keeps only those and loses nothing. A set
+   that wasn't met differs by more tags, which bounds its similarity. While that bound leaves many sets
+   unsettled, the step is repeated for them with a slack of one more tag.
+3. The few unusual sets that remain search an index of every set's rarest tags, which misses nothing.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import exclusive_or
-from shelfline.operators.joins import lookup
+from shelfline.operators.frames import empty_frame, spread
+from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.operators.latest import top_per_group
-from shelfline.sources.scratch import materialize
+from shelfline.schemas import BIGINT, DOUBLE, struct_of
+from shelfline.sources.scratch import materialize, materialize_counted
 
-_SLACK = 3
+_MAX_SLACK = 3
+# Step 3 costs less for this many sets than filing all sets once more does.
+_FEW_SETS = 3_000
 # Sets with more tags would have too many subsets; they are left to step 3.
 _WIDEST_FILED = 32
-# The index splits the sets of each tag this many ways, so that a common tag doesn't fall to one task.
-_POSTING_SALTS = 16
+# The index splits the sets of a tag by size and then this many ways, so a common tag takes many tasks.
+_POSTING_SALTS = 4
+_MASK_BITS = 64
 # Keeps float error from ruling out a pair that lies exactly on a bound.
 _EPSILON = 1e-9
+_PAIR = struct_of(set_id=BIGINT, other_set=BIGINT, similarity=DOUBLE)
 
 
 def _distinct_sets(items: DataFrame, wanted: int) -> DataFrame:
@@ -35,99 +41,128 @@ def _distinct_sets(items: DataFrame, wanted: int) -> DataFrame:
     return sets.withColumn("size", F.array_size("tags"))
 
 
-def _subsets(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """A ``key`` for each subset of ``kept`` tags: the exclusive or of its tags' hashes."""
+def _subsets(sets: DataFrame, slack: int) -> DataFrame:
+    """A ``key``, the exclusive or of its tags' hashes, for each subset of enough ``kept`` tags to reach ``floor``."""
     key, kept, left_out = F.col("key"), F.col("kept"), F.col("left_out")
     hashes = F.transform("tags", lambda tag: F.xxhash64(tag))
-    rows = sets.where(F.col("size") <= _WIDEST_FILED).withColumns(
+    rows = spread(sets.where(F.col("size") <= _WIDEST_FILED), "set_id").withColumns(
         {"key": exclusive_or(hashes), "kept": F.col("size"), "left_out": F.col("size") + 1}
     )
-    for _ in range(_SLACK):
+    for _ in range(slack):
         # Positions are left out in falling order, 0 meaning none, which reaches every subset once.
         rows = rows.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.greatest(left_out - 1, F.lit(0)))))
         dropped_hash = F.when(left_out > 0, F.xxhash64(F.get("tags", left_out - 1))).otherwise(0)
         rows = rows.withColumns({"key": key.bitwiseXOR(dropped_hash), "kept": kept - (left_out > 0).cast("int")})
-    return rows.where(kept / F.col("size") >= min_similarity).select("key", "kept", "set_id", "size")
+    return rows.where(kept / F.col("size") >= F.col("floor")).select("key", "kept", "set_id", "size", "floor")
 
 
-def _close_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """Step 2: each set with the smallest sets that are filed under one of its subsets."""
-    filed = _subsets(sets, min_similarity)
-    smallest = top_per_group(filed, ["key"], ["size", "set_id"], wanted, "_pos").select(
+def _close_pairs(asking: DataFrame, sets: DataFrame, wanted: int, slack: int) -> DataFrame:
+    """Step 2: each asking set with the smallest sets that are filed under one of its subsets.
+
+    A pair may meet in several subsets. The largest is their intersection and gives their true similarity.
+    """
+    smallest = top_per_group(_subsets(sets, slack), ["key"], ["size", "set_id"], wanted, "_pos").select(
         "key", F.col("set_id").alias("other_set"), F.col("size").alias("other_size")
     )
     similarity = F.col("kept") / (F.col("size") + F.col("other_size") - F.col("kept"))
-    met = lookup(filed, smallest, ["key"]).where(similarity >= min_similarity)
-    return met.groupBy("set_id", "other_set").agg(F.max(similarity).alias("similarity"))
+    met = lookup(_subsets(asking, slack), never_broadcast(smallest), ["key"]).where(similarity >= F.col("floor"))
+    return met.select("set_id", "other_set", similarity.alias("similarity"))
 
 
-def _unsettled_sets(sets: DataFrame, close: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
-    """The sets whose neighbours step 2 may have missed, with the similarity to be reached as ``floor``."""
+def _unsettled_sets(asking: DataFrame, found: DataFrame, wanted: int, slack: int, accuracy: float) -> DataFrame:
+    """The asking sets that may have missed a neighbour that matters, with the similarity it needs as ``floor``."""
     size, last = F.col("size"), F.col("last")
-    last_found = close.where(F.col("_pos") == wanted).select("set_id", F.col("similarity").alias("last"))
-    best_unmet = F.when(size + _SLACK > _WIDEST_FILED, 1.0).otherwise(size / (size + _SLACK + 1))
-    could_improve = F.coalesce(best_unmet > last, best_unmet >= min_similarity)
-    unsettled = sets.join(last_found, "set_id", "left").where(could_improve)
-    return unsettled.select("set_id", F.coalesce(last, F.lit(min_similarity)).alias("floor"))
-
-
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per set and tag. ``rarity`` is 1 for a set's rarest tag; ``mask`` has a bit for each tag."""
-    one = F.lit(1).cast("bigint")
-    bits = F.transform("tags", lambda tag: F.call_function("shiftleft", one, F.hash(tag)))
-    masked = sets.select("set_id", "tags", "size", exclusive_or(F.array_distinct(bits)).alias("mask"))
-    tagged = masked.withColumn("tag", F.explode("tags"))
-    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "tag"))
-    return lookup(tagged, tagged.groupBy("tag").count(), ["tag"]).withColumn("rarity", rarity)
-
-
-def _in_prefix(similarity: Column | float) -> Column:
-    """Whether a tag is among a set's rarest, of which any set this similar must share one."""
-    return F.col("rarity") <= F.col("size") - F.ceil(similarity * F.col("size") - _EPSILON) + 1
-
-
-def _distant_pairs(sets: DataFrame, unsettled: DataFrame, min_similarity: float) -> DataFrame:
-    """Step 3: for each unsettled set, all sets at least as similar as its ``floor``."""
-    postings = _postings(sets)
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_POSTING_SALTS - 1)))
-    probes = postings.join(unsettled, "set_id").where(_in_prefix(F.col("floor"))).withColumn("salt", salts)
-    index = postings.where(_in_prefix(min_similarity)).select(
+    last_found = found.where(F.col("_pos") == wanted).select("set_id", F.col("similarity").alias("last"))
+    best_unmet = F.when(size + slack > _WIDEST_FILED, 1.0).otherwise(size / (size + slack + 1))
+    could_improve = F.coalesce(accuracy * best_unmet > last, best_unmet >= F.col("floor"))
+    unsettled = asking.join(last_found, "set_id", "left").where(could_improve)
+    return unsettled.select("set_id", "tags", "size", F.coalesce(last / accuracy, "floor").alias("floor"))
+
+
+def _postings(sets: DataFrame, common_tags: list) -> DataFrame:
+    """One row per set and each of its rarest tags, of which it must share one with a set to reach ``floor``.
+
+    ``mask`` has a bit for each of the ``common_tags``, which run from rare to frequent; ``rest`` lists the others.
+    """
+    common = F.lit(common_tags).cast(sets.schema["tags"].dataType)
+
+    def bit(tag: Column, index: Column) -> Column:
+        return F.call_function("shiftleft", F.array_contains("tags", tag).cast("bigint"), index)
+
+    described = sets.withColumns(
+        {
+            "mask": exclusive_or(F.transform(common, bit)),
+            "rest": F.array_except("tags", common),
+            "must_share": F.ceil(F.col("floor") * F.col("size") - _EPSILON),
+        }
+    )
+    by_rarity = F.concat("rest", F.array_intersect(common, "tags"))
+    return described.withColumn("tag", F.explode(F.slice(by_rarity, 1, F.col("size") - F.col("must_share") + 1)))
+
+
+def _size_class(size: Column) -> Column:
+    return F.least(size, F.lit(_WIDEST_FILED)).cast("int")
+
+
+def _distant_pairs(asking: DataFrame, sets: DataFrame) -> DataFrame:
+    """Step 3: for each asking set, all sets at least as similar as its ``floor``.
+
+    To be that similar, two sets must be near in size and share one of their rarest few tags; see Bayardo
+    et al., "Scaling Up All Pairs Similarity Search" (2007).
+    """
+    counts = sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    common_tags = [row.tag for row in reversed(counts.orderBy(F.desc("count"), "tag").take(_MASK_BITS))]
+    size, cell = F.col("size"), ["tag", "size_class", "salt"]
+    near_sizes = F.sequence(_size_class(F.col("must_share")), _size_class(size / F.col("floor") + _EPSILON))
+    probes = (
+        _postings(asking, common_tags)
+        .withColumn("size_class", F.explode(near_sizes))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_POSTING_SALTS - 1))))
+    )
+    index = _postings(sets, common_tags).select(
         "tag",
+        _size_class(size).alias("size_class"),
         F.pmod(F.hash("set_id"), F.lit(_POSTING_SALTS)).alias("salt"),
         F.col("set_id").alias("other_set"),
-        *[F.col(name).alias(f"other_{name}") for name in ("tags", "size", "mask")],
+        *[F.col(name).alias(f"other_{name}") for name in ("size", "mask", "rest")],
     )
-    # The join is small in bytes but heavy in work, so its width is fixed instead of adapted to its size.
-    spread = index.repartition(sets.sparkSession.sparkContext.defaultParallelism, "tag", "salt")
 
-    # Masks differ in no more bits than their sets do in tags, which rules most pairs out cheaply.
-    sizes = F.col("size") + F.col("other_size")
-    differing = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
-    may_reach_floor = sizes - differing >= F.col("floor") * (sizes + differing) - _EPSILON
-    shared = F.when(may_reach_floor, F.array_size(F.array_intersect("tags", "other_tags")))
-    pairs = spread.join(probes, ["tag", "salt"]).withColumn("similarity", shared / (sizes - shared))
-    return pairs.where(F.col("similarity") >= F.col("floor")).select("set_id", "other_set", "similarity")
+    in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    in_rests = F.when(F.array_size("rest") > 0, F.array_size(F.array_intersect("rest", "other_rest"))).otherwise(0)
+    shared = in_masks + in_rests
+    similarity = shared / (size + F.col("other_size") - shared)
+    met = spread(index, *cell).join(never_broadcast(probes), cell).where(similarity >= F.col("floor"))
+    return met.select("set_id", "other_set", similarity.alias("similarity"))
 
 
-def _best_members(pairs: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
-    """For each set, the ``wanted`` most similar items of the sets it is paired with, numbered in ``_pos``."""
-    best_sets = top_per_group(pairs, ["set_id"], [F.desc("similarity"), "other_set"], wanted, "_pos")
+def _best_members(found: DataFrame, pairs: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
+    """For each set, the ``wanted`` most similar items among those ``found`` and in ``pairs``, numbered in ``_pos``."""
+    met = found.select(*_PAIR.names).union(pairs).groupBy("set_id", "other_set")
+    merged = met.agg(F.max("similarity").alias("similarity"))
+    best_sets = top_per_group(merged, ["set_id"], [F.desc("similarity"), "other_set"], wanted, "_pos")
     members = best_sets.join(sets.select(F.col("set_id").alias("other_set"), "members"), "other_set")
     listed = members.select("set_id", "other_set", "similarity", F.explode("members").alias("other_id"))
     return top_per_group(listed, ["set_id"], [F.desc("similarity"), "other_id"], wanted, "_pos")
 
 
-def nearest_neighbours(items: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """For items with a unique ``id`` and distinct ``tags``, their ``count`` most similar others.
+def nearest_neighbours(items: DataFrame, count: int, min_similarity: float, accuracy: float = 1.0) -> DataFrame:
+    """For items with a unique bigint ``id`` and distinct ``tags``, their ``count`` most similar others.
 
-    Returns ``id``, ``other_id``, ``position`` from 1 and ``similarity``, which is at least ``min_similarity``.
+    Returns ``id``, ``other_id``, ``position`` from 1 and the exact ``similarity``, which is at least
+    ``min_similarity``. An ``accuracy`` below 1 ends the search sooner: no item gets fewer neighbours, and
+    each is at least that fraction as similar as the best one for its position.
     """
     wanted = count + 1  # A set's neighbours include its own members, one of which is the item asking.
     items = materialize(items.select("id", F.sort_array("tags").alias("tags"))).where(F.array_size("tags") > 0)
-    sets = materialize(_distinct_sets(items, wanted))
-    close = materialize(_best_members(_close_pairs(sets, wanted, min_similarity), sets, wanted))
-    distant = _distant_pairs(sets, _unsettled_sets(sets, close, wanted, min_similarity), min_similarity)
-    best = _best_members(close.select(*distant.columns).union(distant).distinct(), sets, wanted)
+    sets = materialize(_distinct_sets(items, wanted)).withColumn("floor", F.lit(min_similarity))
+
+    asking, found = sets, empty_frame(items.sparkSession, _PAIR)
+    for slack in range(1, _MAX_SLACK + 1):
+        found = materialize(_best_members(found, _close_pairs(asking, sets, wanted, slack), sets, wanted))
+        asking, unsettled = materialize_counted(_unsettled_sets(asking, found, wanted, slack, accuracy))
+        if unsettled <= _FEW_SETS:
+            break
+    best = _best_members(found, _distant_pairs(asking, sets), sets, wanted) if unsettled else found
 
     ranked = F.sort_array(F.collect_list(F.struct("_pos", "other_id", "similarity")))
     per_set = best.groupBy("set_id").agg(ranked.alias("neighbours")).join(sets, "set_id")

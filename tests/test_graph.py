@@ -6,8 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfline.operators import graph
-from shelfline.operators.similarity import nearest_neighbours
+from shelfline.operators import graph, similarity
 from shelfline.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.landed import frame
@@ -47,21 +46,27 @@ def test_pagerank_and_partner_counts_equal_the_solved_equations():
     assert dict(graph.partner_counts(membership).collect()) == dict(enumerate((weights > 0).sum(axis=0)))
 
 
-@pytest.mark.parametrize(("vocabulary", "largest"), [(8, 5), (24, 16), (90, 60)])
-def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, largest):
+@pytest.mark.parametrize(
+    ("vocabulary", "largest", "widen", "accuracy"),
+    [(8, 5, False, 1.0), (16, 12, False, 1.0), (16, 12, True, 1.0), (90, 60, True, 1.0), (14, 12, True, 0.9)],
+)
+def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, largest, widen, accuracy, monkeypatch):
+    if widen:
+        monkeypatch.setattr(similarity, "_FEW_SETS", 0)
     rng = random.Random(vocabulary)
     tags = [set(rng.sample(range(vocabulary), rng.randint(0, largest))) for _ in range(120)] + [{0, 1}] * 60
 
-    def similarity(one: int, other: int) -> float:
+    def jaccard(one: int, other: int) -> float:
         return len(tags[one] & tags[other]) / max(len(tags[one] | tags[other]), 1)
 
-    items = frame("id bigint, tags array<bigint>", [(item, list(own)) for item, own in enumerate(tags)])
-    found = nearest_neighbours(items, 5, 0.5).collect()
-    assert all(row.id != row.other_id and row.similarity == similarity(row.id, row.other_id) for row in found)
-    assert len({(row.id, row.other_id) for row in found}) == len(found)
-
-    expected = []
+    best = {}
     for item in range(len(tags)):
-        best = sorted((similarity(item, other) for other in range(len(tags)) if other != item), reverse=True)[:5]
-        expected += [(item, position, value) for position, value in enumerate(best, 1) if value >= 0.5]
-    assert_same_rows([(row.id, row.position, row.similarity) for row in found], expected)
+        ranked = sorted((jaccard(item, other) for other in range(len(tags)) if other != item), reverse=True)
+        best |= {(item, position): value for position, value in enumerate(ranked[:5], 1) if value >= 0.5}
+
+    items = frame("id bigint, tags array<bigint>", [(item, list(own)) for item, own in enumerate(tags)])
+    found = similarity.nearest_neighbours(items, 5, 0.5, accuracy).collect()
+    assert sorted((row.id, row.position) for row in found) == sorted(best)
+    assert len({(row.id, row.other_id) for row in found if row.id != row.other_id}) == len(found)
+    for row in found:
+        assert row.similarity == jaccard(row.id, row.other_id) >= max(0.5, accuracy * best[row.id, row.position])
