@@ -37,7 +37,9 @@ def segment_apps(stats: DataFrame, lake: Lake, segments: int = 6, seed: int = 1)
         # Starting centres are drawn by partition and position, so both are made to depend on the data alone.
         partitions = max(_MIN_PARTITIONS, count // _APPS_PER_PARTITION)
         arranged = points.repartition(partitions, "appid").sortWithinPartitions("appid")
-        assigned = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(arranged).transform(points)
+        # Spark's block solver fails on fewer distinct points than segments.
+        clustering = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+        assigned = clustering.fit(arranged).transform(points)
     else:
         assigned = apps.withColumn("segment", F.lit(0))
 

@@ -91,6 +91,19 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout_of_the_rows(spark, d
     assert rows(segment_apps(stats.repartition(7), lake)) == rows(segments)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_app_than_segments_get_a_segment_each(kinds, lake):
+    stats = [stats_row(appid, **dict.fromkeys(MEASURES, 10 ** (appid // 4))) for appid in range(4 * kinds)]
+    assigned = {(appid // 4, segment) for appid, segment in rows(segment_apps(frame("app_stats", stats), lake))}
+    assert len(assigned) == len({segment for _, segment in assigned}) == kinds
+
+
+def test_apps_that_look_alike_get_their_mean_score(spark, tmp_path):
+    records = [details_row(appid, metacritic=repr({"score": 20 * appid})) for appid in (1, 2, 5)]
+    data = land(tmp_path, app_details=records, app_stats=[stats_row(appid) for appid in (1, 2, 5)])
+    assert rows(critic_score_imputation(spark, data)) == [(5, 100, 30.0)]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_models_answer_with_finite_numbers_on_odd_tables_and_with_nothing_on_empty_ones(model, spark, tmp_path):
     assert model(spark, land(tmp_path)).isEmpty()
