@@ -1,5 +1,7 @@
 """How the collection itself is going: where crawls stopped, what is missing, and how fast requests go out."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from shelfline.feeds.app_lists import BATCH_SIZE, LIST, list_of_snapshot
 from shelfline.feeds.catalog import APP_DAY, is_stub, newest_stats, with_appid
 from shelfline.feeds.detail_responses import is_throttled
 from shelfline.feeds.stats_pages import CRAWL, CrawlRule, page_verdicts
-from shelfline.functions.dates import MICROS_PER_SECOND, clock_micros, dated_name_column, day_of, week_start
+from shelfline.functions.dates import dated_name_column, day_of, week_start
 from shelfline.operators.frames import latest_day, stack
-from shelfline.operators.ordering import batch_of, number_rows
+from shelfline.operators.ordering import batch_of, number_rows, running_total
 from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table, read_tables
 
@@ -132,28 +134,20 @@ def details_backlog(stats: DataFrame, details: DataFrame, batch_size: int = BATC
 def request_loads(responses: DataFrame, limit: int = REQUEST_LIMIT, seconds: int = LIMIT_SECONDS) -> DataFrame:
     """Per collector and day, how many of its requests were within the trailing ``seconds`` at each request.
 
-    Time is cut into spans of that length. A request's trailing window covers its own span up to its
-    offset and the span before from that offset on. So each instant is counted once, sent to its own
-    span and the next, and no window ever holds more than two spans of one collector.
+    Requests raise their collector's load when they go out and lower it that many seconds later. So the
+    load is a running total of these changes, and no request is compared with another.
     """
-    length = seconds * MICROS_PER_SECOND
     requests = responses.select("fetch_id", "collector_id", "fetched_at", is_throttled().alias("is_throttled"))
-    instants = requests.distinct().groupBy("collector_id", "fetched_at").agg(
-        F.count("*").alias("requests"), F.count_if("is_throttled").alias("throttled")
-    )
-    start = F.col("clock") - F.col("offset")
-    spread = (
-        instants.withColumn("clock", clock_micros("fetched_at"))
-        .withColumn("offset", F.pmod("clock", F.lit(length)))
-        .select("*", F.posexplode(F.array(start, start + length)).alias("spans_back", "span"))
+    expires_at = F.col("fetched_at") + F.lit(dt.timedelta(seconds=seconds))
+    changes = F.stack(F.lit(2), "fetched_at", F.lit(1), expires_at, F.lit(-1)).alias("instant", "change")
+    goes_out = F.col("change") > 0
+    instants = requests.distinct().select("*", changes).groupBy("collector_id", "instant").agg(
+        F.sum("change").alias("net_change"),
+        F.count_if(goes_out).alias("requests"),
+        F.count_if(goes_out & F.col("is_throttled")).alias("throttled"),
     )
-
-    span = Window.partitionBy("collector_id", "span")
-    is_own = F.col("spans_back") == 0
-    carried_in = F.sum(F.when(is_own, 0).otherwise(F.col("requests"))).over(span)
-    change = F.sum(F.when(is_own, 1).otherwise(-1) * F.col("requests")).over(span.orderBy("offset"))
-    loads = spread.withColumn("load", carried_in + change).where(is_own)
-    return loads.groupBy("collector_id", day_of("fetched_at").alias("fetch_date")).agg(
+    loads = running_total(instants, ["collector_id"], ["instant"], "net_change", "load").where("requests > 0")
+    return loads.groupBy("collector_id", day_of("instant").alias("fetch_date")).agg(
         F.sum("requests").alias("request_count"),
         F.max("load").alias("peak_load"),
         F.sum(F.when(F.col("load") > limit, F.col("requests")).otherwise(0)).alias("over_limit"),

@@ -110,12 +110,14 @@ def details(call: Call) -> None:
 @_command(
     _day_option("--day", "the run day", required=True),
     _option("--details-data", "the folder of the details feed (default: --data)"),
+    _option("--redo", "run complete feeds again, to take in late responses", action="store_true"),
     _JDBC,
 )
 def both_feeds(call: Call) -> None:
     """Run the stats job, then the details job over that day's app lists. Complete feeds are skipped."""
     options = call.options
-    run_both_feeds(options.data, options.details_data or options.data, call.lake, call.warehouse(), options.day)
+    details_dir = options.details_data or options.data
+    run_both_feeds(options.data, details_dir, call.lake, call.warehouse(), options.day, options.redo)
 
 
 @_command(

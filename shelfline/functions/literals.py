@@ -17,14 +17,20 @@ from pyspark.sql import types as T
 from shelfline.functions.columns import ColumnOrName, as_column, let
 from shelfline.functions.nested import opens_nested, read_complete, typed
 
+# A string in either kind of quotes, a string as JSON allows it, and a comma that doesn't end a list.
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _JSON_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'''
 _INNER_COMMA = r",(?!\s*+[\]}])"
+# Whole texts made of the words of one of the two languages. Spark's reader checks how they are nested.
 _ONLY_JSON_TOKENS = rf"""\A(?:{_JSON_STRING}|[^'",NTF]++|{_INNER_COMMA})*+\z"""
 _ONLY_PYTHON_TOKENS = rf"(?s)\A(?:{_STRING}|[\[{{](?!\s*+,)|[-+.0-9eE\]}},:\s]++|None|True|False)*+\z"
+# An escape that plain replacement could get wrong, an escaped backslash among them.
 _RARE_ESCAPE = r"""\\[^'"nrtux]"""
+# Control characters that Python allows unescaped in a string and JSON doesn't.
 _RAW_CONTROL = r"[\x01-\x09\x0b\x0c\x0e-\x1f]"
+# Cuts a text into single escapes, single control characters and the runs between them.
 _ESCAPE_OR_RUN = r"(?s)\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)|[^\\\x00-\x1f]++|."
+# The end of a number with a fraction, as Spark writes it.
 _FRACTION = r"\.[-0-9E]++[,\]}]"
 
 # Python's bare words with their JSON spelling.
@@ -32,12 +38,14 @@ _BARE_WORDS = {"None": "null", "True": "true", "False": "false"}
 
 
 def _unicode_escape(code: Column) -> Column:
+    """A code point as JSON escapes it, which beyond 16 bits takes a surrogate pair."""
     code = code.cast("int")
     surrogates = F.format_string(r"\u%04x\u%04x", F.shiftright(code, 10) + 0xD7C0, code % 0x400 + 0xDC00)
     return F.when(code > 0xFFFF, surrogates).otherwise(F.format_string(r"\u%04x", code))
 
 
 def _respell_escape(piece: Column) -> Column:
+    """One piece of a Python string in JSON's spelling. Like Python, this keeps the backslash of an unknown escape."""
     return (
         F.when(piece.rlike(r"\A\\[xU]."), _unicode_escape(F.conv(F.substr(piece, F.lit(3)), 16, 10)))
         .when(piece.rlike(r"\A\\[0-7]"), _unicode_escape(F.conv(F.substr(piece, F.lit(2)), 8, 10)))

@@ -8,6 +8,7 @@ from shelfline.operators.latest import without_copies
 from shelfline.schemas import DATE, INT, struct_of
 
 ROWS_PER_FILE = 4_000_000
+_FEWEST_ROWS_PER_FILE = 50_000
 
 # A record with more copies than this could overload the task that writes its file.
 _HARMLESS_COPIES = 10_000
@@ -17,10 +18,11 @@ _DAY_FILES = struct_of(snapshot_date=DATE, _first_file=INT, _files=INT)
 class DailyLayout:
     """Counts a frame's records per ``snapshot_date`` and plans files from that.
 
-    Rows with the same ``record_id`` are copies; rows without one are all different records.
+    Rows with the same ``record_id`` are copies; rows without one are all different records. Unless
+    ``rows_per_file`` is given, files are as large as they can be with every core still having one to write.
     """
 
-    def __init__(self, frame: DataFrame, rows_per_file: int = ROWS_PER_FILE):
+    def __init__(self, frame: DataFrame, rows_per_file: int | None = None):
         is_numbered = F.isnotnull("record_id")
         days = (
             frame.groupBy("snapshot_date", "record_id")
@@ -34,7 +36,8 @@ class DailyLayout:
         )
         self.records_per_day = {day.snapshot_date: day.records for day in days}
         self._is_flooded = any(day.is_flooded for day in days)
-        self._rows_per_file = rows_per_file
+        rows_per_core = sum(self.records_per_day.values()) // frame.sparkSession.sparkContext.defaultParallelism
+        self._rows_per_file = rows_per_file or min(max(rows_per_core, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
 
     def arrange(self, frame: DataFrame) -> DataFrame:
         """The counted rows, to which columns may have been added, without copies and a partition per file.

@@ -35,7 +35,7 @@ def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], po
     spans = slices.groupBy(*part).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
     starts = spans.withColumn("_before", _sum_of_earlier_slices("_size", group))
     number = F.col("_before") + F.col("_row") - F.col("_first") + 1
-    return lookup(slices, starts, part).select(*frame.columns, number.alias(position))
+    return lookup(slices, starts, part, "left").select(*frame.columns, number.alias(position))
 
 
 def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, total: str) -> DataFrame:
@@ -44,7 +44,8 @@ def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str],
     sums = slices.groupBy(*part).agg(F.sum(amount).alias("_sum"))
     starts = sums.withColumn("_before", _sum_of_earlier_slices("_sum", group))
     summed = slices.withColumn("_within", F.sum(amount).over(Window.partitionBy(*part).orderBy("_row")))
-    return lookup(summed, starts, part).select(*frame.columns, (F.col("_before") + F.col("_within")).alias(total))
+    so_far = F.col("_before") + F.col("_within")
+    return lookup(summed, starts, part, "left").select(*frame.columns, so_far.alias(total))
 
 
 def batch_of(position: ColumnOrName, batch_size: int) -> Column:

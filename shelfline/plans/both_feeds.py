@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,29 +45,31 @@ def run_listed_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_
     answers = last_answers(responses.where((day_of("fetched_at") >= run_date) & (day_of("fetched_at") < week + WEEK)))
     answered = lookup(entries.where(F.isnotnull("appid")), answers.drop("name"), ["collector_id", "appid"])
     records = as_text_records(with_identity(answered), *RUN, _batch_num(), "list_pos", "outcome", "identity")
-    write_snapshots(records, lake.details)
-    load_details_tables(read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week), warehouse, week)
+    write_snapshots(records, lake.listed_details)
+    load_details_tables(read_snapshots(lake.spark, lake.listed_details, DETAIL_FIELDS, until=week), warehouse, week)
 
 
-def _run_once(lake: Lake, step: str, run: Callable[[], object]) -> None:
-    if lake.is_done(step):
-        log.info("%s is already complete", step)
-    else:
-        run()
-        lake.mark_done(step)
-
-
-def run_both_feeds(stats_dir: str, details_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date) -> None:
-    """Run both feeds in order. A feed that is complete for its day or week is skipped."""
-    _run_once(lake, dated_name("stats", run_date), lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]))
-    details_step = dated_name("details", monday_of(run_date))
-    _run_once(lake, details_step, lambda: run_listed_details_job(details_dir, lake, warehouse, run_date))
+def run_both_feeds(
+    stats_dir: str, details_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date, redo: bool = False
+) -> None:
+    """Run both feeds in order. A feed that is complete for its day or week is skipped, unless ``redo`` is set."""
+    week = monday_of(run_date)
+    steps = {
+        dated_name("stats", run_date): lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]),
+        dated_name("details", week): lambda: run_listed_details_job(details_dir, lake, warehouse, run_date),
+    }
+    for step, run in steps.items():
+        if lake.is_done(step) and not redo:
+            log.info("%s is already complete", step)
+        else:
+            run()
+            lake.mark_done(step)
 
 
 def entry_outcomes(lists: DataFrame, lake: Lake) -> DataFrame:
     """For every entry of lists that drove a run, its batch and whether it got a record, a stub or no answer."""
     entries = lists.withColumns({"snapshot_date": week_start("list_date"), "list_name": F.col("name")})
-    receipts = read_snapshots(lake.spark, lake.details, _RECEIPT)
+    receipts = read_snapshots(lake.spark, lake.listed_details, _RECEIPT)
     outcome = F.when(F.isnull("outcome"), "unanswered").when(F.col("outcome") == "detail", "detail").otherwise("stub")
     return entries.join(receipts, [*RUN, "list_pos"], "left").select(
         "collector_id", _batch_num(), "appid", "list_name", outcome.alias("outcome"), "identity.*"

@@ -59,6 +59,11 @@ class Lake:
         """The folder of the weekly details snapshots."""
         return self.path("details")
 
+    @property
+    def listed_details(self) -> str:
+        """The folder of the weekly details snapshots that have a record per entry of the app lists."""
+        return self.path("listed_details")
+
     def warehouse(self) -> ParquetWarehouse:
         """The warehouse that jobs load when they are given no database."""
         return ParquetWarehouse(self.spark, self.path("warehouse"))

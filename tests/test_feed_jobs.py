@@ -153,6 +153,10 @@ def test_the_list_drives_the_details_feed_and_a_restart_skips_what_is_complete(l
         (1, 2, 101, "App 101", "stub", 101, "App 101"),
     ]
 
+    land(tmp_path / "details", detail_payloads=[detail_response(3)])
+    run_both_feeds(stats_dir, details_dir, lake, warehouse, MONDAY, redo=True)
+    assert values(loaded_table(lake, "details_raw_2025_01_13"), "store_appid") == ["1", "101", "3"]
+
 
 def test_the_details_job_fails_clearly_without_the_days_list(lake, tmp_path):
     with pytest.raises(MissingAppList, match="2025-01-13"):

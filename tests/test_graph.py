@@ -17,6 +17,7 @@ def membership_of(teams: list[list[int]]):
 
 
 def test_reachable_nodes_have_their_least_depth_despite_loops():
+    # The chain is long enough for the levels to be merged on the way.
     chain = [(node, node + 1) for node in range(100, 118)]
     links = [(1, 2), (1, 2), (2, 3), (3, 1), (1, 3), (3, 3), (3, 4), (9, 1), *chain]
     found = graph.reachable(frame("node int, target int", links), frame("origin int", [(1,), (4,), (100,)]))
