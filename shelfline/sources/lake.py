@@ -23,6 +23,10 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read this folder as a pattern: {self.root}")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared working folder."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
 from shelfline.sources.increments import IncrementTable
+from shelfline.sources.lake import Lake
 from shelfline.sources.loads import split_into_loads
 from shelfline.sources.scratch import materialize, scratch_folder
 from shelfline.sources.snapshots import read_snapshots, write_snapshots
@@ -95,6 +96,11 @@ def test_a_table_name_cannot_lead_out_of_the_lake(lake, name):
         lake.path(name)
 
 
+def test_a_lake_that_could_be_written_but_not_read_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        Lake(spark, "lake [1]")
+
+
 def test_stages_are_stored_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
