@@ -18,6 +18,8 @@ from shelfline.schemas import BIGINT, FLAG, TEXT, VARIANT
 _VARIANT_KINDS = {TEXT: "STRING", BIGINT: "BIGINT", FLAG: "BOOLEAN"}
 # Its names for all kinds of value but numbers, with their names in JSON.
 _JSON_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+# By default Spark takes NaN and Infinity for numbers, even in quotes.
+_PLAIN_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 
 def opens_nested(text: ColumnOrName) -> Column:
@@ -27,8 +29,7 @@ def opens_nested(text: ColumnOrName) -> Column:
 
 def _parse_framed(text: ColumnOrName, members: str, single_quotes: bool) -> Column:
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
-    return F.from_json(framed, members, options)
+    return F.from_json(framed, members, {**_PLAIN_NUMBERS, "allowSingleQuotes": str(single_quotes).lower()})
 
 
 def is_complete(text: ColumnOrName, single_quotes: bool = False) -> Column:
@@ -79,7 +80,7 @@ def read_strict(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Colum
     if isinstance(schema, T.ArrayType):
         value = _objects_among(lambda kind: F.from_json(text, T.ArrayType(kind)), schema.elementType)
     else:
-        value = F.from_json(text, schema)
+        value = F.from_json(text, schema, _PLAIN_NUMBERS)
     return F.when(is_complete(text, single_quotes=True), value)
 
 

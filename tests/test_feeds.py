@@ -111,6 +111,11 @@ def test_object_children_keep_every_record_and_list_children_only_elements():
     assert rows(children.categories_table(details), "store_appid", "categories_id") == [("1", None)] * 2
 
 
+def test_a_discount_is_any_unquoted_number():
+    records = [details_row(1, price_overview=repr({"discount_percent": value})) for value in (5, 12.5, "7", "NaN")]
+    assert values(children.price_table(frame("app_details", records)), "discount_percent") == [5.0, 12.5, None, None]
+
+
 def test_genre_ids_may_be_text():
     ids = ["1", 2, " 3 ", "-4", "x", "5.0", 6.5, "99999999999"]
     details = frame("app_details", [details_row(1, genres=repr([{"id": value} for value in ids]))])
