@@ -9,6 +9,8 @@ from shelfline.schemas import NUMBERED_LISTS
 BATCH_SIZE = 100
 LIST = ["collector_id", "list_date"]
 ENTRY_ORDER = ["appid", "name"]
+# Lists are stored by day. With the day first, a task holds few days and writes a few large files.
+_BY_DAY = ["list_date", "collector_id"]
 
 
 def list_of_snapshot() -> list[Column]:
@@ -16,7 +18,12 @@ def list_of_snapshot() -> list[Column]:
     return [F.col("collector_id"), F.col("snapshot_date").alias("list_date")]
 
 
+def number_entries(entries: DataFrame, position: str) -> DataFrame:
+    """Number each list by id, then name, in the column ``position``. Repeats and nulls stay."""
+    return number_rows(entries, _BY_DAY, ENTRY_ORDER, position)
+
+
 def number_lists(entries: DataFrame) -> DataFrame:
-    """Number each list by id, then name. Repeats and nulls stay, and every partition comes out sorted."""
-    numbered = number_rows(entries.select(*LIST, *ENTRY_ORDER), LIST, ENTRY_ORDER, "list_pos")
-    return numbered.select(*NUMBERED_LISTS.names).sortWithinPartitions("list_date", "collector_id", "list_pos")
+    """The lists as they are stored: numbered, and sorted within every partition."""
+    numbered = number_entries(entries.select(*LIST, *ENTRY_ORDER), "list_pos")
+    return numbered.select(*NUMBERED_LISTS.names).sortWithinPartitions(*_BY_DAY, "list_pos")

@@ -25,15 +25,20 @@ def _ordered_slices(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
-def _sum_of_earlier_slices(amount: str, group: Sequence[str]) -> Column:
-    return F.sum(amount).over(Window.partitionBy(*group).orderBy("_slice")) - F.col(amount)
+def _slice_starts(summaries: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
+    """Add ``_before``, the ``amount`` of the group's earlier slices.
+
+    Stored, the summaries have a known size. If it is small, Spark joins them without moving the slices.
+    """
+    before = F.sum(amount).over(Window.partitionBy(*group).orderBy("_slice")) - F.col(amount)
+    return materialize(summaries.withColumn("_before", before))
 
 
 def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
     """Add the bigint column ``position``, which numbers each group from 1 by ``order``, nulls last."""
     slices, part = _ordered_slices(frame, [*group, *order]), [*group, "_slice"]
     spans = slices.groupBy(*part).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-    starts = spans.withColumn("_before", _sum_of_earlier_slices("_size", group))
+    starts = _slice_starts(spans, group, "_size")
     number = F.col("_before") + F.col("_row") - F.col("_first") + 1
     return lookup(slices, starts, part, "left").select(*frame.columns, number.alias(position))
 
@@ -42,7 +47,7 @@ def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str],
     """Add the column ``total``: the sum of ``amount`` over the group's rows up to and including this one."""
     slices, part = _ordered_slices(frame, [*group, *order]), [*group, "_slice"]
     sums = slices.groupBy(*part).agg(F.sum(amount).alias("_sum"))
-    starts = sums.withColumn("_before", _sum_of_earlier_slices("_sum", group))
+    starts = _slice_starts(sums, group, "_sum")
     summed = slices.withColumn("_within", F.sum(amount).over(Window.partitionBy(*part).orderBy("_row")))
     so_far = F.col("_before") + F.col("_within")
     return lookup(summed, starts, part, "left").select(*frame.columns, so_far.alias(total))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.feeds.app_lists import ENTRY_ORDER, LIST, list_of_snapshot, number_lists
 from shelfline.operators.joins import without
 from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_tables
 
 
@@ -32,7 +33,7 @@ def read_day_lists(lake: Lake, day: dt.date) -> DataFrame:
 def build_missing_lists(stats: DataFrame, known_lists: DataFrame, lake: Lake) -> None:
     """Add a list for every stats snapshot that has none, either in ``known_lists`` or in the lake."""
     lists = lake.app_lists()
-    existing = known_lists.select(*LIST).union(lists.read().select(*LIST))
+    existing = materialize(known_lists.select(*LIST).union(lists.read().select(*LIST)).distinct())
     lists.append(number_lists(without(stats.select(*list_of_snapshot(), *ENTRY_ORDER), existing, LIST)))
 
 

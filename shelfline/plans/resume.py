@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.feeds.app_lists import BATCH_SIZE, ENTRY_ORDER, LIST, list_of_snapshot
+from shelfline.feeds.app_lists import BATCH_SIZE, ENTRY_ORDER, LIST, list_of_snapshot, number_entries
 from shelfline.feeds.detail_responses import RUN
 from shelfline.feeds.resume_log import latest_checkpoints, log_line, remaining_list_path
 from shelfline.functions.text import whole_number
 from shelfline.operators.joins import lookup, without
-from shelfline.operators.ordering import batch_of, number_rows
+from shelfline.operators.ordering import batch_of
 from shelfline.schemas import RESUME_LOG
 from shelfline.sources.lake import Lake
 from shelfline.sources.scratch import materialize
@@ -33,7 +33,7 @@ def remaining_queue(
     )
     is_done = (F.col("fetched_in") < F.col("start_batch")).eqNullSafe(True)
     remaining = lookup(open_entries, fetched, [*LIST, "appid"], "left").where(~is_done)
-    queue = number_rows(remaining.select(*LIST, *ENTRY_ORDER, "start_batch"), LIST, ENTRY_ORDER, "queue_pos")
+    queue = number_entries(remaining.select(*LIST, *ENTRY_ORDER, "start_batch"), "queue_pos")
     batch_num = F.coalesce("start_batch", F.lit(1)) + batch_of("queue_pos", batch_size) - 1
     return queue.select(*LIST, "queue_pos", batch_num.cast("int").alias("batch_num"), *ENTRY_ORDER)
 

@@ -63,10 +63,11 @@ def reload_crawls(history: DatedTable, decoded: DataFrame) -> None:
     """Let each crawl in ``decoded`` replace its collector's snapshot of that day, or add it.
 
     Only the crawled days are rewritten, with the other collectors' rows carried over, and they are
-    switched in one commit. ``decoded`` is read several times, so it should be a stored frame.
+    switched in one commit. ``decoded`` is read twice, so it should be a stored frame.
     """
-    days = distinct_days(decoded)
-    others = without(history.read_days(days), decoded, CRAWL)
+    crawls = materialize(decoded.select(*CRAWL).distinct())
+    days = distinct_days(crawls)
+    others = without(history.read_days(days), crawls, CRAWL)
     history.replace_days(stack([others, decoded]), days)
 
 

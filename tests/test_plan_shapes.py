@@ -66,8 +66,8 @@ def test_a_timeline_is_shuffled_once_by_app_and_day_and_once_by_app(report, tabl
 
 def test_a_flood_of_equal_rows_is_numbered_in_several_tasks(spark, as_if_large):
     flood = spark.range(0, 9000, 1, 9).select(F.lit(1).alias("team"), (F.col("id") * 0).alias("item"))
-    slices = spark.read.parquet(*number_rows(flood, ["team"], ["item"], "pos").inputFiles())
-    assert slices.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 4000
+    stored = number_rows(flood, ["team"], ["item"], "pos").inputFiles()
+    assert max(spark.read.parquet(file).count() for file in stored) <= 4000
 
 
 def test_spark_can_split_the_hot_key_of_a_lookup(spark):
