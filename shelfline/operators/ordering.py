@@ -1,11 +1,11 @@
-"""Positions and running totals in groups of any size.
+"""Positions and running aggregates in groups of any size.
 
 A window would pull each group through one task. Here the rows are cut into ordered slices of about
 equal size, whatever the groups are; each slice is worked on by itself, and only one summary row per
 slice and group meets in a window to tell every slice where it starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,32 +25,44 @@ def _ordered_slices(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
-def _slice_starts(summaries: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
-    """Add ``_before``, the ``amount`` of the group's earlier slices.
+def _slice_starts(summaries: DataFrame, group: Sequence[str], so_far: Column) -> DataFrame:
+    """Add ``_before``: the aggregate ``so_far`` of the group's earlier slices, which is null for its first.
 
     Stored, the summaries have a known size. If it is small, Spark joins them without moving the slices.
     """
-    before = F.sum(amount).over(Window.partitionBy(*group).orderBy("_slice")) - F.col(amount)
-    return materialize(summaries.withColumn("_before", before))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(summaries.withColumn("_before", so_far.over(earlier)))
 
 
 def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
     """Add the bigint column ``position``, which numbers each group from 1 by ``order``, nulls last."""
     slices, part = _ordered_slices(frame, [*group, *order]), [*group, "_slice"]
     spans = slices.groupBy(*part).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-    starts = _slice_starts(spans, group, "_size")
-    number = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    starts = _slice_starts(spans, group, F.sum("_size"))
+    number = F.zeroifnull("_before") + F.col("_row") - F.col("_first") + 1
     return lookup(slices, starts, part, "left").select(*frame.columns, number.alias(position))
 
 
+def _running_parts(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], aggregate: Callable[[str], Column], value: str
+) -> DataFrame:
+    """Add the ``aggregate`` of ``value`` in two parts: ``_before`` a row's slice, and ``_within`` it up to the row."""
+    slices, part = _ordered_slices(frame, [*group, *order]), [*group, "_slice"]
+    starts = _slice_starts(slices.groupBy(*part).agg(aggregate(value).alias("_whole")), group, aggregate("_whole"))
+    within = aggregate(value).over(Window.partitionBy(*part).orderBy("_row"))
+    return lookup(slices.withColumn("_within", within), starts, part, "left")
+
+
 def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, total: str) -> DataFrame:
     """Add the column ``total``: the sum of ``amount`` over the group's rows up to and including this one."""
-    slices, part = _ordered_slices(frame, [*group, *order]), [*group, "_slice"]
-    sums = slices.groupBy(*part).agg(F.sum(amount).alias("_sum"))
-    starts = _slice_starts(sums, group, "_sum")
-    summed = slices.withColumn("_within", F.sum(amount).over(Window.partitionBy(*part).orderBy("_row")))
-    so_far = F.col("_before") + F.col("_within")
-    return lookup(summed, starts, part, "left").select(*frame.columns, so_far.alias(total))
+    parts = _running_parts(frame, group, order, F.sum, amount)
+    return parts.select(*frame.columns, (F.zeroifnull("_before") + F.zeroifnull("_within")).alias(total))
+
+
+def running_least(frame: DataFrame, group: Sequence[str], order: Sequence[str], value: str, least: str) -> DataFrame:
+    """Add the column ``least``: the least non-null ``value`` of the group's rows up to and including this one."""
+    parts = _running_parts(frame, group, order, F.min, value)
+    return parts.select(*frame.columns, F.least("_before", "_within").alias(least))
 
 
 def batch_of(position: ColumnOrName, batch_size: int) -> Column:

@@ -9,6 +9,7 @@ from shelfline.feeds.detail_responses import is_throttled
 from shelfline.functions.dates import MICROS_PER_SECOND, clock_micros, day_of
 from shelfline.operators.frames import distinct_days
 from shelfline.operators.joins import lookup
+from shelfline.operators.ordering import running_least
 from shelfline.schemas import BIGINT, DATE, DOUBLE, FLAG, LOCAL_TIME, struct_of
 from shelfline.sources.increments import IncrementTable
 from shelfline.sources.scratch import materialize
@@ -140,27 +141,25 @@ class DownloadSittings(StreamJob):
 def match_retries(attempts: DataFrame) -> DataFrame:
     """Each throttled attempt with the first answer for its collector and app within ``RETRY_SECONDS``.
 
-    Throttled attempts and answers are never paired up. Each instant is reduced to its first answer,
-    which is carried backwards within spans of the waiting time; a span also sees the one after it.
+    Throttled attempts and answers are never paired up. The attempts for an app are walked backwards in
+    time, carrying along the earliest answer so far.
     """
-    reach, instant = RETRY_SECONDS * MICROS_PER_SECOND, ["collector_id", "appid", "fetched_at"]
-    instants = attempts.groupBy(*instant).agg(
-        F.min(F.when(~F.col("is_throttled"), F.col("fetch_id"))).alias("answer_fetch_id"),
-        F.bool_or("is_throttled").alias("is_waiting"),
+    asked = ["collector_id", "appid"]
+    retried = attempts.where("is_throttled").select(*asked).distinct()
+    is_answer = ~F.col("is_throttled")
+    timeline = lookup(attempts.distinct(), retried, asked, "left_semi").withColumns(
+        {
+            "age": -clock_micros("fetched_at"),
+            # An answer of the same instant is not later, so it comes after the throttled attempts.
+            "is_answer": is_answer,
+            "answer": F.when(is_answer, F.struct("fetched_at", "fetch_id")),
+        }
     )
-    start = F.col("clock") - F.pmod("clock", F.lit(reach))
-    spans = F.explode(F.array(start, start - reach))
-    spread = instants.withColumn("clock", clock_micros("fetched_at")).withColumn("span", spans)
-    backwards = Window.partitionBy("collector_id", "appid", "span").orderBy(F.desc("clock"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    answer = F.when(F.isnotnull("answer_fetch_id"), F.struct("clock", "answer_fetch_id"))
-    wait = F.col("next.clock") - F.col("clock")
-    matches = (
-        spread.withColumn("next", F.last(answer, ignorenulls=True).over(later))
-        .where(F.col("is_waiting") & (F.col("span") == start) & (wait <= reach))
-        .select(*instant, "next.answer_fetch_id", (wait / MICROS_PER_SECOND).alias("wait_seconds"))
-    )
-    return lookup(attempts.where("is_throttled").distinct(), matches, instant, "left").select(*RETRY.names)
+    waiting = running_least(timeline, asked, ["age", "is_answer"], "answer", "next").where("is_throttled")
+    wait = (clock_micros("next.fetched_at") - clock_micros("fetched_at")) / MICROS_PER_SECOND
+    in_time = wait <= RETRY_SECONDS
+    match = {"answer_fetch_id": F.when(in_time, F.col("next.fetch_id")), "wait_seconds": F.when(in_time, wait)}
+    return waiting.withColumns(match).select(*RETRY.names)
 
 
 class RetryMatching(StreamJob):

@@ -11,7 +11,7 @@ from shelfline.operators import layout
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.latest import fold_latest, latest_per_key, top_per_group, without_copies
-from shelfline.operators.ordering import batch_of, exact_median, number_rows, running_total
+from shelfline.operators.ordering import batch_of, exact_median, number_rows, running_least, running_total
 from shelfline.operators.unnest import unnest_list
 from shelfline.schemas import INT, struct_of
 from tests.compare import assert_same_rows, rows, values
@@ -80,6 +80,12 @@ def test_running_totals_carry_over_from_slice_to_slice():
     assert_same_rows(running_total(amounts, ["team"], ["step"], "step", "total"), expected)
 
 
+def test_the_least_value_is_carried_over_slices_that_have_none():
+    steps = frame("step int, value int", [(step, {10: 5, 20: 9, 290: 1}.get(step)) for step in range(300)])
+    least = running_least(steps, [], ["step"], "value", "least").orderBy("step")
+    assert [row.least for row in least.collect()] == [None] * 10 + [5] * 280 + [1] * 10
+
+
 def test_the_median_is_exact():
     pairs = [*skewed_rows(), (4, 1), (4, 2), (5, 3), (6, None)]
     groups = by_group([pair for pair in pairs if pair[1] is not None])
