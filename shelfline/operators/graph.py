@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
-from shelfline.sources.scratch import materialize, materialize_counted
+from shelfline.sources.scratch import materialize, materialize_counted, release
 
 # The levels found so far are one union, which is stored anew whenever it has grown by this many.
 _LEVELS_PER_MERGE = 16
@@ -61,20 +61,29 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("degree > 1 and least < node").isEmpty()
 
 
+def least_connected(edges: DataFrame) -> DataFrame:
+    """From edges between a ``node`` and a lesser ``parent``, one per node that leads to the least of its component.
+
+    The least nodes themselves get no row. This is the alternating algorithm of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014), which needs a logarithmic number of passes for long chains
+    and never adds edges.
+    """
+    edges = materialize(edges.select("node", "parent").distinct())
+    while not _are_stars(edges):
+        previous, edges = edges, materialize(_hook_parents(_hook_greater_neighbours(edges)))
+        release(previous)
+    return edges
+
+
 def connected_components(membership: DataFrame) -> DataFrame:
     """Each ``node`` of a stored membership with its ``component``: the least node it is connected to.
 
-    A team becomes a star around its least node rather than all its pairs. The stars are then merged by
-    the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which needs a logarithmic number of passes for long chains and never adds edges.
+    A team becomes a star around its least node rather than all its pairs.
     """
     leaders = membership.groupBy("team").agg(F.min("node").alias("parent"))
-    stars = lookup(membership, leaders, ["team"]).select("node", "parent").where("node != parent")
-    edges = materialize(stars.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_hook_parents(_hook_greater_neighbours(edges)))
+    roots = least_connected(lookup(membership, leaders, ["team"]).where("node != parent"))
     nodes = membership.select("node").distinct()
-    return nodes.join(edges, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
 
 
 def merge_equal_teams(teams: DataFrame) -> DataFrame:

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.sources.files import locate
+
+# The folder of each frame that this process has stored. Nothing else is ever removed.
+_STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,7 +37,9 @@ def materialize(frame: DataFrame, *partition_columns: str) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "stage")
     frame.write.partitionBy(*partition_columns).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _STAGES[stored] = path
+    return stored
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -39,3 +47,11 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(frame.observe(written, F.count(F.lit(1)).alias("rows")))
     return stored, written.get["rows"]
+
+
+def release(*stages: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned and nothing will read again. Others are ignored."""
+    for stage in stages:
+        if path := _STAGES.pop(stage, None):
+            system, location = locate(stage.sparkSession, path)
+            system.delete(location, True)
