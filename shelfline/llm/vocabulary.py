@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 # The word pattern that byte-level tokenizers use unless their file gives one.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -18,6 +19,7 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _KEEP_SPACELESS_WORDS = {"type": "Split", "pattern": {"Regex": _SPACELESS_WORDS}, "behavior": "Removed", "invert": True}
+_BEYOND_LATIN = re.compile(r"[^\x00-\u017f]")
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -27,17 +29,31 @@ def _byte_letters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
 
 
+def _has_recent_character(text: str) -> bool:
+    beyond_latin = () if text.isascii() else _BEYOND_LATIN.findall(text)
+    return bool(beyond_latin) and "Cn" in map(unicodedata.ucd_3_2_0.category, beyond_latin)
+
+
 @dataclass(frozen=True)
 class WordSplitter:
-    """Normalization and pre-tokenization, which cut a text into the words that merges never cross."""
+    """Normalization and pre-tokenization, which cut a text into the words that merges never cross.
+
+    Unicode tables of different ages disagree about recent characters. A text that has any is cut with
+    those of the tokenizers package, which is slower but defines what the file means.
+    """
 
     pattern: regex.Pattern
+    defining_split: pre_tokenizers.Split
     special: re.Pattern
     composes: bool
     lowers: bool
     drops_space: bool
 
     def _plain_words(self, text: str) -> list[str]:
+        if _has_recent_character(text):
+            steps = [normalizers.NFC()] * self.composes + [normalizers.Lowercase()] * self.lowers
+            normalized = normalizers.Sequence(steps).normalize_str(text)
+            return [word for word, _ in self.defining_split.pre_tokenize_str(normalized)]
         if self.composes:
             text = unicodedata.normalize("NFC", text)
         if self.lowers:
@@ -81,8 +97,8 @@ def _steps(component: dict | None, members: str) -> list[dict]:
 def _splitter(description: dict) -> WordSplitter:
     *splits, byte_level = _steps(description["pre_tokenizer"], "pretokenizers") or [{}]
     drops_space = splits == [_KEEP_SPACELESS_WORDS]
-    normalizers = _steps(description["normalizer"], "normalizers")
-    kinds = [step["type"] for step in normalizers if not (drops_space and step == _COLLAPSE_SPACE)]
+    steps = _steps(description["normalizer"], "normalizers")
+    kinds = [step["type"] for step in steps if not (drops_space and step == _COLLAPSE_SPACE)]
     added, model = description["added_tokens"], description["model"]
     is_supported = (
         model["type"] == "BPE"
@@ -97,8 +113,10 @@ def _splitter(description: dict) -> WordSplitter:
     if not is_supported:
         raise ValueError("only byte-level BPE tokenizers with the usual word patterns are supported")
     longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+    pattern = _SPACELESS_WORDS if drops_space else _BYTE_LEVEL_WORDS
     return WordSplitter(
-        pattern=regex.compile(_SPACELESS_WORDS if drops_space else _BYTE_LEVEL_WORDS),
+        pattern=regex.compile(pattern),
+        defining_split=pre_tokenizers.Split(Regex(pattern), "removed", invert=True),
         special=re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"),
         composes="NFC" in kinds,
         lowers="Lowercase" in kinds,
