@@ -133,15 +133,18 @@ class Tagger:
         return forward_backward(scores, follows, self.coupling)
 
 
-def fit_tagger(batches: Sequence[tuple[Tokens, np.ndarray]], steps: int = 200, rate: float = 1.5) -> Tagger:
+def fit_tagger(
+    batches: Sequence[tuple[Tokens, np.ndarray]], epochs: int = 12, max_steps: int = 180, rate: float = 1.5
+) -> Tagger:
     """Raise the likelihood of the true tags by AdaGrad, going round the batches of tokens and their tags.
 
+    Every batch is used at least once, and up to ``epochs`` times as far as ``max_steps`` allows.
     The squared slopes are summed from a start well above zero, so that a feature has to be wrong several
     times before it moves far. That keeps rare features from memorizing the batches.
     """
     tagger, slopes = Tagger(), np.zeros(1 << FEATURE_BITS, np.float32)
     squares, coupling_squares = np.full_like(slopes, 10.0), 10.0
-    for step in range(steps if batches else 0):
+    for step in range(max(min(epochs * len(batches), max_steps), len(batches))):
         tokens, tags = batches[step % len(batches)]
         (tagged, paired), follows = tagger.marginals(tokens), tokens.follows()
         errors, size = tags - tagged, len(tokens.hashes)
