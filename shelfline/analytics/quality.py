@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.feeds.catalog import RECENCY, daily_stats, is_stub, with_appid
-from shelfline.feeds.detail_responses import ANY_FIELDS, open_envelopes, with_identity
+from shelfline.feeds.detail_responses import field_kinds, with_identity
 from shelfline.functions.literals import as_json
-from shelfline.functions.nested import is_complete, json_kind
+from shelfline.functions.nested import is_complete
 from shelfline.functions.text import GAP_TEXTS, is_gap
 from shelfline.operators.frames import latest_day, stack
 from shelfline.operators.latest import without_copies
@@ -22,8 +22,8 @@ CHILD_COLUMNS = ("price_overview", "metacritic", "categories", "genres")
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per top-level key of the details records and kind of JSON value, how many records have it."""
-    records = open_envelopes(without_copies(responses.select("fetch_id", "appid", "body"), "fetch_id"), ANY_FIELDS)
-    kinds = F.map_entries(F.transform_values("data", lambda _, value: json_kind(value)))
+    records = without_copies(responses.select("fetch_id", "appid", "body"), "fetch_id")
+    kinds = F.map_entries(field_kinds())
     # The null element stands for the record itself, so the same pass also counts the records.
     fields = records.select(F.inline(F.concat(kinds, F.array(F.lit(None)))).alias("field_name", "json_kind"))
     counts = materialize(fields.groupBy("field_name", "json_kind").agg(F.count("*").alias("record_count")))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.functions import nested
+from shelfline.functions.columns import ColumnOrName, let
 from shelfline.functions.dates import week_start
-from shelfline.functions.nested import is_complete, member_value, typed
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import latest_per_key
-from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT, VARIANT, struct_of
+from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT, struct_of
 from shelfline.sources.tables import read_table
 
 # The columns that name a run: one collector's work on the details of one week.
@@ -17,10 +18,10 @@ RUN = ["collector_id", "snapshot_date"]
 # The whole body of a response when the store's request limit was hit.
 THROTTLED_BODY = "null"
 
-ANY_FIELDS = T.MapType(TEXT, VARIANT)
 _FIELD_TEXTS = T.MapType(TEXT, TEXT)
-# A string field would take a number's digits too, so the texts are read as variants and checked.
-_IDENTITY_FIELDS = struct_of(store_appid=BIGINT, name=VARIANT, type=VARIANT)
+_IDENTITY_FIELDS = struct_of(store_appid=BIGINT, name=TEXT, type=TEXT)
+# What a list, an object, a flag or a number looks like when it is read as text.
+_LIKE_ANOTHER_KIND = r'\A(?:[\[{]|(?:true|false|[-0-9.E]++|"-?Infinity")\z)'
 
 
 def is_throttled() -> Column:
@@ -38,12 +39,22 @@ def last_answers(responses: DataFrame) -> DataFrame:
     return latest_per_key(weekly_answers(responses).drop("http_status"), [*RUN, "appid"], ["fetched_at", "fetch_id"])
 
 
-def _envelope(fields: T.DataType) -> Column:
-    envelope = member_value("body", F.col("appid").cast("string"), struct_of(success=FLAG, data=fields))
-    return F.when(is_complete("body"), envelope)
+def _envelope(body: ColumnOrName, fields: T.DataType) -> Column:
+    envelope = nested.member_value(body, F.col("appid").cast("string"), struct_of(success=FLAG, data=fields))
+    return F.when(nested.is_complete("body"), envelope)
 
 
-def open_envelopes(responses: DataFrame, fields: T.DataType) -> DataFrame:
+def field_kinds() -> Column:
+    """The JSON kind of each top-level field of a response's record, by name; null if it has no record."""
+
+    def kinds(envelope: Column) -> Column:
+        fields = F.transform_values(nested.last_per_key(envelope["data"]), lambda _, value: nested.json_kind(value))
+        return F.when(envelope["success"], fields)
+
+    return let(let(nested.mark_strings("body"), lambda marked: _envelope(marked, _FIELD_TEXTS)), kinds)
+
+
+def _open_envelopes(responses: DataFrame, fields: T.DataType, body: str = "body") -> DataFrame:
     """Add ``outcome`` and ``data``, which only a detail has: its record, read as the struct or map ``fields``.
 
     The outcome is ``rate_limited``, ``detail``, ``refused`` or ``unreadable``. No body raises an error.
@@ -56,7 +67,7 @@ def open_envelopes(responses: DataFrame, fields: T.DataType) -> DataFrame:
         .otherwise("unreadable")
     )
     return (
-        responses.withColumn("envelope", _envelope(fields))
+        responses.withColumn("envelope", _envelope(body, fields))
         .withColumn("data", F.when(success, F.col("envelope.data")))
         .withColumn("outcome", outcome)
         .drop("envelope")
@@ -65,11 +76,16 @@ def open_envelopes(responses: DataFrame, fields: T.DataType) -> DataFrame:
 
 def with_identity(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``identity``: the typed ``store_appid``, ``name`` and ``type`` of the record or stub."""
-    texts = [typed(F.col("data")[name], TEXT).alias(name) for name in ("name", "type")]
-    record = F.struct("data.store_appid", *texts)
+
+    def string(name: Column, text: Column) -> Column:
+        # A text field takes a value of any kind. The body is parsed again only if that is in doubt.
+        return F.when(text.isNull() | ~text.rlike(_LIKE_ANOTHER_KIND) | (field_kinds()[name] == "string"), text)
+
+    strings = F.zip_with(F.lit(["name", "type"]), F.array("data.name", "data.type"), string)
+    record = let(strings, lambda texts: F.struct("data.store_appid", texts[0].alias("name"), texts[1].alias("type")))
     stub = F.struct(F.col("appid").alias("store_appid"), "name", F.lit(None).cast(TEXT).alias("type"))
     identity = F.when(F.isnotnull("data"), record).when(~is_throttled(), stub)
-    return open_envelopes(responses, _IDENTITY_FIELDS).withColumn("identity", identity).drop("data")
+    return _open_envelopes(responses, _IDENTITY_FIELDS).withColumn("identity", identity).drop("data")
 
 
 def _field_text(name: Column) -> Column:
@@ -77,22 +93,23 @@ def _field_text(name: Column) -> Column:
     text = F.try_element_at("texts", name)
     # As text, a flag looks like the string "true". The body is parsed again only if it holds such a string.
     may_be_string = F.col("body").contains(F.concat(F.lit('"'), text, F.lit('"')))
-    was_flag = typed(F.try_element_at(_envelope(ANY_FIELDS)["data"], name), FLAG).isNotNull()
-    is_flag = text.isin("true", "false") & F.isnotnull("data") & (~may_be_string | was_flag)
+    is_flag = text.isin("true", "false") & F.isnotnull("data") & (~may_be_string | (field_kinds()[name] == "boolean"))
     gap = F.when(F.array_contains(F.map_keys("texts"), name), NULL_TEXT).otherwise(ABSENT_TEXT)
-    return F.when(text.isNull(), gap).when(is_flag, F.translate(text, "tf", "TF")).otherwise(text)
+    spelled = F.when(text.isNull(), gap).when(is_flag, F.translate(text, "tf", "TF"))
+    return spelled.otherwise(nested.unquote_fractions(text))
 
 
 def as_text_records(answers: DataFrame, *keep: Column | str) -> DataFrame:
     """``keep`` and the 33 declared fields of each answer as text, which any batch can store.
 
-    Absent fields read ``nan``, null ones ``None``, flags ``True`` or ``False``, and lists and objects
-    become JSON. An answer without a record gives a stub that holds only the requested name and id.
+    Absent fields read ``nan``, null ones ``None``, and flags ``True`` or ``False``. Numbers keep their digits,
+    lists and objects become JSON, and of a repeated key the last value counts. An answer without a record
+    gives a stub that holds only the requested name and id.
     """
     stub = F.create_map(F.lit("name"), F.col("name"), F.lit("store_appid"), F.col("appid").cast("string"))
     spelled = (
-        open_envelopes(answers, _FIELD_TEXTS)
-        .withColumn("texts", F.coalesce("data", stub))
+        _open_envelopes(answers.withColumn("quoted", nested.quote_fractions("body")), _FIELD_TEXTS, "quoted")
+        .withColumn("texts", F.coalesce(nested.last_per_key(F.col("data")), stub))
         .withColumn("fields", F.transform(F.lit(DETAIL_COLUMNS), _field_text))
     )
     return spelled.select(*keep, *[F.col("fields")[index].alias(name) for index, name in enumerate(DETAIL_COLUMNS)])

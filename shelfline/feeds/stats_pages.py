@@ -6,17 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.nested import is_complete, member_values
+from shelfline.functions.nested import is_complete, member_values, quote_fractions
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import without_copies
-from shelfline.schemas import STATS_FIELDS, VARIANT, struct_of
+from shelfline.schemas import STATS_FIELDS
 
 CRAWL = ["collector_id", "snapshot_date"]
 PAGE = [*CRAWL, "page"]
 
-# score_rank is parsed as a variant, the one type that tells an absent field from a null one.
-_ENTRY = struct_of(**{f.name: VARIANT if f.name == "score_rank" else f.dataType for f in STATS_FIELDS})
-
 
 @dataclass(frozen=True)
 class CrawlRule:
@@ -56,10 +53,13 @@ def page_verdicts(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFr
 
 def decode_pages(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object-valued member of each good response: ``keep`` and the 17 declared fields."""
-    entries = responses.select(*keep, F.explode(member_values("body", _ENTRY)).alias("entry"))
-    rank = F.col("score_rank")
-    rank_text = F.when(rank.isNull(), ABSENT_TEXT).otherwise(F.coalesce(rank.cast("string"), F.lit(NULL_TEXT)))
-    return entries.where(F.isnotnull("entry")).select(*keep, "entry.*").withColumn("score_rank", rank_text)
+    # Quoted, a fraction keeps its digits in a text field and is still no value for a bigint one. A null rank
+    # is spelled out, as it could not be told from an absent one afterwards.
+    quoted = quote_fractions("body", mark="")
+    body = F.regexp_replace(quoted, r'"score_rank"\s*+:\s*+null', f'"score_rank":"{NULL_TEXT}"')
+    members = F.explode(member_values("body", STATS_FIELDS)).alias("entry")
+    entries = responses.withColumn("body", body).select(*keep, members).where(F.isnotnull("entry"))
+    return entries.select(*keep, "entry.*").fillna({"score_rank": ABSENT_TEXT})
 
 
 def decode_crawls(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reading nested values that were stored as printed Python lists and dicts.
 
 Such text differs from JSON in its quotes, three bare words and a few escapes, so it is respelled and
-handed to Spark's JSON reader; no Python runs per row. Syntax that printing decoded JSON never yields
-(tuples, sets, keys that aren't strings, string prefixes) is unreadable.
+handed to Spark's JSON reader; no Python runs per row. As with ``json.dumps``, tuples become lists and plain
+keys become strings. What JSON has no form for, such as sets and bytes, is unreadable.
 
 Plain replacements do for most texts. Only the rest is taken apart by regular expressions, which are all
 possessive, and so linear and free of recursion on texts of any length.
@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import ColumnOrName, as_column, let
-from shelfline.functions.nested import opens_nested, read_complete, typed
+from shelfline.functions.nested import STRING, is_complete, mark_strings, opens_nested, read_complete, typed
+from shelfline.schemas import TEXT
 
-# A string in either kind of quotes, a string as JSON allows it, and a comma that doesn't end a list.
-_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# A string as JSON allows it, and a comma that doesn't end a list.
 _JSON_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'''
 _INNER_COMMA = r",(?!\s*+[\]}])"
 # Whole texts made of the words of one of the two languages. Spark's reader checks how they are nested.
-_ONLY_JSON_TOKENS = rf"""\A(?:{_JSON_STRING}|[^'",NTF]++|{_INNER_COMMA})*+\z"""
-_ONLY_PYTHON_TOKENS = rf"(?s)\A(?:{_STRING}|[\[{{](?!\s*+,)|[-+.0-9eE\]}},:\s]++|None|True|False)*+\z"
+_ONLY_JSON_TOKENS = rf"""\A(?:{_JSON_STRING}\s*+:?+|[^'",:(NTFuU]++|(?<=[nr])u|{_INNER_COMMA})*+\z"""
+_ONLY_PYTHON_TOKENS = rf"(?s)\A(?:[uU]?{STRING}|[\[{{(](?!\s*+,)|[-+.0-9eE\]}}),:\s]++|None|True|False)*+\z"
+# A number or a bare word, once it is spelled as in JSON.
+_PLAIN_VALUE = r"-?\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+|null|true|false"
 # An escape that plain replacement could get wrong, an escaped backslash among them.
 _RARE_ESCAPE = r"""\\[^'"nrtux]"""
 # Control characters that Python allows unescaped in a string and JSON doesn't.
 _RAW_CONTROL = r"[\x01-\x09\x0b\x0c\x0e-\x1f]"
 # Cuts a text into single escapes, single control characters and the runs between them.
 _ESCAPE_OR_RUN = r"(?s)\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)|[^\\\x00-\x1f]++|."
-# The end of a number with a fraction, as Spark writes it.
-_FRACTION = r"\.[-0-9E]++[,\]}]"
+# The end of a number that Spark would respell: one with a fraction or an exponent, or minus zero.
+_FRACTION = r"[-+.eE]\d++\s*+[,\]})]"
 
 # Python's bare words with their JSON spelling.
 _BARE_WORDS = {"None": "null", "True": "true", "False": "false"}
@@ -57,19 +59,50 @@ def _respell_escape(piece: Column) -> Column:
     )
 
 
-def _replace_outside_strings(text: Column, target: str, other_text: str, replacement: str) -> Column:
-    """Replace ``target`` where it isn't quoted; ``other_text`` matches unquoted text that can't start it."""
-    return F.regexp_replace(text, rf"(?s)\G((?:{_STRING}|{other_text})*+){target}", "$1" + replacement)
+def _tokens(text: Column) -> Column:
+    """The strings of a text, and the runs of text between them."""
+    return F.regexp_extract_all(text, F.lit(rf"""(?s){STRING}|[^'"]++"""), 0)
+
+
+def _is_string(token: Column) -> Column:
+    return token.startswith("'") | token.startswith('"')
+
+
+def _respell_syntax(code: Column) -> Column:
+    """The text between two strings of a literal as JSON spells it, except that tuples keep their parentheses."""
+    for word, spelling in _BARE_WORDS.items():
+        code = F.replace(code, F.lit(word), F.lit(spelling))
+    without_surplus = F.regexp_replace(code, r"[uU]\z|,(?=\s*+[\]})])", "")
+    return F.regexp_replace(without_surplus, rf"(?<![-+.\w])({_PLAIN_VALUE})(?=\s*+:)", '"$1"')
+
+
+def _respell_token(token: Column) -> Column:
+    pieces = F.regexp_extract_all(token, F.lit(_ESCAPE_OR_RUN), 0)
+    escaped = F.array_join(F.transform(pieces, _respell_escape), "")
+    respelled = F.when(~_is_string(token), _respell_syntax(token))
+    return respelled.when(token.rlike(rf"[\\{_RAW_CONTROL}]"), escaped).otherwise(token)
+
+
+def _join_tokens(tokens: Column) -> Column:
+    """Respelled tokens as one text with lists for tuples; null if a parenthesis is closed by a bracket."""
+
+    def joined(opening: str, closing: str) -> Column:
+        def bracket(token: Column) -> Column:
+            replaced = F.replace(F.replace(token, F.lit("("), F.lit(opening)), F.lit(")"), F.lit(closing))
+            return F.when(_is_string(token), token).otherwise(replaced)
+
+        return F.array_join(F.transform(tokens, bracket), "")
+
+    has_tuples = F.exists(tokens, lambda token: token.rlike(r"""\A[^'"()]*+[()]"""))
+    return F.when(~has_tuples | is_complete(joined('{"tuple":[', "]}"), single_quotes=True), joined("[", "]"))
 
 
 def _respell_by_token(text: Column) -> Column:
     """JSON as it is, a Python literal as JSON with its own quotes, and null for a mix of the two."""
-    pieces = F.regexp_extract_all(text, F.lit(_ESCAPE_OR_RUN), 0)
-    escaped = F.array_join(F.transform(pieces, _respell_escape), "")
-    respelled = F.when(text.rlike(rf"[\\{_RAW_CONTROL}]"), escaped).otherwise(text)
-    for word, spelling in _BARE_WORDS.items():
-        respelled = _replace_outside_strings(respelled, word, rf"""[^'"{word[0]}]++""", spelling)
-    respelled = _replace_outside_strings(respelled, ",", rf"""[^'",]++|{_INNER_COMMA}""", "")
+    # Parentheses around a lone value without a comma make no tuple.
+    lone = rf"\(\s*+([uU]?{STRING}|[-+.\w]++)\s*+\)"
+    tokens = _tokens(F.regexp_replace(text, rf"(?s)({STRING})|{lone}", "$1$2"))
+    respelled = let(F.transform(tokens, _respell_token), _join_tokens)
     return F.when(text.rlike(_ONLY_JSON_TOKENS), text).when(text.rlike(_ONLY_PYTHON_TOKENS), respelled)
 
 
@@ -87,20 +120,21 @@ def _respell_blindly(text: Column) -> Column:
     return F.when(is_simple, respelled)
 
 
-def _read(text: ColumnOrName, shape: str) -> Column:
-    respellings = (_respell_blindly(as_column(text)), _respell_by_token(as_column(text)))
-    attempts = [read_complete(respelled, shape, single_quotes=True) for respelled in respellings]
+def _read(text: ColumnOrName, shape: T.DataType, marked: bool = False) -> Column:
+    respellings = [_respell_blindly(as_column(text)), _respell_by_token(as_column(text))]
+    sources = map(mark_strings, respellings) if marked else respellings
+    attempts = [read_complete(source, shape, single_quotes=True) for source in sources]
     return F.when(opens_nested(text), F.coalesce(*attempts))
 
 
 def as_json(text: ColumnOrName) -> Column:
     """A complete list or object, be it JSON or a Python literal, as JSON of the same value; else null."""
-    return _read(text, "string")
+    return _read(text, TEXT)
 
 
-def read_literal(text: ColumnOrName, schema: T.DataType) -> Column:
+def read_literal(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Column:
     """Read JSON or a Python literal under ``schema``. Unreadable text and mistyped parts hold nulls."""
-    return let(_read(text, "variant"), lambda variant: typed(variant, schema))
+    return typed(lambda shape: _read(text, shape, marked=True), schema)
 
 
 def _quote(text: Column) -> Column:
@@ -113,17 +147,17 @@ def _quote(text: Column) -> Column:
 
 def _requote_token(token: Column) -> Column:
     decoded = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
-    return F.when(token.rlike(r"\A['\"]"), _quote(decoded)).otherwise(token)
+    return F.when(_is_string(token), _quote(decoded)).otherwise(F.regexp_replace(token, r"\s++", ""))
 
 
 def as_canonical_json(text: ColumnOrName) -> Column:
     """``as_json`` in one fixed spelling: no white space, order and digits kept, and the fewest escapes."""
-    tokens = F.regexp_extract_all(_respell_by_token(as_column(text)), F.lit(rf"""(?s){_STRING}|[^'"\s]++"""), 0)
-    by_token = F.array_join(F.transform(tokens, _requote_token), "")
+    text = as_column(text)
+    by_token = F.array_join(F.transform(_tokens(_respell_by_token(text)), _requote_token), "")
 
     def canonical(written: Column) -> Column:
         # Spark's own spelling differs only in fractions and in what it escapes by code point.
-        is_canonical = ~written.contains("\\u") & ~written.rlike(_FRACTION)
+        is_canonical = ~written.contains("\\u") & ~text.rlike(_FRACTION)
         return F.when(written.isNull() | is_canonical, written).otherwise(by_token)
 
     return let(as_json(text), canonical)

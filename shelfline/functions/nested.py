@@ -1,8 +1,9 @@
-"""Reading lists and objects out of JSON text, all or nothing.
+"""Reading lists and objects out of JSON text, all or nothing, and alike in any session.
 
 ``from_json`` alone is too forgiving for damaged feeds: it stops at the end of the first value whatever
-follows, and it may keep fields that it read before an error. The text is therefore put into a frame
-whose last member is reached only if the value before it is complete.
+follows, and it may keep fields that it read before an error. The text is therefore put into frames that
+only one whole value fits. Read as text, a value also loses its kind and the digits of its fractions. Where
+those matter, they are marked in the JSON beforehand. All patterns are possessive, and so linear.
 """
 
 from collections.abc import Callable
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import ColumnOrName, as_column, let
-from shelfline.schemas import BIGINT, FLAG, TEXT, VARIANT
+from shelfline.schemas import BIGINT, FLAG, TEXT, struct_of
 
-# What ``schema_of_variant`` calls the JSON values that may fill a column of each type.
-_VARIANT_KINDS = {TEXT: "STRING", BIGINT: "BIGINT", FLAG: "BOOLEAN"}
-# Its names for all kinds of value but numbers, with their names in JSON.
-_JSON_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 # By default Spark takes NaN and Infinity for numbers, even in quotes.
 _PLAIN_NUMBERS = {"allowNonNumericNumbers": "false"}
+# What follows the opening quote of a string, up to and with its closing one, and a whole string.
+_STRING_REST = r"""(?:(?<=')(?:[^'\\]++|\\.)*+'|(?<=")(?:[^"\\]++|\\.)*+")"""
+STRING = rf"""['"]{_STRING_REST}"""
+_STRING_MARK = "s"
+# Starts with a noncharacter, which Unicode sets aside for such uses.
+_NUMBER_MARK = "﷐number:"
+# How the text of a marked value starts, for all kinds but numbers and null.
+_KINDS = {"{": "object", "[": "array", _STRING_MARK: "string", "t": "boolean", "f": "boolean"}
 
 
 def opens_nested(text: ColumnOrName) -> Column:
@@ -27,48 +32,67 @@ def opens_nested(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A\s*[\[{]")
 
 
-def _parse_framed(text: ColumnOrName, members: str, single_quotes: bool) -> Column:
+def _parse_framed(text: ColumnOrName, members: T.StructType, single_quotes: bool) -> Column:
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     return F.from_json(framed, members, {**_PLAIN_NUMBERS, "allowSingleQuotes": str(single_quotes).lower()})
 
 
+def _is_lone_value(text: ColumnOrName) -> Column:
+    """Further members behind a value would pass in the frame of an object, but not in that of a list."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def is_complete(text: ColumnOrName, single_quotes: bool = False) -> Column:
     """Whether the text is one complete JSON list or object. Never null, and no value is built."""
-    return opens_nested(text) & _parse_framed(text, "complete boolean", single_quotes)["complete"].isNotNull()
+    fits_frame = _parse_framed(text, struct_of(complete=FLAG), single_quotes)["complete"].isNotNull()
+    return opens_nested(text) & fits_frame & _is_lone_value(text)
+
 
+def read_complete(text: Column, shape: T.DataType, single_quotes: bool = False) -> Column:
+    """One complete JSON value as ``shape``; null for any other text."""
 
-def read_complete(text: ColumnOrName, shape: str, single_quotes: bool = False) -> Column:
-    """One complete JSON value as the SQL type ``shape``; null for any other text."""
-    frame = _parse_framed(text, f"value {shape}, complete boolean", single_quotes)
-    return let(frame, lambda parsed: F.when(parsed["complete"], parsed["value"]))
+    def read(source: Column) -> Column:
+        frame = _parse_framed(source, struct_of(value=shape, complete=FLAG), single_quotes)
+        return let(frame, lambda parsed: F.when(parsed["complete"] & _is_lone_value(source), parsed["value"]))
 
+    return let(text, read)
 
-def _objects_among(parts_as: Callable[[T.DataType], Column], schema: T.StructType) -> Column:
-    """The array that ``parts_as`` reads from a text, each object under ``schema`` and any other part null.
 
-    A single part that is no object fails Spark's typed parse of the whole text. Only such a text is
-    read again part by part, as variants for the kinds and as text for the exact digits.
+def _objects_among(text: ColumnOrName, parts: Callable[[Column, T.DataType], Column], schema: T.StructType) -> Column:
+    """The array that ``parts`` reads from a text, each object under ``schema`` and any other part null.
+
+    A single part that is no object fails Spark's typed parse of the whole text. Only such a text is read
+    again part by part. A string may look like an object then, but unlike one it keeps a space put behind its brace.
     """
+    text = as_column(text)
 
-    def read_part(value: Column, text: Column) -> Column:
-        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(text, schema))
+    def read_part(spaced: Column, part: Column) -> Column:
+        return F.when(spaced.rlike(r"\A\{[^ ]"), F.from_json(part, schema))
 
-    return F.coalesce(parts_as(schema), F.zip_with(parts_as(VARIANT), parts_as(TEXT), read_part))
+    spaced_parts = parts(F.regexp_replace(text, r"\{|\\u007[bB]", "$0 "), TEXT)
+    return F.coalesce(parts(text, schema), F.zip_with(spaced_parts, parts(text, TEXT), read_part))
 
 
 def member_values(text: ColumnOrName, schema: T.StructType) -> Column:
     """The values of a complete JSON object as an array, in which those that are no objects are null."""
-    return _objects_among(lambda kind: F.map_values(F.from_json(text, T.MapType(TEXT, kind))), schema)
+    return _objects_among(text, lambda source, kind: F.map_values(F.from_json(source, T.MapType(TEXT, kind))), schema)
+
+
+def last_per_key(members: Column) -> Column:
+    """A parsed map, in which Spark leaves repeated keys, with only the last value of each."""
+    keys, values = F.map_keys(members), F.map_values(members)
+    distinct = F.array_distinct(keys)
+    last = F.transform(distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int")))
+    return F.when(F.array_size(distinct) < F.array_size(keys), F.map_from_arrays(distinct, last)).otherwise(members)
 
 
 def member_value(text: ColumnOrName, name: Column, schema: T.StructType) -> Column:
-    """The member ``name`` of a complete JSON object; null if there is none or if it is no object."""
+    """The last member ``name`` of a complete JSON object; null if there is none or if it is no object."""
 
-    def member_as(kind: T.DataType) -> Column:
-        members = F.from_json(text, T.MapType(TEXT, kind))
-        return let(members, lambda parsed: F.when(parsed.isNotNull(), F.array(F.try_element_at(parsed, name))))
+    def named(source: Column, kind: T.DataType) -> Column:
+        return F.filter(F.map_entries(F.from_json(source, T.MapType(TEXT, kind))), lambda item: item.key == name).value
 
-    return _objects_among(member_as, schema)[0]
+    return F.try_element_at(_objects_among(text, named, schema), F.lit(-1))
 
 
 def read_strict(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Column:
@@ -78,23 +102,59 @@ def read_strict(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Colum
     the wrong type or range is null on its own, and a lone object counts as a list of one.
     """
     if isinstance(schema, T.ArrayType):
-        value = _objects_among(lambda kind: F.from_json(text, T.ArrayType(kind)), schema.elementType)
+        value = _objects_among(text, lambda source, kind: F.from_json(source, T.ArrayType(kind)), schema.elementType)
     else:
         value = F.from_json(text, schema, _PLAIN_NUMBERS)
     return F.when(is_complete(text, single_quotes=True), value)
 
 
-def typed(value: Column, schema: T.DataType) -> Column:
-    """Give a variant the ``schema`` without converting anything: a part of another shape or type is null."""
-    if isinstance(schema, T.StructType):
-        members = {field: F.try_variant_get(value, f'$["{field.name}"]', "variant") for field in schema}
-        return F.struct(*[typed(member, field.dataType).alias(field.name) for field, member in members.items()])
+def quote_fractions(text: ColumnOrName, mark: str = _NUMBER_MARK) -> Column:
+    """Turn each number that Spark would respell by way of a double into a string that starts with ``mark``."""
+    text, whole = as_column(text), r"-?+(?:0|[1-9]\d*+)"
+    skipped = rf"""(?:{STRING}|[^'"\d-]++|(?!-0){whole}(?![.eE\d]))*+"""
+    fraction = rf"{whole}(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?=\s*+[,\]}}])"
+    quoted = F.regexp_replace(text, rf"(?s)\G({skipped})({fraction})", f'$1"{mark}$2"')
+    return F.when(text.rlike(r"[-+.eE]\d++\s*+[,\]}]"), quoted).otherwise(text)
+
+
+def unquote_fractions(value: Column) -> Column:
+    """The text of a value that was read after ``quote_fractions``, with its numbers as they were written."""
+    unquoted = F.regexp_replace(value, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value)
+
+
+def mark_strings(text: ColumnOrName) -> Column:
+    """Start every string but the keys with a mark, so that read as text it can't pass for another kind of value."""
+    skipped = rf"""(?:[^'"]++|{STRING}(?=\s*+:))*+"""
+    return F.regexp_replace(text, rf"""(?s)\G({skipped}['"])({_STRING_REST})""", f"$1{_STRING_MARK}$2")
+
+
+def json_kind(marked: Column) -> Column:
+    """The kind of a value that was read as text after ``mark_strings``, by its name in JSON."""
+    kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
+    kind = F.coalesce(F.try_element_at(kinds, F.left(marked, F.lit(1))), F.lit("number"))
+    return F.when(marked.isNull(), "null").otherwise(kind)
+
+
+def typed(read: Callable[[T.DataType], Column], schema: T.StructType | T.ArrayType) -> Column:
+    """Give ``schema`` to marked JSON without converting anything: a part of another shape or type is null.
+
+    ``read`` parses the JSON under a given type. Its parts are taken as text, a level at a time.
+    """
     if isinstance(schema, T.ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda item: typed(item, schema.elementType))
-    return F.when(F.schema_of_variant(value) == _VARIANT_KINDS[schema], value.try_cast(schema))
+        return F.transform(read(T.ArrayType(TEXT)), lambda item: _typed_part(item, schema.elementType))
+
+    def fields(texts: Column) -> Column:
+        return F.struct(*[_typed_part(texts[field.name], field.dataType).alias(field.name) for field in schema])
+
+    return let(read(struct_of(**dict.fromkeys(schema.names, TEXT))), fields)
 
 
-def json_kind(value: ColumnOrName) -> Column:
-    """The JSON name for the kind of a variant: object, array, string, number, boolean or null."""
-    kinds = F.create_map(*[F.lit(word) for pair in _JSON_KINDS.items() for word in pair])
-    return F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+def _typed_part(marked: Column, kind: T.DataType) -> Column:
+    if kind == TEXT:
+        return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2)))
+    if kind in (BIGINT, FLAG):
+        has_type = marked.rlike(r"\A-?\d++\z") if kind == BIGINT else marked.isin("true", "false")
+        return F.when(has_type, marked.try_cast(kind))
+    has_shape = marked.startswith("[" if isinstance(kind, T.ArrayType) else "{")
+    return typed(lambda shape: F.when(has_shape, F.from_json(marked, shape)), kind)

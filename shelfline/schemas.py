@@ -9,7 +9,6 @@ DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
 DATE = T.DateType()
 LOCAL_TIME = T.TimestampNTZType()
-VARIANT = T.VariantType()
 
 
 def struct_of(*parts: T.StructType, **fields: T.DataType) -> T.StructType:

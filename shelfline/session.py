@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stats page runs to hundreds of kilobytes, so the usual 4096 rows would take over a gigabyte per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A response that repeats a key is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep a row of state per app or request, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

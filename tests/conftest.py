@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfline.session import build_session
+from shelfline.session import SETTINGS, build_session
 from shelfline.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.compare")
@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,3 +57,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def plain_session(spark: SparkSession) -> Iterator[None]:
+    """The session as a caller would have it who knows nothing of the library's SQL settings."""
+    own = {name: value for name, value in SETTINGS.items() if spark.conf.isModifiable(name)}
+    for name in own:
+        spark.conf.unset(name)
+    yield
+    for name, value in own.items():
+        spark.conf.set(name, value)
