@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.sources.files import locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folder of each frame that this process has stored. Nothing else is ever removed.
 _STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -55,3 +58,14 @@ def release(*stages: DataFrame) -> None:
         if path := _STAGES.pop(stage, None):
             system, location = locate(stage.sparkSession, path)
             system.delete(location, True)
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -1,5 +1,7 @@
 """Stored tables: what survives a failed write, and what a read sees."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
+from shelfline.sources import files
 from shelfline.sources.increments import IncrementTable
 from shelfline.sources.lake import Lake
 from shelfline.sources.loads import split_into_loads
-from shelfline.sources.scratch import materialize, scratch_folder
+from shelfline.sources.scratch import discarding_shuffles, materialize, release, scratch_folder
 from shelfline.sources.snapshots import read_snapshots, write_snapshots
 from shelfline.sources.warehouse import JdbcWarehouse, RowCountMismatch, embedded_warehouse
 from tests.compare import assert_same_rows, data_files, rows, values
@@ -133,3 +136,23 @@ def test_credentials_come_from_the_environment_and_are_not_shown(spark, monkeypa
     warehouse = JdbcWarehouse.from_environment(spark)
     assert warehouse.password == "made-up"
     assert "made-up" not in repr(warehouse) and "db.example" not in repr(warehouse)
+
+
+def test_only_a_stage_of_this_process_is_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, stage, kept = spark.read.parquet(str(tmp_path / "given")), *map(materialize, [spark.range(3)] * 2)
+    staged_files = stage.inputFiles()
+    release(given, stage, stage, kept.select("id"))
+    assert (given.count(), kept.count()) == (3, 3) and not any(files.exists(spark, file) for file in staged_files)
+
+
+def test_the_shuffle_files_of_a_write_can_be_freed_at_once(spark):
+    def shuffle_files() -> set:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    with discarding_shuffles(spark):
+        materialize(spark.range(1000).repartition(5, "id"))
+    time.sleep(1)
+    assert shuffle_files() <= before
