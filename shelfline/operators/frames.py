@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from shelfline.functions.columns import ColumnOrName
 
+_SMALL_FILE_ROWS = 10_000
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -34,6 +36,17 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_few_files(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Deal a frame out anew if it would otherwise be written as a tiny file for each of many shuffle partitions."""
+    files = max(frame.sparkSession.sparkContext.defaultParallelism, max_rows // _SMALL_FILE_ROWS)
+    return frame.repartition(files) if 4 * files < shuffle_partitions(frame.sparkSession) else frame
+
+
 def distinct_days(frame: DataFrame, day: ColumnOrName = "snapshot_date") -> list[dt.date]:
     """The dates that occur, oldest first. The calendar bounds their number, whatever the row count."""
     return sorted(row[0] for row in frame.select(day).distinct().collect())
