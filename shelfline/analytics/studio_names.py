@@ -7,24 +7,21 @@ with similar names by the text alone, so they are merged only where both were cr
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.feeds.catalog import with_appid
 from shelfline.feeds.listings import credited_names
-from shelfline.functions.columns import exclusive_or
 from shelfline.functions.text import is_gap, strip_white_space
 from shelfline.operators.graph import connected_components
 from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_tables
+from shelfline.sources.tables import Tables, read_tables
 
 # Legal forms that may end a company's name.
 _LEGAL_FORM = r"(?:ab|bv|co|corp|gmbh|inc|limited|llc|ltd|oy|plc|pty|srl)"
 # A word needs this many letters before one wrong letter is more likely a slip than another name.
 _MIN_WORD_LETTERS = 6
-# Real words end long before this; the bound keeps the variants of a garbled name linear in its length.
-_MAX_WORD_LETTERS = 40
 
 
 def _without_accents(text: Column) -> Column:
@@ -58,25 +55,35 @@ def studio_mentions(stats: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _slip_variants(keys: DataFrame) -> DataFrame:
-    """For each distinct ``key``, a hash of itself and of every text that it becomes by losing one letter."""
-    all_words = exclusive_or(F.transform(F.split("key", " "), lambda word, index: F.xxhash64(word, index)))
-    each_word = F.posexplode(F.split("key", " ")).alias("index", "word")
-    words = keys.withColumn("all_words", all_words).select("*", each_word)
-    # A word loses the letter at each place in turn, place 0 standing for none.
-    may_slip = F.col("word").rlike(rf"\A\p{{L}}{{{_MIN_WORD_LETTERS},{_MAX_WORD_LETTERS}}}\z")
-    last_place = F.when(may_slip, F.length("word")).otherwise(0)
-    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-    shortened = F.when(F.col("place") > 0, F.overlay("word", F.lit(""), "place", 1)).otherwise(F.col("word"))
-    other_words = F.col("all_words").bitwiseXOR(F.xxhash64("word", "index"))
-    return places.select("key", F.xxhash64(other_words, "index", shortened).alias("variant"))
+    """By ``key_hash``, a ``variant`` hash of each key and of every text that it becomes by losing one letter.
+
+    A text's hash is the exclusive or of the hashes of its letters with their places. Losing a letter moves
+    those behind it up by one, so running hashes from both ends give all variants in linear time.
+    """
+
+    def letters(word: Column) -> Column:
+        each = F.regexp_extract_all(word, F.lit("(?s)."), 0)
+        may_slip = word.rlike(rf"\A\p{{L}}{{{_MIN_WORD_LETTERS},}}+\z")
+        return F.arrays_zip(each, F.array_repeat(may_slip, F.array_size(each)))
+
+    spelled = F.flatten(F.transform(F.regexp_extract_all("key", F.lit("[^ ]++| "), 0), letters))
+    hashed = keys.withColumn("key_hash", F.xxhash64("key"))
+    places = hashed.select("key_hash", F.posexplode(spelled).alias("place", "letter"))
+    here, moved = (F.xxhash64(F.col("letter")["0"], F.col("place") - shift) for shift in (0, 1))
+    up_to = F.bit_xor(here).over(Window.partitionBy("key_hash").orderBy("place"))
+    from_here = F.bit_xor(moved).over(Window.partitionBy("key_hash").orderBy(F.desc("place")))
+    shortened = up_to.bitwiseXOR(here).bitwiseXOR(from_here).bitwiseXOR(moved)
+    slips = places.withColumn("variant", shortened).where(F.col("letter")["1"]).select("key_hash", "variant")
+    variants = slips.union(places.groupBy("key_hash").agg(F.bit_xor(here)))
+    return variants.distinct()
 
 
 def _slip_teams(mentions: DataFrame) -> DataFrame:
     """Teams of the keys that are credited on one app and become equal when each loses at most one letter."""
     variants = _slip_variants(mentions.select("key").distinct())
-    owners = variants.groupBy("variant").agg((F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("several"))
-    shared = materialize(lookup(variants, never_broadcast(owners.where("several")), ["variant"], "left_semi"))
-    credited = mentions.where(F.isnotnull("appid")).join(shared, "key")
+    several = variants.groupBy("variant").count().where("count > 1")
+    shared = materialize(lookup(variants, never_broadcast(several), ["variant"], "left_semi"))
+    credited = mentions.where(F.isnotnull("appid")).join(shared, F.xxhash64("key") == F.col("key_hash"))
     return credited.select(F.struct("appid", "variant").alias("team"), F.col("key").alias("node")).distinct()
 
 
@@ -107,6 +114,6 @@ def resolve_studios(stats: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def studio_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def studio_name_resolution(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Merge the variant spellings of developers and publishers across both feeds into one dimension."""
     return resolve_studios(*read_tables(spark, data_dir, "app_stats", "app_details"))

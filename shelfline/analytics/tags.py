@@ -13,7 +13,7 @@ from shelfline.operators.frames import empty_frame
 from shelfline.operators.similarity import nearest_neighbours
 from shelfline.schemas import BIGINT, DOUBLE, INT, TEXT, struct_of
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 _FREQUENT_SET = struct_of(category_ids=TEXT, set_size=INT, app_count=BIGINT, support=DOUBLE)
 
@@ -59,32 +59,27 @@ def frequent_category_sets(details: DataFrame, min_share: Fraction = Fraction(1,
     )
 
 
-def game_neighbours(
-    details: DataFrame, count: int = 5, min_similarity: float = 0.5, accuracy: float = 0.9
-) -> DataFrame:
-    """Each game's most similar games: shared genres and categories over those that either one has.
-
-    Every match is at least ``accuracy`` times as similar as the best one for its position; 1 is exact.
-    """
+def game_neighbours(details: DataFrame, count: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """Each game's most similar games, exactly: shared genres and categories over those that either one has."""
     games = newest_details(details, "type", "genres", "categories").where(F.col("type") == "game")
     # Genres become even tags and categories odd ones, as the two kinds may use the same ids.
     genres = F.transform(genre_ids(), lambda number: number.cast("bigint") * 2)
     categories = F.transform(category_ids(), lambda number: number.cast("bigint") * 2 + 1)
     items = games.select(F.col("appid").alias("id"), F.concat(genres, categories).alias("tags"))
-    matches = nearest_neighbours(items, count, min_similarity, accuracy)
+    matches = nearest_neighbours(items, count, min_similarity)
     return matches.toDF("appid", "similar_appid", "match_pos", "similarity")
 
 
-def genre_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_category_affinity(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Measure which store features go with which genres."""
     return tag_affinity(read_table(spark, data_dir, "app_details"))
 
 
-def category_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_frequent_sets(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find the bundles of store features that at least one app in fifty has."""
     return frequent_category_sets(read_table(spark, data_dir, "app_details"))
 
 
-def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_games(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Suggest up to five similar games for every game."""
     return game_neighbours(read_table(spark, data_dir, "app_details"))

@@ -1,37 +1,33 @@
-"""Nearest neighbours by Jaccard similarity, for items whose sets come from a small vocabulary.
+"""Exact nearest neighbours by Jaccard similarity, also for sets from a small vocabulary.
 
-With few distinct tags, any tag or hash bucket holds a large part of all items, so pairing the items of
-a bucket is hopeless. The search goes in three steps instead:
+With few distinct tags, any one tag is held by a large part of all items, so pairing the items of a tag is
+hopeless. The search takes the same three steps for any number and width of sets:
 
 1. Items with equal sets are merged. Nobody needs more neighbours from one set than were asked for.
-2. Each set is filed under its subsets that lack at most one tag. Of all sets that meet a set in a given
-   subset the smallest are the most similar, so each subset keeps only those and loses nothing. A set
-   that wasn't met differs by more tags, which bounds its similarity. While that bound leaves many sets
-   unsettled, the step is repeated for them with a slack of one more tag.
-3. The few unusual sets that remain search an index of every set's rarest tags, which misses nothing.
+2. Each set is filed under itself and its subsets that lack one tag. Of all sets that meet a set in a given
+   subset the smallest are the most similar, so each subset keeps only those. That settles the sets in
+   dense regions, and gives most others a *floor* that a further neighbour has to beat.
+3. The unsettled sets meet all others under *signatures*: the rarest tags that two sets share, of which
+   similar sets must have several among their first few (Wang, Li and Feng, "Can we beat the prefix
+   filtering?", 2012). A signature grows by another tag for as long as that saves comparisons.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import exclusive_or
-from shelfline.operators.frames import empty_frame, spread
+from shelfline.operators.frames import spread, stack
 from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.operators.latest import top_per_group
-from shelfline.schemas import BIGINT, DOUBLE, struct_of
 from shelfline.sources.scratch import materialize, materialize_counted
 
-_MAX_SLACK = 3
-# Step 3 costs less for this many sets than filing all sets once more does.
-_FEW_SETS = 3_000
-# Sets with more tags would have too many subsets; they are left to step 3.
-_WIDEST_FILED = 32
-# The index splits the sets of a tag by size and then this many ways, so a common tag takes many tasks.
-_POSTING_SALTS = 4
-_MASK_BITS = 64
+# Filing a set under a signature costs about as much as this many comparisons.
+_FILING_COST = 20
+# The most comparisons of a signature that one task is given.
+_PAIRS_PER_CELL = 1_000_000
+_MASKS = [f"mask_{number}" for number in range(4)]
 # Keeps float error from ruling out a pair that lies exactly on a bound.
 _EPSILON = 1e-9
-_PAIR = struct_of(set_id=BIGINT, other_set=BIGINT, similarity=DOUBLE)
 
 
 def _distinct_sets(items: DataFrame, wanted: int) -> DataFrame:
@@ -41,128 +37,158 @@ def _distinct_sets(items: DataFrame, wanted: int) -> DataFrame:
     return sets.withColumn("size", F.array_size("tags"))
 
 
-def _subsets(sets: DataFrame, slack: int) -> DataFrame:
-    """A ``key``, the exclusive or of its tags' hashes, for each subset of enough ``kept`` tags to reach ``floor``."""
-    key, kept, left_out = F.col("key"), F.col("kept"), F.col("left_out")
-    hashes = F.transform("tags", lambda tag: F.xxhash64(tag))
-    rows = spread(sets.where(F.col("size") <= _WIDEST_FILED), "set_id").withColumns(
-        {"key": exclusive_or(hashes), "kept": F.col("size"), "left_out": F.col("size") + 1}
-    )
-    for _ in range(slack):
-        # Positions are left out in falling order, 0 meaning none, which reaches every subset once.
-        rows = rows.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.greatest(left_out - 1, F.lit(0)))))
-        dropped_hash = F.when(left_out > 0, F.xxhash64(F.get("tags", left_out - 1))).otherwise(0)
-        rows = rows.withColumns({"key": key.bitwiseXOR(dropped_hash), "kept": kept - (left_out > 0).cast("int")})
-    return rows.where(kept / F.col("size") >= F.col("floor")).select("key", "kept", "set_id", "size", "floor")
-
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
-def _close_pairs(asking: DataFrame, sets: DataFrame, wanted: int, slack: int) -> DataFrame:
-    """Step 2: each asking set with the smallest sets that are filed under one of its subsets.
 
-    A pair may meet in several subsets. The largest is their intersection and gives their true similarity.
-    """
-    smallest = top_per_group(_subsets(sets, slack), ["key"], ["size", "set_id"], wanted, "_pos").select(
+def _close_pairs(sets: DataFrame, wanted: int) -> DataFrame:
+    """Step 2. A pair may meet in several subsets; the largest is their intersection and gives their similarity."""
+    hashes = F.transform("tags", lambda tag: F.xxhash64(tag))
+    each = F.posexplode(F.array_prepend(hashes, F.lit(0).cast("bigint"))).alias("place", "left_out")
+    subsets = sets.withColumn("whole", exclusive_or(hashes)).select("set_id", "size", "whole", each)
+    subsets = subsets.withColumn("key", F.col("whole").bitwiseXOR(F.col("left_out")))
+    smallest = top_per_group(subsets, ["key"], ["size", "set_id"], wanted, "_pos").select(
         "key", F.col("set_id").alias("other_set"), F.col("size").alias("other_size")
     )
-    similarity = F.col("kept") / (F.col("size") + F.col("other_size") - F.col("kept"))
-    met = lookup(_subsets(asking, slack), never_broadcast(smallest), ["key"]).where(similarity >= F.col("floor"))
-    return met.select("set_id", "other_set", similarity.alias("similarity"))
+    similarity = _similarity(F.col("size") - F.least("place", F.lit(1))).alias("similarity")
+    return lookup(subsets, never_broadcast(smallest), ["key"]).select("set_id", "other_set", similarity)
 
 
-def _unsettled_sets(asking: DataFrame, found: DataFrame, wanted: int, slack: int, accuracy: float) -> DataFrame:
-    """The asking sets that may have missed a neighbour that matters, with the similarity it needs as ``floor``."""
-    size, last = F.col("size"), F.col("last")
-    last_found = found.where(F.col("_pos") == wanted).select("set_id", F.col("similarity").alias("last"))
-    best_unmet = F.when(size + slack > _WIDEST_FILED, 1.0).otherwise(size / (size + slack + 1))
-    could_improve = F.coalesce(accuracy * best_unmet > last, best_unmet >= F.col("floor"))
-    unsettled = asking.join(last_found, "set_id", "left").where(could_improve)
-    return unsettled.select("set_id", "tags", "size", F.coalesce(last / accuracy, "floor").alias("floor"))
+def _with_floors(sets: DataFrame, found: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """Add the ``floor`` that a further neighbour must reach; null if no set that differs by two tags can."""
+    to_beat = found.where(F.col("_pos") == wanted).select("set_id", (F.col("similarity") + _EPSILON).alias("floor"))
+    floor, size = F.coalesce("floor", F.lit(min_similarity)), F.col("size")
+    return sets.join(to_beat, "set_id", "left").withColumn("floor", F.when(size / (size + 2) >= floor, floor))
 
 
-def _postings(sets: DataFrame, common_tags: list) -> DataFrame:
-    """One row per set and each of its rarest tags, of which it must share one with a set to reach ``floor``.
+def _unfiled(sets: DataFrame) -> DataFrame:
+    """The sets under the empty signature, with their tags from rare to common and how many each ``needs`` to share.
 
-    ``mask`` has a bit for each of the ``common_tags``, which run from rare to frequent; ``rest`` lists the others.
+    Every tag flips one bit in one of the masks, so two sets differ in no fewer tags than their masks do in bits.
     """
-    common = F.lit(common_tags).cast(sets.schema["tags"].dataType)
+    tags = sets.select("set_id", "size", "floor", F.explode("tags").alias("tag"))
+    counted = lookup(tags, tags.groupBy("tag").count(), ["tag"]).groupBy("set_id", "size", "floor")
+    ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("tags"))
 
-    def bit(tag: Column, index: Column) -> Column:
-        return F.call_function("shiftleft", F.array_contains("tags", tag).cast("bigint"), index)
+    def mask(number: int) -> Column:
+        own = f"filter(tags, tag -> pmod(hash(tag), {len(_MASKS)}) = {number})"
+        return exclusive_or(F.expr(f"transform({own}, tag -> shiftleft(1L, int(pmod(xxhash64(tag), 64))))"))
 
-    described = sets.withColumns(
+    return ordered.withColumns(
         {
-            "mask": exclusive_or(F.transform(common, bit)),
-            "rest": F.array_except("tags", common),
-            "must_share": F.ceil(F.col("floor") * F.col("size") - _EPSILON),
+            **{name: mask(number) for number, name in enumerate(_MASKS)},
+            "needs": F.ceil(F.col("floor") * F.col("size") - _EPSILON / 2).cast("int"),
+            "signature": F.lit(0).cast("bigint"),
+            "used": F.lit(0),
         }
     )
-    by_rarity = F.concat("rest", F.array_intersect(common, "tags"))
-    return described.withColumn("tag", F.explode(F.slice(by_rarity, 1, F.col("size") - F.col("must_share") + 1)))
 
 
-def _size_class(size: Column) -> Column:
-    return F.least(size, F.lit(_WIDEST_FILED)).cast("int")
+def _branches(depth: int) -> Column:
+    """With how many of its next tags a set can prolong a signature of ``depth`` tags and still share enough."""
+    return F.greatest(F.col("size") - F.col("used") - F.greatest(F.col("needs") - depth - 1, F.lit(0)), F.lit(0))
 
 
-def _distant_pairs(asking: DataFrame, sets: DataFrame) -> DataFrame:
-    """Step 3: for each asking set, all sets at least as similar as its ``floor``.
+def _prolong(filed: DataFrame, depth: int) -> DataFrame:
+    """File the sets under their signatures of one more tag, each with its ``parent``."""
+    used, signature, branches = F.col("used"), F.col("signature"), _branches(depth)
+    longer = filed.where(branches > 0).withColumn("used", F.explode(F.sequence(used + 1, used + branches)))
+    return longer.withColumns({"parent": signature, "signature": F.xxhash64(signature, F.get("tags", used - 1))})
 
-    To be that similar, two sets must be near in size and share one of their rarest few tags; see Bayardo
-    et al., "Scaling Up All Pairs Similarity Search" (2007).
-    """
-    counts = sets.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    common_tags = [row.tag for row in reversed(counts.orderBy(F.desc("count"), "tag").take(_MASK_BITS))]
-    size, cell = F.col("size"), ["tag", "size_class", "salt"]
-    near_sizes = F.sequence(_size_class(F.col("must_share")), _size_class(size / F.col("floor") + _EPSILON))
-    probes = (
-        _postings(asking, common_tags)
-        .withColumn("size_class", F.explode(near_sizes))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_POSTING_SALTS - 1))))
+
+def _census(filed: DataFrame, depth: int) -> DataFrame:
+    """The signatures under which an asking set meets others, with the numbers of both and what prolonging needs."""
+    asks, goes_on = F.col("asks"), F.col("asks") & (F.col("needs") > depth)
+    counted = filed.groupBy("parent", "signature").agg(
+        F.count_if(asks).alias("askers"),
+        F.count_if(~asks).alias("others"),
+        F.count_if(goes_on).alias("movable"),
+        F.min(F.when(goes_on, F.col("needs"))).alias("least_need"),
     )
-    index = _postings(sets, common_tags).select(
-        "tag",
-        _size_class(size).alias("size_class"),
-        F.pmod(F.hash("set_id"), F.lit(_POSTING_SALTS)).alias("salt"),
+    return counted.where("askers > 0 and others > 0")
+
+
+def _file_under_signatures(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Every set under the signatures where it ``asks`` or is asked, with their ``depth`` and their census."""
+    unfiled = materialize(_unfiled(sets))
+    least_share = F.ceil(min_similarity * F.col("size") - _EPSILON).cast("int")
+    askers = unfiled.where(F.isnotnull("floor")).withColumn("asks", F.lit(True))
+    level = _prolong(askers.union(unfiled.withColumns({"needs": least_share, "asks": F.lit(False)})), 0)
+    census, levels = _census(level, 1), []
+    while True:
+        depth = len(levels) + 1
+        level = materialize(lookup(never_broadcast(level), census.drop("parent"), ["signature"]))
+        is_asked, pairs = ~F.col("asks"), F.col("movable") * F.col("others")
+        may_move = (pairs > _FILING_COST * (F.col("movable") + F.col("others"))) & (is_asked | (F.col("needs") > depth))
+        movable = level.where(may_move).withColumn("needs", F.greatest("needs", "least_need"))
+        longer = _prolong(movable.select(*askers.columns), depth)
+        census = _census(longer, depth + 1)
+
+        savings = movable.groupBy(F.col("signature").alias("parent")).agg(
+            (F.max(pairs) - _FILING_COST * F.sum(_branches(depth))).alias("saved")
+        )
+        costs = census.select("parent", -F.col("askers") * F.col("others"))
+        balance = savings.union(costs).groupBy("parent").agg((F.sum("saved") > 0).alias("is_split"))
+        split, split_count = materialize_counted(balance.where("is_split"))
+        judged = lookup(level, split.withColumnRenamed("parent", "signature"), ["signature"], "left")
+        levels.append(judged.where(is_asked | ~may_move | F.isnull("is_split")).withColumn("depth", F.lit(depth)))
+        if not split_count:
+            return stack(levels)
+        level, census = longer, census.join(split, "parent", "left_semi")
+
+
+def candidate_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Step 3: each set that has a ``floor`` beside all that no cheap test keeps from reaching it, some repeatedly."""
+    filed = _file_under_signatures(sets, min_similarity)
+    staying = F.col("askers") - F.when(F.col("is_split"), F.col("movable")).otherwise(0)
+    filed = filed.withColumn("cells", F.ceil(staying * F.col("others") / _PAIRS_PER_CELL)).where("cells > 0")
+    probes = filed.where("asks").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    index = filed.where("not asks").select(
+        "signature",
+        F.pmod(F.xxhash64("set_id"), "cells").alias("cell"),
         F.col("set_id").alias("other_set"),
-        *[F.col(name).alias(f"other_{name}") for name in ("size", "mask", "rest")],
+        *[F.col(name).alias(f"other_{name}") for name in ("size", "used", "tags", *_MASKS)],
     )
-
-    in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    in_rests = F.when(F.array_size("rest") > 0, F.array_size(F.array_intersect("rest", "other_rest"))).otherwise(0)
-    shared = in_masks + in_rests
-    similarity = shared / (size + F.col("other_size") - shared)
-    met = spread(index, *cell).join(never_broadcast(probes), cell).where(similarity >= F.col("floor"))
-    return met.select("set_id", "other_set", similarity.alias("similarity"))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _MASKS)
+    at_most = F.least(
+        (F.col("size") + F.col("other_size") - differing) / 2,
+        F.col("depth") + F.col("size") - F.col("used"),
+        F.col("depth") + F.col("other_size") - F.col("other_used"),
+    )
+    met = spread(index, "signature", "cell").join(never_broadcast(probes), ["signature", "cell"])
+    return met.where(_similarity(at_most) >= F.col("floor"))
 
 
-def _best_members(found: DataFrame, pairs: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
-    """For each set, the ``wanted`` most similar items among those ``found`` and in ``pairs``, numbered in ``_pos``."""
-    met = found.select(*_PAIR.names).union(pairs).groupBy("set_id", "other_set")
-    merged = met.agg(F.max("similarity").alias("similarity"))
+def _best_members(pairs: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
+    """For each set, the ``wanted`` most similar items of the sets it is paired with, numbered in ``_pos``."""
+    merged = pairs.groupBy("set_id", "other_set").agg(F.max("similarity").alias("similarity"))
     best_sets = top_per_group(merged, ["set_id"], [F.desc("similarity"), "other_set"], wanted, "_pos")
     members = best_sets.join(sets.select(F.col("set_id").alias("other_set"), "members"), "other_set")
     listed = members.select("set_id", "other_set", "similarity", F.explode("members").alias("other_id"))
     return top_per_group(listed, ["set_id"], [F.desc("similarity"), "other_id"], wanted, "_pos")
 
 
-def nearest_neighbours(items: DataFrame, count: int, min_similarity: float, accuracy: float = 1.0) -> DataFrame:
+def _distant_pairs(sets: DataFrame, wanted: int, min_similarity: float) -> DataFrame:
+    """The best verified candidates of each set. As with ``top_per_group``, the others are never shuffled."""
+    similarity = _similarity(F.array_size(F.array_intersect("tags", "other_tags"))).alias("similarity")
+    scored = candidate_pairs(sets, min_similarity).select("set_id", "other_set", similarity)
+    rank = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_set"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= wanted).drop("rank")
+
+
+def nearest_neighbours(items: DataFrame, count: int, min_similarity: float) -> DataFrame:
     """For items with a unique bigint ``id`` and distinct ``tags``, their ``count`` most similar others.
 
-    Returns ``id``, ``other_id``, ``position`` from 1 and the exact ``similarity``, which is at least
-    ``min_similarity``. An ``accuracy`` below 1 ends the search sooner: no item gets fewer neighbours, and
-    each is at least that fraction as similar as the best one for its position.
+    Returns ``id``, ``other_id``, ``position`` from 1 and the ``similarity``, which is at least the positive
+    ``min_similarity``. The similarities are those that comparing all pairs would give.
     """
     wanted = count + 1  # A set's neighbours include its own members, one of which is the item asking.
     items = materialize(items.select("id", F.sort_array("tags").alias("tags"))).where(F.array_size("tags") > 0)
-    sets = materialize(_distinct_sets(items, wanted)).withColumn("floor", F.lit(min_similarity))
-
-    asking, found = sets, empty_frame(items.sparkSession, _PAIR)
-    for slack in range(1, _MAX_SLACK + 1):
-        found = materialize(_best_members(found, _close_pairs(asking, sets, wanted, slack), sets, wanted))
-        asking, unsettled = materialize_counted(_unsettled_sets(asking, found, wanted, slack, accuracy))
-        if unsettled <= _FEW_SETS:
-            break
-    best = _best_members(found, _distant_pairs(asking, sets), sets, wanted) if unsettled else found
+    sets, is_similar = materialize(_distinct_sets(items, wanted)), F.col("similarity") >= min_similarity
+
+    found = materialize(_best_members(_close_pairs(sets, wanted).where(is_similar), sets, wanted))
+    distant = _distant_pairs(_with_floors(sets, found, wanted, min_similarity), wanted, min_similarity)
+    best = _best_members(found.select(*distant.columns).union(distant.where(is_similar)), sets, wanted)
 
     ranked = F.sort_array(F.collect_list(F.struct("_pos", "other_id", "similarity")))
     per_set = best.groupBy("set_id").agg(ranked.alias("neighbours")).join(sets, "set_id")

@@ -1,25 +1,34 @@
 """The landed tables, read under their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schemas import LANDED_TABLES
 
+# The folder of the landed tables, or frames that stand in for them by name.
+Tables = str | Mapping[str, DataFrame]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies: a Parquet file or folder named after it."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Tables, name: str) -> DataFrame:
     """Read a landed table by column name: columns that a file lacks are null, undeclared ones are dropped."""
+    if isinstance(data_dir, Mapping):
+        return data_dir[name].select(*LANDED_TABLES[name].names)
     return spark.read.schema(LANDED_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: Tables, *names: str) -> list[DataFrame]:
     """``read_table`` for several tables."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_undeclared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_undeclared(spark: SparkSession, data_dir: Tables, name: str) -> DataFrame:
     """Read a table with every column that any of its files has, for exploring."""
+    if isinstance(data_dir, Mapping):
+        return data_dir[name]
     return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))

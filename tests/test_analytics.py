@@ -213,3 +213,10 @@ def test_heavy_publishers_are_found_among_more_names_than_the_sketch_holds(many_
         ("at the bound", pytest.approx(600, abs=120), 60_000),
         ("huge", pytest.approx(20_000, abs=120), 60_000),
     ]
+
+
+@pytest.mark.parametrize("letters", [41, 5000])
+def test_a_slip_is_merged_in_a_word_of_any_length(letters):
+    word = ("abc" * letters)[:letters]
+    stats = frame("app_stats", [stats_row(1, developer=f"{word} Works", publisher=f"{word[:30]}z{word[31:]} Works")])
+    assert rows(resolve_studios(stats, frame("app_details", [])), "spelling_count") == [(2,), (2,)]
