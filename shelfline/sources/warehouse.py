@@ -2,12 +2,17 @@
 
 import os
 import re
+import uuid
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
+from shelfline.sources.scratch import materialize_counted, release
+
 
 class RowCountMismatch(RuntimeError):
     """What was stored does not have the number of rows it should have."""
@@ -73,19 +78,29 @@ class JdbcWarehouse:
         )
 
     def overwrite(self, name: str, frame: DataFrame) -> None:
-        """Create or replace the table, then compare its row count with that of ``frame``.
+        """Load a staging table, check its row count, and let it take the table's place in one transaction.
 
-        Every task commits on its own, so one that is repeated after its executor was lost can insert
-        its rows twice. The load is then made once more before it is reported as failed.
+        Until then readers see the old rows, and after a failure they still do. Every task commits on its
+        own, so one that is repeated after its executor was lost can insert its rows twice. The load is
+        then made once more, from a stored copy of ``frame``, before it is reported as failed.
         """
-        expected = frame.count()
-        writer = frame.write.format("jdbc").mode("overwrite").options(**self._connection())
-        for _ in range(2):
-            writer.save(dbtable=checked_name(name), numPartitions=self.connections, batchsize=self.batch_size)
-            loaded = self.row_count(name)
-            if loaded == expected:
-                return
-        raise RowCountMismatch(f"{name} holds {loaded} rows after a load of {expected}")
+        schema, dot, _ = checked_name(name).rpartition(".")
+        staging = f"{schema}{dot}staging_{uuid.uuid4().hex}"
+        stored, expected = materialize_counted(frame)
+        writer = stored.write.format("jdbc").mode("overwrite").options(**self._connection())
+        try:
+            for _ in range(2):
+                writer.save(dbtable=staging, numPartitions=self.connections, batchsize=self.batch_size)
+                loaded = self.row_count(staging)
+                if loaded == expected:
+                    return self._swap_in(staging, name)
+            raise RowCountMismatch(f"{loaded} rows arrived for {name} in a load of {expected}")
+        except Exception:
+            with suppress(Py4JJavaError):
+                self._transact(f"DROP TABLE {staging}")
+            raise
+        finally:
+            release(stored)
 
     def row_count(self, name: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -102,6 +117,28 @@ class JdbcWarehouse:
                 reader.options(partitionColumn=split, lowerBound=low, upperBound=high, numPartitions=self.connections)
         return reader.load().select(*schema.names)
 
+    def _swap_in(self, staging: str, name: str) -> None:
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        statements = [rename.format(staging, name.rpartition(".")[2])]
+        with suppress(Py4JJavaError):
+            self._transact(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            statements.insert(0, f"DROP TABLE {name}")
+        self._transact(*statements)
+
+    def _transact(self, *statements: str) -> None:
+        """Run all statements or none, over a connection like those that Spark opens."""
+        sql, utilities = self.spark._jvm.org.apache.spark.sql, self.spark._jvm.PythonUtils
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", utilities.toScalaMap(self._connection()))
+        with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    with closing(connection.createStatement()) as statement:
+                        statement.execute(text)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(fetchsize=self.batch_size, **self._connection())
 
