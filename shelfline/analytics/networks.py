@@ -7,10 +7,10 @@ from pyspark.sql import types as T
 from shelfline.feeds.catalog import addon_ids, newest_details
 from shelfline.functions.literals import read_literal
 from shelfline.operators import graph
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, salted_lookup
 from shelfline.schemas import TEXT
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 
 def addon_families(details: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def addon_families(details: DataFrame) -> DataFrame:
     apps = materialize(records.select(F.col("appid").alias("node"), "type", addon_ids().alias("addons")))
     games = apps.where(F.col("type") == "game").select(F.col("node").alias("origin"))
     family = graph.reachable(apps.select("node", F.explode("addons").alias("target")), games)
-    described = family.join(apps, "node", "left").select("origin", "node", "depth", F.isnotnull("type").alias("known"))
-    return described.withColumnsRenamed({"origin": "game_appid", "node": "addon_appid"})
+    described = salted_lookup(family, apps.select("node", F.lit(True).alias("known")), ["node"], "left")
+    return described.fillna({"known": False}).withColumnsRenamed({"origin": "game_appid", "node": "addon_appid"})
 
 
 def _studio_teams(details: DataFrame) -> DataFrame:
@@ -52,16 +52,16 @@ def studio_influence(details: DataFrame) -> DataFrame:
     return ranked.toDF("studio", "partner_count", "influence")
 
 
-def dlc_family_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def dlc_family_closure(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find everything that hangs off each game through add-on links, add-ons of add-ons included."""
     return addon_families(read_table(spark, data_dir, "app_details"))
 
 
-def studio_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def studio_groups(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Group the developers and publishers that are connected by shared apps."""
     return connected_studios(read_table(spark, data_dir, "app_details"))
 
 
-def studio_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def studio_influence_rank(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Score how central each studio is in the network of shared credits."""
     return studio_influence(read_table(spark, data_dir, "app_details"))

@@ -9,10 +9,11 @@ from shelfline.functions.literals import read_literal
 from shelfline.functions.nested import is_complete, opens_nested
 from shelfline.functions.text import whole_number
 from shelfline.operators.frames import stack
+from shelfline.operators.joins import salted_lookup
 from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import BIGINT, TEXT, struct_of
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table, read_tables
+from shelfline.sources.tables import Tables, read_table, read_tables
 
 _RECOVERED_PRICE = struct_of(currency=TEXT, initial=BIGINT, final=BIGINT, final_formatted=TEXT)
 
@@ -31,7 +32,7 @@ def bundle_costs(details: DataFrame) -> DataFrame:
     listed = apps.select("appid", "currency", "base_price", F.explode("addons").alias("addon"))
     addons = apps.select(F.col("appid").alias("addon"), F.struct("currency", "base_price").alias("offer"))
     addon_price = F.when(F.col("offer.currency") == F.col("currency"), F.col("offer.base_price"))
-    bundles = listed.join(addons, "addon", "left").groupBy("appid", "currency", "base_price").agg(
+    bundles = salted_lookup(listed, addons, ["addon"], "left").groupBy("appid", "currency", "base_price").agg(
         F.count("*").alias("listed_addons"),
         F.count("offer").alias("known_addons"),
         F.count(addon_price).alias("priced_addons"),
@@ -116,26 +117,26 @@ def recovered_prices(details: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["currency", "final"]).distinct()
 
 
-def lost_prices_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_prices_recovered(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Recover the prices that the price table loses, among them all in currencies written with a no-break space."""
     return recovered_prices(read_table(spark, data_dir, "app_details"))
 
 
-def overstated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def overstated_discounts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find the discounts that look deeper than they are, as the app sold below list price in the last 30 days."""
     return unearned_discounts(read_table(spark, data_dir, "app_stats"))
 
 
-def dlc_bundle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def dlc_bundle_cost(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Price each game together with all the add-ons it lists."""
     return bundle_costs(read_table(spark, data_dir, "app_details"))
 
 
-def price_asof_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_asof_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Compare each day's US prices with the local store prices last seen by then."""
     return regional_price_levels(*read_tables(spark, data_dir, "app_stats", "app_details"))
 
 
-def discount_campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_campaign_uplift(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find each app's discount campaigns and measure the change in players against the week before."""
     return discount_campaigns(read_table(spark, data_dir, "app_stats"))

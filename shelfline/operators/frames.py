@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from shelfline.functions.columns import ColumnOrName
 
 _SMALL_FILE_ROWS = 10_000
+_REPEATS_AT_ONCE = 10_000
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -31,6 +32,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, which is at least once. No long array is built for that."""
+    lots = frame.withColumn(count, F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-_REPEATS_AT_ONCE))))
+    return lots.withColumn(count, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(_REPEATS_AT_ONCE))))).drop(count)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """One partition per core, for a step that is far heavier than the bytes by which Spark would size it."""
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)

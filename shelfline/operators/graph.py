@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregates. No neighbour list is ever collected, so hubs need no special care.
+"""Graph algorithms as joins and aggregates. No neighbour list is ever collected.
 
 Every pass is stored in the shared working folder, which keeps plans short and survives lost executors.
 A *membership* frame has distinct rows of ``team`` and ``node``; the nodes of a team are all connected.
@@ -6,35 +6,51 @@ A *membership* frame has distinct rows of ``team`` and ``node``; the nodes of a
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, salted_lookup
 from shelfline.sources.scratch import materialize, materialize_counted, release
 
-# The levels found so far are one union, which is stored anew whenever it has grown by this many.
-_LEVELS_PER_MERGE = 16
+# After so many passes the search doubles its stride, and stores what it has found as one table.
+_PASSES_PER_STRIDE = 8
+# The members of a team up to this size are paired up to count partners. The counts don't depend on it.
+_SMALL_TEAM = 16
 # PageRank steps that are planned together and stored once.
 _STEPS_PER_CYCLE = 12
 
 
+def _follow(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    """Prolong each path by the hops from its ``node``. Of several ways from an origin to a node the shortest stays."""
+    followed = salted_lookup(paths, hops.toDF("node", "target", "length"), ["node"]).where("target != origin")
+    depth = F.min(F.col("depth") + F.col("length")).alias("depth")
+    return followed.groupBy("origin", F.col("target").alias("node")).agg(depth)
+
+
 def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     """``origin``, ``node`` and the least ``depth`` for all other nodes that links lead to from each origin.
 
-    ``links`` has the columns ``node`` and ``target`` and is read once per level, so it should be stored.
-    Only the newest level is followed further, so the work is that of the result and loops end by themselves.
+    ``links`` has the columns ``node`` and ``target`` and is read once per pass, so it should be stored.
+    Only the deepest paths are followed further, so loops end by themselves. When a search goes on for long,
+    the links are joined into hops of twice the length, so a chain takes a logarithmic number of passes.
     """
-    level = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
-    found = level.where(F.lit(False))
-    depth = 0
+    hops = links.select(F.col("node").alias("origin"), F.col("target").alias("node"), F.lit(1).alias("depth"))
+    deepest = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
+    found, stages, depth, stride = deepest.where(F.lit(False)), [], 0, 1
     while True:
-        depth += 1
-        followed = level.join(links, "node").select("origin", F.col("target").alias("node")).where("node != origin")
-        unseen = followed.distinct().join(found, ["origin", "node"], "left_anti")
-        level, size = materialize_counted(unseen.withColumn("depth", F.lit(depth)))
-        if not size:
-            return found
-        found = found.union(level) if depth % _LEVELS_PER_MERGE else materialize(found.union(level))
+        for _ in range(_PASSES_PER_STRIDE):
+            unseen, size = materialize_counted(_follow(deepest, hops).join(found, ["origin", "node"], "left_anti"))
+            if not size:
+                release(unseen, hops)
+                return found
+            depth += stride
+            found, deepest = found.union(unseen), unseen.where(F.col("depth") == depth)
+            stages.append(unseen)
+        longer = _follow(hops.where(F.col("depth") == stride), hops).join(hops, ["origin", "node"], "left_anti")
+        spent = [hops, *stages]
+        hops, found = materialize(hops.union(longer)), materialize(found)
+        deepest, stages, stride = found.where(F.col("depth") == depth), [found], 2 * stride
+        release(*spent)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -97,16 +113,22 @@ def merge_equal_teams(teams: DataFrame) -> DataFrame:
 def partner_counts(membership: DataFrame) -> DataFrame:
     """Per ``node`` of a stored membership with team sizes, the number of others it shares a team with.
 
-    A node's largest team, its home, is counted by its size alone. Only its smaller teams are searched
-    for further partners, so a very large team is not expanded into pairs.
+    Large teams are not expanded into pairs. Nodes that are in the same large teams form a *circle*, and the
+    members of those teams are listed once for the whole circle. Small teams then add who is still missing.
     """
-    homes = membership.groupBy("node").agg(F.max(F.struct("size", "team")).alias("home"))
-    elsewhere = lookup(membership, homes, ["node"]).where("team != home.team").select("node", "team", "home")
+    is_large = F.col("size") > _SMALL_TEAM
+    # Two independent hashes name a set of teams, which makes a mix-up unlikely even among billions.
+    hashes = [F.bit_xor(F.when(is_large, F.xxhash64("team", F.lit(seed))).otherwise(0)) for seed in range(2)]
+    circles = materialize(membership.groupBy("node").agg(F.array(*hashes).alias("circle")))
+    seats = lookup(membership, circles, ["node"])
     members = membership.select("team", F.col("node").alias("partner"))
-    met = elsewhere.join(members, "team").select("node", "home.team", "partner").distinct()
-    further = met.join(members, ["team", "partner"], "left_anti").groupBy("node").count()
-    total = F.col("home.size") - 1 + F.coalesce("count", F.lit(0))
-    return homes.join(further, "node", "left").select("node", total.alias("partner_count"))
+    circle_teams = seats.where(is_large).select("circle", "team").distinct()
+    known = salted_lookup(circle_teams, members, ["team"]).select("circle", "partner").distinct()
+    met = seats.where(~is_large).join(members, "team").select("node", "circle", "partner").distinct()
+
+    further = met.join(known, ["circle", "partner"], "left_anti").groupBy("node").agg(F.count("*").alias("further"))
+    counted = lookup(circles, known.groupBy("circle").count(), ["circle"], "left").join(further, "node", "left")
+    return counted.select("node", (F.zeroifnull("count") + F.zeroifnull("further") - 1).alias("partner_count"))
 
 
 def _step_sizes(damping: float, steps: int) -> list[float]:
@@ -134,15 +156,16 @@ def _pool_seats(membership: DataFrame, nodes: DataFrame, damping: float) -> Data
             "base": (1 - damping) * F.col("even_share"),
         }
     )
-    seat = ["id", "team", "own", "gain", "base"]
+    seat = ["id", "weight", "team", "own", "gain", "base"]
     return shared.select(*seat).union(private.select(*seat))
 
 
 def _correct_shares(shares: DataFrame, seats: DataFrame, step: float) -> DataFrame:
-    """Move every node's share by ``step`` times its error."""
-    pools = lookup(seats, shares, ["id"]).groupBy("team", "own").agg(F.sum("share").alias("pool"))
-    received = F.col("own") * F.col("pool") + step * (F.col("base") + F.col("gain") * F.col("pool"))
-    return lookup(seats, pools, ["team", "own"]).groupBy("id").agg(F.sum(received).alias("share"))
+    """Move every node's share by ``step`` times its ``error``."""
+    pools = lookup(seats, shares.select("id", "share"), ["id"]).groupBy("team", "own").agg(F.sum("share").alias("pool"))
+    error, share = F.sum(F.col("base") + F.col("gain") * F.col("pool")), F.sum(F.col("own") * F.col("pool"))
+    nodes = lookup(seats, pools, ["team", "own"]).groupBy("id", "weight")
+    return nodes.agg((share + step * error).alias("share"), error.alias("error"))
 
 
 def team_pagerank(membership: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -150,8 +173,8 @@ def team_pagerank(membership: DataFrame, damping: float = 0.85, tolerance: float
 
     ``membership`` is the stored result of ``merge_equal_teams`` without teams of one. Pairs are never
     formed: a step pools the nodes' shares, which are their ranks per unit of weight, and hands each
-    pool back to its team. As ties are symmetric, Chebyshev step sizes shrink the starting error to
-    ``tolerance`` in a known number of steps, about a third of what plain iteration needs.
+    pool back to its team. As ties are symmetric, Chebyshev step sizes need about a third of the steps
+    of plain iteration. They go on until the measured errors of all ranks add up to less than ``tolerance``.
     """
     totals = membership.groupBy("node").agg(
         F.sum(F.col("copies") * (F.col("size") - 1)).alias("weight"), F.sum("copies").alias("teams")
@@ -160,11 +183,14 @@ def team_pagerank(membership: DataFrame, damping: float = 0.85, tolerance: float
     nodes = nodes.withColumn("even_share", 1 / (F.col("weight") * float(node_count)))
     seats = materialize(_pool_seats(membership, nodes, damping))
 
-    shrink_per_cycle = math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
-    cycles = math.ceil(math.log(1 / tolerance, shrink_per_cycle)) if node_count else 0
-    shares = nodes.select("id", F.col("even_share").alias("share"))
-    for _ in range(cycles):
-        for step in _step_sizes(damping, _STEPS_PER_CYCLE):
+    shares, residual = nodes.select("id", F.col("even_share").alias("share")), math.inf
+    while node_count and residual > tolerance:
+        previous, measured = shares, Observation()
+        # The last step is a plain one: it measures what the cycle has left, and can only lessen it.
+        for step in [*_step_sizes(damping, _STEPS_PER_CYCLE), 1.0]:
             shares = _correct_shares(shares, seats, step)
-        shares = materialize(shares)
-    return nodes.join(shares, "id").select("node", (F.col("share") * F.col("weight")).alias("rank"))
+        shares = materialize(shares.observe(measured, F.sum(F.abs("error") * F.col("weight")).alias("residual")))
+        residual = measured.get["residual"]
+        release(previous)
+    release(seats)
+    return nodes.join(shares.drop("weight"), "id").select("node", (F.col("share") * F.col("weight")).alias("rank"))

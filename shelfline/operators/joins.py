@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.frames import shuffle_partitions
+
+# Salted keys are hashed to partitions, where some meet again, so they are made smaller than a partition.
+_SALTS_PER_SHARE = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, with null matching null, so that hot keys can be split.
@@ -17,6 +22,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key with more than one shuffle partition's share of the rows, how many shares it has.
+
+    There can't be more such keys than partitions, and only that many counts are fetched.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(partitions + 1))
+    total = largest.pop(None, 0)
+    return {key: -(-count * partitions // total) for key, count in largest.items() if count * partitions > total}
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` that measures the hot keys of ``rows`` and splits them itself, copying their rows of ``table``.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are much alike.
+    ``rows`` is read twice. Equal rows are told apart by their input partition, which a repeated task keeps.
+    """
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    hashes, counts = (F.from_json(F.lit(str(list(numbers))), "array<bigint>") for numbers in (hot, hot.values()))
+    shares = F.try_element_at(F.map_from_arrays(hashes, counts), F.xxhash64(*keys))
+    salts = F.coalesce(shares * _SALTS_PER_SHARE, F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Have the next join of ``frame`` shuffle both sides.
 

@@ -9,7 +9,8 @@ from shelfline.feeds.app_lists import BATCH_SIZE, ENTRY_ORDER, LIST, list_of_sna
 from shelfline.feeds.detail_responses import RUN
 from shelfline.feeds.resume_log import latest_checkpoints, log_line, remaining_list_path
 from shelfline.functions.text import whole_number
-from shelfline.operators.joins import lookup, without
+from shelfline.operators.frames import repeat_rows
+from shelfline.operators.joins import lookup, salted_lookup, without
 from shelfline.operators.ordering import batch_of
 from shelfline.schemas import RESUME_LOG
 from shelfline.sources.lake import Lake
@@ -25,15 +26,18 @@ def remaining_queue(
     """The entries that each unstarted or stopped run has yet to fetch, numbered into its next batches.
 
     Only batches below the checkpoint count as done: the batch that it names may have been cut short.
+    Equal entries pass through the joins as one counted row per input partition.
     """
     states = checkpoints.select(*list_of_snapshot(), "run_state", F.col("batch_num").alias("start_batch"))
-    open_entries = lookup(lists, states, LIST, "left").where("run_state is null or run_state = 'stopped'")
+    counted = lists.withColumn("origin", F.spark_partition_id()).groupBy(*LIST, *ENTRY_ORDER, "origin").count()
+    open_entries = salted_lookup(counted, states, LIST, "left").where("run_state is null or run_state = 'stopped'")
     fetched = details.groupBy(*list_of_snapshot(), whole_number("store_appid").alias("appid")).agg(
         F.min("batch_num").alias("fetched_in")
     )
     is_done = (F.col("fetched_in") < F.col("start_batch")).eqNullSafe(True)
     remaining = lookup(open_entries, fetched, [*LIST, "appid"], "left").where(~is_done)
-    queue = number_entries(remaining.select(*LIST, *ENTRY_ORDER, "start_batch"), "queue_pos")
+    entries = repeat_rows(remaining.repartition(*LIST, "appid", "origin"), "count")
+    queue = number_entries(entries.select(*LIST, *ENTRY_ORDER, "start_batch"), "queue_pos")
     batch_num = F.coalesce("start_batch", F.lit(1)) + batch_of("queue_pos", batch_size) - 1
     return queue.select(*LIST, "queue_pos", batch_num.cast("int").alias("batch_num"), *ENTRY_ORDER)
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.operators import graph, similarity
 from shelfline.sources.scratch import materialize
@@ -17,11 +18,11 @@ def membership_of(teams: list[list[int]]):
 
 
 def test_reachable_nodes_have_their_least_depth_despite_loops():
-    # The chain is long enough for the levels to be merged on the way.
-    chain = [(node, node + 1) for node in range(100, 118)]
+    # The chain is long enough for the stride to be doubled on the way, and has a short cut and a way back.
+    chain = [(node, node + 1) for node in range(100, 120)] + [(112, 115), (119, 111)]
     links = [(1, 2), (1, 2), (2, 3), (3, 1), (1, 3), (3, 3), (3, 4), (9, 1), *chain]
     found = graph.reachable(frame("node int, target int", links), frame("origin int", [(1,), (4,), (100,)]))
-    along_chain = [(100, 100 + depth, depth) for depth in range(1, 19)]
+    along_chain = [(100, 100 + step, step if step < 15 else step - 2) for step in range(1, 21)]
     assert_same_rows(found, [(1, 2, 1), (1, 3, 1), (1, 4, 2), *along_chain])
 
 
@@ -35,7 +36,7 @@ def test_components_span_long_chains_hubs_and_lone_nodes():
 def test_pagerank_and_partner_counts_equal_the_solved_equations():
     rng, size = random.Random(4), 60
     teams = [rng.sample(range(40), rng.choice([2, 2, 3, 5])) for _ in range(50)]
-    teams += [*teams[:10], list(range(40)), *([40, leaf] for leaf in range(41, size))]
+    teams += [*teams[:10], list(range(40)), list(range(25, 50)), *([40, leaf] for leaf in range(41, size))]
     weights = np.zeros((size, size))
     for team in teams:
         for pair in itertools.permutations(team, 2):
@@ -47,13 +48,18 @@ def test_pagerank_and_partner_counts_equal_the_solved_equations():
     assert dict(graph.partner_counts(membership).collect()) == dict(enumerate((weights > 0).sum(axis=0)))
 
 
-@pytest.mark.parametrize(
-    ("vocabulary", "largest", "widen", "accuracy"),
-    [(8, 5, False, 1.0), (16, 12, False, 1.0), (16, 12, True, 1.0), (90, 60, True, 1.0), (14, 12, True, 0.9)],
-)
-def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, largest, widen, accuracy, monkeypatch):
-    if widen:
-        monkeypatch.setattr(similarity, "_FEW_SETS", 0)
+def test_two_large_overlapping_teams_are_counted_without_their_pairs(spark):
+    size = 60_000
+    teams = spark.range(2).select(F.col("id").alias("team"), F.expr(f"sequence(id * 1000, id * 1000 + {size})").alias("nodes"))
+    counts = graph.partner_counts(materialize(graph.merge_equal_teams(teams))).groupBy("partner_count").count()
+    assert_same_rows(counts, [(size, 2000), (size + 1000, size + 1 - 1000)])
+
+
+@pytest.mark.parametrize(("vocabulary", "largest", "filing_cost"), [(8, 5, 20), (16, 12, 20), (16, 12, 0), (90, 60, 0.5)])
+def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, largest, filing_cost, monkeypatch):
+    # Cheap filing makes even these few sets take long signatures, and small cells split those.
+    monkeypatch.setattr(similarity, "_FILING_COST", filing_cost)
+    monkeypatch.setattr(similarity, "_PAIRS_PER_CELL", 200)
     rng = random.Random(vocabulary)
     tags = [set(rng.sample(range(vocabulary), rng.randint(0, largest))) for _ in range(120)] + [{0, 1}] * 60
 
@@ -66,8 +72,19 @@ def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, lar
         best |= {(item, position): value for position, value in enumerate(ranked[:5], 1) if value >= 0.5}
 
     items = frame("id bigint, tags array<bigint>", [(item, list(own)) for item, own in enumerate(tags)])
-    found = similarity.nearest_neighbours(items, 5, 0.5, accuracy).collect()
+    found = similarity.nearest_neighbours(items, 5, 0.5).collect()
     assert sorted((row.id, row.position) for row in found) == sorted(best)
     assert len({(row.id, row.other_id) for row in found if row.id != row.other_id}) == len(found)
     for row in found:
-        assert row.similarity == jaccard(row.id, row.other_id) >= max(0.5, accuracy * best[row.id, row.position])
+        assert row.similarity == jaccard(row.id, row.other_id) == best[row.id, row.position]
+
+
+def test_candidates_among_wide_dissimilar_sets_grow_far_slower_than_all_pairs():
+    def candidates(count: int) -> int:
+        rng = random.Random(count)
+        sets = [(number, rng.sample(range(400), 33), 33, 0.5) for number in range(count)]
+        found = similarity.candidate_pairs(frame("set_id bigint, tags array<bigint>, size int, floor double", sets), 0.5)
+        return found.select("set_id", "other_set").distinct().count()
+
+    few, many = candidates(250), candidates(1000)
+    assert many < 8 * few and many < 1000**2 / 100
