@@ -4,7 +4,7 @@ Overwriting a folder deletes the old files before the new ones are in place, whi
 the old files are its only copy of the state. So every write goes to a new folder, and a small manifest,
 published last, names the folders that make up the table::
 
-    root/data/write=<id>/[<day column>=<day>/]part-*.parquet
+    root/data/write=<id>/[<day column>=<day>/ or part=<day>_<bucket>/]part-*.parquet
     root/manifests/<version>.json
 
 A table has one writer at a time. Nothing is deleted here; ``unused_folders`` says what may go.
@@ -13,9 +13,11 @@ A table has one writer at a time. Nothing is deleted here; ``unused_folders`` sa
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.operators.frames import empty_frame
@@ -23,6 +25,8 @@ from shelfline.sources import files
 
 Progress = Mapping[str, int | str]
 
+_MAX_BUCKETS = 256
+
 
 class VersionedTable:
     """A table that is replaced whole.
@@ -53,9 +57,10 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to expire while no writer runs."""
-        in_use = {folder.split("/")[0] for folder in self._folders}
-        names = files.list_names(self.spark, f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in names if name not in in_use]
+        in_use, parted = set(self._folders), {folder.split("/")[0] for folder in self._folders if "/" in folder}
+        writes = files.list_names(self.spark, f"{self.root}/data")
+        folders = [folder for write in writes for folder in (self._subfolders(write) if write in parted else [write])]
+        return [f"{self.root}/data/{folder}" for folder in folders if folder not in in_use]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -68,6 +73,9 @@ class VersionedTable:
         frame.write.parquet(f"{self.root}/data/{folder}")
         return [folder]
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/data/{folder}")]
+
     def _commit(self, folders: list[str], progress: Progress | None) -> None:
         version, progress = self.version + 1, {**self.progress, **(progress or {})}
         draft = f"{self.root}/manifests/_{uuid.uuid4().hex}"
@@ -116,15 +124,75 @@ class DatedTable(VersionedTable):
         written = self._write(frame)
         if verify:
             verify(self._scan(written))
-        replaced = set(days)
-        kept = [folder for folder in self._folders if _day_of_folder(folder) not in replaced]
-        self._commit(kept + written, progress)
+        self._commit(self._other_folders(days) + written, progress)
+
+    def drop_days(self, days: Iterable[dt.date]) -> None:
+        """Give up the stored rows of ``days``."""
+        self._commit(self._other_folders(days), None)
+
+    def _other_folders(self, days: Iterable[dt.date]) -> list[str]:
+        excluded = set(days)
+        return [folder for folder in self._folders if _day_of_folder(folder) not in excluded]
 
     def _write(self, frame: DataFrame) -> list[str]:
         folder = _new_folder()
         writer = frame.write.option("maxRecordsPerFile", self.rows_per_file)
         writer.partitionBy(self.day_column).parquet(f"{self.root}/data/{folder}")
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.root}/data/{folder}")]
+        return self._subfolders(folder)
+
+
+class Part(NamedTuple):
+    """One hash bucket of one day; the day is None in a table without days."""
+
+    day: dt.date | None
+    bucket: int
+
+    @classmethod
+    def named(cls, name: str) -> "Part":
+        """The part that a folder, or a value of ``BucketedTable.part``, stands for."""
+        day, _, bucket = name.rpartition("=")[2].rpartition("_")
+        return cls(dt.date.fromisoformat(day) if day else None, int(bucket))
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table in parts by a hash of ``keys``, and perhaps by day, so that a merge rewrites what it touches.
+
+    A new table gets a bucket for each core of the cluster, up to a limit, and keeps that number for good.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], day_column: str | None = None
+    ):
+        super().__init__(spark, root, schema)
+        self.progress = {"buckets": min(spark.sparkContext.defaultParallelism, _MAX_BUCKETS), **self.progress}
+        self._keys, self._day = keys, [day_column] if day_column else []
+
+    def part(self) -> Column:
+        """The name of the part to which a row belongs."""
+        return F.concat_ws("_", *self._day, F.pmod(F.xxhash64(*self._keys), F.lit(self.progress["buckets"])))
+
+    def stored_parts(self) -> set[Part]:
+        """The parts that have rows."""
+        return set(map(Part.named, self._folders))
+
+    def parts_of(self, frame: DataFrame) -> set[Part]:
+        """The parts that the rows of a frame belong to. The calendar and the buckets bound their number."""
+        return {Part.named(row[0]) for row in frame.select(self.part()).distinct().collect()}
+
+    def read_parts(self, parts: set[Part]) -> DataFrame:
+        """The rows of the given parts. No other folder is listed or opened."""
+        return self._scan([folder for folder in self._folders if Part.named(folder) in parts])
+
+    def replace_parts(self, frame: DataFrame, parts: set[Part], progress: Progress | None = None) -> None:
+        """Give up the stored rows of ``parts`` and add those of ``frame``, whatever their parts, in one commit."""
+        kept = [folder for folder in self._folders if Part.named(folder) not in parts]
+        self._commit(kept + self._write(frame), progress)
+
+    def _write(self, frame: DataFrame) -> list[str]:
+        folder = _new_folder()
+        gathered = frame.select(*self.schema.names, self.part().alias("part")).hint("rebalance", "part")
+        gathered.write.partitionBy("part").parquet(f"{self.root}/data/{folder}")
+        return self._subfolders(folder)
 
 
 def _new_folder() -> str:

@@ -27,11 +27,12 @@ class DetailsLoad(StreamJob):
     def apply(self, increment: DataFrame, number: int) -> None:
         """Store the records that the raw table lacks, then their child rows.
 
-        The raw table is its own list of what was seen: only its ids within the increment's range are read.
+        The raw table is its own list of what was seen: only ids of the increment's weeks and range are read.
         """
         raw, *children = DETAILS_TABLES
-        low, high = increment.agg(F.min("record_id"), F.max("record_id")).first()
-        known = self.tables[raw.name].read(before=number).where(F.col("record_id").between(low, high))
+        low, high, weeks = increment.agg(F.min("record_id"), F.max("record_id"), F.collect_set("snapshot_date")).first()
+        is_near = F.col("record_id").between(low, high) & F.col("snapshot_date").isin(weeks)
+        known = self.tables[raw.name].read(before=number).where(is_near)
         unseen = without_copies(increment, "record_id").join(known.select("record_id"), "record_id", "left_anti")
         stored = self.tables[raw.name].write(raw.derive(unseen, _RECORD), number)
 

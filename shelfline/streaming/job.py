@@ -1,7 +1,8 @@
 """The frame of all streaming jobs: a file source, a checkpoint, and a step that is safe to repeat.
 
 The feeds deliver rows days late and none may be dropped, so there are no watermarks. Instead every job
-folds an increment into stored tables in a way that doesn't depend on the order of arrival.
+folds an increment into stored tables in a way that doesn't depend on the order of arrival. The tables
+are the only state, and an increment reads and rewrites just the days and hash buckets that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -26,13 +27,12 @@ class StreamJob(ABC):
 
     source: ClassVar[str]
     columns: ClassVar[Sequence[str]] = ("*",)
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps in the checkpoint."""
+        """What the job needs of each arriving row."""
         return stream
 
     @abstractmethod
@@ -52,7 +52,7 @@ class StreamJob(ABC):
         # By default a file is skipped if it is a week older than the newest one.
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
         prepared = self.prepare(reader.parquet(landing_dir).select(*self.columns))
-        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = prepared.writeStream.foreachBatch(self.apply)
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
@@ -71,15 +71,10 @@ def applied(number: int) -> Progress:
     return {"increment": number}
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a narrow stream once, in the increment that first brings it. Needs update mode.
-
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate merges them
-    before the shuffle, and a row is new as long as all its copies share one increment's timestamp.
-    """
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_arrived") == F.max("_arrived")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+def add_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
+    """Append the rows of an increment, unless the table has them from an attempt that failed later on."""
+    if not has_applied(table, number):
+        table.append(rows, applied(number))
 
 
 def _part_by_receipt(table: DataFrame, parts: int) -> Column:

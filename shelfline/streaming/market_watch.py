@@ -2,52 +2,74 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.feeds.catalog import APP_DAY, RECENCY, app_timeline, daily_stats
 from shelfline.functions.text import whole_number
-from shelfline.operators.latest import fold_latest
+from shelfline.operators.frames import stack
+from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
-from shelfline.sources.increments import IncrementTable
-from shelfline.sources.versioned import VersionedTable
-from shelfline.streaming.job import StreamJob, replay
+from shelfline.sources.scratch import materialize, release
+from shelfline.sources.versioned import BucketedTable, Part
+from shelfline.streaming.job import StreamJob, add_once, applied, has_applied, replay
 
 _SUMMED = ("ccu", "positive", "negative")
-PUBLISHER_TOTALS = struct_of(
-    publisher=TEXT, app_count=BIGINT, **{f"{name}_sum": BIGINT for name in _SUMMED}, newest_date=DATE
+_CURRENT_APP = struct_of(
+    appid=BIGINT, snapshot_date=DATE, record_id=BIGINT, publisher=TEXT, **dict.fromkeys(_SUMMED, BIGINT)
 )
+_SUMS = struct_of(app_count=BIGINT, **{f"{name}_sum": BIGINT for name in _SUMMED})
+_DATED_SUMS = struct_of(_SUMS, snapshot_date=DATE)
+# The sums are also kept ``by_date`` of the apps' rows, so that the newest date can be taken back like them.
+PUBLISHER_TOTALS = struct_of(struct_of(publisher=TEXT), _SUMS, newest_date=DATE, by_date=T.ArrayType(_DATED_SUMS))
 _DAY_PRICE = struct_of(appid=BIGINT, snapshot_date=DATE, price_cents=BIGINT)
 RECORD_LOW = struct_of(_DAY_PRICE, previous_low=BIGINT, previous_low_date=DATE)
 
 
-class PublisherTotals(StreamJob):
-    """Keeps ``totals`` per publisher over each app's newest row.
+def _contributions(apps: DataFrame, sign: int) -> DataFrame:
+    """What the apps add to their publishers' sums or, with a ``sign`` of -1, take back."""
+    amounts = [F.lit(1), *map(F.zeroifnull, _SUMMED)]
+    signed = [(sign * amount).alias(name) for name, amount in zip(_SUMS.names, amounts)]
+    return apps.where(F.col("publisher") != "").select("publisher", *signed, "snapshot_date")
+
 
-    The stream's state is that one row per app. Summing the state after each increment takes an app's
-    old figures back, moves it between publishers and drops a publisher with its last app.
-    """
+class PublisherTotals(StreamJob):
+    """Keeps ``totals`` per publisher over each app's newest row."""
 
     source = "app_stats"
-    columns = ("appid", *RECENCY, "publisher", *_SUMMED)
-    output_mode = "complete"
+    columns = _CURRENT_APP.names
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.totals = VersionedTable(spark, f"{root}/totals", PUBLISHER_TOTALS)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each app's newest row so far."""
-        return fold_latest(stream.where(F.isnotnull("appid")), ["appid"], RECENCY)
+        self.totals = BucketedTable(spark, f"{root}/totals", PUBLISHER_TOTALS, ["publisher"])
+        self._apps = BucketedTable(spark, f"{root}/apps", _CURRENT_APP, ["appid"])
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        """Replace the totals by those of the apps' current rows."""
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_sum") for name in _SUMMED]
-        publishers = increment.where(F.col("publisher") != "").groupBy("publisher")
-        newest_date = F.max("snapshot_date").alias("newest_date")
-        self.totals.overwrite(publishers.agg(F.count("*").alias("app_count"), *sums, newest_date))
+        """Take the old figures of each app with a newer row back from its old publisher, and give the new ones.
+
+        The totals are committed before the apps, so a repeated increment still finds what it has to take back.
+        """
+        arrived = increment.where(F.isnotnull("appid")).withColumn("is_stored", F.lit(False))
+        parts = self._apps.parts_of(arrived)
+        stored = self._apps.read_parts(parts).withColumn("is_stored", F.lit(True))
+        current = materialize(latest_per_key(stored.union(arrived), ["appid"], [*RECENCY, "is_stored"]))
+        changed = current.where("not is_stored")
+        if not has_applied(self.totals, number):
+            replaced = stored.join(changed, "appid", "left_semi")
+            self._add_to_totals(_contributions(changed, 1).union(_contributions(replaced, -1)), number)
+        self._apps.replace_parts(current, parts)
+        release(current)
 
     def result(self) -> DataFrame:
         """One row per publisher that has an app."""
-        return self.totals.read()
+        return self.totals.read().drop("by_date")
+
+    def _add_to_totals(self, changes: DataFrame, number: int) -> None:
+        parts, sums = self.totals.parts_of(changes), [F.sum(name).alias(name) for name in _SUMS.names]
+        dated = stack([self.totals.read_parts(parts).select("publisher", F.inline("by_date")), changes])
+        dated = dated.groupBy("publisher", "snapshot_date").agg(*sums).where("app_count > 0")
+        by_date = F.collect_list(F.struct(*_DATED_SUMS.names)).alias("by_date")
+        totals = dated.groupBy("publisher").agg(*sums, F.max("snapshot_date").alias("newest_date"), by_date)
+        self.totals.replace_parts(totals, parts, applied(number))
 
 
 def record_lows(prices: DataFrame) -> DataFrame:
@@ -69,24 +91,27 @@ class RecordLowPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._prices = IncrementTable(spark, f"{root}/prices", struct_of(_DAY_PRICE, record_id=BIGINT))
-        self._lows = VersionedTable(spark, f"{root}/lows", RECORD_LOW)
+        self._prices = BucketedTable(spark, f"{root}/prices", struct_of(_DAY_PRICE, record_id=BIGINT), ["appid"])
+        self._lows = BucketedTable(spark, f"{root}/lows", RECORD_LOW, ["appid"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every reported price. Unusable ones stay, as they may correct a usable one."""
         return stream.where(F.isnotnull("appid")).withColumn("price_cents", whole_number("price")).drop("price")
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        """Work the lows out again from the increment's earliest day on.
+        """Work the lows of the increment's apps out again, each from its own earliest day in it.
 
         The stored lows before that day can't change, and they stand in for all the prices before it.
         """
-        since = self._prices.write(increment, number).agg(F.min("snapshot_date")).first()[0]
-        if since is None:
-            return
-        settled = self._lows.read().where(F.col("snapshot_date") < since).select(*_DAY_PRICE.names)
-        recent = daily_stats(self._prices.read().where(F.col("snapshot_date") >= since), "price_cents")
-        self._lows.overwrite(record_lows(settled.union(recent.where("price_cents > 0"))))
+        add_once(self._prices, latest_per_key(increment, APP_DAY, ["record_id"]), number)
+        touched = increment.groupBy("appid").agg(F.min("snapshot_date").alias("since"))
+        names, earliest = increment.agg(F.collect_set(self._lows.part()), F.min("snapshot_date")).first()
+        parts, day = set(map(Part.named, names)), F.col("snapshot_date")
+        lows = self._lows.read_parts(parts).join(touched, "appid", "left")
+        prices = self._prices.read_parts(parts).where(day >= earliest).join(touched, "appid")
+        recent = daily_stats(prices.where(day >= F.col("since")), "price_cents").where("price_cents > 0")
+        redone = record_lows(lows.where(day < F.col("since")).select(*_DAY_PRICE.names).union(recent))
+        self._lows.replace_parts(stack([lows.where(F.isnull("since")), redone]), parts)
 
     def result(self) -> DataFrame:
         """The alerts: all lows but an app's first price."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.stats_pages import PAGE, CrawlRule, decode_pages, is_good_response
-from shelfline.operators.frames import distinct_days
+from shelfline.operators.frames import stack
 from shelfline.operators.joins import without
-from shelfline.operators.latest import latest_per_key, without_copies
+from shelfline.operators.latest import without_copies
 from shelfline.schemas import BIGINT, DATE, STATS_FIELDS, struct_of
-from shelfline.sources.increments import IncrementTable
-from shelfline.sources.versioned import DatedTable
-from shelfline.streaming.job import StreamJob, applied, has_applied, replay
+from shelfline.sources.scratch import materialize, release
+from shelfline.sources.versioned import BucketedTable
+from shelfline.streaming.job import StreamJob, add_once, applied, has_applied, replay
 
 _RESPONSE = struct_of(collector_id=BIGINT, snapshot_date=DATE, page=BIGINT, fetch_id=BIGINT)
 
@@ -22,29 +22,29 @@ class PageIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.snapshots = DatedTable(spark, f"{root}/snapshots", struct_of(_RESPONSE, STATS_FIELDS))
+        layout = ["collector_id"], "snapshot_date"
+        self.snapshots = BucketedTable(spark, f"{root}/snapshots", struct_of(_RESPONSE, STATS_FIELDS), *layout)
         # A winning response may have no rows at all, so the snapshots can't tell which one holds a page.
-        self._winners = IncrementTable(spark, f"{root}/winners", _RESPONSE)
+        self._winners = BucketedTable(spark, f"{root}/winners", _RESPONSE, *layout)
 
     def apply(self, increment: DataFrame, number: int) -> None:
         """Find the responses that beat their page's holder, and store their rows.
 
-        New pages are simply added. Only a day in which a stored page is beaten has to be rewritten.
+        New pages are simply added. Only where a stored page is beaten, its bucket of that day is rewritten.
         """
-        if has_applied(self.snapshots, number):
-            return
         offered = increment.where(CrawlRule().covers_page() & is_good_response()).select(*_RESPONSE.names)
-        held = self._winners.read(before=number).where(F.col("snapshot_date").isin(distinct_days(increment)))
-        contest = held.withColumn("holds", F.lit(True)).union(offered.withColumn("holds", F.lit(False)))
-        # A copy of the response that holds a page loses the tie, and so changes nothing.
-        best = latest_per_key(contest, PAGE, ["fetch_id", "holds"])
-        winners = self._winners.write(best.where("not holds").drop("holds"), number)
-
-        days = distinct_days(winners.join(held, PAGE, "left_semi"))
-        responses = without_copies(increment.select(*_RESPONSE.names, "body"), "fetch_id")
-        bodies = responses.join(winners, "fetch_id", "left_semi")
-        kept = without(self.snapshots.read_days(days), winners, PAGE)
-        self.snapshots.replace_days(kept.unionByName(decode_pages(bodies, _RESPONSE.names)), days, applied(number))
+        held = self._winners.read_parts(self._winners.parts_of(increment)).withColumnRenamed("fetch_id", "holder")
+        best = stack([offered, held]).groupBy(*PAGE).agg(*[F.max(name).alias(name) for name in ("fetch_id", "holder")])
+        winners = materialize(best.where("fetch_id > holder or holder is null"))
+
+        if not has_applied(self.snapshots, number):
+            parts = self.snapshots.parts_of(winners.where(F.isnotnull("holder")))
+            responses = without_copies(increment.select(*_RESPONSE.names, "body"), "fetch_id")
+            decoded = decode_pages(responses.join(winners, "fetch_id", "left_semi"), _RESPONSE.names)
+            kept = without(self.snapshots.read_parts(parts), winners, PAGE)
+            self.snapshots.replace_parts(stack([kept, decoded]), parts, applied(number))
+        add_once(self._winners, winners, number)
+        release(winners)
 
     def result(self) -> DataFrame:
         """The stored snapshot rows, each with the response it came from."""

@@ -1,20 +1,20 @@
 """Live views of the requests to the details feed: traffic, sittings, and retries after throttling."""
 
 import datetime as dt
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.feeds.detail_responses import is_throttled
 from shelfline.functions.dates import MICROS_PER_SECOND, clock_micros, day_of
-from shelfline.operators.frames import distinct_days
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, without
 from shelfline.operators.ordering import running_least
 from shelfline.schemas import BIGINT, DATE, DOUBLE, FLAG, LOCAL_TIME, struct_of
-from shelfline.sources.increments import IncrementTable
-from shelfline.sources.scratch import materialize
-from shelfline.sources.versioned import DatedTable
-from shelfline.streaming.job import StreamJob, applied, first_deliveries, has_applied, replay
+from shelfline.sources.scratch import materialize, release
+from shelfline.sources.versioned import BucketedTable, Part
+from shelfline.streaming.job import StreamJob, add_once, applied, has_applied, replay
 
 WINDOW_LENGTH = "5 minutes"
 SITTING_GAP_SECONDS = 30 * 60
@@ -32,6 +32,8 @@ SITTING = struct_of(
     last_fetch_id=BIGINT,
     day=DATE,
 )
+_ASKED = ["collector_id", "appid"]
+_SEEN = struct_of(fetch_id=BIGINT, collector_id=BIGINT, day=DATE)
 _REQUEST = struct_of(fetch_id=BIGINT, collector_id=BIGINT, appid=BIGINT)
 _ATTEMPT = struct_of(_REQUEST, fetched_at=LOCAL_TIME, is_throttled=FLAG, day=DATE)
 RETRY = struct_of(_REQUEST, answer_fetch_id=BIGINT, wait_seconds=DOUBLE, day=DATE)
@@ -42,38 +44,52 @@ def _attempts(responses: DataFrame) -> DataFrame:
     return responses.select(*_REQUEST.names, "fetched_at", throttled, day_of("fetched_at").alias("day"))
 
 
-class RequestWindows(StreamJob):
-    """Keeps each collector's traffic, throttling, errors and volume in five-minute ``windows``."""
+class _RequestSummary(StreamJob):
+    """Keeps a ``summary`` by collector and day in which each request counts once, however often it is delivered."""
 
     source = "detail_payloads"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
         super().__init__(spark, root)
-        self.windows = DatedTable(spark, f"{root}/windows", REQUEST_WINDOW, "day")
+        self.summary = BucketedTable(spark, f"{root}/{name}", schema, ["collector_id"], "day")
+        self._seen = BucketedTable(spark, f"{root}/seen", _SEEN, ["collector_id"], "day")
+
+    @abstractmethod
+    def merge(self, requests: DataFrame, parts: set[Part]) -> tuple[DataFrame, set[Part]]:
+        """The summary rows after new ``requests`` for the given parts, and the stored parts that they replace."""
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        """Merge the unseen requests, then note their ids. Copies share collector and day, so few ids are read."""
+        seen = self._seen.read_parts(self._seen.parts_of(increment))
+        unseen = increment.distinct().join(seen, "fetch_id", "left_anti")
+        if not has_applied(self.summary, number):
+            self.summary.replace_parts(*self.merge(unseen, self.summary.parts_of(increment)), applied(number))
+        add_once(self._seen, unseen, number)
+
+
+class RequestWindows(_RequestSummary):
+    """Keeps each collector's traffic, throttling, errors and volume in five-minute windows."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "windows", REQUEST_WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each request once, as what it adds to its window. Bodies are measured before any shuffle."""
+        """Each request as what it adds to its window. Bodies are measured before any shuffle."""
         has_failed = ~is_throttled() & ~(F.col("http_status") < 400).eqNullSafe(True)
         amounts = (F.lit(1), is_throttled(), has_failed, F.coalesce(F.octet_length("body"), F.lit(0)))
         counts = [amount.cast("int").alias(name) for name, amount in zip(_COUNTS, amounts)]
-        return first_deliveries(stream.select("fetch_id", "collector_id", "fetched_at", *counts))
+        return stream.select("fetch_id", "collector_id", "fetched_at", *counts, day_of("fetched_at").alias("day"))
 
-    def apply(self, increment: DataFrame, number: int) -> None:
-        """Add the new requests to the stored windows of their days."""
+    def merge(self, requests: DataFrame, parts: set[Part]) -> tuple[DataFrame, set[Part]]:
+        """Add the new requests to the stored windows."""
+        added = requests.withColumn("window_start", F.window("fetched_at", WINDOW_LENGTH)["start"])
+        both = self.summary.read_parts(parts).union(added.select(*REQUEST_WINDOW.names))
         sums = [F.sum(name).alias(name) for name in _COUNTS]
-        start = F.window("fetched_at", WINDOW_LENGTH)["start"].alias("window_start")
-        counted = increment.groupBy("collector_id", start).agg(*sums)
-        # This also runs for a repeated increment: Spark saves a stream's state only as its rows are read.
-        added = materialize(counted.withColumn("day", day_of("window_start")))
-        if not has_applied(self.windows, number):
-            days = distinct_days(added, "day")
-            merged = self.windows.read_days(days).union(added).groupBy("collector_id", "window_start", "day").agg(*sums)
-            self.windows.replace_days(merged, days, applied(number))
+        return both.groupBy("collector_id", "window_start", "day").agg(*sums), parts
 
     def result(self) -> DataFrame:
         """One row per collector and window with a request, the newest windows included."""
-        return self.windows.read().drop("day")
+        return self.summary.read().drop("day")
 
 
 def _fuse(pieces: DataFrame, label: Column) -> DataFrame:
@@ -88,20 +104,16 @@ def _fuse(pieces: DataFrame, label: Column) -> DataFrame:
     return fused.select("*", "last.*").withColumn("day", day_of("ended_at")).select(*SITTING.names)
 
 
-class DownloadSittings(StreamJob):
-    """Keeps each collector's ``sittings``: its runs of requests without a pause of over half an hour."""
-
-    source = "detail_payloads"
-    output_mode = "update"
+class DownloadSittings(_RequestSummary):
+    """Keeps each collector's sittings: its runs of requests without a pause of over half an hour."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.sittings = DatedTable(spark, f"{root}/sittings", SITTING, "day")
+        super().__init__(spark, root, "sittings", SITTING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each request once, as a sitting of its own."""
-        return first_deliveries(_attempts(stream)).selectExpr(
-            "collector_id",
+        """Each request as a sitting of its own."""
+        return _attempts(stream).selectExpr(
+            *_SEEN.names,
             "fetched_at as started_at",
             "fetched_at as ended_at",
             "1 as request_count",
@@ -110,32 +122,29 @@ class DownloadSittings(StreamJob):
             "fetch_id as last_fetch_id",
         )
 
-    def apply(self, increment: DataFrame, number: int) -> None:
-        """Join the new requests with the stored sittings that end late enough to touch them.
+    def merge(self, requests: DataFrame, parts: set[Part]) -> tuple[DataFrame, set[Part]]:
+        """Join the new requests with the stored sittings of their buckets that end late enough to touch them.
 
         Requests of the same half hour always share a sitting and are fused first. That leaves at most
         48 new and 48 stored pieces per collector and day for the window that chains them.
         """
-        # This also runs for a repeated increment: Spark saves a stream's state only as its rows are read.
-        added = materialize(_fuse(increment, F.window("started_at", f"{SITTING_GAP_SECONDS} seconds")))
-        new_days = distinct_days(added, "day")
-        if has_applied(self.sittings, number) or not new_days:
-            return
-        days = [day for day in self.sittings.days() if day >= new_days[0] - dt.timedelta(days=1)]
+        added = _fuse(requests, F.window("started_at", f"{SITTING_GAP_SECONDS} seconds"))
+        since = {part.bucket: part.day - dt.timedelta(days=1) for part in sorted(parts, reverse=True)}
+        reached = {part for part in self.summary.stored_parts() if part.day >= since.get(part.bucket, dt.date.max)}
         in_order = Window.partitionBy("collector_id").orderBy("started_at", "last_fetch_id")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = clock_micros("started_at") - clock_micros(busy_until)
         pieces = (
-            self.sittings.read_days(days)
+            self.summary.read_parts(reached)
             .union(added)
             .withColumn("starts_anew", pause > SITTING_GAP_SECONDS * MICROS_PER_SECOND)
             .withColumn("sitting", F.count_if("starts_anew").over(in_order))
         )
-        self.sittings.replace_days(_fuse(pieces, F.col("sitting")), days, applied(number))
+        return _fuse(pieces, F.col("sitting")), reached
 
     def result(self) -> DataFrame:
         """One row per sitting, open ones included."""
-        return self.sittings.read().drop("last_fetch_id", "day")
+        return self.summary.read().drop("last_fetch_id", "day")
 
 
 def match_retries(attempts: DataFrame) -> DataFrame:
@@ -144,10 +153,9 @@ def match_retries(attempts: DataFrame) -> DataFrame:
     Throttled attempts and answers are never paired up. The attempts for an app are walked backwards in
     time, carrying along the earliest answer so far.
     """
-    asked = ["collector_id", "appid"]
-    retried = attempts.where("is_throttled").select(*asked).distinct()
+    retried = attempts.where("is_throttled").select(*_ASKED).distinct()
     is_answer = ~F.col("is_throttled")
-    timeline = lookup(attempts.distinct(), retried, asked, "left_semi").withColumns(
+    timeline = lookup(attempts.distinct(), retried, _ASKED, "left_semi").withColumns(
         {
             "age": -clock_micros("fetched_at"),
             # An answer of the same instant is not later, so it comes after the throttled attempts.
@@ -155,7 +163,7 @@ def match_retries(attempts: DataFrame) -> DataFrame:
             "answer": F.when(is_answer, F.struct("fetched_at", "fetch_id")),
         }
     )
-    waiting = running_least(timeline, asked, ["age", "is_answer"], "answer", "next").where("is_throttled")
+    waiting = running_least(timeline, _ASKED, ["age", "is_answer"], "answer", "next").where("is_throttled")
     wait = (clock_micros("next.fetched_at") - clock_micros("fetched_at")) / MICROS_PER_SECOND
     in_time = wait <= RETRY_SECONDS
     match = {"answer_fetch_id": F.when(in_time, F.col("next.fetch_id")), "wait_seconds": F.when(in_time, wait)}
@@ -169,19 +177,25 @@ class RetryMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.retries = DatedTable(spark, f"{root}/retries", RETRY, "day")
-        self._attempts = IncrementTable(spark, f"{root}/attempts", _ATTEMPT)
+        self.retries = BucketedTable(spark, f"{root}/retries", RETRY, _ASKED, "day")
+        self._attempts = BucketedTable(spark, f"{root}/attempts", _ATTEMPT, _ASKED, "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every request without its body. Answers are kept too, as one may arrive before its request."""
         return _attempts(stream)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        """Match anew the days whose throttled requests the increment adds to or may answer."""
+        """Match anew each collector's app on the days whose throttled requests the increment adds to or may answer."""
+        add_once(self._attempts, increment, number)
         reached = F.array("day", day_of(F.col("fetched_at") - F.lit(dt.timedelta(seconds=RETRY_SECONDS))))
-        days = distinct_days(self._attempts.write(increment, number), F.explode(reached))
-        nearby = self._attempts.read().where(F.col("day").isin([*days, *(day + dt.timedelta(days=1) for day in days)]))
-        self.retries.replace_days(match_retries(nearby).where(F.col("day").isin(days)), days)
+        touched = materialize(increment.select(*_ASKED, F.explode(reached).alias("day")).distinct())
+        own = self._attempts.parts_of(touched)
+        nearby = self._attempts.read_parts(own | {Part(day + dt.timedelta(days=1), bucket) for day, bucket in own})
+        matched = lookup(match_retries(lookup(nearby, touched, _ASKED, "left_semi")), touched, touched.columns)
+        parts = self.retries.parts_of(matched)
+        others = without(self.retries.read_parts(parts), touched, touched.columns)
+        self.retries.replace_parts(others.union(matched), parts)
+        release(touched)
 
     def result(self) -> DataFrame:
         """One row per throttled request."""

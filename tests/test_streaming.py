@@ -61,6 +61,30 @@ def test_shuffled_increments_and_a_failure_after_the_write_change_nothing(name,
     assert data_files(tmp_path / "job") == stored
 
 
+@pytest.mark.parametrize(
+    "job_type, row",
+    [
+        (PageIngest, lambda key, _: page_response(0, page_body(key), collector_id=key)),
+        (PublisherTotals, lambda key, turn: stats_row(key, publisher=f"P{key}", ccu=turn)),
+        (RecordLowPrices, lambda key, turn: stats_row(key, turn, price=str(9 - turn))),
+        *(
+            (job_type, lambda key, turn: detail_response(key, 4000 + turn, collector_id=key, body="null"))
+            for job_type in (RequestWindows, DownloadSittings, RetryMatching)
+        ),
+    ],
+)
+def test_an_increment_of_one_row_leaves_the_other_buckets_alone_and_keeps_no_state(job_type, row, deliver, tmp_path):
+    before = set(deliver(job_type, *(row(key, 0) for key in range(20))).inputFiles())
+    after = set(deliver(job_type, row(7, 1)).inputFiles())
+    assert len(before - after) == len(after - before) == 1 < len(before)
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_a_publisher_falls_back_to_an_older_date_when_its_newest_app_leaves(deliver):
+    deliver(PublisherTotals, stats_row(1, publisher="A"), stats_row(2, on=3, publisher="A"))
+    assert rows(deliver(PublisherTotals, stats_row(2, on=4, publisher=""))) == [("A", 1, 5, 10, 1, day(0))]
+
+
 def test_a_page_is_held_by_its_highest_good_response_even_one_without_rows(deliver):
     lowest, low, high, bad = (page_response(0, body) for body in (page_body(1), page_body(2), '{"a": 1}', "{}"))
     assert values(deliver(PageIngest, lowest, bad), "appid") == [1]
