@@ -8,7 +8,7 @@ from shelfline.functions.text import gap_to_null
 from shelfline.operators.frames import distinct_days, small_frame
 from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import DATE, DETAIL_COLUMNS, struct_of
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 _STORED_DAY = struct_of(snapshot_date=DATE, day_before=DATE, day_after=DATE)
 
@@ -61,11 +61,11 @@ def record_changes(details: DataFrame) -> DataFrame:
     )
 
 
-def catalog_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_daily_changes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """A change feed of the apps that joined, left or were renamed between daily snapshots."""
     return catalog_changes(read_table(spark, data_dir, "app_stats"))
 
 
-def details_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_weekly_changes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Which fields of each store record changed from one weekly snapshot to the next."""
     return record_changes(read_table(spark, data_dir, "app_details"))

@@ -13,7 +13,7 @@ from shelfline.functions.dates import dated_name_column, day_of, week_start
 from shelfline.operators.frames import latest_day, stack
 from shelfline.operators.ordering import batch_of, number_rows, running_total
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table, read_tables
+from shelfline.sources.tables import Tables, read_table, read_tables
 
 # The store's limit on details requests: this many within any span of this many seconds.
 REQUEST_LIMIT = 200
@@ -155,36 +155,36 @@ def request_loads(responses: DataFrame, limit: int = REQUEST_LIMIT, seconds: int
     )
 
 
-def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_stop_report(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Where each stats crawl stopped under the five-empty-pages rule, and what the stop cost."""
     return crawl_stops(read_table(spark, data_dir, "stats_pages"))
 
 
-def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_refetch_plan(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stats pages to fetch again so that each crawl is whole, which is cheaper than repeating the crawl."""
     return pages_to_refetch(read_table(spark, data_dir, "stats_pages"))
 
 
-def failing_app_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failing_app_streaks(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The apps whose details requests keep failing, and so use up the request limit for nothing."""
     return failing_apps(read_table(spark, data_dir, "app_details"))
 
 
-def snapshot_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_calendar_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The dated tables due per collector and day, showing snapshots that are missing or came late."""
     return snapshot_calendar(*read_tables(spark, data_dir, "app_stats", "app_details"))
 
 
-def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_progress(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many batches each app list needs and how far its details run got."""
     return list_progress(*read_tables(spark, data_dir, "app_lists", "app_details"))
 
 
-def catalog_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_backlog_batches(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The apps that still lack details in the newest week, numbered into batches across the catalog."""
     return details_backlog(*read_tables(spark, data_dir, "app_stats", "app_details"))
 
 
-def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_limit_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Check each collector against the store's limit of 200 requests in any five minutes."""
     return request_loads(read_table(spark, data_dir, "detail_payloads"))

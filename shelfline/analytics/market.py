@@ -9,7 +9,7 @@ from shelfline.operators.joins import lookup
 from shelfline.operators.latest import top_per_group
 from shelfline.operators.ordering import exact_median
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table, read_tables
+from shelfline.sources.tables import Tables, read_table, read_tables
 
 
 def genre_market(stats: DataFrame, details: DataFrame) -> DataFrame:
@@ -117,26 +117,26 @@ def catalog_breakdown(details: DataFrame) -> DataFrame:
     return cells.cube(*dimensions).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def genre_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_market_summary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Compare genres by size, audience, typical price and agreement between critics and players."""
     return genre_market(*read_tables(spark, data_dir, "app_stats", "app_details"))
 
 
-def publisher_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_daily_share(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Rank publishers each day by their share of concurrent players."""
     return publisher_shares(read_table(spark, data_dir, "app_stats"))
 
 
-def daily_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_charts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The daily top 100 by recent playtime, all-time playtime and owners."""
     return top_charts(read_table(spark, data_dir, "app_stats"))
 
 
-def best_reviewed_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_reviewed_per_genre(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ten best reviewed games of each genre."""
     return best_reviewed(*read_tables(spark, data_dir, "app_stats", "app_details"))
 
 
-def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_cube(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The catalog by type, pricing model and release year, with all subtotals for drill-down."""
     return catalog_breakdown(read_table(spark, data_dir, "app_details"))

@@ -15,7 +15,7 @@ from shelfline.operators.frames import latest_day, stack
 from shelfline.operators.latest import without_copies
 from shelfline.schemas import DETAIL_COLUMNS, TEXT
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table, read_tables, read_undeclared
+from shelfline.sources.tables import Tables, read_table, read_tables, read_undeclared
 
 CHILD_COLUMNS = ("price_overview", "metacritic", "categories", "genres")
 
@@ -122,26 +122,26 @@ def feed_coverage(stats: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The details feed's real schema: its keys, their types, and which of them the declared schema drops."""
     return field_profile(read_table(spark, data_dir, "detail_payloads"))
 
 
-def store_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_redirects(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The ids that the store answers with another app's record, which therefore never count as fetched."""
     return redirects(read_table(spark, data_dir, "detail_payloads"))
 
 
-def feeds_union_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeds_union_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Explore the snapshots of both feeds with the schemas found in their files."""
     return stacked_profile({feed: read_undeclared(spark, data_dir, f"app_{feed}") for feed in ("stats", "details")})
 
 
-def nested_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_text_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How much nested text the four child tables lose silently, and how much could be recovered."""
     return nested_text_classes(read_table(spark, data_dir, "app_details"))
 
 
-def feed_coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_coverage_reconciliation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Which apps lack details, which left the catalog, and whose names differ between the feeds."""
     return feed_coverage(*read_tables(spark, data_dir, "app_stats", "app_details"))

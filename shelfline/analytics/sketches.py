@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.feeds.catalog import daily_stats
 from shelfline.functions.dates import week_start
 from shelfline.sources.lake import Lake
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -57,17 +57,17 @@ def heavy_publishers(stats: DataFrame, share: float = 0.01) -> DataFrame:
     return estimates.where(F.col("row_estimate") >= cut * F.col("total_rows"))
 
 
-def approx_weekly_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_distinct_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Store a summary per day, then estimate distinct apps, developers and publishers from the summaries."""
     summaries = daily_summaries(read_table(spark, data_dir, "app_stats"))
     return distinct_counts(Lake.scratch(spark).overwrite("daily_summaries", summaries))
 
 
-def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_playtime_quantiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Estimate the daily distribution of playtime and concurrent players across the catalog."""
     return playtime_quantiles(read_table(spark, data_dir, "app_stats"))
 
 
-def approx_heavy_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_publishers(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find the publishers that dominate the stats history, with estimated row counts."""
     return heavy_publishers(read_table(spark, data_dir, "app_stats"))

@@ -8,7 +8,7 @@ from shelfline.functions.dates import week_start
 from shelfline.functions.text import owners_band
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 
 def unbroken_series(stats: DataFrame) -> DataFrame:
@@ -75,21 +75,21 @@ def band_moves(stats: DataFrame) -> DataFrame:
     return lookup(moves, leaving, origin).select(*moves.columns, (F.col("app_count") / F.col("leaving")).alias("share"))
 
 
-def stats_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_gap_fill(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Give every app an unbroken daily series by carrying values over lost pages and null fields."""
     return unbroken_series(read_table(spark, data_dir, "app_stats"))
 
 
-def review_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_weekly_growth(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Turn running review totals into weekly gains per app."""
     return weekly_review_gains(read_table(spark, data_dir, "app_stats"))
 
 
-def player_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_spike_detection(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Flag the days on which an app's concurrent players jump far above its own recent level."""
     return player_spikes(read_table(spark, data_dir, "app_stats"))
 
 
-def owners_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def owners_band_transitions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Count how apps move between owner bands from one week to the next."""
     return band_moves(read_table(spark, data_dir, "app_stats"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from shelfline.operators.unnest import unnest_list, unnest_object
 from shelfline.schemas import DETAIL_COLUMNS, INT, TEXT, struct_of
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 # The fields that the store sends in a price, a critic score, a category and a genre.
 PRICE = struct_of(
@@ -79,21 +79,21 @@ DETAILS_TABLES = (
 )
 
 
-def price_overview_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_overview_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The price table of all stored details snapshots."""
     return price_table(read_table(spark, data_dir, "app_details"))
 
 
-def metacritic_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def metacritic_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The critic score table of all stored details snapshots."""
     return metacritic_table(read_table(spark, data_dir, "app_details"))
 
 
-def categories_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def categories_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The categories table of all stored details snapshots."""
     return categories_table(read_table(spark, data_dir, "app_details"))
 
 
-def genres_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def genres_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The genres table of all stored details snapshots."""
     return genres_table(read_table(spark, data_dir, "app_details"))

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.feeds.receipts import receipt_columns
 from shelfline.functions import nested
 from shelfline.functions.columns import ColumnOrName, let
 from shelfline.functions.dates import week_start
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import latest_per_key
-from shelfline.schemas import BIGINT, DETAIL_COLUMNS, FLAG, TEXT, struct_of
-from shelfline.sources.tables import read_table
+from shelfline.schemas import BIGINT, DETAIL_COLUMNS, DETAILS_HISTORY, FLAG, TEXT, struct_of
+from shelfline.sources.tables import Tables, read_table
 
 # The columns that name a run: one collector's work on the details of one week.
 RUN = ["collector_id", "snapshot_date"]
+REQUEST = [*RUN, "appid"]
 
 # The whole body of a response when the store's request limit was hit.
 THROTTLED_BODY = "null"
@@ -36,7 +38,7 @@ def weekly_answers(responses: DataFrame) -> DataFrame:
 
 def last_answers(responses: DataFrame) -> DataFrame:
     """The last answer per collector, week and app, still undecoded."""
-    return latest_per_key(weekly_answers(responses).drop("http_status"), [*RUN, "appid"], ["fetched_at", "fetch_id"])
+    return latest_per_key(weekly_answers(responses).drop("http_status"), REQUEST, ["fetched_at", "fetch_id"])
 
 
 def _envelope(body: ColumnOrName, fields: T.DataType) -> Column:
@@ -115,12 +117,24 @@ def as_text_records(answers: DataFrame, *keep: Column | str) -> DataFrame:
     return spelled.select(*keep, *[F.col("fields")[index].alias(name) for index, name in enumerate(DETAIL_COLUMNS)])
 
 
+def as_history_rows(answers: DataFrame, *keep: str) -> DataFrame:
+    """``as_text_records`` as rows of the details history, followed by ``keep``.
+
+    Answers that were matched to a list bring their ``batch_num``, and a ``list_pos`` that tells its repeats apart.
+    """
+    unlisted = {"batch_num": F.lit(None).cast("int"), "list_pos": F.lit(0)}
+    placed = answers.withColumns({name: value for name, value in unlisted.items() if name not in answers.columns})
+    origin = [name for name in DETAILS_HISTORY.names if name not in DETAIL_COLUMNS]
+    records = as_text_records(placed.withColumns(receipt_columns(F.col("list_pos"))), *origin, *keep)
+    return records.select(*DETAILS_HISTORY.names, *keep)
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome and identity; ``redirected`` marks a record that belongs to another app."""
     classified = with_identity(responses).select("fetch_id", "appid", "outcome", "identity.*").distinct()
     return classified.withColumn("redirected", F.coalesce(F.col("store_appid") != F.col("appid"), F.lit(False)))
 
 
-def details_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_envelope_decode(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Classify every landed details response, with a stub where the request failed."""
     return classify_responses(read_table(spark, data_dir, "detail_payloads"))

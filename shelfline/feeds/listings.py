@@ -8,7 +8,7 @@ from shelfline.feeds.catalog import newest_details
 from shelfline.functions.literals import read_literal
 from shelfline.functions.text import gap_to_null, is_gap, strip_tags
 from shelfline.schemas import BIGINT, FLAG, TEXT, struct_of
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 # The parts of the store's package groups, media lists, content warnings and requirements that are unnested.
 _OFFER = struct_of(packageid=BIGINT, option_text=TEXT, is_free_license=FLAG, price_in_cents_with_discount=BIGINT)
@@ -133,31 +133,31 @@ def content_warnings(details: DataFrame) -> DataFrame:
     return apps.select("appid", F.explode(ids).alias("descriptor_id"), "warnings.notes")
 
 
-def content_descriptors_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_descriptors_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The content warnings as one row per app and descriptor, for age and content filters."""
     return content_warnings(read_table(spark, data_dir, "app_details"))
 
 
-def app_credits_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_credits_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Developers and publishers as one credits table that also keeps apps without any."""
     return app_credits(read_table(spark, data_dir, "app_details"))
 
 
-def package_offers_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_offers_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The two-level package groups as one row per offer."""
     return package_offers(read_table(spark, data_dir, "app_details"))
 
 
-def supported_languages_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def supported_languages_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The HTML language lists as one row per app and language."""
     return supported_languages(read_table(spark, data_dir, "app_details"))
 
 
-def media_assets_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_assets_unnest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Header images, screenshots and movies as one media table."""
     return media_assets(read_table(spark, data_dir, "app_details"))
 
 
-def system_requirements_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_requirements_extract(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Memory and storage needs out of the HTML requirement columns."""
     return system_requirements(read_table(spark, data_dir, "app_details"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds.detail_responses import RUN
 from shelfline.functions.text import strip_white_space
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 _LINE = r"\A[^,]*,[^,]*,[0-9]{1,9}\z"
 _STAMP = r"\A([0-9]{2}-[0-9]{2}-[0-9]{2})-([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
@@ -48,6 +48,6 @@ def latest_checkpoints(log: DataFrame) -> DataFrame:
     )
 
 
-def resume_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_log_latest(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The current checkpoint of every weekly run."""
     return latest_checkpoints(read_table(spark, data_dir, "resume_log"))

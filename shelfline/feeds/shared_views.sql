@@ -52,7 +52,7 @@ crawl_ends AS (
     FROM crawl_pages GROUP BY collector_id, snapshot_date
 ),
 page_rows AS (
-    SELECT collector_id, snapshot_date, page, fetch_id,
+    SELECT collector_id, snapshot_date, page, fetch_id, member_no,
            numbers['appid'] AS appid, m ->> 'name' AS name, m ->> 'developer' AS developer,
            m ->> 'publisher' AS publisher,
            CASE WHEN json_exists(m, '$.score_rank') THEN coalesce(m ->> 'score_rank', 'None') ELSE 'nan' END
@@ -66,12 +66,13 @@ page_rows AS (
     FROM (
         SELECT *, map(json_keys(m), [TRY_CAST(regexp_extract(v::VARCHAR, '^-?\d+$') AS BIGINT)
                                      FOR v IN json_extract(m, '$.*')]) AS numbers
-        FROM (SELECT * EXCLUDE (doc), unnest(json_extract(doc, '$.*')) AS m FROM crawl_pages)
+        FROM (SELECT * EXCLUDE (doc), unnest(json_extract(doc, '$.*')) AS m,
+                     generate_subscripts(json_extract(doc, '$.*'), 1) AS member_no FROM crawl_pages)
         WHERE json_type(m) = 'OBJECT'
     )
 ),
 crawl_rows AS (
-    SELECT page_rows.* EXCLUDE (fetch_id)
+    SELECT page_rows.* EXCLUDE (fetch_id, member_no)
     FROM page_rows JOIN crawl_ends USING (collector_id, snapshot_date) WHERE page <= end_page
 ),
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.feeds.receipts import receipt_columns
 from shelfline.functions.nested import is_complete, member_values, quote_fractions
 from shelfline.functions.text import ABSENT_TEXT, NULL_TEXT
 from shelfline.operators.latest import without_copies
-from shelfline.schemas import STATS_FIELDS
+from shelfline.schemas import STATS_FIELDS, STATS_HISTORY
 
 CRAWL = ["collector_id", "snapshot_date"]
 PAGE = [*CRAWL, "page"]
@@ -52,18 +53,20 @@ def page_verdicts(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFr
 
 
 def decode_pages(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per object-valued member of each good response: ``keep`` and the 17 declared fields."""
+    """One row per object-valued member of each good response: ``keep``, its ``position`` and the 17 declared fields."""
     # Quoted, a fraction keeps its digits in a text field and is still no value for a bigint one. A null rank
     # is spelled out, as it could not be told from an absent one afterwards.
     quoted = quote_fractions("body", mark="")
     body = F.regexp_replace(quoted, r'"score_rank"\s*+:\s*+null', f'"score_rank":"{NULL_TEXT}"')
-    members = F.explode(member_values("body", STATS_FIELDS)).alias("entry")
+    members = F.posexplode(member_values("body", STATS_FIELDS)).alias("position", "entry")
     entries = responses.withColumn("body", body).select(*keep, members).where(F.isnotnull("entry"))
-    return entries.select(*keep, "entry.*").fillna({"score_rank": ABSENT_TEXT})
+    return entries.select(*keep, "position", "entry.*").fillna({"score_rank": ABSENT_TEXT})
 
 
 def decode_crawls(responses: DataFrame, rule: CrawlRule = CrawlRule()) -> DataFrame:
-    """The snapshot rows of every crawl. Bodies are shuffled once, by response, and only winners are decoded."""
+    """The history rows of every crawl. Bodies are shuffled once, by response, and only winners are decoded."""
     winners = page_verdicts(responses, rule).where("reached").select("fetch_id")
-    bodies = without_copies(responses.where(F.col("http_status") < 400).select("fetch_id", *PAGE, "body"), "fetch_id")
-    return decode_pages(bodies.join(winners, "fetch_id", "left_semi"), PAGE)
+    kept = ["fetch_id", "fetched_at", *PAGE]
+    bodies = without_copies(responses.where(F.col("http_status") < 400).select(*kept, "body"), "fetch_id")
+    entries = decode_pages(bodies.join(winners, "fetch_id", "left_semi"), kept)
+    return entries.withColumns(receipt_columns(F.col("position"))).select(*STATS_HISTORY.names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.feeds.catalog import daily_stats
 from shelfline.operators.frames import latest_day
 from shelfline.sources.scratch import materialize
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import Tables, read_table
 
 HORIZON_DAYS = 7
 _MIN_OBSERVATIONS = 14
@@ -48,7 +48,7 @@ def forecast_players(stats: DataFrame, first_day: dt.date | None, horizon_days:
     )
 
 
-def player_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_count_forecast(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Forecast each app's concurrent players for the last stored week, beside what was then measured."""
     stats = read_table(spark, data_dir, "app_stats")
     last_day = latest_day(stats)

@@ -1,47 +1,44 @@
-"""Turning landed details responses into numbered batches, in sittings that may stop and go on later.
+"""Working details runs off in numbered batches, in sittings that may stop and go on later.
 
-A batch is a number on its rows rather than a file of its own, which would mean a file per 100 records.
-Each sitting writes to folders that carry its number and logs its checkpoints last. One that dies
-before that leaves nothing that is read, and the next one writes over it::
+A batch is a number on its rows in the details history rather than a file of its own, which would mean a
+file per 100 records. A sitting commits its records, saves the remaining lists under its own number and
+logs its checkpoints last. If it dies before that, the next one finds the records and adds none again::
 
-    ingest/batches/snapshot_date=<Monday>/sitting=<n>/
-    ingest/remaining_apps/<n>/
-    ingest/checkpoints/
+    <job>/remaining_apps/<sitting>/
+    <job>/checkpoints/
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, weekly_answers
-from shelfline.operators.frames import empty_frame, stack
+from shelfline.feeds.detail_responses import REQUEST, RUN, as_history_rows, last_answers, weekly_answers
+from shelfline.operators.frames import distinct_days, empty_frame, stack
 from shelfline.operators.joins import lookup, without
 from shelfline.operators.latest import latest_per_key
 from shelfline.operators.ordering import batch_of, number_rows
-from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, INT, LOCAL_TIME, TEXT, struct_of
+from shelfline.plans.histories import add_records, is_decoded
+from shelfline.schemas import BIGINT, DATE, DETAIL_COLUMNS, INT, LOCAL_TIME, TEXT, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.scratch import materialize_counted
+from shelfline.sources.scratch import materialize, release
 from shelfline.sources.tables import read_table
 from shelfline.sources.versioned import VersionedTable
 
-_ENTRY = [*RUN, "appid"]
 _RUN = struct_of(collector_id=BIGINT, snapshot_date=DATE)
-QUEUE = struct_of(_RUN, appid=BIGINT, batch_num=INT)
-BATCH_ROW = struct_of(QUEUE, DETAIL_FIELDS)
-CHECKPOINT = struct_of(
-    _RUN, sitting=INT, logged_at=LOCAL_TIME, list_path=TEXT, remaining=BIGINT, next_batch=INT, total_batches=INT
-)
+QUEUE = struct_of(_RUN, appid=BIGINT, batch_num=INT, list_pos=BIGINT)
+CHECKPOINT = struct_of(_RUN, sitting=INT, logged_at=LOCAL_TIME, list_path=TEXT, remaining=BIGINT, next_batch=INT)
 
 
-class BatchIngest:
-    """The batches, remaining lists and checkpoint log of a lake. A run is a collector's week."""
+class Sittings:
+    """The remaining lists and the checkpoint log that a job keeps in the lake's folder ``name``."""
 
-    def __init__(self, lake: Lake, batch_size: int = BATCH_SIZE):
-        self.spark, self.root, self.batch_size = lake.spark, lake.path("ingest"), batch_size
+    def __init__(self, lake: Lake, name: str, batch_size: int = BATCH_SIZE):
+        self.spark, self.root, self.batch_size = lake.spark, lake.path(name), batch_size
+        self.history = lake.details_history()
         self._log = VersionedTable(lake.spark, f"{self.root}/checkpoints", CHECKPOINT)
 
     def checkpoints(self) -> DataFrame:
-        """The newest checkpoint of every run that was started."""
+        """The newest checkpoint of every run that was started. A run is finished once none of it is ``remaining``."""
         return latest_per_key(self._log.read(), RUN, ["sitting"])
 
     def remaining(self) -> DataFrame:
@@ -51,11 +48,40 @@ class BatchIngest:
         return self.spark.read.schema(QUEUE).parquet(self._remaining_path(self._log.version))
 
     def batches(self) -> DataFrame:
-        """The records of all logged sittings."""
-        if not self._log.version:
-            return empty_frame(self.spark, BATCH_ROW)
-        stored = self.spark.read.schema(struct_of(BATCH_ROW, sitting=INT)).parquet(f"{self.root}/batches")
-        return stored.where(F.col("sitting") <= self._log.version).select(*BATCH_ROW.names)
+        """The decoded records that belong to a batch."""
+        records = self.history.read().where(is_decoded() & F.isnotnull("batch_num"))
+        return records.select(*REQUEST, "batch_num", *DETAIL_COLUMNS)
+
+    def _sit(self, queue: DataFrame, responses: DataFrame) -> None:
+        """Add the records of the entries that are ``due``, save each that ``waits``, and log where each run goes on."""
+        queue, sitting = materialize(queue), self._log.version + 1
+        if weeks := distinct_days(queue):
+            added = self.history.read_days(weeks).where(is_decoded())
+            due = without(queue.where("due"), added, [*REQUEST, "batch_num"])
+            answers = last_answers(responses).where(F.col("snapshot_date").isin(weeks))
+            add_records(self.history, as_history_rows(lookup(due, answers, REQUEST)), weeks)
+            queue.where("waits").select(*QUEUE.names).write.mode("overwrite").parquet(self._remaining_path(sitting))
+
+            first_open = F.min(F.when(F.col("waits"), F.col("batch_num")))
+            checkpoints = queue.groupBy(*RUN).agg(
+                F.lit(sitting).alias("sitting"),
+                F.localtimestamp().alias("logged_at"),
+                F.lit(self._remaining_path(sitting)).alias("list_path"),
+                F.count_if("waits").alias("remaining"),
+                F.coalesce(first_open, F.max("batch_num") + 1).alias("next_batch"),
+            )
+            self._log.append(checkpoints)
+        release(queue)
+
+    def _remaining_path(self, sitting: int) -> str:
+        return f"{self.root}/remaining_apps/{sitting}"
+
+
+class BatchIngest(Sittings):
+    """Puts every answered request into a batch of its run, a collector's week, without any list."""
+
+    def __init__(self, lake: Lake, batch_size: int = BATCH_SIZE):
+        super().__init__(lake, "ingest", batch_size)
 
     def run(self, responses: DataFrame, max_batches: int | None = None) -> None:
         """Start new runs and go on with stopped ones, for up to ``max_batches`` batches of each.
@@ -63,39 +89,19 @@ class BatchIngest:
         Apps that are first answered after their run has started join it in further batches.
         """
         is_due = F.lit(True) if max_batches is None else F.col("batch_num") < F.col("next_batch") + max_batches
-        queue, queued = materialize_counted(self._queue(responses).withColumn("due", is_due))
-        if not queued:
-            return
-        sitting = self._log.version + 1
-
-        due = queue.where("due").join(last_answers(responses), _ENTRY)
-        records = as_text_records(due, *QUEUE.names, F.lit(sitting).alias("sitting"))
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("snapshot_date", "sitting").parquet(f"{self.root}/batches")
-        queue.where("not due").select(*QUEUE.names).write.mode("overwrite").parquet(self._remaining_path(sitting))
-
-        checkpoints = queue.groupBy(*RUN).agg(
-            F.lit(sitting).alias("sitting"),
-            F.localtimestamp().alias("logged_at"),
-            F.lit(self._remaining_path(sitting)).alias("list_path"),
-            F.count_if(~F.col("due")).alias("remaining"),
-            F.coalesce(F.min(F.when(~F.col("due"), F.col("batch_num"))), F.max("batch_num") + 1).alias("next_batch"),
-            F.max("batch_num").alias("total_batches"),
-        )
-        self._log.append(checkpoints)
+        self._sit(self._queue(responses).withColumns({"due": is_due, "waits": ~is_due}), responses)
 
     def _queue(self, responses: DataFrame) -> DataFrame:
         """The open entries of all runs, each with its batch and the batch its run goes on with."""
         remaining = self.remaining()
-        known = stack([remaining, self.batches().select(*QUEUE.names)])
-        new = without(weekly_answers(responses).select(*_ENTRY).distinct(), known, _ENTRY)
-        entries = stack([remaining, number_rows(new, RUN, ["appid"], "position")])
-        placed = lookup(entries, self.checkpoints(), RUN, "left").fillna({"next_batch": 1, "total_batches": 0})
-        further_batch = (F.col("total_batches") + batch_of("position", self.batch_size)).cast("int")
-        return placed.select(*_ENTRY, F.coalesce("batch_num", further_batch).alias("batch_num"), "next_batch")
-
-    def _remaining_path(self, sitting: int) -> str:
-        return f"{self.root}/remaining_apps/{sitting}"
+        known = stack([remaining.withColumn("open", F.col("batch_num")), self.batches().select(*REQUEST, "batch_num")])
+        runs = known.groupBy(*RUN).agg(F.min("open").alias("first_open"), F.max("batch_num").alias("last_batch"))
+        new = without(weekly_answers(responses).select(*REQUEST).distinct(), known, REQUEST)
+        placed = lookup(stack([remaining, number_rows(new, RUN, ["appid"], "list_pos")]), runs, RUN, "left")
+        last_batch = F.zeroifnull("last_batch")
+        further_batch = (last_batch + batch_of("list_pos", self.batch_size)).cast("int")
+        next_batch = F.coalesce("first_open", last_batch + 1).alias("next_batch")
+        return placed.withColumn("batch_num", F.coalesce("batch_num", further_batch)).select(*QUEUE.names, next_batch)
 
 
 def details_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,56 +7,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.app_lists import BATCH_SIZE
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers, with_identity
+from shelfline.feeds.detail_responses import RUN, as_history_rows, last_answers, with_identity
 from shelfline.functions.dates import dated_name, day_of, monday_of, week_start
 from shelfline.operators.frames import latest_day
 from shelfline.operators.joins import lookup
 from shelfline.operators.ordering import batch_of
 from shelfline.plans.app_lists import read_day_lists
 from shelfline.plans.details_job import WEEK, load_details_tables
+from shelfline.plans.histories import add_records
 from shelfline.plans.stats_job import run_stats_job
-from shelfline.schemas import BIGINT, DETAIL_FIELDS, TEXT, struct_of
+from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.snapshots import read_snapshots, write_snapshots
+from shelfline.sources.loads import split_into_loads
+from shelfline.sources.scratch import materialize, release
 from shelfline.sources.tables import read_table
 from shelfline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Stored beside each record of a list-driven snapshot: the entry it answers, and how.
+# Kept for each answered entry of a list: how it was answered.
 _RECEIPT = struct_of(
-    collector_id=BIGINT, list_pos=BIGINT, outcome=TEXT, identity=struct_of(store_appid=BIGINT, name=TEXT)
+    collector_id=BIGINT,
+    snapshot_date=DATE,
+    list_pos=BIGINT,
+    outcome=TEXT,
+    identity=struct_of(store_appid=BIGINT, name=TEXT),
 )
+_RECEIPTS_TABLE = "list_receipts"
 
 
 def _batch_num() -> Column:
     return batch_of("list_pos", BATCH_SIZE).cast("int").alias("batch_num")
 
 
+def _responses_from(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
+    day = day_of("fetched_at")
+    return read_table(spark, data_dir, "detail_payloads").where((day >= run_date) & (day < monday_of(run_date) + WEEK))
+
+
 def run_listed_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date) -> None:
-    """Store a record for every answered entry of the day's lists and load the week's five tables.
+    """Give every answered entry of the day's lists a record in the details history, and load the week's five tables.
 
     Answers count from ``run_date`` to the end of its week. Raises ``MissingAppList`` if the stats job
     has not written that day's lists.
     """
-    entries = read_day_lists(lake, run_date)
-    week = monday_of(run_date)
-    responses = read_table(lake.spark, data_dir, "detail_payloads")
-    answers = last_answers(responses.where((day_of("fetched_at") >= run_date) & (day_of("fetched_at") < week + WEEK)))
-    answered = lookup(entries.where(F.isnotnull("appid")), answers.drop("name"), ["collector_id", "appid"])
-    records = as_text_records(with_identity(answered), *RUN, _batch_num(), "list_pos", "outcome", "identity")
-    write_snapshots(records, lake.listed_details)
-    load_details_tables(read_snapshots(lake.spark, lake.listed_details, DETAIL_FIELDS, until=week), warehouse, week)
+    entries = read_day_lists(lake, run_date).where(F.isnotnull("appid")).withColumn("batch_num", _batch_num())
+    week, history = monday_of(run_date), lake.details_history()
+    answers = last_answers(_responses_from(lake.spark, data_dir, run_date))
+    answered = with_identity(lookup(entries, answers.drop("name"), ["collector_id", "appid"]))
+    records = materialize(as_history_rows(answered, "list_pos", "outcome", "identity"))
+    add_records(history, records, [week])
+    lake.dated(_RECEIPTS_TABLE, _RECEIPT).replace_days(records.select(*_RECEIPT.names), [week])
+    release(records)
+    load_details_tables(history, warehouse, week, until=week)
 
 
 def run_both_feeds(
     stats_dir: str, details_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date, redo: bool = False
 ) -> None:
-    """Run both feeds in order. A feed that is complete for its day or week is skipped, unless ``redo`` is set."""
-    week = monday_of(run_date)
+    """Run both feeds in order. Unless ``redo`` is set, a feed is skipped if nothing has landed for it since it ran."""
+
+    def step_name(feed: str, responses: DataFrame) -> str:
+        loads = split_into_loads(responses, F.lit(run_date), "fetch_id")
+        return "_".join([dated_name(feed, run_date), *(load.extent for load in loads)])
+
+    pages = read_table(lake.spark, stats_dir, "stats_pages").where(F.col("snapshot_date") == run_date)
+    stats_step = step_name("stats", pages)
+    # New pages may change the lists, so they call for the details again too.
+    details_step = f"{step_name('details', _responses_from(lake.spark, details_dir, run_date))}_after_{stats_step}"
     steps = {
-        dated_name("stats", run_date): lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]),
-        dated_name("details", week): lambda: run_listed_details_job(details_dir, lake, warehouse, run_date),
+        stats_step: lambda: run_stats_job(stats_dir, lake, warehouse, [run_date]),
+        details_step: lambda: run_listed_details_job(details_dir, lake, warehouse, run_date),
     }
     for step, run in steps.items():
         if lake.is_done(step) and not redo:
@@ -69,7 +90,7 @@ def run_both_feeds(
 def entry_outcomes(lists: DataFrame, lake: Lake) -> DataFrame:
     """For every entry of lists that drove a run, its batch and whether it got a record, a stub or no answer."""
     entries = lists.withColumns({"snapshot_date": week_start("list_date"), "list_name": F.col("name")})
-    receipts = read_snapshots(lake.spark, lake.listed_details, _RECEIPT)
+    receipts = lake.dated(_RECEIPTS_TABLE, _RECEIPT).read()
     outcome = F.when(F.isnull("outcome"), "unanswered").when(F.col("outcome") == "detail", "detail").otherwise("stub")
     return entries.join(receipts, [*RUN, "list_pos"], "left").select(
         "collector_id", _batch_num(), "appid", "list_name", outcome.alias("outcome"), "identity.*"

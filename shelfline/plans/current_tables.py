@@ -2,7 +2,8 @@
 
 A merge keeps the greatest row under a total order and the extreme of a date, so neither replaying a
 load nor changing the order of loads can change the outcome. Each commit notes the extent of its load,
-so a restart skips what was merged but takes up a load that has since grown by late rows.
+so a restart skips what was merged but takes up a load that has since grown by late rows. A load
+reads and rewrites only the hash buckets of its apps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,10 @@ from shelfline.functions.dates import week_start
 from shelfline.operators.latest import fold_latest
 from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, FLAG, STATS_FIELDS, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.loads import Load, in_any, split_into_loads
-from shelfline.sources.scratch import materialize
+from shelfline.sources.loads import extents, late_rows, new_or_grown, split_into_loads
+from shelfline.sources.scratch import materialize, release
 from shelfline.sources.tables import read_table
-from shelfline.sources.versioned import VersionedTable
+from shelfline.sources.versioned import Part
 
 CURRENT_STATS = struct_of(STATS_FIELDS, record_id=BIGINT, snapshot_date=DATE, first_seen=DATE)
 CURRENT_DETAILS = struct_of(
@@ -24,10 +25,6 @@ CURRENT_DETAILS = struct_of(
 )
 
 
-def _unmerged(loads: list[Load], table: VersionedTable) -> list[Load]:
-    return [load for load in loads if table.progress.get(load.name) != load.extent]
-
-
 def _fold_stats(rows: DataFrame, *further_keys: str) -> DataFrame:
     return fold_latest(rows, ["appid", *further_keys], RECENCY, first_seen=F.min("first_seen"))
 
@@ -38,14 +35,18 @@ def upsert_stats(stats: DataFrame, lake: Lake) -> DataFrame:
     A newer row replaces an app's stored one whole. All due loads are first cut down to one row per app
     in a single scan, so catching up on many weeks doesn't read the history once for each.
     """
-    table, week = lake.versioned("current_stats", CURRENT_STATS), week_start("written_at")
-    loads = _unmerged(split_into_loads(stats, week, "record_id"), table)
+    table, week = lake.bucketed("current_stats", CURRENT_STATS, "appid"), week_start("written_at")
+    loads = new_or_grown(split_into_loads(stats, week, "record_id"), table.progress)
     if loads:
-        due = stats.where(in_any(loads) & F.isnotnull("appid")).withColumn("first_seen", F.col("snapshot_date"))
-        weekly = materialize(_fold_stats(due.select(*CURRENT_STATS.names, week.alias("week")), "week"), "week")
+        due = late_rows(stats, loads, table.progress, "record_id").where(F.isnotnull("appid"))
+        due = due.withColumn("first_seen", F.col("snapshot_date")).select(*CURRENT_STATS.names, week.alias("week"))
+        weekly = materialize(_fold_stats(due, "week"), "week")
+        touched = dict(weekly.groupBy("week").agg(F.collect_set(table.part())).collect())
         for load in loads:
+            parts = set(map(Part.named, touched.get(load.day, [])))
             arrived = weekly.where(F.col("week") == load.day).drop("week")
-            table.overwrite(_fold_stats(table.read().unionByName(arrived)), {load.name: load.extent})
+            table.replace_parts(_fold_stats(table.read_parts(parts).unionByName(arrived)), parts, extents([load]))
+        release(weekly)
     return table.read()
 
 
@@ -58,9 +59,11 @@ def merge_details(current: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def upsert_details(details: DataFrame, lake: Lake) -> DataFrame:
     """Merge details rows into the table ``current_details``, a snapshot at a time, and return it."""
-    table = lake.versioned("current_details", CURRENT_DETAILS)
-    for load in _unmerged(split_into_loads(details, F.col("snapshot_date"), "record_id"), table):
-        table.overwrite(merge_details(table.read(), details.where(load.condition)), {load.name: load.extent})
+    table = lake.bucketed("current_details", CURRENT_DETAILS, "appid")
+    for load in new_or_grown(split_into_loads(details, F.col("snapshot_date"), "record_id"), table.progress):
+        arrived = late_rows(details, [load], table.progress, "record_id")
+        parts = table.parts_of(with_appid(arrived))
+        table.replace_parts(merge_details(table.read_parts(parts), arrived), parts, extents([load]))
     return table.read()
 
 

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds.children import DETAILS_TABLES, DetailsTable
-from shelfline.feeds.detail_responses import RUN, as_text_records, last_answers
-from shelfline.functions.dates import dated_name, day_of, monday_of, week_start
+from shelfline.functions.dates import dated_name, day_of, monday_of
 from shelfline.operators.concurrency import for_each
-from shelfline.operators.frames import distinct_days, empty_frame, latest_day, small_frame, stack
-from shelfline.schemas import BIGINT, DATE, DETAIL_FIELDS, INT, TEXT, struct_of
+from shelfline.operators.frames import distinct_days, empty_frame, small_frame, stack
+from shelfline.plans.histories import import_details, take_in_answers
+from shelfline.schemas import BIGINT, DATE, INT, TEXT, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.loads import in_any, split_into_loads
-from shelfline.sources.scratch import materialize
-from shelfline.sources.snapshots import read_snapshots, report_rows, write_snapshots
+from shelfline.sources.scratch import materialize, release
+from shelfline.sources.snapshots import report_rows
 from shelfline.sources.tables import read_table, read_tables
+from shelfline.sources.versioned import DatedTable
 from shelfline.sources.warehouse import Warehouse
 
 WEEK = dt.timedelta(days=7)
+# The columns by which every row of the five tables names the batch that it came from.
+BATCH = struct_of(collector_id=BIGINT, snapshot_date=DATE, batch_num=INT)
 _WEEKS_AT_ONCE = 3
 
 
@@ -32,35 +34,20 @@ def _load(spark: SparkSession, warehouse: Warehouse, frames: Mapping[DetailsTabl
     for_each(spark, frames, lambda table: warehouse.overwrite(details_table_name(table, week), frames[table]))
 
 
-def load_details_tables(records: DataFrame, warehouse: Warehouse, week: dt.date) -> int:
-    """Overwrite a week's raw table and its four children from stored ``records``; return their number.
+def load_details_tables(history: DatedTable, warehouse: Warehouse, week: dt.date, until: dt.date | None = None) -> int:
+    """Overwrite a week's raw table and its four children from the history up to ``until``; return the row count.
 
     All five are always written, so a restart after a stop between two loads completes the set. Nothing
     is cached: each child reads only its own few columns of the Parquet files.
     """
-    rows = report_rows(records, "the details snapshots")
-    _load(records.sparkSession, warehouse, {table: table.derive(records) for table in DETAILS_TABLES}, week)
+    records = history.read_days(day for day in history.days() if day <= (until or dt.date.max))
+    rows = report_rows(records, "the details history")
+    _load(history.spark, warehouse, {table: table.derive(records, BATCH.names) for table in DETAILS_TABLES}, week)
     return rows
 
 
-def store_new_records(responses: DataFrame, lake: Lake) -> list[dt.date]:
-    """Decode the responses of each week into its snapshot folder, and return the weeks' Mondays.
-
-    A week is passed over if it has got no response since it was last decoded.
-    """
-    loads = split_into_loads(responses, week_start("fetched_at"), "fetch_id")
-    steps = {f"{dated_name('decoded', load.day)}_{load.extent}": load for load in loads}
-    pending = {step: load for step, load in steps.items() if not lake.is_done(step)}
-    if pending:
-        answers = last_answers(responses.where(in_any(list(pending.values()))))
-        write_snapshots(as_text_records(answers, *RUN), lake.details)
-        for step in pending:
-            lake.mark_done(step)
-    return [load.day for load in loads]
-
-
 def run_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_date: dt.date | None = None) -> dt.date | None:
-    """Decode landed responses into their weeks' snapshots, then load five tables from all snapshots.
+    """Take landed snapshots and responses into the details history, then load five tables from all of it.
 
     With a ``run_date``, anything after its week is left out. Without one, the run is for the week of
     the latest response, or else of the latest stored snapshot. Returns that Monday, or None if there is
@@ -71,12 +58,13 @@ def run_details_job(data_dir: str, lake: Lake, warehouse: Warehouse, run_date: d
     if week:
         responses = responses.where(day_of("fetched_at") < week + WEEK)
         archive = archive.where(F.col("snapshot_date") <= week)
-    answered_weeks = store_new_records(responses, lake)
-    week = week or max(answered_weeks, default=None) or latest_day(archive, week_start("snapshot_date"))
-    if week:
-        decoded = read_snapshots(lake.spark, lake.details, DETAIL_FIELDS, until=week)
-        load_details_tables(archive.select(*decoded.columns).union(decoded), warehouse, week)
-    return week
+    history = lake.details_history()
+    import_details(archive, history)
+    weeks = take_in_answers(responses, history) or map(monday_of, history.days())
+    loaded_week = week or max(weeks, default=None)
+    if loaded_week:
+        load_details_tables(history, warehouse, loaded_week, until=week)
+    return loaded_week
 
 
 def backfill_details(
@@ -93,7 +81,7 @@ def backfill_details(
 
     def derive_once(table: DetailsTable) -> DataFrame:
         # Every week's tables contain all earlier weeks, so the nested text is parsed once for all of them.
-        frame = table.derive(details.where(F.col("snapshot_date") <= pending[-1]))
+        frame = table.derive(details.where(F.col("snapshot_date") <= pending[-1]), BATCH.names)
         return materialize(frame) if table.value_column and len(pending) > 1 else frame
 
     frames = dict(zip(DETAILS_TABLES, for_each(lake.spark, DETAILS_TABLES, derive_once)))
@@ -104,6 +92,7 @@ def backfill_details(
         lake.mark_done(dated_name("backfill", week))
 
     for_each(lake.spark, pending, load_week, at_once=_WEEKS_AT_ONCE)
+    release(*frames.values())
     return weeks
 
 

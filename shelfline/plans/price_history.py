@@ -1,6 +1,7 @@
 """A price history with one row per version of an app's price, extended as new days arrive."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,12 @@ from shelfline.functions.text import whole_number
 from shelfline.operators.frames import latest_day
 from shelfline.schemas import BIGINT, DATE, INT, struct_of
 from shelfline.sources.lake import Lake
+from shelfline.sources.loads import extents, late_rows, new_or_grown, split_into_loads
+from shelfline.sources.scratch import materialize
 from shelfline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _TERMS = ["price", "initialprice", "discount"]
 PRICE_HISTORY = struct_of(
     appid=BIGINT, version_no=INT, valid_from=DATE, valid_to=DATE, **dict.fromkeys(_TERMS, BIGINT), observed_days=BIGINT
@@ -41,17 +46,28 @@ def extend_versions(versions: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def update_price_history(stats: DataFrame, lake: Lake, until: dt.date | None = None) -> DataFrame:
-    """Merge the days after those in the table ``price_history``, up to ``until`` or the latest, and return it.
+    """Merge what is new, up to the day ``until``, into the table ``price_history``, and return it.
 
-    A merged day is final; ``until`` holds back days for which late rows are still expected.
+    Days after the last merged one extend the stored versions. Apps that have got late rows for earlier days
+    are built anew from all their rows, so the order of arrival doesn't matter. That waits, with a warning,
+    as long as ``stats`` lacks days that were merged, for their versions would be lost.
     """
-    table = lake.versioned("price_history", PRICE_HISTORY)
-    merged = table.progress.get("last_day")
-    fresh = stats.where(F.col("snapshot_date") > F.lit(merged).cast("date")) if merged else stats
-    last_day = latest_day(fresh.where(F.col("snapshot_date") <= until) if until else fresh)
-    if last_day:
-        due = fresh.where(F.col("snapshot_date") <= last_day)
-        table.overwrite(extend_versions(table.read(), due), {"last_day": last_day.isoformat()})
+    table, day = lake.versioned("price_history", PRICE_HISTORY), F.col("snapshot_date")
+    merged = dt.date.fromisoformat(table.progress.get("last_day", dt.date.min.isoformat()))
+    known = stats.where(day <= max(until, merged)) if until else stats
+    present = split_into_loads(known, day, "record_id")
+    loads = new_or_grown(present, table.progress)
+    if loads and loads[0].day <= merged and table.progress.keys() - {"last_day", *extents(present)}:
+        log.warning("late rows are left out of the price history, because the stats lack days that it covers")
+        loads = [load for load in loads if load.day > merged]
+    if loads:
+        versions, due = table.read(), known.where(day > merged) if table.version else known
+        if grown := [load for load in loads if load.day <= merged]:
+            apps = materialize(late_rows(known, grown, table.progress, "record_id").select("appid").distinct())
+            versions = versions.join(apps, "appid", "left_anti")
+            due = due.unionByName(known.where(day <= merged).join(apps, "appid", "left_semi"))
+        last_day = max(loads[-1].day, merged).isoformat()
+        table.overwrite(extend_versions(versions, due), {"last_day": last_day, **extents(loads)})
     return table.read()
 
 

@@ -6,18 +6,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.feeds.stats_pages import CRAWL, CrawlRule, decode_crawls
+from shelfline.feeds.stats_pages import CRAWL, CrawlRule
 from shelfline.functions.dates import dated_name, dated_name_column
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.frames import distinct_days, empty_frame, stack
-from shelfline.operators.joins import without
 from shelfline.plans.app_lists import write_lists
+from shelfline.plans.histories import import_stats, is_decoded, reload_landed_crawls, take_in_crawls
 from shelfline.schemas import BIGINT, DATE, STATS_FIELDS, struct_of
 from shelfline.sources.lake import Lake
-from shelfline.sources.scratch import materialize
 from shelfline.sources.snapshots import report_rows
 from shelfline.sources.tables import read_table, read_tables
-from shelfline.sources.versioned import DatedTable
 from shelfline.sources.warehouse import Warehouse
 
 STATS_TABLE_PREFIX = "stats_all"
@@ -33,13 +31,13 @@ def run_stats_job(
 ) -> dict[dt.date, int]:
     """Decode the landed pages of ``run_dates``, by default all, and return each day's row count.
 
-    Every day gets a snapshot folder, its app lists and a dated warehouse table. Running a day again
-    replaces these three and nothing else.
+    A crawl that yields rows replaces its collector's snapshot of the day; all other snapshots stay. Each
+    day's app lists and dated warehouse table are then made anew from the history.
     """
     responses = read_table(lake.spark, data_dir, "stats_pages")
     days = distinct_days(responses) if run_dates is None else sorted(set(run_dates))
     history = lake.stats_history()
-    history.replace_days(decode_crawls(responses.where(F.col("snapshot_date").isin(days)), rule), days)
+    reload_landed_crawls(responses, history, days, rule)
     write_lists(history.read_days(days), lake, days)
 
     def publish(day: dt.date) -> int:
@@ -51,34 +49,6 @@ def run_stats_job(
     return dict(zip(days, for_each(lake.spark, days, publish)))
 
 
-def import_history(stats: DataFrame, history: DatedTable) -> None:
-    """Store landed stats rows as the history's snapshots of their days.
-
-    The rows may lie in any order, so they are gathered by day first; Spark splits the days that are large.
-    """
-    history.replace_days(stats.hint("rebalance", "snapshot_date"), distinct_days(stats))
-
-
-def reload_crawls(history: DatedTable, decoded: DataFrame) -> None:
-    """Let each crawl in ``decoded`` replace its collector's snapshot of that day, or add it.
-
-    Only the crawled days are rewritten, with the other collectors' rows carried over, and they are
-    switched in one commit. ``decoded`` is read twice, so it should be a stored frame.
-    """
-    crawls = materialize(decoded.select(*CRAWL).distinct())
-    days = distinct_days(crawls)
-    others = without(history.read_days(days), crawls, CRAWL)
-    history.replace_days(stack([others, decoded]), days)
-
-
-def reload_landed_crawls(responses: DataFrame, history: DatedTable, days: Iterable[dt.date] | None = None) -> DataFrame:
-    """Decode the landed crawls of ``days``, by default all, into the history, and return the decoded rows."""
-    due = responses if days is None else responses.where(F.col("snapshot_date").isin(list(days)))
-    decoded = materialize(decode_crawls(due))
-    reload_crawls(history, decoded)
-    return decoded
-
-
 def stats_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stats job for every landed day and return the rows of the tables it loaded."""
     lake = Lake.scratch(spark)
@@ -93,15 +63,17 @@ def stats_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stats history, load the landed crawls into it twice, and describe every snapshot."""
     stats, responses = read_tables(spark, data_dir, "app_stats", "stats_pages")
     history = Lake.scratch(spark).stats_history()
-    import_history(stats, history)
-    decoded = reload_landed_crawls(responses, history)
-    reload_crawls(history, decoded)
+    import_stats(stats, history)
+    for _ in range(2):
+        take_in_crawls(responses, history)
 
     snapshots = history.read().groupBy(*CRAWL).agg(
-        F.count("*").alias("row_count"), F.count_distinct("appid").alias("app_count"), F.sum("ccu").alias("ccu_sum")
+        F.count("*").alias("row_count"),
+        F.count_distinct("appid").alias("app_count"),
+        F.sum("ccu").alias("ccu_sum"),
+        F.bool_or(is_decoded()).alias("was_crawled"),
     )
     stored = stats.select(*CRAWL, F.lit(True).alias("was_stored")).distinct()
-    crawled = decoded.select(*CRAWL, F.lit(True).alias("was_crawled")).distinct()
-    origin = F.when(F.isnull("was_crawled"), "stored").when(F.col("was_stored"), "replaced").otherwise("added")
-    described = snapshots.join(stored, CRAWL, "left").join(crawled, CRAWL, "left")
+    origin = F.when(~F.col("was_crawled"), "stored").when(F.col("was_stored"), "replaced").otherwise("added")
+    described = snapshots.join(stored, CRAWL, "left")
     return described.select(*CRAWL, origin.alias("origin"), "row_count", "app_count", "ccu_sum")

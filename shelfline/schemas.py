@@ -84,6 +84,10 @@ APP_DETAILS = struct_of(
 )
 RESUME_LOG = struct_of(collector_id=BIGINT, snapshot_date=DATE, line_no=INT, line_text=TEXT)
 
+# The lake's histories. A decoded row names its response and, for details, the app asked for; a stored row has nulls.
+STATS_HISTORY = struct_of(APP_STATS, fetch_id=BIGINT)
+DETAILS_HISTORY = struct_of(APP_DETAILS, fetch_id=BIGINT, appid=BIGINT)
+
 LANDED_TABLES = {
     "stats_pages": STATS_PAGES,
     "app_stats": APP_STATS,

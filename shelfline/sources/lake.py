@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfline.schemas import APP_STATS, NUMBERED_LISTS
+from shelfline.schemas import DETAILS_HISTORY, NUMBERED_LISTS, STATS_HISTORY
 from shelfline.sources import files
 from shelfline.sources.scratch import scratch_folder
-from shelfline.sources.versioned import DatedTable, VersionedTable
+from shelfline.sources.versioned import BucketedTable, DatedTable, VersionedTable
 from shelfline.sources.warehouse import ParquetWarehouse, checked_name
 
 
@@ -50,24 +50,22 @@ class Lake:
         """A versioned table in which single days are read and replaced."""
         return DatedTable(self.spark, self.path(name), schema, day_column)
 
+    def bucketed(self, name: str, schema: T.StructType, *keys: str) -> BucketedTable:
+        """A versioned table in which single hash buckets of ``keys`` are read and replaced."""
+        return BucketedTable(self.spark, self.path(name), schema, keys)
+
     def stats_history(self) -> DatedTable:
-        """The daily stats snapshots. Rows decoded from pages have no ``record_id`` and ``written_at``."""
-        return self.dated("stats", APP_STATS)
+        """The daily stats snapshots, both those that were landed and those decoded from pages."""
+        return self.dated("stats", STATS_HISTORY)
+
+    def details_history(self) -> DatedTable:
+        """The weekly details snapshots, with the records that were landed and those that any job decoded."""
+        return self.dated("details", DETAILS_HISTORY)
 
     def app_lists(self) -> DatedTable:
         """The daily app lists, through which the stats feed drives the details feed."""
         return self.dated("app_lists", NUMBERED_LISTS, "list_date")
 
-    @property
-    def details(self) -> str:
-        """The folder of the weekly details snapshots."""
-        return self.path("details")
-
-    @property
-    def listed_details(self) -> str:
-        """The folder of the weekly details snapshots that have a record per entry of the app lists."""
-        return self.path("listed_details")
-
     def warehouse(self) -> ParquetWarehouse:
         """The warehouse that jobs load when they are given no database."""
         return ParquetWarehouse(self.spark, self.path("warehouse"))

@@ -1,14 +1,14 @@
 """Cutting a landed table into dated loads, so that a job can pass over those it has already seen."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UP_TO = "_rows_to_"
+
 
 @dataclass(frozen=True, eq=False)
 class Load:
@@ -24,9 +24,15 @@ class Load:
         return self.day.isoformat()
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow for years of days."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def in_any(loads: Sequence[Load]) -> Column:
     """Whether a row belongs to one of the loads, of which there must be at least one."""
-    return reduce(or_, (load.condition for load in loads))
+    return _any_of([load.condition for load in loads])
 
 
 def split_into_loads(table: DataFrame, day: Column, receipt: str) -> list[Load]:
@@ -37,6 +43,33 @@ def split_into_loads(table: DataFrame, day: Column, receipt: str) -> list[Load]:
     """
     spans = table.groupBy(day).agg(F.count("*"), F.min(receipt), F.max(receipt)).collect()
     return [
-        Load(date, f"{rows}_rows_to_{last}", F.col(receipt).between(first, last) & (day == date))
+        Load(date, f"{rows}{_UP_TO}{last}", F.col(receipt).between(first, last) & (day == date))
         for date, rows, first, last in sorted(spans)
     ]
+
+
+def extents(loads: Sequence[Load], prefix: str = "") -> dict[str, str]:
+    """The notes that record these loads as taken in. A ``prefix`` keeps the loads of several tables apart."""
+    return {prefix + load.name: load.extent for load in loads}
+
+
+def new_or_grown(loads: Sequence[Load], notes: Mapping[str, object], prefix: str = "") -> list[Load]:
+    """The loads that ``notes`` don't record at their present extent."""
+    return [load for load in loads if notes.get(prefix + load.name) != load.extent]
+
+
+def late_rows(table: DataFrame, loads: Sequence[Load], notes: Mapping[str, str], receipt: str) -> DataFrame:
+    """The rows that have joined ``loads``, of which there must be one, since their extents were noted.
+
+    Those are the rows with higher receipt numbers. Where they don't account for the change, it is the whole load.
+    """
+    if not any(load.name in notes for load in loads):
+        return table.where(in_any(loads))
+    noted = [[*map(int, notes.get(load.name, f"0{_UP_TO}0").split(_UP_TO))] for load in loads]
+    earlier = [load.condition & (F.col(receipt) <= last) for load, (_, last) in zip(loads, noted)]
+    counts = table.where(in_any(loads)).agg(*map(F.count_if, earlier)).first()
+    late = [
+        load.condition & (F.col(receipt) > last) if count == rows else load.condition
+        for load, (rows, last), count in zip(loads, noted, counts)
+    ]
+    return table.where(_any_of(late))

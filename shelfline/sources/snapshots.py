@@ -1,4 +1,4 @@
-"""Plain Parquet tables with one folder per date, for data that a rerun can derive again."""
+"""Reading plain Parquet snapshots that lie in one folder per date, as collectors store them."""
 
 import datetime as dt
 import logging
@@ -17,11 +17,6 @@ log = logging.getLogger(__name__)
 _DATED_FOLDER = r"(?:\w+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
-def write_snapshots(frame: DataFrame, root: str) -> None:
-    """Replace the folders of the dates that occur in ``frame`` and leave all others alone."""
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(root)
-
-
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, until: dt.date | None = None) -> DataFrame:
     """Read the dated folders under ``root``, up to ``until``, as ``schema`` plus ``snapshot_date``.
 

@@ -10,9 +10,10 @@ from shelfline.functions.dates import monday_of
 from shelfline.plans.app_lists import MissingAppList, build_missing_lists
 from shelfline.plans.batch_ingest import BatchIngest, details_batch_ingest
 from shelfline.plans.both_feeds import entry_outcomes, run_both_feeds, run_listed_details_job
-from shelfline.plans.details_job import backfill_details, run_details_job
+from shelfline.plans.details_job import BATCH, backfill_details, run_details_job
+from shelfline.plans.histories import import_stats, reload_landed_crawls
 from shelfline.plans.resume import plan_resume, write_checkpoints
-from shelfline.plans.stats_job import import_history, reload_landed_crawls, run_stats_job
+from shelfline.plans.stats_job import run_stats_job
 from shelfline.schemas import DETAIL_COLUMNS
 from shelfline.sources import files
 from shelfline.sources.lake import Lake
@@ -74,15 +75,15 @@ def test_a_rerun_of_a_stats_day_replaces_that_day_only(lake, tmp_path):
 
 def test_a_reloaded_crawl_replaces_its_own_snapshot_and_a_stop_loses_none(lake):
     stored = [stats_row(1), stats_row(2, collector_id=2), stats_row(3, collector_id=3), stats_row(4, on=-1)]
-    import_history(frame("app_stats", stored), lake.stats_history())
+    import_stats(frame("app_stats", stored), lake.stats_history())
     other_day = lake.stats_history().read_days([day(-1)]).inputFiles()
     crawls = frame("stats_pages", [page_response(0, page_body(9)), page_response(0, "{}", collector_id=2)])
 
     with stopping_at(files, "publish"):
-        reload_landed_crawls(crawls, lake.stats_history())
+        reload_landed_crawls(crawls, lake.stats_history(), [MONDAY])
     assert values(lake.stats_history().read(), "appid") == [1, 2, 3, 4]
 
-    reload_landed_crawls(crawls, lake.stats_history())
+    reload_landed_crawls(crawls, lake.stats_history(), [MONDAY])
     assert values(lake.stats_history().read(), "appid") == [2, 3, 4, 9]
     assert lake.stats_history().read_days([day(-1)]).inputFiles() == other_day
 
@@ -106,14 +107,14 @@ def test_a_details_job_that_stopped_between_loads_ends_with_all_five_tables(lake
     data = land(tmp_path, app_details=[details_row(1, -1)], detail_payloads=[detail_response(2, body=body)])
     with pytest.raises(Stop):
         run_details_job(data, lake, WatchedWarehouse(lake, stop_at="details_price_2025_01_13"))
-    snapshot = data_files(lake.details)
+    snapshot = data_files(lake.path("details"))
 
     warehouse = WatchedWarehouse(lake)
     assert run_details_job(data, lake, warehouse) == MONDAY
     assert sorted(warehouse.loaded) == [f"details_{kind}_2025_01_13" for kind in DETAILS_KINDS]
     assert rows(loaded_table(lake, "details_price_2025_01_13"), "store_appid", "final") == [("1", None), ("2", 5)]
-    assert loaded_table(lake, "details_raw_2025_01_13").columns == ["snapshot_date", *DETAIL_COLUMNS]
-    assert data_files(lake.details) == snapshot
+    assert loaded_table(lake, "details_raw_2025_01_13").columns == [*BATCH.names, *DETAIL_COLUMNS]
+    assert data_files(lake.path("details")) == snapshot
 
 
 def test_a_details_job_takes_up_late_responses_but_nothing_after_its_week(lake, tmp_path):
@@ -153,8 +154,8 @@ def test_the_list_drives_the_details_feed_and_a_restart_skips_what_is_complete(l
         (1, 2, 101, "App 101", "stub", 101, "App 101"),
     ]
 
-    land(tmp_path / "details", detail_payloads=[detail_response(3)])
-    run_both_feeds(stats_dir, details_dir, lake, warehouse, MONDAY, redo=True)
+    land(tmp_path / "details", detail_payloads=[detail_response(3, on=2)])
+    run_both_feeds(stats_dir, details_dir, lake, warehouse, MONDAY)
     assert values(loaded_table(lake, "details_raw_2025_01_13"), "store_appid") == ["1", "101", "3"]
 
 
@@ -171,14 +172,20 @@ def test_an_ingest_goes_on_from_its_checkpoint_and_rewrites_no_batch(lake):
     assert values(ingest.remaining(), "appid") == [3, 4, 5]
     first_sitting = data_files(lake.root)
 
-    with stopping_at(VersionedTable, "append"):
+    with stopping_at(files, "publish"):
         BatchIngest(lake, batch_size=2).run(responses, max_batches=1)
     assert values(BatchIngest(lake).batches(), "appid") == [1, 2]
 
+    # This sitting stores its batch, but stops before it can log that.
+    with stopping_at(VersionedTable, "append"):
+        BatchIngest(lake, batch_size=2).run(responses, max_batches=1)
+    two_batches = set(lake.details_history().read().inputFiles())
+
     ingest = BatchIngest(lake, batch_size=2)
     ingest.run(responses)
     assert rows(ingest.batches(), "appid", "batch_num") == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3)]
     assert rows(ingest.checkpoints(), "remaining", "next_batch") == [(0, 4)]
+    assert two_batches < set(lake.details_history().read().inputFiles())
     finished = data_files(lake.root)
     assert first_sitting.items() <= finished.items()
 

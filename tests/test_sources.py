@@ -14,9 +14,10 @@ from shelfline.sources.increments import IncrementTable
 from shelfline.sources.lake import Lake
 from shelfline.sources.loads import split_into_loads
 from shelfline.sources.scratch import discarding_shuffles, materialize, release, scratch_folder
-from shelfline.sources.snapshots import read_snapshots, write_snapshots
+from shelfline.sources.snapshots import read_snapshots
+from shelfline.sources.tables import read_undeclared
 from shelfline.sources.warehouse import JdbcWarehouse, RowCountMismatch, embedded_warehouse
-from tests.compare import assert_same_rows, data_files, rows, values
+from tests.compare import assert_same_rows, rows, values
 from tests.landed import day, frame, stats_row
 
 NOTES = struct_of(id=BIGINT, text=TEXT)
@@ -76,12 +77,11 @@ def test_snapshot_files_are_matched_by_column_name_and_subfolders_are_left_out(s
     assert read_snapshots(spark, f"{tmp_path}/missing", NOTES).isEmpty()
 
 
-def test_writing_a_snapshot_again_replaces_only_its_date(spark, tmp_path):
-    write_snapshots(frame(DATED, [(1, day(0)), (2, day(7))]), str(tmp_path))
-    earlier = data_files(tmp_path / f"snapshot_date={day(0)}")
-    write_snapshots(frame(DATED, [(3, day(7))]), str(tmp_path))
-    assert values(read_snapshots(spark, str(tmp_path), struct_of(id=BIGINT)), "id") == [1, 3]
-    assert data_files(tmp_path / f"snapshot_date={day(0)}") == earlier
+def test_an_undeclared_table_has_the_columns_of_all_its_files(spark, tmp_path):
+    frame("id bigint, text string", [(1, "a"), (1, "a"), (2, None)]).write.parquet(f"{tmp_path}/notes.parquet")
+    frame("extra int, id bigint", [(9, 3)]).write.mode("append").parquet(f"{tmp_path}/notes.parquet")
+    found = rows(read_undeclared(spark, str(tmp_path), "notes"), "id", "text", "extra")
+    assert found == [(1, "a", None), (1, "a", None), (2, None, None), (3, None, 9)]
 
 
 def test_a_late_row_changes_the_extent_of_its_own_load_only():
@@ -123,10 +123,17 @@ def test_a_database_table_is_replaced_and_returns_values_unchanged(spark):
     assert_same_rows(warehouse.read("notes", NOTES), loaded)
 
 
-def test_a_database_load_with_the_wrong_row_count_fails(spark, monkeypatch):
-    monkeypatch.setattr(JdbcWarehouse, "row_count", lambda self, name: 2)
-    with pytest.raises(RowCountMismatch):
-        embedded_warehouse(spark).overwrite("doubled", frame(NOTES, [(1, "a")]))
+def test_a_failed_database_load_leaves_the_old_rows_and_no_staging_table(spark, monkeypatch):
+    warehouse = embedded_warehouse(spark)
+    warehouse.overwrite("kept", frame(NOTES, [(1, "old")]))
+    table_count = warehouse.row_count("sys.systables")
+    # The database has no NaN, so this load fails while it inserts.
+    with pytest.raises(Exception, match="outside the range"):
+        warehouse.overwrite("kept", frame("id double", [(1.0,), (float("nan"),)]))
+    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch):
+        patch.setattr(JdbcWarehouse, "row_count", lambda self, name: 2)
+        warehouse.overwrite("kept", frame(NOTES, [(2, "new")]))
+    assert rows(warehouse.read("kept", NOTES)) == [(1, "old")] and warehouse.row_count("sys.systables") == table_count
 
 
 def test_credentials_come_from_the_environment_and_are_not_shown(spark, monkeypatch):

@@ -30,7 +30,7 @@ def test_compaction_drops_only_copies_and_may_be_repeated(lake):
     history, records = fragmented_history(lake)
     assert rows(compact_history(history)) == [(day(0), 9, 3, 1, 15, 3, 1), (day(1), 3, 1, 1, None, 3, 1)]
     assert rows(compact_history(history, [day(1)])) == [(day(1), 1, 1, 1, None, 1, 1)]
-    assert rows(lake.stats_history().read()) == rows(records)
+    assert rows(lake.stats_history().read(), *APP_STATS.names) == rows(records)
 
 
 def test_compaction_keeps_the_old_files_if_a_day_comes_out_short(lake, monkeypatch):
@@ -108,6 +108,35 @@ def test_a_price_history_merged_day_by_day_equals_one_built_at_once(lake, spark)
     ]
 
 
+@pytest.mark.parametrize("arrivals", [[[0, 2], [1], [3]], [[3, 2], [1, 0]]])
+def test_a_price_history_takes_late_rows_in_any_order_of_arrival(lake, arrivals):
+    reports = [stats_row(1, on, price=price) for on, price in [(0, "100"), (1, "70"), (2, "100"), (1, "50")]]
+    landed = [stats_row(2, on) for on in range(3)]
+    for arrival in arrivals:
+        landed += [reports[number] for number in arrival]
+        merged = update_price_history(frame("app_stats", landed), lake)
+    assert rows(merged.drop("initialprice", "discount")) == [
+        (1, 1, day(0), day(1), 100, 1),
+        (1, 2, day(1), day(2), 50, 1),
+        (1, 3, day(2), None, 100, 1),
+        (2, 1, day(0), None, 999, 3),
+    ]
+
+
+def test_a_price_history_is_not_rebuilt_from_stats_that_have_lost_days(lake, caplog):
+    old, kept = stats_row(1, price="100"), stats_row(1, on=1, price="50")
+    before = rows(update_price_history(frame("app_stats", [old, kept]), lake))
+    assert rows(update_price_history(frame("app_stats", [kept, stats_row(1, on=1)]), lake)) == before
+    assert "late rows are left out" in caplog.text
+
+
+def test_a_load_that_grew_by_one_row_rewrites_one_bucket(lake):
+    stats = [stats_row(appid) for appid in range(30)]
+    before = set(upsert_stats(frame("app_stats", stats), lake).inputFiles())
+    after = upsert_stats(frame("app_stats", [*stats, stats_row(1, name="late")]), lake)
+    assert len(before - set(after.inputFiles())) == 1 < len(before) and after.where("name = 'late'").count() == 1
+
+
 def test_a_tag_takes_the_description_of_most_records_and_copies_have_no_vote(lake):
     def tagged(store_appid: str, description: str, week: int = 0) -> dict:
         return details_row(store_appid, week, genres=repr([{"id": "1", "description": description}]))
