@@ -1,7 +1,8 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-Every command reads the landed tables under ``--data`` and keeps what it makes under ``--lake``. A
-command's docstring is its help text.
+Every command reads the landed tables under ``--data`` and keeps what it makes under ``--lake``. Once the
+lake has a feed's history, that takes the place of the feed's landed snapshots. A command's docstring is
+its help text.
 """
 
 import argparse
@@ -18,17 +19,23 @@ from shelfline.models.genres import predict_genres
 from shelfline.models.list_prices import predict_list_prices
 from shelfline.models.player_forecast import forecast_players
 from shelfline.models.segments import segment_apps
+from shelfline.operators.frames import distinct_days
+from shelfline.plans import histories
 from shelfline.plans.app_lists import build_missing_lists
 from shelfline.plans.batch_ingest import BatchIngest
 from shelfline.plans.both_feeds import run_both_feeds
 from shelfline.plans.compaction import compact_history
 from shelfline.plans.current_tables import upsert_details, upsert_stats
+from shelfline.plans.dashboard import refresh_dashboard
 from shelfline.plans.details_job import backfill_details, run_details_job
 from shelfline.plans.marts import write_app_overview, write_tag_dimensions
 from shelfline.plans.migration import migrate_to_json, write_typed_details
 from shelfline.plans.price_history import update_price_history
 from shelfline.plans.resume import plan_resume, write_checkpoints
-from shelfline.plans.stats_job import import_history, reload_landed_crawls, run_stats_job
+from shelfline.plans.retention import retire_old_days
+from shelfline.plans.run_completion import RunCompletion
+from shelfline.plans.star_schema import StarSchema
+from shelfline.plans.stats_job import run_stats_job
 from shelfline.plans.validation import validate_stats
 from shelfline.plans.warehouse_load import load_stats_day
 from shelfline.reports import REPORTS
@@ -60,10 +67,18 @@ class Call:
     options: argparse.Namespace
     lake: Lake
 
-    def table(self, name: str) -> DataFrame:
-        """A landed table."""
+    def landed(self, name: str) -> DataFrame:
+        """A table as it was landed."""
         return read_table(self.lake.spark, self.options.data, name)
 
+    def tables(self) -> histories.LakeTables:
+        """The landed tables, with all that the lake has decoded among the snapshots."""
+        return histories.LakeTables(self.lake, self.options.data)
+
+    def table(self, name: str) -> DataFrame:
+        """One of the ``tables``."""
+        return self.tables()[name]
+
     def warehouse(self) -> Warehouse:
         """The database if ``--jdbc`` was given, else the lake's Parquet warehouse."""
         return JdbcWarehouse.from_environment(self.lake.spark) if self.options.jdbc else self.lake.warehouse()
@@ -132,10 +147,34 @@ def backfill(call: Call) -> None:
 
 @_command(_option("--max-batches", "stop after this many batches of each run", type=int))
 def ingest(call: Call) -> None:
-    """Turn landed details responses into numbered batches, going on where the last call stopped."""
+    """Add landed details responses to the history in numbered batches, going on where the last call stopped."""
     BatchIngest(call.lake).run(call.table("detail_payloads"), call.options.max_batches)
 
 
+@_command(_JDBC)
+def complete_runs(call: Call) -> None:
+    """Add the answers for the open entries of all unfinished details runs, then load the five tables."""
+    RunCompletion(call.lake).run(call.options.data, call.warehouse())
+
+
+@_command()
+def dashboard(call: Call) -> None:
+    """Take everything that has landed into both histories, then rebuild the app overview and the charts."""
+    refresh_dashboard(call.options.data, call.lake)
+
+
+@_command(_option("--keep-days", "the calendar days to keep, ending with the latest", type=int, required=True))
+def retire(call: Call) -> None:
+    """Fold older days of the lake's stats history into a monthly archive per app, and take them out."""
+    retire_old_days(call.lake, call.options.keep_days)
+
+
+@_command(_day_option("--until", "the last day to load (default: the latest)", default=dt.date.max))
+def star(call: Call) -> None:
+    """Add new days to the star schema of daily facts, app versions and genres."""
+    StarSchema(call.lake).load(call.table("app_stats"), call.table("app_details"), call.options.until)
+
+
 @_command()
 def app_lists(call: Call) -> None:
     """Build the app list of every stats snapshot that has none."""
@@ -157,13 +196,14 @@ def repair_logs(call: Call) -> None:
 @_command()
 def import_stats(call: Call) -> None:
     """Bring the stored stats snapshots into the lake's history."""
-    import_history(call.table("app_stats"), call.lake.stats_history())
+    histories.import_stats(call.landed("app_stats"), call.lake.stats_history())
 
 
 @_command(_DAYS)
 def reload(call: Call) -> None:
     """Let each landed crawl replace its own snapshot in the history, keeping those of other collectors."""
-    reload_landed_crawls(call.table("stats_pages"), call.lake.stats_history(), call.options.days)
+    pages = call.landed("stats_pages")
+    histories.reload_landed_crawls(pages, call.lake.stats_history(), call.options.days or distinct_days(pages))
 
 
 @_command(_DAYS)
@@ -200,7 +240,7 @@ def upsert(call: Call) -> None:
 
 @_command(_day_option("--until", "the last day to merge (default: the latest)"))
 def price_history(call: Call) -> None:
-    """Extend the versioned price history by the days that it lacks."""
+    """Extend the versioned price history by new days and late rows."""
     update_price_history(call.table("app_stats"), call.lake, call.options.until)
 
 
@@ -247,7 +287,7 @@ def stream(call: Call) -> None:
 def report(call: Call) -> None:
     """Compute reports and store each as the lake table of its name."""
     for name in call.options.names:
-        call.lake.overwrite(name, REPORTS[name](call.lake.spark, call.options.data))
+        call.lake.overwrite(name, REPORTS[name](call.lake.spark, call.tables()))
 
 
 @_command()

@@ -12,7 +12,10 @@ COMMANDS = {
     "details --day 2025-01-15": ["details", "warehouse/details_genres_2025_01_13"],
     "both-feeds --day 2025-01-13": ["warehouse/stats_all_2025_01_13", "warehouse/details_raw_2025_01_13"],
     "backfill --last 2025-01-13": ["warehouse/details_price_2025_01_13"],
-    "ingest --max-batches 1": ["ingest/batches"],
+    "ingest --max-batches 1": ["details", "ingest/checkpoints"],
+    "complete-runs": ["run_completion/checkpoints", "warehouse/details_raw_2025_01_13"],
+    "dashboard; retire --keep-days 1": ["app_overview", "daily_top_charts", "stats_archive"],
+    "star": ["dim_app", "bridge_app_genre", "fact_app_day"],
     "app-lists": ["app_lists"],
     "resume-plan": ["resume_plan"],
     "repair-logs": ["resume_logs", "remaining_apps"],

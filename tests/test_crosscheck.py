@@ -7,14 +7,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import shelfline
-from shelfline import crosscheck
+from shelfline import analytics, crosscheck, feeds, plans, streaming
 from tests.compare import assert_matches_sql
 from tests.landed import land
 from tests.odd_tables import OddTables
 
 STATEMENTS = crosscheck.statements()
-MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(shelfline.__path__, "shelfline.")]
+MODULES = [
+    importlib.import_module(found.name)
+    for package in (analytics, feeds, plans, streaming)
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+]
 QUERIES = {name: getattr(module, name) for module in MODULES for name in STATEMENTS if hasattr(module, name)}
 
 
