@@ -114,9 +114,9 @@ def _excerpts(entries: DataFrame, texts: DataFrame, min_length: int, bucket_byte
     loads = entries.groupBy("trigger").agg(F.sum("size").alias("load"))
     parts = F.when(F.col("load") > bucket_bytes, F.ceil(F.col("load") / bucket_bytes * min_length / 4)).otherwise(1)
     wanted = lookup(entries, loads, ["trigger"]).groupBy(*KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("start", "size", "trigger", parts.alias("parts"))).alias("entries"))
+    wanted = wanted.agg(F.collect_set(F.struct("start", "size", "trigger", parts.alias("parts"))).alias("entries"))
     cut = F.transform("entries", lambda at: at.withField("excerpt", F.substring("bytes", at.start + 1, at["size"])))
-    excerpts = texts.join(wanted.hint("merge"), KEY).select(*KEY, F.inline(cut))
+    excerpts = texts.join(wanted.hint("merge"), KEY).select(*KEY, F.inline(cut)).distinct()
 
     offsets = F.sequence(F.lit(0), F.col("size") - min_length)
     part_of = F.transform(offsets, lambda at: F.pmod(F.xxhash64(F.substring("excerpt", at + 1, min_length)), "parts"))
