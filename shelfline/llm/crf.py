@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from shelfline.llm.hashing import MULTIPLIER, mix
 from shelfline.llm.ragged import offsets_of, ranges, true_runs
 
 FEATURE_BITS = 22
@@ -20,7 +21,6 @@ _PREFIXES = (3, 4, 5, 6, 7, 8)
 _SUFFIXES = (3, 5)
 # A word's features are itself, its prefixes and suffixes, and then two that count for the words next to it.
 OWN_FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_SCORE = 30
 
 
@@ -41,12 +41,6 @@ class Tokens(NamedTuple):
         return follows
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values."""
-    values = values * _MULTIPLIER
-    return (values ^ (values >> np.uint64(29))) * _MULTIPLIER
-
-
 def _word_characters(text: str) -> np.ndarray:
     """The code points of letters and digits in lower case, and 0 for any other character."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -60,7 +54,7 @@ def _affixes(points: np.ndarray, edges: np.ndarray, lengths: np.ndarray, step: i
     """Hashes of the first ``sizes`` characters of words, read from their ``edges`` in the direction ``step``."""
     hashes, affixes = np.full(len(edges), 2 + step, np.uint64), []
     for size in range(1, max(sizes) + 1):
-        hashes = mix(hashes * _MULTIPLIER + points.take(edges + step * (size - 1), mode="clip"))
+        hashes = mix(hashes * MULTIPLIER + points.take(edges + step * (size - 1), mode="clip"))
         if size in sizes:
             affixes.append(np.where(lengths >= size, hashes, NO_FEATURE))
     return affixes

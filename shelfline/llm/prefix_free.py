@@ -9,10 +9,10 @@ their parses. Text that repeats adds nothing to the dictionary and is sorted a p
 
 import numpy as np
 
+from shelfline.llm.hashing import MULTIPLIER
 from shelfline.llm.ragged import changes, offsets_of, owners
 
 HASHED_BYTES = 8
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def trigger_width(length: int) -> int:
@@ -30,7 +30,7 @@ def find_triggers(data: bytes, lengths: np.ndarray, width: int) -> tuple[np.ndar
     if len(data) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     rolling = np.ndarray(len(data) - HASHED_BYTES + 1, "<u8", data, strides=1)
-    hashes = ((rolling * _MULTIPLIER) >> np.uint64(32)).astype(np.uint32)
+    hashes = ((rolling * MULTIPLIER) >> np.uint64(32)).astype(np.uint32)
     least, covered, span = hashes, 1, width - HASHED_BYTES + 1
     while covered < span:
         step = min(covered, span - covered)

@@ -100,10 +100,7 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's slot in one of 24 shards, which its id alone decides, and its shard if there were 25.
-
-    The shards fill two regions of three racks, so the next one opens a region and takes rows only into itself.
-    """
+    """Every document's slot in one of 24 shards, which its id alone decides, and its shard if there were 25."""
     manifest = sharding.shard_manifest(read_corpus_table(spark, data_dir, "documents"), sharding.even_tree(_SHARDS))
     grown = sharding.shard_of("doc_id", sharding.even_tree(_SHARDS + 1)).alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)

@@ -4,16 +4,24 @@ At each level the children of the current node draw an exponential time from the
 id and their own name, scaled by their weight, and the earliest wins (the straw buckets of Weil et al.,
 "CRUSH", 2006). A child thus gets its share of the weight. Its draws don't depend on its siblings, so
 after a change rows move only into or out of subtrees whose weight changed, never between the others.
+
+A shard may also be *closed*: a place kept free for growth, or one that is out of service. It keeps its
+weight in the tree, and a row that reaches it has its region draw again, for a later time. So opening or
+closing a shard moves the rows of that shard and no others.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shelfline.functions.columns import ColumnOrName, as_column
 from shelfline.llm.corpus import utf8
+from shelfline.llm.hashing import mix
 from shelfline.operators.ordering import number_rows
 from shelfline.sources.scratch import materialize, release
 
@@ -29,42 +37,73 @@ class Shard(NamedTuple):
     rack: int
     number: int
     weight: float = 1.0
+    is_open: bool = True
 
 
 def even_tree(shard_count: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> list[Shard]:
     """Shards of equal weight, numbered from 0, that fill one rack and region after the other.
 
-    When all regions are full, one more shard opens a new one and so takes rows only into itself.
-    Otherwise it also draws rows into its region and rack, which its neighbours there share.
+    The rest of the last region is closed, so at any count one more shard takes rows only into itself.
     """
-    racks = ((number, number // shards_per_rack) for number in range(shard_count))
-    return [Shard(*divmod(rack, racks_per_region), number) for number, rack in racks]
+    places = shard_count + -shard_count % (shards_per_rack * racks_per_region)
+    return [
+        Shard(*divmod(number // shards_per_rack, racks_per_region), number, is_open=number < shard_count)
+        for number in range(places)
+    ]
 
 
-def _descend(key: Column, shards: Sequence[Shard], level: int, seed: int) -> Column:
-    if len(shards) == 1:
-        return F.lit(shards[0].number)
-    subtrees: dict[tuple, list[Shard]] = {}
+def _subtrees(shards: Sequence[Shard], level: int) -> dict[tuple, list[Shard]]:
+    subtrees = {}
     for shard in shards:
         subtrees.setdefault(shard[: level + 1], []).append(shard)
-    times = []
-    for path, members in subtrees.items():
-        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed), *map(F.lit, path)), 64 - _DRAW_BITS)
-        times.append(-F.log((bits + 0.5) / 2.0**_DRAW_BITS) / sum(shard.weight for shard in members))
-    winner = F.array_position(F.array(*times), F.array_min(F.array(*times))).cast("int")
-    # ``elt`` evaluates only the branch that it picks, so a row draws along a single path.
-    below = [_descend(key, members, level + 1, seed).cast("string") for members in subtrees.values()]
-    return F.elt(winner, *below).cast("int")
+    return subtrees
+
+
+def _draw(keys: np.ndarray, path: tuple, members: Sequence[Shard]) -> np.ndarray:
+    """For each key, an exponential time whose rate is the weight of the subtree at ``path``."""
+    bits = mix(mix(keys ^ np.uint64(xxh64_intdigest("/".join(map(str, path)))))) >> np.uint64(64 - _DRAW_BITS)
+    return -np.log((bits + 0.5) / 2.0**_DRAW_BITS) / sum(shard.weight for shard in members)
+
+
+def _descend(keys: np.ndarray, shards: Sequence[Shard], level: int) -> np.ndarray:
+    """The shard that each key reaches from a node, or -1 if it is closed. A key draws along its own path only."""
+    if len(shards) == 1 or not len(keys):
+        return np.full(len(keys), shards[0].number if shards[0].is_open else -1)
+    children = _subtrees(shards, level)
+    winners = np.argmin([_draw(keys, path, members) for path, members in children.items()], axis=0)
+    reached = np.empty_like(winners)
+    for child, members in enumerate(children.values()):
+        reached[winners == child] = _descend(keys[winners == child], members, level + 1)
+    return reached
+
+
+def _place(shards: Sequence[Shard], hashes: pa.Array) -> pa.Array:
+    keys, regions = hashes.to_numpy().view(np.uint64), _subtrees(shards, 0)
+    times = np.array([_draw(keys, path, members) for path, members in regions.items()])
+    region_keys, placed = np.tile(keys, (len(regions), 1)), np.full(len(keys), -1, np.int32)
+    while len(pending := np.flatnonzero(placed < 0)):
+        winners = times[:, pending].argmin(axis=0)
+        for region, (path, members) in enumerate(regions.items()):
+            rows = pending[winners == region]
+            placed[rows] = _descend(region_keys[region, rows], members, 1)
+            refused = rows[placed[rows] < 0]
+            region_keys[region, refused] = mix(region_keys[region, refused] + np.uint64(1))
+            times[region, refused] += _draw(region_keys[region, refused], path, members)
+    return pa.array(placed)
 
 
 def shard_of(doc_id: ColumnOrName, tree: Sequence[Shard], seed: int = 0) -> Column:
     """The number of the shard that holds an id. Null is an id like any other; a shard of weight 0 gets none."""
-    if len({shard.number for shard in tree}) < len(tree) or any(shard.weight < 0 for shard in tree):
-        raise ValueError("shards need distinct numbers and weights that aren't negative")
-    in_use = sorted(shard for shard in tree if shard.weight > 0)
-    if not in_use:
-        raise ValueError("no shard has any weight")
-    return _descend(as_column(doc_id).cast("bigint"), in_use, 0, seed)
+    if len({shard.number for shard in tree}) < len(tree) or any(min(shard.number, shard.weight) < 0 for shard in tree):
+        raise ValueError("shards need distinct numbers, and neither those nor their weights may be negative")
+    shards = sorted(shard for shard in tree if shard.weight > 0)
+    if not any(shard.is_open for shard in shards):
+        raise ValueError("no open shard has any weight")
+
+    def place(hashes: pa.Array) -> pa.Array:
+        return _place(shards, hashes)
+
+    return F.arrow_udf(place, "int")(F.xxhash64(as_column(doc_id).cast("bigint"), F.lit(seed)))
 
 
 def shard_manifest(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> DataFrame:
@@ -73,14 +112,9 @@ def shard_manifest(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Dat
     Slots run from 0 without gaps in the order of the ids, nulls last, and no shard passes through one
     task to get them. Rows that share an id share a shard and get consecutive slots. A null text is empty.
     """
-    placed = materialize(
-        docs.select(
-            "doc_id",
-            (F.length(utf8()).cast("bigint") + _ID_BYTES).alias("size"),
-            F.crc32(utf8()).alias("text_crc32"),
-            shard_of("doc_id", tree, seed).alias("shard"),
-        )
-    )
+    size = (F.length(utf8()).cast("bigint") + _ID_BYTES).alias("size")
+    measured = docs.select("doc_id", size, F.crc32(utf8()).alias("text_crc32"))
+    placed = materialize(measured.withColumn("shard", shard_of("doc_id", tree, seed)))
     numbered = number_rows(placed, ["shard"], ["doc_id", "text_crc32", "size"], "slot")
     release(placed)
     return numbered.withColumn("slot", F.col("slot") - 1)

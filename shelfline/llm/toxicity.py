@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import crf, ragged
 from shelfline.llm.batches import over_texts, pieces, struct_array
 from shelfline.llm.corpus import utf8
+from shelfline.llm.hashing import mix
 from shelfline.operators.latest import top_per_group
 
 THRESHOLD = 0.5
@@ -63,7 +64,7 @@ def _unlike_earlier(texts: Sequence[str], is_toxic: np.ndarray) -> list[int]:
         per_text = np.split(tokens.hashes[tokens.words], np.cumsum(tokens.counts)[:-1])
         for row, shingles in enumerate(per_text, start=part.start):
             for _ in range(min(_SKETCH_WORDS, len(shingles)) - 1):
-                shingles = crf.mix(shingles[:-1]) + shingles[1:]
+                shingles = mix(shingles[:-1]) + shingles[1:]
             sketch = {(is_toxic[row], least) for least in np.unique(shingles)[:_SKETCHES].tolist()}
             if seen.isdisjoint(sketch):
                 kept.append(row)

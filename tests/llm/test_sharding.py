@@ -24,10 +24,13 @@ def test_shards_fill_in_proportion_to_their_weight(spark):
     assert shares == pytest.approx({0: 0.1, 1: 0.3, 2: 0.2, 3: 0.4}, abs=0.01)
 
 
-def test_a_shard_that_opens_a_region_takes_its_share_only_into_itself(spark):
-    moves = {move: count for move, count in placements(spark, TREE, even_tree(25)).items() if move[0] != move[1]}
-    assert set(moves) == {(shard, 24) for shard in range(24)}
-    assert sum(moves.values()) == pytest.approx(IDS / 25, rel=0.1)
+@pytest.mark.parametrize("shards", [1, 5, 12, 23, 24, 25])
+def test_one_more_shard_takes_its_share_only_into_itself(spark, shards):
+    placed = placements(spark, even_tree(shards), even_tree(shards + 1))
+    moves = {move: count for move, count in placed.items() if move[0] != move[1]}
+    assert set(moves) == {(shard, shards) for shard in range(shards)}
+    sizes = [sum(moves.values()), *(placed[shard, shard] for shard in range(shards))]
+    assert sizes == pytest.approx([IDS / (shards + 1)] * (shards + 1), rel=0.1)
 
 
 def test_rows_move_only_towards_the_subtrees_that_gained_weight(spark):
@@ -45,7 +48,9 @@ def test_slots_follow_the_ids_without_gaps(spark, as_if_large):
     expected = [(doc_id, len(data := (text or "").encode()) + 8, zlib.crc32(data)) for doc_id, text in docs]
     assert_same_rows([row[:3] for row in manifest], expected)
     for shard in range(5):
-        slots, ids = zip(*((row.slot, 999 if row.doc_id is None else row.doc_id) for row in manifest if row.shard == shard))
+        slots, ids = zip(
+            *((row.slot, 999 if row.doc_id is None else row.doc_id) for row in manifest if row.shard == shard)
+        )
         assert list(slots) == list(range(len(slots))) and list(ids) == sorted(ids)
 
 
@@ -57,7 +62,9 @@ def test_written_shards_hold_what_the_manifest_says(spark, tmp_path):
     assert rows(written, "doc_id", "text") == rows(docs)
 
 
-@pytest.mark.parametrize("tree", [[], [Shard(0, 0, 0, 0)], [Shard(0, 0, 0), Shard(1, 0, 0)], [Shard(0, 0, 0, -1)]])
+@pytest.mark.parametrize(
+    "tree", [[], [Shard(0, 0, 0, 0)], [Shard(0, 0, 0), Shard(1, 0, 0)], [Shard(0, 0, 0, 1, False)]]
+)
 def test_a_tree_that_cannot_hold_rows_is_refused(tree):
     with pytest.raises(ValueError):
         shard_of("id", tree)
