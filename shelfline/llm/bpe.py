@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfline.llm import ragged
 from shelfline.llm.batches import byte_lengths, over_texts, pieces, struct_array

@@ -41,7 +41,7 @@ class Rule:
     fields: Sequence[str] = ("text",)
     window_words: int = 13
     one_word_in: int = 20
-    automaton_bytes: int = 16 << 20
+    automaton_bytes: int = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,8 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
         if number:
             previous, stored = stored, materialize(scanned)
             release(previous)
-        found = over_texts(partial(_scan, searcher), _FINDINGS, utf8("row.text"), F.col("hits"), piece_bytes=_PIECE_BYTES)
+        scan = partial(_scan, searcher)
+        found = over_texts(scan, _FINDINGS, utf8("row.text"), F.col("hits"), piece_bytes=_PIECE_BYTES)
         items = F.sort_array(F.array_compact(F.array_union("items", "found.items"))).alias("items")
         scanned = stored.withColumn("found", found).select("row", "found.n_words", "found.hits", "found.spans", items)
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, hit: total + hit.end - hit.start)

@@ -52,7 +52,9 @@ def _given_names() -> list[str]:
 def name_words(text: Column) -> Column:
     """The distinct words of the people that a text introduces, by a title or by a known given name and more."""
     is_introduced = rf"(?:{_TITLES} ){{1,3}}|(?=(?:{'|'.join(_given_names())}) {_NAME})"
-    person = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}{{1,40}}+\.? \p{{Lu}})(?:{is_introduced})({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
+    # Few places pass this cheap test for two capitalized words, which spares the others the list of names.
+    is_possible = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}{{1,40}}+\.? \p{{Lu}})"
+    person = rf"{is_possible}(?:{is_introduced})({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
     people = F.regexp_extract_all(text, F.lit(person), 1)
     return F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, "[ -]"))))
 

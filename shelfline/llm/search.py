@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import bitslices
 from shelfline.llm.ragged import list_lengths
+from shelfline.operators.frames import shuffle_partitions
 from shelfline.operators.joins import never_broadcast
 from shelfline.operators.latest import top_per_group
 from shelfline.sources.scratch import materialize
@@ -105,13 +106,14 @@ def top_matches(
     parted, batch_count = _in_parts(queries, batch_rows, "batch")
     batches = parted.groupBy("batch").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     # A tile is far more work than its bytes suggest, so the number of tasks is fixed here.
-    tasks = min(index.block_count * batch_count, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(index.block_count * batch_count, shuffle_partitions(queries.sparkSession))
 
     def copies(frame: DataFrame, name: str, count: int) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
         return never_broadcast(frame.withColumn(name, numbers).repartition(tasks, "block", "batch"))
 
-    tiles = copies(index.blocks, "batch", batch_count).join(copies(batches, "block", index.block_count), ["block", "batch"])
+    blocks = copies(index.blocks, "batch", batch_count)
+    tiles = blocks.join(copies(batches, "block", index.block_count), ["block", "batch"])
     found = tiles.mapInArrow(partial(_search_tiles, k, skips_own), "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -29,7 +29,8 @@ WITH texts AS (
     SELECT doc_id, item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
+    FROM (SELECT doc_id, NULL AS item_id, text FROM documents
+          UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
 ), item_starts AS (
     SELECT item_id, words, least(len(words), 13) AS width, unnest(range(1, len(words) - width + 2)) AS opening
     FROM texts WHERE doc_id IS NULL AND len(words) > 0
@@ -41,10 +42,12 @@ WITH texts AS (
     SELECT doc_id, item_id, unnest(range(t.opening, t.opening + t.width)) AS word
     FROM text_starts t JOIN item_starts i ON phrase = array_to_string(words[i.opening:i.opening + i.width - 1], ' ')
 ), totals AS (
-    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list_distinct(list(item_id))) AS items FROM hits GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list_distinct(list(item_id))) AS items
+    FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN totals USING (doc_id) WHERE doc_id IS NOT NULL
 """
 

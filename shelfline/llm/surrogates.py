@@ -21,6 +21,9 @@ _ALPHABETS = [
 ]
 # Endings that show the gender of a name's bearer.
 _GENDERED_ENDING = "(?<=..)(?:[oe]va?|ina|sk[aiy]|[aeo]|[ое]ва?|ина?|ск(?:ая|ий)|[ая]|[οόηήαά]ς|ο[υύ]|[αάηή])$"
+# The parts of an identity that aren't drawn anew, by kind.
+_KEPT_STARTS = {"card": "^.", "iban": "^..", "phone": "^0", "secret": f"^{entities.KEY_PREFIXES}"}
+_KEPT_ENDS = {"email": "@.*", "family_name": _GENDERED_ENDING}
 # Each time that so many attempts have collided, a crowded format is relaxed further.
 _STRICT_ATTEMPTS = 6
 
@@ -115,6 +118,11 @@ def _next_given_name(key: bytes, name: Column) -> Column:
     return F.map_from_arrays(*(F.split(F.lit(" ".join(words)), " ") for words in (names, successors)))[name]
 
 
+def _kept(patterns: dict[str, str], kind: Column, identity: Column) -> Column:
+    parts = [F.when(kind == name, F.regexp_extract(identity, pattern, 0)) for name, pattern in patterns.items()]
+    return F.coalesce(*parts, F.lit(""))
+
+
 def propose(key: bytes, kind: Column, identity: Column, attempt: Column) -> Column:
     """A stand-in for an identity, which depends on nothing else but the key and the number of the attempt.
 
@@ -124,16 +132,12 @@ def propose(key: bytes, kind: Column, identity: Column, attempt: Column) -> Colu
     """
     slack = F.floor(attempt / _STRICT_ATTEMPTS).cast("int")
     is_hex = kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:]+$")
-    kept_start = {"card": "^.", "iban": "^..", "phone": "^0", "secret": f"^{entities.KEY_PREFIXES}"}
-    kept_end = {"email": "@.*", "family_name": _GENDERED_ENDING}
-    start, end = (
-        F.coalesce(*(F.when(kind == name, F.regexp_extract(identity, part, 0)) for name, part in kept.items()), F.lit(""))
-        for kept in (kept_start, kept_end)
-    )
+    start, end = _kept(_KEPT_STARTS, kind, identity), _kept(_KEPT_ENDS, kind, identity)
     middle = F.substring(identity, F.length(start) + 1, F.length(identity) - F.length(start) - F.length(end))
-    middle = F.concat(middle, F.when(kind.isin(*kept_end, "secret"), F.repeat(F.lit("ab"), slack)).otherwise(""))
+    middle = F.concat(middle, F.when(kind.isin(*_KEPT_ENDS, "secret"), F.repeat(F.lit("ab"), slack)).otherwise(""))
     domain, top_level = (F.regexp_extract(end, r"(.*)(\..*)", group) for group in (1, 2))
-    new_end = F.when(kind == "email", F.concat(let(keyed_digest(key, domain), lambda seed: _scramble(domain, seed)), top_level))
+    new_domain = let(keyed_digest(key, domain), lambda seed: _scramble(domain, seed))
+    new_end = F.when(kind == "email", F.concat(new_domain, top_level))
 
     def invent(seed: Column) -> Column:
         drawn = F.when(is_hex, _scramble(middle, seed, _HEX)).otherwise(_scramble(middle, seed))
@@ -142,7 +146,8 @@ def propose(key: bytes, kind: Column, identity: Column, attempt: Column) -> Colu
         )
 
     def finish(drawn: Column) -> Column:
-        checked = F.when(kind == "card", _with_luhn_digit(drawn, identity)).when(kind == "iban", _with_iban_digits(drawn))
+        checked = F.when(kind == "card", _with_luhn_digit(drawn, identity))
+        checked = checked.when(kind == "iban", _with_iban_digits(drawn))
         return checked.when(kind == "given_name", _next_given_name(key, identity)).otherwise(drawn)
 
     return let(let(keyed_digest(key, kind, identity, attempt), invent), finish)
@@ -155,7 +160,8 @@ def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
 
     def letter(character: Column, place: Column) -> Column:
         drawn = F.substring(surrogate, F.length(entities.without_layout(F.left(body, place + 1), kind)), 1)
-        return F.when(entities.without_layout(character, kind) == "", character).otherwise(_in_case_of(character, drawn))
+        is_layout = entities.without_layout(character, kind) == ""
+        return F.when(is_layout, character).otherwise(_in_case_of(character, drawn))
 
     rest = F.substr(surrogate, F.length(entities.without_layout(body, kind)) + 1)
     return F.concat(code, _respell(body, letter), F.when(mention == F.upper(mention), F.upper(rest)).otherwise(rest))

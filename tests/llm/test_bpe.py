@@ -65,7 +65,8 @@ def test_any_ids_are_decoded_like_the_package_does(both):
 
 
 def test_a_byte_level_vocabulary_makes_an_exact_round_trip(spark):
-    vocabulary, rows = load_vocabulary(tokenizer_file("byte_bpe_50k.json")), [*enumerate(TRICKY), (None, "a"), (None, "a")]
+    vocabulary = load_vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    rows = [*enumerate(TRICKY), (None, "a"), (None, "a")]
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
     assert_same_rows(decoded, [(doc_id, text or "") for doc_id, text in rows])
 

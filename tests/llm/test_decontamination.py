@@ -50,7 +50,9 @@ def test_counts_and_items_are_those_of_brute_force(spark, automaton_bytes):
     random = Random(3)
 
     def text(longest: int) -> str:
-        return "".join(random.choice("aAbcé1") + random.choice([" ", "_", ".\n"]) for _ in range(random.randint(2, longest)))
+        return "".join(
+            random.choice("aAbcé1") + random.choice([" ", "_", ".\n"]) for _ in range(random.randint(2, longest))
+        )
 
     items = [*((number, text(9)) for number in range(25)), (3, text(9)), (None, "b c 1"), (40, None), (41, "?!")]
     rows = [*((number, text(150)) for number in range(40)), (50, None), (51, ""), (None, "b c 1"), (None, "b c 1")]
@@ -70,6 +72,8 @@ def test_spans_point_into_the_original_text_and_never_cross_documents(spark):
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = " ".join(f"w{number}" for number in range(13))
-    docs = documents(spark, [(words, f"{prose(Random(words), words - 13)} {item}") for words in (13, 260, 261, 200_000)])
+    docs = documents(
+        spark, [(words, f"{prose(Random(words), words - 13)} {item}") for words in (13, 260, 261, 200_000)]
+    )
     assert values(without_contaminated(docs, spark.createDataFrame([(1, item)], ITEMS)), "doc_id") == [261, 200_000]
     assert without_contaminated(docs, spark.createDataFrame([], ITEMS)).count() == 4

@@ -28,7 +28,9 @@ def brute_force(rows: list[tuple[int, str]], min_run: int) -> list[tuple]:
 def test_the_removed_lines_are_those_of_brute_force(spark, as_if_large, min_run):
     random = Random(min_run)
     lines = ["a", "b", "c", "d", "é", " a\r", "", "\t"]
-    rows = [(number, "\n".join(random.choices(lines, k=random.randint(0, 25)))) for number in random.sample(range(999), 80)]
+    rows = [
+        (number, "\n".join(random.choices(lines, k=random.randint(0, 25)))) for number in random.sample(range(999), 80)
+    ]
     assert_same_rows(find_repeated_lines(documents(spark, rows), min_run), brute_force(rows, min_run))
 
 
@@ -46,6 +48,8 @@ def test_a_very_long_text_that_repeats_itself_keeps_its_first_half(spark):
 
 
 def test_every_window_has_a_fingerprint_though_most_lines_are_none(spark):
-    chosen = sorted(row.position for row in winnow(documents(spark, [(1, "\n".join(map(str, range(900))))]), 8).collect())
+    chosen = sorted(
+        row.position for row in winnow(documents(spark, [(1, "\n".join(map(str, range(900))))]), 8).collect()
+    )
     assert max(later - earlier for earlier, later in zip([-1, *chosen], [*chosen, 900])) <= 8
     assert len(chosen) < 250

@@ -19,12 +19,18 @@ CLEAN = [(number, "\n".join(prose(RANDOM, 20) for _ in range(5))) for number in
 TOXIC = [(number, " blorg ".join(prose(RANDOM, 25) for _ in range(4))) for number in range(200, 240)]
 LONG, OWN, ITEM = prose(RANDOM, 30_000), prose(RANDOM, 50), prose(RANDOM, 30)
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "place edition row lines starts removed_lines copy fingerprint hits items found contaminated score a.b".split()
+CLASHING = "place edition row lines starts removed_lines copy fingerprint hits items found contaminated a.b".split()
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
-    planted = [(300, CLEAN[0][1]), (301, f"{CLEAN[1][1]}\n{OWN}"), (302, LONG), (303, f"{LONG} ba"), (304, f"de {ITEM}")]
+    planted = [
+        (300, CLEAN[0][1]),
+        (301, f"{CLEAN[1][1]}\n{OWN}"),
+        (302, LONG),
+        (303, f"{LONG} ba"),
+        (304, f"de {ITEM}"),
+    ]
     labels = [(number, int(number >= 200)) for number in range(230)]
     tables = {
         "documents": documents(spark, [*CLEAN, *TOXIC, *planted, (299, None), CLEAN[5]]),

@@ -22,7 +22,9 @@ COLUMNS = {
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
     queries.near_duplicate_components: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.repeated_string_removal: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
-    queries.shard_placement: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shard_placement: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int,n_spans:int",
 }
 STATED = {
@@ -57,7 +59,9 @@ def test_a_model_is_right_on_held_out_documents(spark, samples, query, table, is
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, samples, tmp_path):
     for name in TABLES:
-        pq.write_table(pq.read_schema(samples / "sf0.001" / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(samples / "sf0.001" / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet"
+        )
 
     def outcome(query) -> tuple[str, list]:
         result = query(spark, str(tmp_path))

@@ -15,7 +15,9 @@ VECTORS = "vec_id long, vector array<bigint>"
 def brute_force(vectors: dict[int, list[int]], queries: list[int], k: int) -> list[tuple]:
     found = []
     for query in queries:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        scores = {
+            other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query
+        }
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
     return found

@@ -54,7 +54,12 @@ def test_the_removed_bytes_are_those_of_brute_force(spark, as_if_large, length,
     random = Random(length + bucket_bytes)
     sources, passage = [prose(random, 400), prose(random, 80), "é" * 300, "abc" * 99], prose(random, 15)
     texts = [patchwork(random, sources, 3 * length) for _ in range(120)]
-    texts += [prose(random, 9) + passage + prose(random, 9) for _ in range(60)] + [None, "", "x" * length, "y" * (length + 1)]
+    texts += [prose(random, 9) + passage + prose(random, 9) for _ in range(60)] + [
+        None,
+        "",
+        "x" * length,
+        "y" * (length + 1),
+    ]
     rows = list(zip(random.sample(range(-999, 999), len(texts)), texts))
     assert_same_rows(remove_repeated_strings(documents(spark, rows), length, bucket_bytes), brute_force(rows, length))
 
