@@ -16,7 +16,7 @@ _CHARTS = ("two_weeks", "forever", "owned")
 
 
 def refresh_dashboard(data_dir: Tables, lake: Lake) -> list[DataFrame]:
-    """Take all that has landed into the histories, then overwrite and return ``app_overview`` and ``daily_top_charts``."""
+    """Update both histories, then overwrite and return the tables ``app_overview`` and ``daily_top_charts``."""
     snapshots, pages, records, responses = read_tables(lake.spark, data_dir, *_INPUTS)
     stats, details = lake.stats_history(), lake.details_history()
 

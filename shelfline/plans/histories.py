@@ -96,7 +96,9 @@ def take_in_crawls(responses: DataFrame, history: DatedTable) -> None:
         reload_landed_crawls(responses, history, [load.day for load in loads], notes=extents(loads, _DECODED))
 
 
-def add_records(history: DatedTable, records: DataFrame, weeks: Sequence[dt.date], notes: Progress | None = None) -> None:
+def add_records(
+    history: DatedTable, records: DataFrame, weeks: Sequence[dt.date], notes: Progress | None = None
+) -> None:
     """Add decoded details ``records`` of the given weeks, in place of earlier decoded ones for the same requests."""
     _supersede(history, records, weeks, REQUEST, is_decoded(), notes)
 

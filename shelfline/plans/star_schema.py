@@ -92,7 +92,8 @@ class StarSchema:
             versions = self.apps.read().select("app_key", "appid", "valid_from", "valid_to")
             is_valid = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (day < F.col("valid_to")))
             facts = days.join(versions, "appid").where(is_valid).select(*DAILY_FACT.names)
-            self.facts.append(facts.hint("rebalance", "snapshot_date"), {"last_day": last_day.isoformat(), **extents(due)})
+            notes = {"last_day": last_day.isoformat(), **extents(due)}
+            self.facts.append(facts.hint("rebalance", "snapshot_date"), notes)
             release(days)
         self.check()
 

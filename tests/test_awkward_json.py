@@ -48,7 +48,9 @@ def test_a_record_that_repeats_a_key_has_that_field_once():
 
 
 def test_a_name_that_looks_like_a_number_is_kept_only_if_it_is_a_string():
-    responses = answers('{"name": "1942", "type": "[x]"}', '{"name": 1942, "type": ["x"]}', '{"name": 1e400, "type": true}')
+    responses = answers(
+        '{"name": "1942", "type": "[x]"}', '{"name": 1942, "type": ["x"]}', '{"name": 1e400, "type": true}'
+    )
     assert rows(classify_responses(responses), "name", "type") == [("1942", "[x]"), (None, None), (None, None)]
 
 
@@ -62,7 +64,8 @@ def test_text_that_runs_on_behind_a_whole_value_is_damaged():
 
 
 def test_numbers_in_the_text_fields_of_a_page_keep_their_digits():
-    entry = '{"name": "v1.50, it\'s", "price": 12345678.5, "discount": 0.0001, "score_rank": 1.50, "ccu": 2.0, "appid": -7}'
+    numbers = '"price": 12345678.5, "discount": 0.0001, "score_rank": 1.50, "ccu": 2.0, "appid": -7'
+    entry = f"""{{"name": "v1.50, it's", {numbers}}}"""
     for body in (f'{{"1": {entry}}}', f'{{"1": {entry}, "2": 0.5}}'):
         decoded = rows(pages(body), "name", "price", "discount", "score_rank", "ccu", "appid")
         assert decoded == [("v1.50, it's", "12345678.5", "0.0001", "1.50", None, -7)]

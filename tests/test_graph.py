@@ -50,12 +50,16 @@ def test_pagerank_and_partner_counts_equal_the_solved_equations():
 
 def test_two_large_overlapping_teams_are_counted_without_their_pairs(spark):
     size = 60_000
-    teams = spark.range(2).select(F.col("id").alias("team"), F.expr(f"sequence(id * 1000, id * 1000 + {size})").alias("nodes"))
+    teams = spark.range(2).select(
+        F.col("id").alias("team"), F.expr(f"sequence(id * 1000, id * 1000 + {size})").alias("nodes")
+    )
     counts = graph.partner_counts(materialize(graph.merge_equal_teams(teams))).groupBy("partner_count").count()
     assert_same_rows(counts, [(size, 2000), (size + 1000, size + 1 - 1000)])
 
 
-@pytest.mark.parametrize(("vocabulary", "largest", "filing_cost"), [(8, 5, 20), (16, 12, 20), (16, 12, 0), (90, 60, 0.5)])
+@pytest.mark.parametrize(
+    ("vocabulary", "largest", "filing_cost"), [(8, 5, 20), (16, 12, 20), (16, 12, 0), (90, 60, 0.5)]
+)
 def test_neighbours_are_as_similar_as_those_of_a_full_comparison(vocabulary, largest, filing_cost, monkeypatch):
     # Cheap filing makes even these few sets take long signatures, and small cells split those.
     monkeypatch.setattr(similarity, "_FILING_COST", filing_cost)
@@ -83,7 +87,9 @@ def test_candidates_among_wide_dissimilar_sets_grow_far_slower_than_all_pairs():
     def candidates(count: int) -> int:
         rng = random.Random(count)
         sets = [(number, rng.sample(range(400), 33), 33, 0.5) for number in range(count)]
-        found = similarity.candidate_pairs(frame("set_id bigint, tags array<bigint>, size int, floor double", sets), 0.5)
+        found = similarity.candidate_pairs(
+            frame("set_id bigint, tags array<bigint>, size int, floor double", sets), 0.5
+        )
         return found.select("set_id", "other_set").distinct().count()
 
     few, many = candidates(250), candidates(1000)

@@ -69,6 +69,9 @@ def test_an_addon_of_many_games_is_followed_in_several_tasks(games, monkeypatch)
 def test_a_flood_of_equal_entries_is_joined_as_a_few_counts_and_numbered_whole(monkeypatch):
     joins = watch_joins(monkeypatch, resume)
     lists = frame("app_lists", [list_entry(HUB if number % 3 == 0 else -number) for number in range(36_000)])
-    queue = resume.remaining_queue(lists.repartition(4), latest_checkpoints(frame("resume_log", [])), frame("app_details", []))
-    assert queue.where(f"appid = {HUB}").agg(F.count_distinct("queue_pos"), F.min("queue_pos")).first() == (12_000, 24_001)
+    queue = resume.remaining_queue(
+        lists.repartition(4), latest_checkpoints(frame("resume_log", [])), frame("app_details", [])
+    )
+    flood = queue.where(f"appid = {HUB}")
+    assert flood.agg(F.count_distinct("queue_pos"), F.min("queue_pos")).first() == (12_000, 24_001)
     assert joins[0].where(f"appid = {HUB}").count() == 4

@@ -89,10 +89,23 @@ def test_catalog_backlog_batches(report):
 
 def test_nested_text_audit(report):
     # The damaged texts are made up for the test.
-    texts = [None, "None", "[]", "{'a': 'None'}", "{'a': None}", r"['\xa0']", "{'a': (1, 2)}", "null", "[1], 'value': [2]"]
+    texts = [
+        None,
+        "None",
+        "[]",
+        "{'a': 'None'}",
+        "{'a': None}",
+        r"['\xa0']",
+        "{'a': (1, 2)}",
+        "null",
+        "[1], 'value': [2]",
+    ]
     assert_same_rows(
         report(quality.nested_text_audit, app_details=[details_row(1, genres=text) for text in texts]),
-        [(day(0), "genres", 2, 2, 3, 2), *[(day(0), name, 9, 0, 0, 0) for name in ("price_overview", "metacritic", "categories")]],
+        [
+            (day(0), "genres", 2, 2, 3, 2),
+            *[(day(0), name, 9, 0, 0, 0) for name in ("price_overview", "metacritic", "categories")],
+        ],
     )
 
 
@@ -110,7 +123,14 @@ def test_details_typed_table(report):
 
 def test_feed_coverage_reconciliation(report):
     stats = [stats_row(1, name="old"), *map(stats_row, (1, 2, 3, None)), stats_row(4, on=-1), stats_row(5, name=None)]
-    details = [details_row(1), details_row("1.0", name="app 1"), stub_row(1, 1), stub_row(2), details_row(4), details_row(5)]
+    details = [
+        details_row(1),
+        details_row("1.0", name="app 1"),
+        stub_row(1, 1),
+        stub_row(2),
+        details_row(4),
+        details_row(5),
+    ]
     assert_same_rows(
         report(quality.feed_coverage_reconciliation, app_stats=stats, app_details=details),
         [
@@ -134,10 +154,23 @@ def test_dlc_bundle_cost(report):
 
 
 def test_app_overview_mart(report):
-    stats = [stats_row(1), stats_row(1, publisher="P", positive=3), stats_row(2, owners="9 .. 1", price="x", negative=None)]
-    facts = {"price_overview": price(5), "metacritic": "{'score': 80}", "genres": ids("10", "2", "2", "x"), "categories": "[]"}
+    stats = [
+        stats_row(1),
+        stats_row(1, publisher="P", positive=3),
+        stats_row(2, owners="9 .. 1", price="x", negative=None),
+    ]
+    facts = {
+        "price_overview": price(5),
+        "metacritic": "{'score': 80}",
+        "genres": ids("10", "2", "2", "x"),
+        "categories": "[]",
+    }
     assert_same_rows(
-        report(marts.app_overview_mart, app_stats=stats, app_details=[details_row(1, **facts), stub_row(1, 1), details_row(3)]),
+        report(
+            marts.app_overview_mart,
+            app_stats=stats,
+            app_details=[details_row(1, **facts), stub_row(1, 1), details_row(3)],
+        ),
         [
             (1, "App 1", "P", day(0), 5, 0, 20_000, 999, 0.75, "game", "EUR", 5, 80, "2,10", None),
             (2, "App 2", None, day(0), 5, *[None] * 10),
@@ -166,7 +199,9 @@ def test_daily_top_charts(report):
     stats = [stats_row(appid, average_2weeks=minutes, ccu=ccu) for appid, minutes, ccu in figures]
     charts = report(market.daily_top_charts, app_stats=[*stats, stats_row(7, on=1, owners="1,000 .. 2,000", name=None)])
     leaders = [(1, 4, "App 4", 6), (2, 2, "App 2", 5), (3, 3, "App 3", 5), (4, 1, "App 1", 5)]
-    assert_same_rows(charts, [*((day(0), "two_weeks", *leader) for leader in leaders), (day(1), "owned", 1, 7, None, 1000)])
+    assert_same_rows(
+        charts, [*((day(0), "two_weeks", *leader) for leader in leaders), (day(1), "owned", 1, 7, None, 1000)]
+    )
 
 
 def test_best_reviewed_per_genre(report):
@@ -192,7 +227,11 @@ def test_catalog_cube(report):
 
 
 def test_price_asof_comparison(report):
-    stats = [*(stats_row(1, on, price="100") for on in (-1, 0, 3)), stats_row(2, 3, price="300"), stats_row(2, price=None)]
+    stats = [
+        *(stats_row(1, on, price="100") for on in (-1, 0, 3)),
+        stats_row(2, 3, price="300"),
+        stats_row(2, price=None),
+    ]
     details = [details_row(1, price_overview=text, written_at=moment(86_399)) for text in (price(1), price(100), None)]
     details += [details_row(2, price_overview=price(100), written_at=moment(on=2))]
     assert_same_rows(
@@ -211,7 +250,11 @@ def test_genre_category_affinity(report):
 
 
 def test_stats_gap_fill(report):
-    stats = [stats_row(1, ccu=99), stats_row(1, ccu=None, owners="bad"), stats_row(1, 2, positive=None, negative=-1, owners=None)]
+    stats = [
+        stats_row(1, ccu=99),
+        stats_row(1, ccu=None, owners="bad"),
+        stats_row(1, 2, positive=None, negative=-1, owners=None),
+    ]
     assert_same_rows(
         report(trends.stats_gap_fill, app_stats=[*stats, stats_row(None)]),
         [(1, day(0), 0, 10, 1, None, "bad"), (1, day(1), 1, 10, 1, None, "bad"), (1, day(2), 0, 10, -1, 5, "bad")],
@@ -243,7 +286,16 @@ def test_discount_campaign_uplift(report):
 def test_owners_band_transitions(report):
     low, high = "0 .. 10", "10 .. 20"
     before = [stats_row(appid, -1, owners=low) for appid in range(1, 6)]
-    after = [(1, 0, high), (1, 0, low), (2, 0, high), (2, 6, None), (3, 0, low), (3, 1, high), (4, 3, high), (5, 7, high)]
+    after = [
+        (1, 0, high),
+        (1, 0, low),
+        (2, 0, high),
+        (2, 6, None),
+        (3, 0, low),
+        (3, 1, high),
+        (4, 3, high),
+        (5, 7, high),
+    ]
     stats = [*before, *(stats_row(appid, on, owners=band) for appid, on, band in after)]
     assert_same_rows(
         report(trends.owners_band_transitions, app_stats=stats), [(day(0), 0, 0, 1, 0.25), (day(0), 0, 10, 3, 0.75)]
@@ -251,7 +303,12 @@ def test_owners_band_transitions(report):
 
 
 def test_dlc_family_closure(report):
-    games = [details_row(1, dlc="[8]"), details_row(1, dlc="[2, 3, 3, None]"), details_row(5, dlc="[3]"), details_row(6)]
+    games = [
+        details_row(1, dlc="[8]"),
+        details_row(1, dlc="[2, 3, 3, None]"),
+        details_row(5, dlc="[3]"),
+        details_row(6),
+    ]
     addons = [details_row(2, type="dlc", dlc="[1, 4]"), details_row(3, type="music", dlc="[4]"), stub_row(4, dlc="[7]")]
     assert_same_rows(
         report(networks.dlc_family_closure, app_details=games + addons),
@@ -260,8 +317,16 @@ def test_dlc_family_closure(report):
 
 
 def test_studio_groups(report):
-    credits = [(1, "['X']", "['Z']"), (1, "['B', ' c ']", "['b']"), (2, "['C']", "['B']"), (3, "['c', 'A', None]", None)]
-    details = [details_row(appid, developers=made, publishers=sold) for appid, made, sold in [*credits, (4, "['Z', '']", "[")]]
+    credits = [
+        (1, "['X']", "['Z']"),
+        (1, "['B', ' c ']", "['b']"),
+        (2, "['C']", "['B']"),
+        (3, "['c', 'A', None]", None),
+    ]
+    details = [
+        details_row(appid, developers=made, publishers=sold) for appid, made, sold in [*credits, (4, "['Z', '']", "[")]
+    ]
     assert_same_rows(
-        report(networks.studio_groups, app_details=details), [*((studio, "a", 3, 3) for studio in "abc"), ("z", "z", 1, 1)]
+        report(networks.studio_groups, app_details=details),
+        [*((studio, "a", 3, 3) for studio in "abc"), ("z", "z", 1, 1)],
     )

@@ -47,10 +47,19 @@ def table(lake: Lake, path: str):
 
 def test_both_feeds_keep_the_weeks_and_records_that_the_details_job_loaded(run, lake, tmp_path):
     responses = [detail_response(1), detail_response(2)]
-    land(tmp_path, app_details=[details_row(9, -1)], detail_payloads=responses, stats_pages=[page_response(0, page_body(1))])
+    land(
+        tmp_path,
+        app_details=[details_row(9, -1)],
+        detail_payloads=responses,
+        stats_pages=[page_response(0, page_body(1))],
+    )
     run("details", "both-feeds --day 2025-01-13")
     raw = table(lake, "warehouse/details_raw_2025_01_13")
-    assert rows(raw, "store_appid", "snapshot_date", "batch_num") == [("1", MONDAY, 1), ("2", MONDAY, None), ("9", day(-7), 1)]
+    assert rows(raw, "store_appid", "snapshot_date", "batch_num") == [
+        ("1", MONDAY, 1),
+        ("2", MONDAY, None),
+        ("9", day(-7), 1),
+    ]
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["import first", "import last"])
@@ -70,7 +79,8 @@ def test_stopped_and_resumed_batches_reach_the_five_tables_and_the_reports(run,
 
     run("ingest", "details", "marts", "report daily_top_charts")
     assert rows(table(lake, "warehouse/details_genres_2025_01_13").groupBy("batch_num").count()) == [(1, 100), (2, 1)]
-    assert rows(table(lake, "app_overview"), "name", "stats_date", "type", "genre_ids") == [("New", MONDAY, "game", "4")]
+    overview = table(lake, "app_overview")
+    assert rows(overview, "name", "stats_date", "type", "genre_ids") == [("New", MONDAY, "game", "4")]
     assert rows(table(lake, "daily_top_charts"), "snapshot_date", "chart") == [(MONDAY, "two_weeks")]
 
 
@@ -81,7 +91,8 @@ def test_decoded_rows_get_ids_of_their_own_that_rise_with_the_response_and_outla
         refresh_dashboard(data, target)
         history = target.stats_history().read()
         assert rows(history) == rows(lake.stats_history().read())
-    assert len(set(values(history, "record_id"))) == 7 and set(values(history, "written_at")) == {moment(on=-1), moment()}
+    assert len(set(values(history, "record_id"))) == 7
+    assert set(values(history, "written_at")) == {moment(on=-1), moment()}
     assert [row.page for row in history.orderBy("record_id").collect()] == [0, 0, 0, 1, 1, 2, 2]
 
     written = data_files(lake.path("stats"))
