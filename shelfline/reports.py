@@ -18,8 +18,9 @@ from shelfline.analytics import (
 )
 from shelfline.feeds import children, detail_responses, listings, resume_log
 from shelfline.models import player_forecast
+from shelfline.sources.tables import Tables
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Tables], DataFrame]
 
 REPORTS: dict[str, Query] = {
     query.__name__: query

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system the cluster is set up for."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of some files together."""
+    return sum(system.getFileStatus(location).getLen() for system, location in (locate(spark, path) for path in paths))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. A missing folder has none."""
     system, location = locate(spark, folder)
