@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, decontamination, lines, simhash, toxicity
-from shelfline.llm.corpus import read_corpus_table
+from shelfline.llm.corpus import read_corpus_table, read_documents
 from shelfline.llm.queries import production_toxicity_model, production_vocabulary
 from shelfline.sources.scratch import materialize, release
 
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor
     repeats no finished stage. It is removed once the next one is stored.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)

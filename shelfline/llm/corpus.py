@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import ColumnOrName, as_column
+from shelfline.operators.frames import spread
+from shelfline.sources import files
 from shelfline.sources.tables import table_path
 
 # The columns that identify a document and give its order in the corpus; see ``keyed``.
 KEY = ["place", "edition"]
 _LAST_PLACE = 2**63 - 1
 _FOLDS = 5
+_BYTES_PER_CORE = 16 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +24,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for a step that is heavy per byte. A few small files are spread over all cores."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    paths = docs.inputFiles()
+    is_small = len(paths) < cores and files.total_bytes(spark, paths) < cores * _BYTES_PER_CORE
+    return spread(docs, "doc_id") if is_small else docs
+
+
 def utf8(text: ColumnOrName = "text") -> Column:
     """The bytes of a text; null has none."""
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))

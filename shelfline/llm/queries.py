@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, decontamination, language, lines, pii, search, sharding, simhash, substrings, toxicity
-from shelfline.llm.corpus import is_held_out, read_corpus_table
+from shelfline.llm.corpus import is_held_out, read_corpus_table, read_documents
 from shelfline.llm.vocabulary import Vocabulary, load_vocabulary
 
 SURROGATE_KEY_SETTING = "spark.shelfline.surrogates.secret"
@@ -33,8 +33,8 @@ def production_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.To
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and its probability, by a network fitted to those that aren't held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    found = language.identify_languages(docs, language.train_language_model(docs.where(~is_held_out())))
+    model = language.train_language_model(read_corpus_table(spark, data_dir, "documents").where(~is_held_out()))
+    found = language.identify_languages(read_documents(spark, data_dir), model)
     return found.select("doc_id", is_held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
@@ -50,14 +50,14 @@ def personal_data_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     The key comes from the session's ``SURROGATE_KEY_SETTING``. Without that, a public one is used.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    replaced = pii.replace_personal_data(read_corpus_table(spark, data_dir, "documents"), key)
+    replaced = pii.replace_personal_data(read_documents(spark, data_dir), key)
     kinds = F.array_join(F.sort_array(F.array_distinct("replacements.kind")), ",").alias("kinds")
     return replaced.select("doc_id", "text", F.size("replacements").cast("bigint").alias("n_replaced"), kinds)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), production_vocabulary(), with_decoded=True)
+    encoded = bpe.encode(read_documents(spark, data_dir), production_vocabulary(), with_decoded=True)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return encoded.select("doc_id", "n_tokens", *digests)
 
@@ -83,14 +83,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the least id that steps of up to two bits lead to."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document loses to 100-byte strings that occurred before, with a digest of the rest."""
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return substrings.remove_repeated_strings(read_corpus_table(spark, data_dir, "documents")).select(
+    return substrings.remove_repeated_strings(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
@@ -108,8 +108,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and how many offending spans it has."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, production_toxicity_model(spark, data_dir)).select(
+    return toxicity.score_toxicity(read_documents(spark, data_dir), production_toxicity_model(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
