@@ -40,6 +40,7 @@ from shelfline.plans.validation import validate_stats
 from shelfline.plans.warehouse_load import load_stats_day
 from shelfline.reports import REPORTS
 from shelfline.session import build_session
+from shelfline.sources import files
 from shelfline.sources.lake import Lake
 from shelfline.sources.tables import read_table, table_path
 from shelfline.sources.warehouse import JdbcWarehouse, Warehouse
@@ -125,13 +126,15 @@ def details(call: Call) -> None:
 @_command(
     _day_option("--day", "the run day", required=True),
     _option("--details-data", "the folder of the details feed (default: --data)"),
-    _option("--redo", "run complete feeds again, to take in late responses", action="store_true"),
+    _option("--redo", "run feeds again even if nothing has landed for them", action="store_true"),
     _JDBC,
 )
 def both_feeds(call: Call) -> None:
     """Run the stats job, then the details job over that day's app lists. Complete feeds are skipped."""
     options = call.options
     details_dir = options.details_data or options.data
+    if files.exists(call.lake.spark, table_path(details_dir, "app_details")):
+        histories.import_details(read_table(call.lake.spark, details_dir, "app_details"), call.lake.details_history())
     run_both_feeds(options.data, details_dir, call.lake, call.warehouse(), options.day, options.redo)
 
 

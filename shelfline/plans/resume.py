@@ -59,8 +59,9 @@ def write_checkpoints(lists: DataFrame, details: DataFrame, resume_log: DataFram
     """Put a line that describes the stored batches on top of each run's log, and return all logs.
 
     The remaining lists go to the table ``remaining_apps`` first, so no line in ``resume_logs`` ever refers
-    to a list that isn't there.
+    to a list that isn't there. Records that belong to no batch don't count.
     """
+    details = details.where(F.isnotnull("batch_num"))
     entries = lists.withColumnRenamed("list_date", "snapshot_date")
     stored = details.groupBy(*RUN).agg(F.max("batch_num").alias("last_batch"), F.max("written_at").alias("logged_at"))
     runs = materialize(stored.join(entries.select(*RUN).distinct(), RUN))

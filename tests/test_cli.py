@@ -57,7 +57,8 @@ def test_both_feeds_load_the_database_that_the_environment_names(run, spark, mon
     database = embedded_warehouse(spark)
     monkeypatch.setenv("SHELFLINE_JDBC_URL", database.url)
     run("both-feeds --day 2025-01-13 --jdbc")
-    assert (database.row_count("stats_all_2025_01_13"), database.row_count("details_price_2025_01_13")) == (2, 1)
+    # The details are one landed record and one decoded.
+    assert (database.row_count("stats_all_2025_01_13"), database.row_count("details_price_2025_01_13")) == (2, 2)
 
 
 def test_replaced_versions_are_listed_and_left_in_place(run, lake, capsys):

@@ -5,7 +5,7 @@ import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfline.analytics import market, trends
@@ -31,10 +31,17 @@ def table(spark, samples):
     return lambda name: read_table(spark, str(samples / "sf0.001"), name)
 
 
-def test_no_report_runs_python_per_row_or_joins_without_a_key(spark, samples):
-    plans = for_each(spark, REPORTS.values(), lambda report: plan_of(report(spark, str(samples / "sf0.001"))))
+def test_no_stage_of_a_report_runs_python_per_row_or_joins_without_a_key(spark, samples, monkeypatch):
+    stages, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        stages.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    results = for_each(spark, REPORTS.values(), lambda report: report(spark, str(samples / "sf0.001")))
     slow_step = re.compile("EvalPython|InPandas|CartesianProduct|NestedLoopJoin")
-    assert [name for name, plan in zip(REPORTS, plans) if slow_step.search(plan)] == []
+    assert stages and [plan for plan in map(plan_of, stages + results) if slow_step.search(plan)] == []
 
 
 @pytest.mark.parametrize("child", children.DETAILS_TABLES[1:], ids=lambda child: child.name)
