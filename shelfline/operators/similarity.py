@@ -22,7 +22,7 @@ from shelfline.operators.latest import top_per_group
 from shelfline.sources.scratch import materialize, materialize_counted
 
 # Filing a set under a signature costs about as much as this many comparisons.
-_FILING_COST = 20
+_FILING_COST = 150
 # The most comparisons of a signature that one task is given.
 _PAIRS_PER_CELL = 1_000_000
 _MASKS = [f"mask_{number}" for number in range(4)]
