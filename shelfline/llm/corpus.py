@@ -4,6 +4,8 @@ A frame of *documents* has an integer ``doc_id`` and a ``text``, either of which
 read no other column unless they say so, which is why further columns may have any name.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, for a step that is heavy per byte. A few small files are spread over all cores."""
     docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    paths = docs.inputFiles()
+    paths = [unquote(address) for address in docs.inputFiles()]
     is_small = len(paths) < cores and files.total_bytes(spark, paths) < cores * _BYTES_PER_CORE
     return spread(docs, "doc_id") if is_small else docs
 

@@ -37,7 +37,7 @@ def folder(spark, tmp_path_factory) -> str:
         "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
     }
-    path = tmp_path_factory.mktemp("corpus")
+    path = tmp_path_factory.mktemp("corpus") / "two words"
     for name, table in tables.items():
         table.write.parquet(str(path / f"{name}.parquet"))
     return str(path)
