@@ -22,7 +22,7 @@ _ALPHABETS = [
 # Endings that show the gender of a name's bearer.
 _GENDERED_ENDING = "(?<=..)(?:[oe]va?|ina|sk[aiy]|[aeo]|[ое]ва?|ина?|ск(?:ая|ий)|[ая]|[οόηήαά]ς|ο[υύ]|[αάηή])$"
 # The parts of an identity that aren't drawn anew, by kind.
-_KEPT_STARTS = {"card": "^.", "iban": "^..", "phone": "^0", "secret": f"^{entities.KEY_PREFIXES}"}
+_KEPT_STARTS = {"card": "^.", "iban": "^..", "ipv6": "^.", "phone": "^0", "secret": f"^{entities.KEY_PREFIXES}"}
 _KEPT_ENDS = {"email": "@.*", "family_name": _GENDERED_ENDING}
 # Each time that so many attempts have collided, a crowded format is relaxed further.
 _STRICT_ATTEMPTS = 6
