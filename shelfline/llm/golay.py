@@ -10,51 +10,60 @@ segments therefore decode to codewords near both. So a key is one segment as it
 nearby codewords for the other two, of which at most one is not the nearest.
 """
 
+import json
+from functools import cache
 from itertools import combinations
 
-import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shelfline.functions.columns import let
 
 MAX_DISTANCE = 2
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, the generator polynomial of the (23, 12) code.
 _GENERATOR = 0b110001110101
 _WORD_BITS, _DATA_BITS, _CHECK_BITS = 23, 12, 11
-_NEARBY = 6
 # The lowest bit and the width of each segment.
 _SEGMENTS = [(0, 22), (22, 21), (43, 21)]
 
 
-def _syndromes(words: np.ndarray) -> np.ndarray:
+def _syndrome(word: int) -> int:
     for bit in reversed(range(_DATA_BITS)):
-        words = words ^ (((words >> (bit + _CHECK_BITS)) & 1) * (_GENERATOR << bit))
-    return words
+        if word >> (bit + _CHECK_BITS):
+            word ^= _GENERATOR << bit
+    return word
 
 
-def _error_table() -> np.ndarray:
-    """Per syndrome its error patterns of up to four bits, lightest first. A lone pattern fills its row."""
-    flips = (bits for weight in range(5) for bits in combinations(range(_WORD_BITS), weight))
-    errors = np.array([sum(1 << bit for bit in bits) for bits in flips])
-    syndromes = _syndromes(errors)
-    counts = np.bincount(syndromes)[:, None]
-    return errors[np.argsort(syndromes, kind="stable")][counts.cumsum(axis=0) - counts + np.arange(_NEARBY) % counts]
+@cache
+def _corrections() -> str:
+    """For each syndrome the data bits of its error patterns of up to four bits, lightest first, as JSON."""
+    table = [[] for _ in range(1 << _CHECK_BITS)]
+    for weight in range(5):
+        for bits in combinations(range(_WORD_BITS), weight):
+            error = sum(1 << bit for bit in bits)
+            table[_syndrome(error)].append(error >> _CHECK_BITS)
+    return json.dumps(table, separators=(",", ":"))
 
 
-_ERRORS = _error_table()
+def nearby_indices(word: Column) -> Column:
+    """The indices of the one or six codewords near a 23-bit word, the nearest first."""
+    checks = [sum((_syndrome(1 << bit) >> row & 1) << bit for bit in range(_WORD_BITS)) for row in range(_CHECK_BITS)]
+    syndrome = sum(F.bit_count(word.bitwiseAND(check)) % 2 * (1 << row) for row, check in enumerate(checks))
+    corrections = F.get(F.from_json(F.lit(_corrections()), "array<array<int>>"), syndrome)
+    return F.transform(corrections, lambda correction: F.shiftright(word, _CHECK_BITS).bitwiseXOR(correction))
 
 
-def nearby_indices(words: np.ndarray) -> np.ndarray:
-    """For each 23-bit word six indices of nearby codewords, the nearest first; all the same if it has only one."""
-    return (words[:, None] ^ _ERRORS[_syndromes(words)]) >> _CHECK_BITS
+def fuzzy_keys(value: Column) -> Column:
+    """The 3 to 33 distinct keys of a bigint."""
+    segments = [F.shiftright(value, lowest).bitwiseAND((1 << width) - 1) for lowest, width in _SEGMENTS]
+    count = len(segments)
 
+    def keys_with(untouched: int, indices: Column) -> Column:
+        upper, lower = indices[(untouched + 1) % count], indices[(untouched + 2) % count]
+        stem = F.shiftleft(segments[untouched] * count + untouched, _DATA_BITS)
+        by_upper = F.transform(upper, lambda index: F.shiftleft(stem + index, _DATA_BITS) + lower[0])
+        by_lower = F.transform(lower, lambda index: F.shiftleft(stem + upper[0], _DATA_BITS) + index)
+        return F.array_union(by_upper, by_lower)
 
-def fuzzy_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 3 to 33 distinct keys of each signed 64-bit value, and for each key the row of its value."""
-    segments = [(values >> lowest) & ((1 << width) - 1) for lowest, width in _SEGMENTS]
-    indices = [nearby_indices(segment) for segment in segments]
-    keys = []
-    for untouched, segment in enumerate(segments):
-        stem = (segment * len(segments) + untouched)[:, None] << (2 * _DATA_BITS)
-        upper, lower = indices[untouched - 1] << _DATA_BITS, indices[untouched - 2]
-        keys += [stem | upper | lower[:, :1], stem | upper[:, :1] | lower[:, 1:]]
-    keys = np.sort(np.hstack(keys), axis=1)
-    is_new = np.diff(keys, axis=1, prepend=-1) != 0
-    return keys[is_new], np.nonzero(is_new)[0]
+    decoded = F.transform(F.array(*segments), nearby_indices)
+    return let(decoded, lambda indices: F.concat(*(keys_with(untouched, indices) for untouched in range(count))))

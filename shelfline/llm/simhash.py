@@ -4,7 +4,6 @@ The texts are read once. Everything after that works on distinct fingerprints, s
 copies costs one row.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from shelfline.llm.ragged import offsets_of, ranges, true_runs
 from shelfline.operators.graph import least_connected
 from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.operators.latest import top_per_group
-from shelfline.sources.scratch import materialize, release
+from shelfline.sources.scratch import materialize
 
 _BITS = 64
 _SEED = 42
@@ -56,13 +55,6 @@ def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
     return over_texts(partial(_fingerprints, shingle_words), "bigint", utf8(text))
 
 
-def _file_under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
-        keys, rows = golay.fuzzy_keys(fingerprints)
-        yield pa.record_batch({"key": keys, "fingerprint": fingerprints[rows]})
-
-
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = _BITS + 1) -> DataFrame:
     """All pairs of a ``fingerprint`` and a lesser ``other`` one within ``max_distance`` bits, some more than once.
 
@@ -73,7 +65,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {golay.MAX_DISTANCE}")
-    filed = fingerprints.select("fingerprint").distinct().mapInArrow(_file_under_keys, "key long, fingerprint long")
+    keys = golay.fuzzy_keys(F.col("fingerprint"))
+    filed = fingerprints.select("fingerprint").distinct().withColumn("key", F.explode(keys))
     sizes = filed.groupBy("key").count().where("count > 1")
     shared = materialize(lookup(never_broadcast(filed), sizes, ["key"]))
 

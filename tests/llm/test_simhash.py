@@ -4,8 +4,8 @@ import re
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfline.llm import golay
@@ -28,14 +28,14 @@ def fingerprint(text: str | None) -> int:
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
 
 
-def test_values_within_two_bits_always_share_a_key_and_random_ones_do_not():
-    random = Random(0)
-    flips = [sum(1 << bit for bit in bits) for weight in (1, 2) for bits in combinations(range(64), weight)]
-    for value in [0, -1, *(random.getrandbits(64) for _ in range(100))]:
-        keys, owners = golay.fuzzy_keys(np.array([signed(value ^ flip) for flip in [0, *flips]]))
-        assert len(set(owners[np.isin(keys, keys[owners == 0])])) == 1 + len(flips)
-    keys, _ = golay.fuzzy_keys(np.array([signed(random.getrandbits(64)) for _ in range(20_000)]))
-    assert len(np.unique(keys)) == len(keys) <= 33 * 20_000
+def test_values_within_two_bits_always_share_a_key_and_random_ones_do_not(spark):
+    flips = [signed(sum(1 << bit for bit in bits)) for weight in (1, 2) for bits in combinations(range(64), weight)]
+    values = spark.range(20_000).select("id", F.xxhash64("id").alias("value"))
+    filed = values.withColumn("keys", golay.fuzzy_keys(F.col("value")))
+    flipped = filed.where("id < 40").crossJoin(spark.createDataFrame([(flip,) for flip in flips], "flip long"))
+    assert flipped.where(~F.arrays_overlap("keys", golay.fuzzy_keys(F.expr("value ^ flip")))).isEmpty()
+    keys = filed.select(F.explode("keys"))
+    assert keys.distinct().count() == keys.count() <= 33 * 20_000
 
 
 @pytest.mark.parametrize("max_bucket", [3, 10_000], ids=["crowded keys", "roomy keys"])
@@ -45,13 +45,16 @@ def test_no_close_pair_is_lost_whatever_the_bucket_limit(spark, as_if_large, max
     flips = (sum(1 << bit for bit in random.sample(range(64), random.randint(0, 3))) for _ in range(500))
     prints = [signed(random.choice(centres) ^ flip) for flip in flips]
     found = close_pairs(spark.createDataFrame([(value,) for value in prints], "fingerprint long"), 2, max_bucket)
-    expected = [(greater, lesser) for lesser, greater in combinations(sorted(set(prints)), 2) if distance(lesser, greater) <= 2]
+    expected = [
+        (greater, lesser) for lesser, greater in combinations(sorted(set(prints)), 2) if distance(lesser, greater) <= 2
+    ]
     assert_same_rows(found.distinct(), expected)
 
 
 def test_groups_are_the_components_of_brute_force(spark):
     random = Random(2)
-    words, texts = prose(random, 300).split(), [None, "", " \x0b", "One", "oNE\ttwo", "one  two", "É a\xa0b\x1cc d", "a " * 9]
+    words = prose(random, 300).split()
+    texts = [None, "", " \x0b", "One", "oNE\ttwo", "one  two", "É a\xa0b\x1cc d", "a " * 9]
     for _ in range(60):
         words[random.randrange(len(words))] = prose(random, 1)
         texts += [" ".join(words), prose(random, 8)]
@@ -68,7 +71,8 @@ def test_groups_are_the_components_of_brute_force(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(Random(3), 100_000)
     docs = [(5, long), (2, f"{long} end"), (7, "a b"), (7, "a b"), (None, "A B"), (None, "c"), (9, None), (8, "")]
-    assert rows(without_near_duplicates(documents(spark, docs))) == [(2, f"{long} end"), (7, "a b"), (8, ""), (None, "c")]
+    kept = without_near_duplicates(documents(spark, docs))
+    assert rows(kept) == [(2, f"{long} end"), (7, "a b"), (8, ""), (None, "c")]
 
 
 def test_a_distance_that_the_keys_cannot_promise_is_refused(spark):
