@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfline.operators.frames import in_few_files
 from shelfline.operators.joins import lookup, salted_lookup
 from shelfline.sources.scratch import materialize, materialize_counted, release
 
@@ -84,9 +85,10 @@ def least_connected(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), which needs a logarithmic number of passes for long chains
     and never adds edges.
     """
-    edges = materialize(edges.select("node", "parent").distinct())
+    edges, size = materialize_counted(edges.select("node", "parent").distinct())
     while not _are_stars(edges):
-        previous, edges = edges, materialize(_hook_parents(_hook_greater_neighbours(edges)))
+        previous = edges
+        edges, size = materialize_counted(in_few_files(_hook_parents(_hook_greater_neighbours(edges)), size))
         release(previous)
     return edges
 
