@@ -28,7 +28,7 @@ from shelfline.llm import prefix_free, ragged
 from shelfline.llm.batches import byte_lengths, over_texts, pieces, struct_array
 from shelfline.llm.corpus import KEY, id_of_place, keyed, utf8
 from shelfline.operators.joins import lookup
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import discarding_shuffles, materialize
 
 _PARSE_BYTES = 4 << 20
 _BUCKET_BYTES = 1 << 18
@@ -173,7 +173,8 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 100, bucket_bytes
     if min_length <= prefix_free.HASHED_BYTES:
         raise ValueError(f"min_length must be over {prefix_free.HASHED_BYTES}")
     texts = keyed(docs, utf8().alias("bytes"))
-    entries = materialize(_meet_by_trigger(texts.mapInArrow(partial(_parse, min_length), _ENTRIES)))
+    with discarding_shuffles(docs.sparkSession):
+        entries = materialize(_meet_by_trigger(texts.mapInArrow(partial(_parse, min_length), _ENTRIES)))
 
     buckets = _excerpts(entries.where("trigger is not null"), texts, min_length, bucket_bytes).groupBy("bucket")
     neighbours = buckets.applyInArrow(lambda bucket: _later_neighbours(min_length, bucket), _REPEATS)
