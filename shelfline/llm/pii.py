@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import entities, surrogates
 from shelfline.llm.corpus import KEY, keyed
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.sources.scratch import materialize, release
 
 _MAX_ATTEMPTS = 60
@@ -79,7 +79,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     gaps = F.split(text, entities.mention_pattern(entities.name_words(text)))
     return (
         keyed(docs, "doc_id", "text")
-        .join(replaced, KEY, "left")
+        .join(never_broadcast(replaced), KEY, "left")
         .select(
             "doc_id",
             F.when(replacements.isNull(), text).otherwise(_interleave(gaps, replacements)).alias("text"),
