@@ -83,8 +83,9 @@ def retire_old_days(lake: Lake, keep_days: int) -> list[dt.date]:
 
 def monthly_figures(lake: Lake) -> DataFrame:
     """Each app's figures per month and ``tier``: from the ``archive``, or from the ``daily`` rows still kept."""
-    kept = _merge_months(_days_as_months(lake.stats_history().read()))
-    tiers = {"archive": stats_archive(lake).read(), "daily": kept}
+    history, archive = lake.stats_history(), stats_archive(lake)
+    kept = history.read_days(day for day in history.days() if day.isoformat() not in archive.progress)
+    tiers = {"archive": archive.read(), "daily": _merge_months(_days_as_months(kept))}
     months = stack(frame.withColumn("tier", F.lit(tier)) for tier, frame in tiers.items())
     mean = F.try_divide(F.col("ccu_sum").cast("double"), "ccu_days").alias("ccu_mean")
     figures = ["observed_days", "last_date", mean, "ccu_max", "low_price", *_CLOSING]

@@ -125,7 +125,7 @@ def test_a_stop_between_archiving_and_retiring_loses_no_day_and_counts_none_twic
     import_stats(frame("app_stats", [*stats, stats[1], stats_row(None)]), lake.stats_history())
     with stopping_at(DatedTable, "drop_days"):
         retire_old_days(lake, keep_days=3)
-    assert len(lake.stats_history().days()) == 4
+    assert len(lake.stats_history().days()) == 4 == sum(values(monthly_figures(lake), "observed_days"))
 
     assert [retire_old_days(lake, keep_days=1) for _ in range(2)] == [[day(0), day(1), day(2)], []]
     assert rows(monthly_figures(lake).drop("appid", "month_start", "negative", "owners")) == [
