@@ -84,8 +84,9 @@ def train_language_model(
     excerpts = labelled.where(F.isnotnull("lang") & _has_letter()).select(
         F.col("lang").cast("string"), draw.alias("draw"), F.substring(utf8(), start + 1, excerpt_bytes).alias("bytes")
     )
-    ranked = top_per_group(excerpts, ["lang"], ["draw"], texts_per_language, "rank")
-    sample = ranked.orderBy("rank", "lang").limit(max_texts).collect()
+    # Each place in the sample has its own draw, so that a language with most of the rows meets in no single task.
+    placed = excerpts.withColumn("place", F.pmod(F.hash("draw"), F.lit(texts_per_language)))
+    sample = top_per_group(placed, ["place", "lang"], ["draw"], 1, "rank").orderBy("place", "lang").take(max_texts)
 
     random = np.random.default_rng(seed)
     languages, labels = np.unique([row.lang for row in sample] or [UNDETERMINED], return_inverse=True)
