@@ -70,7 +70,7 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     place_values = mix(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
     terms = points[points != 0] * place_values[ranges(np.zeros_like(lengths), lengths)]
     encoded = pa.array(np.add.reduceat(terms, offsets_of(lengths)[:-1])).dictionary_encode()
-    words, hashes = encoded.indices.to_numpy(), mix(encoded.dictionary.to_numpy())
+    words, hashes = encoded.indices.to_numpy().copy(), mix(encoded.dictionary.to_numpy())
     example = np.zeros(len(hashes), np.int64)
     example[words] = np.arange(len(words))
     prefixes = _affixes(points, starts[example], lengths[example], 1, _PREFIXES)

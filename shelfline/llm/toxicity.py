@@ -6,7 +6,7 @@ words with a cue are toxic, and in a clean one none are. The field's marginals t
 expected number of toxic words of a text, which a logistic curve turns into its score.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,8 +50,8 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int, max_bytes:
     return [row.bytes.decode(errors="replace") for row in rows], np.array([row.toxic for row in rows], bool)
 
 
-def _batches(texts: Sequence[str]) -> list[tuple[slice, crf.Tokens]]:
-    return [(part, crf.tokenize(texts[part])) for part in pieces(np.array([*map(len, texts)], int), _BATCH_BYTES)]
+def _batches(texts: Sequence[str]) -> Iterator[tuple[slice, crf.Tokens]]:
+    return ((part, crf.tokenize(texts[part])) for part in pieces(np.array([*map(len, texts)], int), _BATCH_BYTES))
 
 
 def _unlike_earlier(texts: Sequence[str], is_toxic: np.ndarray) -> list[int]:
@@ -80,34 +80,41 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return np.where(toxic * (1 - share) >= _CUE_RATIO * (clean + 0.5) * share, ratio, 0)
 
 
+def _word_table(batches: Sequence[tuple[slice, crf.Tokens]], is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words' hashes, their own features, and how many toxic and clean texts use each."""
+    hashes = np.sort(np.concatenate([tokens.hashes for _, tokens in batches]))
+    hashes = hashes[ragged.changes(hashes)]
+    features, uses = np.empty((len(hashes), crf.OWN_FEATURES), np.int32), np.zeros((2, len(hashes)), np.int32)
+    for part, tokens in batches:
+        rows, size = np.searchsorted(hashes, tokens.hashes), max(len(tokens.hashes), 1)
+        features[rows] = tokens.features[:, : crf.OWN_FEATURES]
+        texts, words = np.divmod(np.unique(ragged.owners(tokens.counts) * size + tokens.words), size)
+        np.add.at(uses, (np.where(is_toxic[part][texts], 0, 1), rows[words]), 1)
+    return hashes, features, uses
+
+
 def _cued_words(batches: Sequence[tuple[slice, crf.Tokens]], is_toxic: np.ndarray) -> np.ndarray:
     """The hashes of the words that have a cue.
 
     A feature counts once per document and word. Features are tried strongest first, on the words that no
     cue has taken yet, and must beat what the luckiest of all equally frequent features would show by chance.
     """
-    uses = []
-    for part, tokens in batches:
-        size = len(tokens.hashes)
-        texts, words = np.divmod(np.unique(ragged.owners(tokens.counts) * size + tokens.words), max(size, 1))
-        uses.append([np.bincount(words, is_toxic[part][texts] == label, size) for label in (True, False)])
-    all_hashes = np.concatenate([tokens.hashes for _, tokens in batches])
-    hashes, example, word_of = np.unique(all_hashes, return_index=True, return_inverse=True)
-    features = np.concatenate([tokens.features[:, : crf.OWN_FEATURES] for _, tokens in batches])[example].ravel()
-    uses = np.array([np.bincount(word_of, counts) for counts in np.hstack(uses)])
+    hashes, features, uses = _word_table(batches, is_toxic)
     share = (uses[0].sum() + 1) / (uses.sum() + 2)
 
-    order = np.argsort(features, kind="stable")
-    holders, bounds = order // crf.OWN_FEATURES, np.flatnonzero(ragged.changes(features[order]))
-    toxic, clean = (np.add.reduceat(counts[holders], bounds) for counts in uses)
-    rivals = len(bounds) - np.searchsorted(np.sort(toxic + clean), toxic + clean)
-    strength, needed = _evidence(toxic, clean, share), np.log(rivals) + 1
-    candidates, ends = np.flatnonzero(strength > needed), np.append(bounds[1:], len(holders))
+    candidates = []
+    for column in features.T:
+        holders = np.argsort(column)
+        bounds = np.flatnonzero(ragged.changes(column[holders]))
+        toxic, clean = np.add.reduceat(uses[:, holders], bounds, axis=1)
+        rivals = (len(bounds) - np.searchsorted(np.sort(toxic + clean), toxic + clean)) * crf.OWN_FEATURES
+        strength, needed, ends = _evidence(toxic, clean, share), np.log(rivals) + 1, np.append(bounds[1:], len(holders))
+        for feature in np.flatnonzero(strength > needed):
+            candidates.append((strength[feature], needed[feature], holders[bounds[feature] : ends[feature]].copy()))
     is_cued = np.zeros(len(hashes), bool)
-    for feature in candidates[np.argsort(-strength[candidates], kind="stable")]:
-        words = holders[bounds[feature] : ends[feature]]
+    for _, needed, words in sorted(candidates, key=lambda candidate: -candidate[0]):
         words = words[~is_cued[words]]
-        is_cued[words] = _evidence(*uses[:, words].sum(axis=1), share) > needed[feature]
+        is_cued[words] = _evidence(*uses[:, words].sum(axis=1), share) > needed
     return hashes[is_cued]
 
 
@@ -135,7 +142,7 @@ def _calibrate(summaries: Sequence[np.ndarray], is_toxic: np.ndarray) -> np.ndar
 def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray) -> ToxicityModel:
     """Label the tokens of some texts, fit the field to them and calibrate its scores."""
     kept = _unlike_earlier(texts, is_toxic)
-    batches, is_toxic = _batches([texts[row] for row in kept]), is_toxic[kept]
+    batches, is_toxic = list(_batches([texts[row] for row in kept])), is_toxic[kept]
     cued = _cued_words(batches, is_toxic) if any(len(tokens.words) for _, tokens in batches) else []
     tagger = crf.fit_tagger(
         [
