@@ -6,12 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.ragged import changes, offsets_of
 
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -35,15 +37,20 @@ def over_texts(
 ) -> Column:
     """A column of type ``returns`` that ``kernel`` computes from Arrow arrays of ``texts`` and ``others``.
 
-    Spark sizes its batches by rows. The kernel gets them in pieces of about ``piece_bytes`` of text
-    instead, which bounds its working memory by that and the longest text, and keeps it in the cache.
+    The kernel gets pieces of about ``piece_bytes`` of text, which bounds its working memory by that and the
+    longest text. Every task also holds several copies of Spark's batch outside the heap, so unless the
+    session has a limit of its own for those, it is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
             for piece in pieces(byte_lengths(columns[0]), piece_bytes):
                 yield kernel(*(column[piece] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     arguments = [column.alias(f"argument_{number}") for number, column in enumerate([texts, *others])]
     return F.arrow_udf(run, returns)(F.struct(*arguments))

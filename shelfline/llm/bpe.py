@@ -13,12 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfline.llm import ragged
-from shelfline.llm.batches import byte_lengths, over_texts, pieces, struct_array
+from shelfline.llm.batches import BATCH_BYTES, byte_lengths, over_texts, pieces, struct_array
 from shelfline.llm.corpus import utf8
 from shelfline.llm.vocabulary import NO_MERGE, Vocabulary
 
-# The more text a piece has, the more often its words repeat.
-_PIECE_BYTES = 6 << 20
 _SYMBOLS_PER_ARRAY = 1 << 17
 _ID = np.dtype("<u4")
 
@@ -121,7 +119,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     Repeated rows and null ids are treated like any others. Nothing is shuffled.
     """
     kernel = partial(_encode, vocabulary, with_decoded)
-    tokens = over_texts(kernel, "struct<n_tokens:bigint,ids:binary,decoded:string>", utf8(), piece_bytes=_PIECE_BYTES)
+    tokens = over_texts(kernel, "struct<n_tokens:bigint,ids:binary,decoded:string>", utf8(), piece_bytes=BATCH_BYTES)
     encoded = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
     return encoded if with_decoded else encoded.drop("decoded")
 
