@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding in batched merge rounds.
 
 The distinct words of several megabytes of text lie in one flat array of symbols. In each round, every
-word merges its pair of the lowest rank, and the words that have none left drop out. Token ids are
-stored as little-endian unsigned 32-bit integers, which is how training loaders map them into memory.
+word merges its pair of the lowest rank, and the words that have none left drop out. A very long word
+merges in many places at once, so its rounds hardly grow with its length. Token ids are stored as
+little-endian unsigned 32-bit integers, which is how training loaders map them into memory.
 """
 
 from functools import partial
@@ -21,6 +22,27 @@ _SYMBOLS_PER_ARRAY = 1 << 17
 _ID = np.dtype("<u4")
 
 
+def _lowest_nearby(ranks: np.ndarray, lengths: np.ndarray, reach: int) -> np.ndarray:
+    """For each symbol, the lowest rank in its block of ``reach`` symbols and the adjoining blocks of its word.
+
+    A merge only makes pairs of later ranks. So if no token is longer than ``reach``, nothing can take a
+    symbol from a pair that has this rank before its turn comes, and it may as well be merged now.
+    """
+    blocks = -(-lengths // reach)
+    in_word = ragged.ranges(np.zeros_like(blocks), blocks)
+    starts = np.repeat(ragged.offsets_of(lengths)[:-1], blocks) + in_word * reach
+    own = np.minimum.reduceat(ranks, starts)
+    before = np.where(in_word > 0, np.roll(own, 1), NO_MERGE)
+    after = np.roll(np.where(in_word > 0, own, NO_MERGE), -1)
+    return np.repeat(np.minimum.reduce([before, own, after]), np.diff(starts, append=len(ranks)))
+
+
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """In a run of equal symbols every other pair from the left is merged, and none while its first has to wait."""
+    run_starts = np.maximum.accumulate(pairs * (np.diff(pairs, prepend=-2) > 1))
+    return pairs[((pairs - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[pairs])]
+
+
 def merge_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
     """The token ids of each word, none of which may be empty."""
     data, lengths = np.frombuffer(b"".join(words.to_pylist()), np.uint8), byte_lengths(words)
@@ -40,10 +62,9 @@ def merge_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray:
         ids[ragged.ranges(slots[active[is_done]], lengths[is_done])] = symbols[~stays]
         counts[active[is_done]] = lengths[is_done]
 
-        # In a run of equal symbols the pairs overlap, and every other one from the left is merged.
-        pairs = np.flatnonzero(stays & (ranks == wanted))
-        run_starts = np.maximum.accumulate(pairs * (np.diff(pairs, prepend=-2) > 1))
-        pairs = pairs[(pairs - run_starts) & 1 == 0]
+        if lengths.max() > 2 * vocabulary.longest_token:
+            wanted = _lowest_nearby(ranks, lengths, vocabulary.longest_token)
+        pairs = _without_overlaps(np.flatnonzero((ranks == wanted) & (ranks != NO_MERGE)), ranks)
         symbols[pairs], stays[pairs + 1] = vocabulary.merged_ids[ranks[pairs]], False
         is_new = np.zeros(len(symbols), bool)
         is_new[pairs] = True

@@ -80,6 +80,7 @@ class Vocabulary:
     pair_keys: np.ndarray  # left id * size + right id of every merge, sorted, and then one that is no pair's
     pair_ranks: np.ndarray  # in the order of the keys
     merged_ids: np.ndarray  # by rank
+    longest_token: int  # no merge gives a token of more bytes
     spellings: pa.BinaryArray  # by id
     joiner: bytes
 
@@ -148,6 +149,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
         pair_keys=keys[by_key],
         pair_ranks=by_key,
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        longest_token=max((len(left + right) for left, right in merges), default=1),
         spellings=pa.array(spellings, pa.binary()),
         joiner=b"" if description["decoder"] else b" ",
     )

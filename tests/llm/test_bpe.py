@@ -5,6 +5,8 @@ import os
 import struct
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from shelfline.llm import bpe
-from shelfline.llm.vocabulary import load_vocabulary
+from shelfline.llm.vocabulary import Vocabulary, load_vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.texts import by_id, documents, prose
 
@@ -57,6 +59,28 @@ def test_any_text_is_encoded_like_the_package_does(both, texts):
     assert bpe.encode_texts(vocabulary, pa.array(texts, pa.binary())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, "ab", "aeo", "=-.*", "日本語の文章中国"])
+def test_very_long_words_are_encoded_like_the_package_does(both, letters):
+    vocabulary, package = both
+    random = Random(letters)
+    with_runs = "".join(random.choice(letters) * random.choice([1, 1, 2, 3, 70, 401]) for _ in range(600))
+    texts = ["".join(random.choices(letters, k=20_000)), with_runs, f"a few words {with_runs[:999]} and more"]
+    expected = [package.encode(text, add_special_tokens=False).ids for text in texts]
+    assert bpe.encode_texts(vocabulary, pa.array(texts, pa.binary())).to_pylist() == expected
+
+
+def test_a_word_of_ten_times_the_length_takes_few_more_rounds(both):
+    vocabulary, _ = both
+
+    def rounds(length: int) -> int:
+        word = "".join(Random(0).choices(ascii_lowercase, k=length))
+        with patch.object(Vocabulary, "ranks", autospec=True, side_effect=Vocabulary.ranks) as search:
+            bpe.merge_words(vocabulary, pa.array([word], pa.binary()))
+        return search.call_count
+
+    assert rounds(50_000) < 1.3 * rounds(5_000)
+
+
 def test_any_ids_are_decoded_like_the_package_does(both):
     vocabulary, package = both
     ids = np.random.default_rng(0).choice([*range(300), 49_407, 50_256, 70_000], (50, 8))
