@@ -1,8 +1,9 @@
 """Removal of repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Of every ``min_run`` consecutive line hashes the least is a fingerprint, so two equal runs of that length
-are sure to share one. Positions are joined on their fingerprints, and each match is extended backwards
-and forwards over the neighbouring lines. Longer runs are chains of such matches, which overlap.
+A *window* is a run of ``min_run`` lines, or a shorter one that has ``min_words`` words, such as a paragraph
+on one line. The least line hash of every window is a fingerprint, so two equal windows are sure to share
+one. Positions are joined on their fingerprints, and each match is extended backwards and forwards over
+the neighbouring lines. Longer runs are chains of such matches, which overlap.
 
 Positions are never paired. Each is compared with an aggregate of all the others, so a line that stands
 in a third of the documents costs no more per row than a rare one.
@@ -16,6 +17,8 @@ from shelfline.llm.corpus import KEY, keyed, whole_row
 from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.sources.scratch import materialize, release
 
+MIN_RUN = 3
+MIN_WORDS = 50
 _BLANKS = " \t\r"
 
 
@@ -30,92 +33,108 @@ def _indexes(count: Column) -> Column:
 
 def _least_at(window: Column) -> Column:
     """Where the least hash of a window is, counted from 0; the first, if it occurs more than once."""
-    return F.array_position(window, F.array_min(window)).cast("int") - 1
+    return F.array_position(window.hash, F.array_min(window.hash)).cast("int") - 1
 
 
-def winnow(docs: DataFrame, min_run: int) -> DataFrame:
+def _is_window(run: Column, min_run: int, min_words: int) -> Column:
+    """Whether a run has enough lines or enough words; null if it reaches beyond its text."""
+    words = F.aggregate(run, F.lit(0), lambda total, line: total + line.words)
+    return words >= F.when(F.size(run) < min_run, min_words).otherwise(0)
+
+
+def winnow(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """Each document's ``fingerprint`` values with their ``position`` among its lines that aren't blank.
 
-    ``around`` holds the hashes up to ``min_run - 1`` lines to either side, and null beyond the text.
+    ``around`` holds the ``hash`` and the number of ``words`` of up to ``min_run - 1`` lines to either side,
+    and null beyond the text.
     """
     reach = min_run - 1
-    margin = F.array_repeat(F.lit(None).cast("bigint"), reach)
+    margin = F.array_repeat(F.lit(None).cast("struct<hash:bigint,words:int>"), reach)
+
+    def measure(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(f"[^{_BLANKS}]+")).alias("words"))
 
     def select(padded: Column) -> Column:
-        windows = _indexes(F.size(padded) - 3 * reach)
-        minima = F.transform(windows, lambda start: start + _least_at(F.slice(padded, start + min_run, min_run)))
+        def minima_from(start: Column) -> Column:
+            runs = F.transform(_indexes(F.lit(min_run)), lambda last: F.slice(padded, start + min_run, last + 1))
+            windows = F.filter(runs, lambda run: _is_window(run, min_run, min_words))
+            return F.transform(windows, lambda window: start + _least_at(window))
+
         return F.transform(
-            F.array_distinct(minima),
+            F.array_distinct(F.flatten(F.transform(_indexes(F.size(padded) - 2 * reach), minima_from))),
             lambda position: F.struct(
                 position.alias("position"),
-                F.get(padded, position + reach).alias("fingerprint"),
+                F.get(padded, position + reach).hash.alias("fingerprint"),
                 F.slice(padded, position + 1, min_run + reach).alias("around"),
             ),
         )
 
-    lines = F.array_remove(F.transform(F.split("text", "\n"), _content), "")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return keyed(docs, "text").select(*KEY, F.inline(let(F.concat(margin, hashes, margin), select)))
+    lines = F.transform(F.array_remove(F.transform(F.split("text", "\n"), _content), ""), measure)
+    return keyed(docs, "text").select(*KEY, F.inline(let(F.concat(margin, lines, margin), select)))
 
 
-def _extended_matches(fingerprints: DataFrame, min_run: int) -> DataFrame:
-    """Extend each fingerprint that has several positions both ways, to every ``run`` that selected it."""
+def _extended_matches(fingerprints: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Extend each fingerprint that has several positions both ways, to the ``run`` of every window that selected it."""
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    matches = lookup(fingerprints, shared, ["fingerprint"], "left_semi")
-    extended = matches.withColumn("back", F.explode(_indexes(F.lit(min_run)))).withColumns(
-        {
-            "run": F.slice("around", min_run - F.col("back"), min_run),
-            "at": F.struct(*KEY, (F.col("position") - F.col("back")).alias("start")),
-        }
+    back, window = F.col("back"), F.col("window")
+    at = F.struct(*KEY, (F.col("position") - back).alias("start"), "length")
+    return (
+        lookup(fingerprints, shared, ["fingerprint"], "left_semi")
+        .withColumn("back", F.explode(_indexes(F.lit(min_run))))
+        .withColumn("length", F.explode(F.sequence(back + 1, F.lit(min_run))))
+        .withColumn("window", F.slice("around", min_run - back, "length"))
+        .where(_is_window(window, min_run, min_words) & (_least_at(window) == back))
+        .select(window.hash.alias("run"), at.alias("at"))
     )
-    is_selecting = F.forall("run", F.isnotnull) & (_least_at(F.col("run")) == F.col("back"))
-    return extended.where(is_selecting).select("run", "at")
 
 
-def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
-    """Per document that has any, the ``starts`` of its runs that also start earlier."""
-    fingerprints = materialize(winnow(docs, min_run))
-    runs = materialize(_extended_matches(fingerprints, min_run))
+def _later_runs(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Per document that has any, the ``start`` and ``length`` of the ``repeats``: windows that also start earlier."""
+    fingerprints = materialize(winnow(docs, min_run, min_words))
+    runs = materialize(_extended_matches(fingerprints, min_run, min_words))
     release(fingerprints)
     earliest = runs.groupBy("run").agg(F.min("at").alias("earliest"))
     later = lookup(runs, earliest, ["run"]).where(F.col("at") > F.col("earliest")).select("at.*")
-    return later.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
+    return later.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("repeats"))
 
 
-def _cut_runs(docs: DataFrame, min_run: int) -> DataFrame:
+def _cut_runs(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
     """Each ``row`` of ``docs`` with its text cleaned, and the numbers of the ``removed_lines``."""
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
     lines, numbers = F.col("lines"), _indexes(F.size("lines"))
 
     def covered(filled: Column) -> Column:
-        runs = F.transform("starts", lambda start: F.sequence(F.get(filled, start), F.get(filled, start + min_run - 1)))
-        return F.sort_array(F.array_distinct(F.flatten(runs)))
+        def span(run: Column) -> Column:
+            return F.sequence(F.get(filled, run.start), F.get(filled, run.start + run.length - 1))
+
+        return F.sort_array(F.array_distinct(F.flatten(F.transform("repeats", span))))
 
-    is_touched = F.isnotnull("starts")
+    is_touched = F.isnotnull("repeats")
     removed = let(F.filter(numbers, lambda number: _content(F.get(lines, number)) != ""), covered)
     kept = F.array_join(F.transform(F.array_except(numbers, "removed_lines"), lambda at: F.get(lines, at)), "\n")
     return (
         keyed(docs, whole_row())
-        .join(never_broadcast(_later_runs(docs, min_run)), KEY, "left")
+        .join(never_broadcast(_later_runs(docs, min_run, min_words)), KEY, "left")
         .withColumn("lines", F.when(is_touched, F.split("row.text", "\n")))
         .withColumn("removed_lines", F.when(is_touched, removed).otherwise(F.array()))
         .withColumn("row", F.col("row").withField("text", F.when(is_touched, kept).otherwise(F.col("row.text"))))
     )
 
 
-def find_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """Per input row: ``doc_id``, the ``text`` that remains, and the ``removed_lines``, numbered from 0.
 
-    A line goes if it lies in a run of ``min_run`` lines that also starts earlier: in an earlier document
-    (see ``corpus.keyed``, also for null and repeated ids) or earlier in the same one. Runs may overlap and
-    are judged on the input. Lines are compared by a 64-bit hash, without the blanks around them. Blank
-    lines don't count, but go with a run that surrounds them. A null text stays null, and a text that
-    loses all its lines is empty.
+    A line goes if it lies in a run of at least ``min_run`` lines or ``min_words`` words that also starts
+    earlier: in an earlier document (see ``corpus.keyed``, also for null and repeated ids) or earlier in the
+    same one. So a copied paragraph goes, and a common greeting stays. Runs may overlap and are judged on
+    the input. Lines are compared by a 64-bit hash, without the blanks around them. Blank lines don't count,
+    but go with a window that surrounds them. A null text stays null, and a text that loses all its lines
+    is empty. No rows give no result.
     """
-    return _cut_runs(docs.select("doc_id", "text"), min_run).select("row.*", "removed_lines")
+    return _cut_runs(docs.select("doc_id", "text"), min_run, min_words).select("row.*", "removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with the texts cut as by ``find_repeated_lines``."""
-    return _cut_runs(docs, min_run).select("row.*")
+    return _cut_runs(docs, min_run, min_words).select("row.*")

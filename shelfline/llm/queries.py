@@ -39,7 +39,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that occurred before, and how many went."""
+    """Every document's text without the runs of three lines or 50 words that occurred before, and how many lines."""
     cleaned = lines.find_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
 

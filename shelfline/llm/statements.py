@@ -6,12 +6,14 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content <> ''
+), ahead AS (
+    SELECT doc_id, list(number) OVER next_three AS numbers, list(content) OVER next_three AS contents
+    FROM filled WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), runs AS (
-    SELECT doc_id, number AS opening, lead(number, 2) OVER in_text AS closing,
-           [content, lead(content) OVER in_text, lead(content, 2) OVER in_text] AS run
-    FROM filled WINDOW in_text AS (PARTITION BY doc_id ORDER BY number)
+    SELECT doc_id, numbers[1] AS opening, numbers[size] AS closing, contents[:size] AS run
+    FROM (SELECT *, generate_subscripts(numbers, 1) AS size FROM ahead)
 ), later AS (
-    SELECT * FROM runs WHERE closing IS NOT NULL
+    SELECT * FROM runs WHERE len(run) = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^ \t\r]+')) >= 50
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, opening) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(opening, closing + 1)) AS number, true AS is_removed FROM later

@@ -1,23 +1,24 @@
 """Winnowing finds exactly the repeated runs of lines that a search over all runs finds."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from shelfline.llm.lines import find_repeated_lines, winnow
 from tests.compare import assert_same_rows
-from tests.llm.texts import documents
+from tests.llm.texts import documents, prose
 
 
-def brute_force(rows: list[tuple[int, str]], min_run: int) -> list[tuple]:
+def brute_force(rows: list[tuple[int, str]], min_run: int, min_words: int = 50) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for numbers in zip(*(filled[shift:] for shift in range(min_run))):
-            run = tuple(lines[number].strip() for number in numbers)
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
+        for start, end in combinations(range(len(filled) + 1), 2):
+            run = tuple(lines[number].strip() for number in filled[start:end])
+            if run in seen and (len(run) >= min_run or len(" ".join(run).split()) >= min_words):
+                removed.update(range(filled[start], filled[end - 1] + 1) if len(run) <= min_run else filled[start:end])
             seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results.append((doc_id, kept, sorted(removed)))
@@ -34,6 +35,25 @@ def test_the_removed_lines_are_those_of_brute_force(spark, as_if_large, min_run)
     assert_same_rows(find_repeated_lines(documents(spark, rows), min_run), brute_force(rows, min_run))
 
 
+@pytest.mark.parametrize("min_run, min_words", [(3, 4), (5, 7), (4, 1)])
+def test_short_runs_of_many_words_are_removed_as_by_brute_force(spark, as_if_large, min_run, min_words):
+    random = Random(min_words)
+    lines = [*"abcdefgh", "a b", "a  \tb", " c d e\r", "f g h i j", ""]
+    rows = [(number, "\n".join(random.choices(lines, k=random.randint(0, 12)))) for number in range(60)]
+    found = find_repeated_lines(documents(spark, rows), min_run, min_words)
+    assert_same_rows(found, brute_force(rows, min_run, min_words))
+
+
+def test_a_copied_paragraph_goes_and_a_shorter_line_stays(spark):
+    paragraph, shorter, upper, lower = (prose(Random(words), words) for words in (50, 49, 24, 26))
+    first = f"{paragraph}\nRead on\n{shorter}\none\n{upper}\n{lower}"
+    rows = [(1, first), (2, f"two\n{paragraph}\nRead on"), (3, f"{shorter}\nRead on"), (4, f"{upper}\n\n{lower}\nfour")]
+    assert_same_rows(
+        find_repeated_lines(documents(spark, rows)),
+        [(1, first, []), (2, "two", [1, 2]), (3, f"{shorter}\nRead on", []), (4, "four", [0, 1, 2])],
+    )
+
+
 def test_null_and_repeated_rows(spark):
     rows = [(None, "a\nb\nc\nx"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc"), (2, "a\nb\nc"), (2, "y"), (3, None)]
     assert_same_rows(
