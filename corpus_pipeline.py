@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of three or more lines that occurred before, and count ``n_chars`` anew. Every row stays."""
+    """Cut out runs of three lines or 50 words that occurred before, and count ``n_chars`` anew. Every row stays."""
     cleaned = lines.without_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
