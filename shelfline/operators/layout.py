@@ -12,30 +12,44 @@ _FEWEST_ROWS_PER_FILE = 50_000
 
 # A record with more copies than this could overload the task that writes its file.
 _HARMLESS_COPIES = 10_000
+_PROBE_BUCKETS = 256
 _DAY_FILES = struct_of(snapshot_date=DATE, _first_file=INT, _files=INT)
 
 
+def _records_per_day(frame: DataFrame) -> DataFrame:
+    """Each day's distinct ``records``, and whether it ``is_flooded`` by the copies of one. This shuffles every id."""
+    is_numbered = F.isnotnull("record_id")
+    copies = frame.groupBy("snapshot_date", "record_id").count()
+    return copies.groupBy("snapshot_date").agg(
+        F.sum(F.when(is_numbered, 1).otherwise(F.col("count"))).alias("records"),
+        F.bool_or(is_numbered & (F.col("count") > _HARMLESS_COPIES)).alias("is_flooded"),
+    )
+
+
+def _rows_per_day(frame: DataFrame) -> DataFrame:
+    """Like ``_records_per_day`` with copies counted, from a few counters per task and day.
+
+    A flood shows as a hash bucket of the ids that is fuller than chance allows.
+    """
+    bucket = F.pmod(F.xxhash64("record_id"), F.lit(_PROBE_BUCKETS))
+    even_share = F.sum("count") / _PROBE_BUCKETS
+    is_flooded = F.max("count") > even_share + 5 * F.sqrt(even_share) + _HARMLESS_COPIES / 2
+    buckets = frame.groupBy("snapshot_date", bucket).count()
+    return buckets.groupBy("snapshot_date").agg(F.sum("count").alias("records"), is_flooded.alias("is_flooded"))
+
+
 class DailyLayout:
     """Counts a frame's records per ``snapshot_date`` and plans files from that.
 
-    Rows with the same ``record_id`` are copies; rows without one are all different records. Unless
+    Rows with the same ``record_id`` are copies; rows without one are all different records. Counts that
+    needn't be ``exact`` include the copies, which is far cheaper and can only make the files smaller. Unless
     ``rows_per_file`` is given, files are as large as they can be with every core still having one to write.
     """
 
-    def __init__(self, frame: DataFrame, rows_per_file: int | None = None):
-        is_numbered = F.isnotnull("record_id")
-        days = (
-            frame.groupBy("snapshot_date", "record_id")
-            .count()
-            .groupBy("snapshot_date")
-            .agg(
-                F.sum(F.when(is_numbered, 1).otherwise(F.col("count"))).alias("records"),
-                F.bool_or(is_numbered & (F.col("count") > _HARMLESS_COPIES)).alias("is_flooded"),
-            )
-            .collect()
-        )
+    def __init__(self, frame: DataFrame, rows_per_file: int | None = None, exact: bool = True):
+        days = (_records_per_day(frame) if exact else _rows_per_day(frame)).collect()
         self.records_per_day = {day.snapshot_date: day.records for day in days}
-        self._is_flooded = any(day.is_flooded for day in days)
+        self.is_flooded = any(day.is_flooded for day in days)
         rows_per_core = sum(self.records_per_day.values()) // frame.sparkSession.sparkContext.defaultParallelism
         self._rows_per_file = rows_per_file or min(max(rows_per_core, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
 
@@ -46,7 +60,7 @@ class DailyLayout:
         which takes a second shuffle.
         """
         is_numbered = F.isnotnull("record_id")
-        if self._is_flooded:
+        if self.is_flooded:
             frame = without_copies(frame.where(is_numbered), "record_id").union(frame.where(~is_numbered))
 
         plan, file_count = [], 0

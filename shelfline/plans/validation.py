@@ -59,7 +59,7 @@ def with_reasons(stats: DataFrame) -> DataFrame:
 
 def validate_stats(stats: DataFrame, lake: Lake) -> Validated:
     """Write each record once, in one pass, to ``validated_stats/verdict=clean`` or ``=quarantine``, by day."""
-    judged = DailyLayout(stats).arrange(with_reasons(stats))
+    judged = DailyLayout(stats, exact=False).arrange(with_reasons(stats))
     verdict = F.when(F.isnull("reasons"), "clean").otherwise("quarantine")
     stored = lake.overwrite("validated_stats", judged.withColumn("verdict", verdict), "verdict", "snapshot_date")
     counts = Counter(dict(stored.groupBy("verdict").count().collect()))

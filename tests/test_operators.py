@@ -110,6 +110,15 @@ def test_a_layout_drops_copies_and_splits_large_days(copies):
     assert sum(file["count"] for file in files) == 252
 
 
+@pytest.mark.parametrize("copies, is_flooded", [(3, False), (10_050, True)])
+def test_a_layout_from_row_counts_notices_a_flood_and_drops_copies_too(spark, copies, is_flooded):
+    ids = spark.range(-copies, 50_000).select(F.greatest("id", F.lit(0)).alias("record_id"))
+    stats = ids.withColumn("snapshot_date", F.lit(day(0)))
+    planned = layout.DailyLayout(stats, exact=False)
+    assert planned.records_per_day == {day(0): 50_000 + copies} and planned.is_flooded == is_flooded
+    assert planned.arrange(stats).count() == 50_000
+
+
 def test_an_outer_unnest_keeps_rows_without_elements():
     lists = frame("app int, tags string", [(1, "[{'id': 5}]"), (2, "[]"), (3, "nan")])
     assert rows(unnest_list(lists, "tags", struct_of(id=INT), ["app"])) == [(1, 5)]
