@@ -39,8 +39,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``. A null text has none."""
-    return bpe.encode(docs, production_vocabulary())
+    """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``. A null text has none.
+
+    The ids are also decoded, and ``decoded_sha256`` lets a loader check that it reads them as they were meant.
+    """
+    encoded = bpe.encode(docs, production_vocabulary(), with_decoded=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -48,7 +52,7 @@ STAGES = [
     ("line_dedup", drop_repeated_lines),
     ("simhash_near_dedup", drop_near_duplicates),
     ("benchmark_decontamination", drop_contaminated),
-    ("bpe_encoding", encode_tokens),
+    ("bpe_encoding_and_decoding", encode_tokens),
 ]
 
 
