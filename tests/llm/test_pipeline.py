@@ -3,6 +3,7 @@
 The corpus, its benchmark and its insult "blorg" are made up for the tests.
 """
 
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -19,7 +20,7 @@ CLEAN = [(number, "\n".join(prose(RANDOM, 20) for _ in range(5))) for number in
 TOXIC = [(number, " blorg ".join(prose(RANDOM, 25) for _ in range(4))) for number in range(200, 240)]
 LONG, OWN, ITEM = prose(RANDOM, 30_000), prose(RANDOM, 50), prose(RANDOM, 30)
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "place edition row lines starts removed_lines copy fingerprint hits items found contaminated a.b".split()
+CLASHING = "place edition row lines repeats removed_lines copy fingerprint hits items found contaminated a.b".split()
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,7 @@ def folder(spark, tmp_path_factory) -> str:
         (302, LONG),
         (303, f"{LONG} ba"),
         (304, f"de {ITEM}"),
+        (305, f"fi go\n{OWN}"),
     ]
     labels = [(number, int(number >= 200)) for number in range(230)]
     tables = {
@@ -44,8 +46,10 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 def test_only_what_is_clean_and_new_is_encoded(spark, folder):
-    survivors = documents(spark, [*CLEAN, (299, None), (301, OWN), (302, LONG)])
-    assert_same_rows(corpus_pipeline.run(spark, folder), rows(bpe.encode(survivors, production_vocabulary())))
+    survivors = documents(spark, [*CLEAN, (299, None), (301, OWN), (302, LONG), (305, "fi go")])
+    encoded = rows(bpe.encode(survivors, production_vocabulary(), with_decoded=True))
+    expected = [(*row[:-1], sha256(row[-1].encode()).hexdigest()) for row in encoded]
+    assert_same_rows(corpus_pipeline.run(spark, folder), expected)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
