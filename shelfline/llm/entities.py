@@ -1,11 +1,15 @@
 """What personal data looks like in a text: patterns, names, and the identity behind a mention.
 
-All repetitions in the patterns are bounded, so a scan takes linear time on any text.
+One fixed pattern finds the *candidates* of every text: values with a telling format, and capitalized
+words. A word is a mention if the text introduces it as a name. All repetitions in the pattern are bounded
+and names are looked up by binary search, so even a directory of people is scanned in about linear time.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import let
+
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Amelie Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma
@@ -28,18 +32,21 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _ASSIGNED = r"""(?<=["'])(?<=(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?.)"""
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
+_WORD = r"(?:O')?\p{Lu}\p{L}{1,90}+"
 
 # Where several kinds match at one place, the first counts.
 _PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": r"(?:[Oo]')?[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?=[23fF]\w\w\w:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ -]?\d){7,12}",
-    "secret": rf"""\p{{XDigit}}{{32,512}}+|{KEY_PREFIXES}[\w-]{{16,512}}+|{_ASSIGNED}[^\s"']{{8,512}}+(?=["'])""",
+    # An assigned secret includes its closing quote, which tells it from a word.
+    "secret": rf"""\p{{XDigit}}{{32,512}}+|{KEY_PREFIXES}[\w-]{{16,512}}+|{_ASSIGNED}[^\s"']{{8,512}}+["']""",
 }
+_CANDIDATE = rf"""{_START}(?:{'|'.join(_PATTERNS.values())}|{_WORD})(?:{_END}|(?<=["']))"""
 # The kinds in which spaces and punctuation are only layout.
 _NUMBERS = ["card", "iban", "ssn", "phone"]
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
@@ -49,7 +56,7 @@ def _given_names() -> list[str]:
     return " ".join(GIVEN_NAMES.values()).split()
 
 
-def name_words(text: Column) -> Column:
+def _name_words(text: Column) -> Column:
     """The distinct words of the people that a text introduces, by a title or by a known given name and more."""
     is_introduced = rf"(?:{_TITLES} ){{1,3}}|(?=(?:{'|'.join(_given_names())}) {_NAME})"
     # Few places pass this cheap test for two capitalized words, which spares the others the list of names.
@@ -59,18 +66,46 @@ def name_words(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, "[ -]"))))
 
 
-def mention_pattern(names: Column) -> Column:
-    """The pattern of a text's mentions. Its ``name_words`` count wherever they stand, also alone or in capitals."""
-    spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    choices = F.concat_ws("|", F.lit("|".join(_PATTERNS.values())), spellings)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+def _is_word(candidate: Column) -> Column:
+    """Whether a candidate is a capitalized word, as opposed to a value such as a key of letters only."""
+    return candidate.rlike(f"^(?!(?:{_PATTERNS['secret']})$){_WORD}$")
+
+
+def _is_among(word: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds a word."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= word, further).otherwise(place)
+
+    bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0), F.lit(-1))
+    return (F.size(ordered) > 0) & (F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == word)
+
+
+def mentions_in(text: Column) -> Column:
+    """Each ``mention`` with its ``position`` among the candidates. A name also counts alone or in capitals."""
+    candidates = F.transform(
+        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0),
+        lambda candidate, position: F.struct(position.alias("position"), candidate.alias("mention")),
+    )
+
+    def chosen_by(names: Column) -> Column:
+        return F.filter(candidates, lambda found: ~_is_word(found.mention) | _is_among(found.mention, names))
+
+    spellings = F.flatten(F.transform(_name_words(text), lambda name: F.array(name, F.upper(name))))
+    return let(F.sort_array(spellings), chosen_by)
+
+
+def stretches_of(text: Column) -> Column:
+    """The text cut behind each candidate, so that a mention ends the stretch at its ``position``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s:.*?)(?:{_CANDIDATE}|\z)"), 0)
 
 
 def kind_of(mention: Column) -> Column:
     """A key of the patterns, ``given_name`` or ``family_name``."""
     matching = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _PATTERNS.items()]
     name = F.when(F.initcap(mention).isin(_given_names()), "given_name")
-    return F.coalesce(*matching, name.when(mention.rlike(r"^\p{Lu}[\p{L}']+$"), "family_name").otherwise("secret"))
+    return F.coalesce(*matching, name.when(_is_word(mention), "family_name").otherwise("secret"))
 
 
 def country_code(mention: Column, kind: Column) -> Column:
@@ -79,8 +114,9 @@ def country_code(mention: Column, kind: Column) -> Column:
 
 
 def without_layout(text: Column, kind: Column) -> Column:
-    """A mention, or a part of it, without the characters that only group its digits."""
-    return F.when(kind.isin(_NUMBERS), F.translate(text, " .-()", "")).otherwise(text)
+    """A mention, or a part of it, without the characters that only group its digits or quote it."""
+    bare = F.when(kind.isin(_NUMBERS), F.translate(text, " .-()", ""))
+    return bare.when(kind == "secret", F.translate(text, "\"'", "")).otherwise(text)
 
 
 def identity_of(mention: Column, kind: Column) -> Column:

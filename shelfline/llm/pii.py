@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import let
 from shelfline.llm import entities, surrogates
 from shelfline.llm.corpus import KEY, keyed
 from shelfline.operators.joins import lookup, never_broadcast
@@ -19,10 +20,9 @@ _MAX_ATTEMPTS = 60
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """A row per ``mention``: its document's key, its ``position`` among that one's, its ``kind`` and ``identity``."""
-    text, mention = F.col("text"), F.col("mention")
-    found = F.regexp_extract_all(text, entities.mention_pattern(entities.name_words(text)), 0)
-    mentions = keyed(docs, "text").select(*KEY, F.posexplode(found).alias("position", "mention"))
+    """A row per ``mention``: its document's key, a ``position`` that orders it, its ``kind`` and ``identity``."""
+    mention = F.col("mention")
+    mentions = keyed(docs, "text").select(*KEY, F.inline(entities.mentions_in(F.col("text"))))
     typed = mentions.withColumn("kind", entities.kind_of(mention))
     return typed.withColumn("identity", entities.identity_of(mention, F.col("kind")))
 
@@ -51,8 +51,21 @@ def _settle(mentions: DataFrame, key: bytes) -> list[DataFrame]:
     raise RuntimeError(f"the corpus leaves too few unused values of the kind {pending.first().kind}")
 
 
-def _interleave(gaps: Column, replacements: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new.surrogate)), "")
+def _rewritten(text: Column, edits: Column) -> Column:
+    """A text in which the ``surrogate`` of each of the ordered ``edits`` stands for a mention of ``width`` letters."""
+
+    def assemble(stretches: Column) -> Column:
+        def passage(after: Column, last: Column) -> Column:
+            return F.array_join(F.slice(stretches, after + 2, last - after), "")
+
+        def up_to(edit: Column, number: Column) -> Column:
+            original = passage(F.coalesce(F.get(edits, number - 1).position, F.lit(-1)), edit.position)
+            return F.concat(let(original, lambda old: F.left(old, F.length(old) - edit.width)), edit.surrogate)
+
+        rest = passage(F.element_at(edits, -1).position, F.size(stretches))
+        return F.concat(F.array_join(F.transform(edits, up_to), ""), rest)
+
+    return let(entities.stretches_of(text), assemble)
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -70,19 +83,19 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     rounds = _settle(mentions, key)
     accepted = reduce(DataFrame.union, rounds).where("is_accepted")
     written = surrogates.written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
-    in_order = F.sort_array(F.collect_set(F.struct("position", F.struct("kind", written).alias("new")))).new
-    replaced = lookup(mentions, accepted, ["kind", "identity"]).groupBy(*KEY).agg(in_order.alias("replacements"))
-    replaced = materialize(replaced)
+    edit = F.struct("position", F.length("mention").alias("width"), "kind", written)
+    edited = lookup(mentions, accepted, ["kind", "identity"]).groupBy(*KEY)
+    edited = materialize(edited.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
     release(mentions, *rounds)
 
-    text, replacements = F.col("text"), F.col("replacements")
-    gaps = F.split(text, entities.mention_pattern(entities.name_words(text)))
+    text, edits = F.col("text"), F.col("edits")
+    replacements = F.transform(edits, lambda made: made.dropFields("position", "width"))
     return (
         keyed(docs, "doc_id", "text")
-        .join(never_broadcast(replaced), KEY, "left")
+        .join(never_broadcast(edited), KEY, "left")
         .select(
             "doc_id",
-            F.when(replacements.isNull(), text).otherwise(_interleave(gaps, replacements)).alias("text"),
+            F.when(edits.isNull(), text).otherwise(_rewritten(text, edits)).alias("text"),
             F.coalesce(replacements, F.array()).alias("replacements"),
         )
     )
