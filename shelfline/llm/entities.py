@@ -27,22 +27,38 @@ GIVEN_NAMES = {
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Господин|Госпожа)\.?"
 # The prefixes by which services mark their access keys.
 KEY_PREFIXES = r"(?:AKIA|AIza|gh[opsu]_|sk-|[ps]k_live_|xox[abp]-)"
+# The words for a street, by where they stand in an address.
+_ENGLISH_STREET = r"(?:Street|Avenue|Road|Boulevard|Lane|Drive|Terrace|St|Ave|Rd|Blvd)"
+_FRENCH_STREET = r"(?i:rue|avenue|boulevard|impasse|allée|quai) (?:de la |de l'|des? |du |d')?"
+_GERMAN_STREET = r"(?:straße|strasse|gasse|allee|platz)"
+_SPANISH_STREET = r"(?:Calle|Avenida|Paseo) (?:de la |del? )?"
+STREET_WORDS = rf"(?i) {_ENGLISH_STREET}$| {_FRENCH_STREET}|{_GERMAN_STREET} (?=\d)|^{_SPANISH_STREET}"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _ASSIGNED = r"""(?<=["'])(?<=(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?.)"""
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
 _WORD = r"(?:O')?\p{Lu}\p{L}{1,90}+"
+_BYTE = r"\p{XDigit}{2}"
+_HOUSE, _STREET_NAME = r"[1-9]\d{0,4}+[a-zA-Z]?", rf"{_NAME}(?:[ -]{_NAME}){{0,2}}"
+_STREETS = [
+    rf"{_HOUSE} {_STREET_NAME} {_ENGLISH_STREET}",
+    rf"{_HOUSE},? {_FRENCH_STREET}{_STREET_NAME}",
+    rf"{_NAME}(?= \d)(?<=\p{{L}}{{3}}{_GERMAN_STREET}) {_HOUSE}",
+    rf"{_SPANISH_STREET}{_STREET_NAME},? {_HOUSE}",
+]
 
 # Where several kinds match at one place, the first counts.
 _PATTERNS = {
     "email": r"(?:[Oo]')?[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?=[23fF]\w\w\w:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
+    "mac": rf"(?={_BYTE}:)(?<!\b{_BYTE}:){_BYTE}(?::{_BYTE}){{5}}(?!:{_BYTE})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ -]?\d){7,12}",
+    "street": "|".join(_STREETS),
     # An assigned secret includes its closing quote, which tells it from a word.
     "secret": rf"""\p{{XDigit}}{{32,512}}+|{KEY_PREFIXES}[\w-]{{16,512}}+|{_ASSIGNED}[^\s"']{{8,512}}+["']""",
 }

@@ -71,10 +71,10 @@ def _rewritten(text: Column, edits: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Per input row: ``doc_id``, the ``text`` with surrogates, and the kind and surrogate of its ``replacements``.
 
-    This finds names, mail and IP addresses, phone, card, account and social security numbers, and access
-    keys; ``surrogates.propose`` says what they become. The same corpus and ``key`` always give the same
-    result. Keep the key secret, and so also query plans and event logs, which show values derived from it.
-    The working tables that hold real values are removed before this returns.
+    This finds names; street, mail, IP and MAC addresses; phone, card, account and social security numbers;
+    and access keys. ``surrogates.propose`` says what they become. The same corpus and ``key`` always give
+    the same result. Keep the key secret, and so also query plans and event logs, which show values derived
+    from it. The working tables that hold real values are removed before this returns.
 
     A text without mentions comes back as it is, also a null or empty one, with no replacements. Repeated
     rows get the same result, and null ids are treated like any others.

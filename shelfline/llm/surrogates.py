@@ -22,10 +22,25 @@ _ALPHABETS = [
 # Endings that show the gender of a name's bearer.
 _GENDERED_ENDING = "(?<=..)(?:[oe]va?|ina|sk[aiy]|[aeo]|[ое]ва?|ина?|ск(?:ая|ий)|[ая]|[οόηήαά]ς|ο[υύ]|[αάηή])$"
 # The parts of an identity that aren't drawn anew, by kind.
-_KEPT_STARTS = {"card": "^.", "iban": "^..", "ipv6": "^.", "phone": "^0", "secret": f"^{entities.KEY_PREFIXES}"}
+_KEPT_STARTS = {
+    **dict.fromkeys(["card", "ipv6", "ssn"], "^."),
+    "iban": "^..",
+    "mac": "^..",
+    "phone": "^0?.",
+    "secret": f"^{entities.KEY_PREFIXES}",
+}
 _KEPT_ENDS = {"email": "@.*", "family_name": _GENDERED_ENDING}
+# Drawn digits that no real value has: a house number's leading 0, a phone exchange that starts with 0 or 1,
+# and the last digit of a social security number's area 000 or 666, group 00 or serial 0000.
+_IMPOSSIBLE_DIGITS = {
+    "street": r"(?<!\d)0",
+    "phone": r"(?<=^[2-9]\d\d)[01](?=\d{6}$)",
+    "ssn": r"(?<=^00)0|(?<=^66)6|(?<=^...0)0|(?<=000)0$",
+}
 # Each time that so many attempts have collided, a crowded format is relaxed further.
 _STRICT_ATTEMPTS = 6
+# What it then grows by: a syllable, or the number of a flat.
+_GROWTH = {**dict.fromkeys(["email", "family_name", "secret"], "ab"), "street": "/1"}
 
 
 def keyed_digest(key: bytes, *parts: Column) -> Column:
@@ -123,18 +138,31 @@ def _kept(patterns: dict[str, str], kind: Column, identity: Column) -> Column:
     return F.coalesce(*parts, F.lit(""))
 
 
+def _plausible(drawn: Column, kind: Column) -> Column:
+    """A drawn value with a 2 for each of its ``_IMPOSSIBLE_DIGITS``."""
+    mended = [F.when(kind == name, F.regexp_replace(drawn, digits, "2")) for name, digits in _IMPOSSIBLE_DIGITS.items()]
+    return F.coalesce(*mended, drawn)
+
+
+def _with_street_words(drawn: Column, original: Column) -> Column:
+    """Put back the words that make an address one of a street."""
+    words = F.lit(entities.STREET_WORDS)
+    return F.overlay(drawn, F.regexp_substr(original, words), F.regexp_instr(original, words))
+
+
 def propose(key: bytes, kind: Column, identity: Column, attempt: Column) -> Column:
     """A stand-in for an identity, which depends on nothing else but the key and the number of the attempt.
 
-    What tells the type stays: a card's network, an account's country, a key's prefix, a name's gendered
-    ending and a top-level domain. Check digits are computed anew, and one mail domain always becomes the
-    same other one. Names and mailboxes grow by a syllable when their format has no room left.
+    What tells the type stays: a number's first digit, an account's country, a key's prefix, the word for a
+    street, a name's gendered ending and a top-level domain. Check digits are computed anew, and one mail
+    domain always becomes the same other one. Words and addresses grow when their format has no room left.
     """
     slack = F.floor(attempt / _STRICT_ATTEMPTS).cast("int")
-    is_hex = kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:]+$")
+    is_hex = kind.isin("secret", "ipv6", "mac") & identity.rlike(r"^[\p{XDigit}:]+$")
     start, end = _kept(_KEPT_STARTS, kind, identity), _kept(_KEPT_ENDS, kind, identity)
     middle = F.substring(identity, F.length(start) + 1, F.length(identity) - F.length(start) - F.length(end))
-    middle = F.concat(middle, F.when(kind.isin(*_KEPT_ENDS, "secret"), F.repeat(F.lit("ab"), slack)).otherwise(""))
+    growth = F.coalesce(*(F.when(kind == name, more) for name, more in _GROWTH.items()), F.lit(""))
+    middle = F.concat(middle, F.repeat(growth, slack))
     domain, top_level = (F.regexp_extract(end, r"(.*)(\..*)", group) for group in (1, 2))
     new_domain = let(keyed_digest(key, domain), lambda seed: _scramble(domain, seed))
     new_end = F.when(kind == "email", F.concat(new_domain, top_level))
@@ -148,7 +176,8 @@ def propose(key: bytes, kind: Column, identity: Column, attempt: Column) -> Colu
     def finish(drawn: Column) -> Column:
         checked = F.when(kind == "card", _with_luhn_digit(drawn, identity))
         checked = checked.when(kind == "iban", _with_iban_digits(drawn))
-        return checked.when(kind == "given_name", _next_given_name(key, identity)).otherwise(drawn)
+        checked = checked.when(kind == "street", _with_street_words(_plausible(drawn, kind), identity))
+        return checked.when(kind == "given_name", _next_given_name(key, identity)).otherwise(_plausible(drawn, kind))
 
     return let(let(keyed_digest(key, kind, identity, attempt), invent), finish)
 
