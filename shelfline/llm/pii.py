@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
 from shelfline.llm import entities, surrogates
-from shelfline.llm.corpus import KEY, keyed
+from shelfline.llm.corpus import KEY, keyed, whole_row
 from shelfline.operators.joins import lookup, never_broadcast
 from shelfline.sources.scratch import materialize, release
 
@@ -68,6 +68,22 @@ def _rewritten(text: Column, edits: Column) -> Column:
     return let(entities.stretches_of(text), assemble)
 
 
+def _replaced(docs: DataFrame, key: bytes) -> DataFrame:
+    """Each ``row`` of ``docs`` with surrogates in its text, and the ``edits`` that were made, if any."""
+    mentions = materialize(find_mentions(docs))
+    rounds = _settle(mentions, key)
+    accepted = reduce(DataFrame.union, rounds).where("is_accepted")
+    written = surrogates.written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
+    edit = F.struct("position", F.length("mention").alias("width"), "kind", written)
+    edited = lookup(mentions, accepted, ["kind", "identity"]).groupBy(*KEY)
+    edited = materialize(edited.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
+    release(mentions, *rounds)
+
+    text, edits = F.col("row.text"), F.col("edits")
+    row = F.col("row").withField("text", F.when(edits.isNull(), text).otherwise(_rewritten(text, edits)))
+    return keyed(docs, whole_row()).join(never_broadcast(edited), KEY, "left").select(row.alias("row"), edits)
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Per input row: ``doc_id``, the ``text`` with surrogates, and the kind and surrogate of its ``replacements``.
 
@@ -79,23 +95,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     A text without mentions comes back as it is, also a null or empty one, with no replacements. Repeated
     rows get the same result, and null ids are treated like any others.
     """
-    mentions = materialize(find_mentions(docs))
-    rounds = _settle(mentions, key)
-    accepted = reduce(DataFrame.union, rounds).where("is_accepted")
-    written = surrogates.written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
-    edit = F.struct("position", F.length("mention").alias("width"), "kind", written)
-    edited = lookup(mentions, accepted, ["kind", "identity"]).groupBy(*KEY)
-    edited = materialize(edited.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
-    release(mentions, *rounds)
+    replacements = F.coalesce(F.transform("edits", lambda edit: edit.dropFields("position", "width")), F.array())
+    return _replaced(docs.select("doc_id", "text"), key).select("row.*", replacements.alias("replacements"))
+
 
-    text, edits = F.col("text"), F.col("edits")
-    replacements = F.transform(edits, lambda made: made.dropFields("position", "width"))
-    return (
-        keyed(docs, "doc_id", "text")
-        .join(never_broadcast(edited), KEY, "left")
-        .select(
-            "doc_id",
-            F.when(edits.isNull(), text).otherwise(_rewritten(text, edits)).alias("text"),
-            F.coalesce(replacements, F.array()).alias("replacements"),
-        )
-    )
+def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+    """All rows and columns of ``docs``, with the texts rewritten as by ``replace_personal_data``."""
+    return _replaced(docs, key).select("row.*")

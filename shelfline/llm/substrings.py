@@ -26,12 +26,14 @@ from xxhash import xxh3_64_intdigest
 
 from shelfline.llm import prefix_free, ragged
 from shelfline.llm.batches import byte_lengths, over_texts, pieces, struct_array
-from shelfline.llm.corpus import KEY, id_of_place, keyed, utf8
+from shelfline.llm.corpus import KEY, id_of_place, keyed, utf8, whole_row
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import discarding_shuffles, materialize
 
+MIN_LENGTH = 100
 _PARSE_BYTES = 4 << 20
 _BUCKET_BYTES = 1 << 18
+_MAX_CONTINUATION_BYTES = 3
 _REPEATS = "place long, edition long, start int, size int"
 _ENTRIES = f"{_REPEATS}, is_repeat boolean, is_varied boolean, salt long, trigger long, context long"
 
@@ -151,25 +153,29 @@ def _later_neighbours(min_length: int, bucket: pa.Table) -> pa.Table:
     return pa.table(_located(bucket, *spans))
 
 
-def _cut_out(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
-    rows, starts, ends = ragged.merge_spans(*ragged.from_span_lists(repeats))
-    data, lengths = np.frombuffer(b"".join(texts.to_pylist()), np.uint8), byte_lengths(texts)
+def _outside(data: np.ndarray, lengths: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """What is left of each of the joined texts without the given spans, which don't overlap."""
     remains = np.delete(data, ragged.ranges(ragged.offsets_of(lengths)[rows] + starts, ends - starts))
-    kept = ragged.as_binary(remains, lengths - np.bincount(rows, ends - starts, len(texts)).astype(np.int64))
-    return struct_array(kept=kept, spans=ragged.as_span_lists(rows, starts, ends, len(texts)))
+    return ragged.as_binary(remains, lengths - np.bincount(rows, ends - starts, len(lengths)).astype(np.int64))
 
 
-def remove_repeated_strings(docs: DataFrame, min_length: int = 100, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
-    """Remove every byte that is covered by a string of ``min_length`` bytes which also starts earlier.
+def _cut_out(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
+    spans = ragged.merge_spans(*ragged.from_span_lists(repeats))
+    kept = _outside(np.frombuffer(b"".join(texts.to_pylist()), np.uint8), byte_lengths(texts), *spans)
+    return struct_array(kept=kept, spans=ragged.as_span_lists(*spans, len(texts)))
 
-    Earlier means in an earlier document (see ``corpus.keyed``, also for null and repeated ids) or earlier
-    in the same one. Strings may overlap, never cross documents, and are judged on the input. Each input
-    row gives ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal byte ranges, and the ``kept``
-    bytes, which are binary because a span may end inside a character. A null text is empty.
 
-    ``bucket_bytes`` of context are sorted at a time, which bounds memory and does not affect the result.
-    Entries are taken to be equal if both of their 64-bit hashes are.
-    """
+def _cut_out_characters(texts: pa.Array, repeats: pa.ListArray) -> pa.Array:
+    rows, starts, ends = ragged.merge_spans(*ragged.from_span_lists(repeats))
+    data, lengths = np.frombuffer(b"".join(texts.to_pylist()), np.uint8), byte_lengths(texts)
+    is_continuation, firsts = np.append(data & 0xC0 == 0x80, False), ragged.offsets_of(lengths)[rows]
+    for _ in range(_MAX_CONTINUATION_BYTES):
+        starts, ends = starts + is_continuation[firsts + starts], ends - is_continuation[firsts + ends]
+    return _outside(data, lengths, rows, starts, ends)
+
+
+def _repeats(docs: DataFrame, min_length: int, bucket_bytes: int) -> DataFrame:
+    """Per document that has any, the byte ranges of its ``repeats``, which may overlap."""
     if min_length <= prefix_free.HASHED_BYTES:
         raise ValueError(f"min_length must be over {prefix_free.HASHED_BYTES}")
     texts = keyed(docs, utf8().alias("bytes"))
@@ -180,9 +186,37 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 100, bucket_bytes
     neighbours = buckets.applyInArrow(lambda bucket: _later_neighbours(min_length, bucket), _REPEATS)
     span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
     repeats = entries.where("trigger is null").drop("trigger").union(neighbours)
-    repeats = repeats.groupBy(*KEY).agg(F.collect_list(span).alias("repeats"))
+    return repeats.groupBy(*KEY).agg(F.collect_list(span).alias("repeats"))
 
+
+def remove_repeated_strings(
+    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: int = _BUCKET_BYTES
+) -> DataFrame:
+    """Remove every byte that is covered by a string of ``min_length`` bytes which also starts earlier.
+
+    Earlier means in an earlier document (see ``corpus.keyed``, also for null and repeated ids) or earlier
+    in the same one. Strings may overlap, never cross documents, and are judged on the input. Each input
+    row gives ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal byte ranges, and the ``kept``
+    bytes, which are binary because a span may end inside a character. A null text is empty.
+
+    ``bucket_bytes`` of context are sorted at a time, which bounds memory and does not affect the result.
+    Entries are taken to be equal if both of their 64-bit hashes are.
+    """
+    repeats = _repeats(docs, min_length, bucket_bytes)
     cut = over_texts(_cut_out, f"struct<kept:binary,spans:{ragged.SPANS}>", F.col("bytes"), F.col("repeats"))
-    joined = texts.join(repeats.hint("merge"), KEY, "left")
+    joined = keyed(docs, utf8().alias("bytes")).join(repeats.hint("merge"), KEY, "left")
     result = joined.select(id_of_place(), F.length("bytes").cast("bigint").alias("n_bytes"), cut.alias("cut"))
     return result.select("doc_id", "n_bytes", "cut.spans", "cut.kept")
+
+
+def without_repeated_strings(
+    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: int = _BUCKET_BYTES
+) -> DataFrame:
+    """All rows and columns of ``docs``, with the texts cut as by ``remove_repeated_strings``.
+
+    A character that a span covers only in part stays whole, so the texts remain valid. A null text stays null.
+    """
+    joined = keyed(docs, whole_row()).join(_repeats(docs, min_length, bucket_bytes).hint("merge"), KEY, "left")
+    kept = over_texts(_cut_out_characters, "binary", utf8("row.text"), F.col("repeats")).cast("string")
+    row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), kept))
+    return joined.select(row.alias("row")).select("row.*")

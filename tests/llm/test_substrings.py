@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfline.llm import prefix_free
-from shelfline.llm.substrings import remove_repeated_strings
+from shelfline.llm.substrings import remove_repeated_strings, without_repeated_strings
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, prose
 
@@ -76,3 +76,15 @@ def test_a_row_that_comes_twice_is_no_repeat_of_itself_and_null_ids_come_last(sp
     docs = documents(spark, [(None, text), (1, text), (1, text), (2, f"{text}!"), (2, f"{text}!"), (2, "other")])
     found = remove_repeated_strings(docs.repartition(partitions)).select("doc_id", "kept")
     assert_same_rows(found, [(None, b""), (1, text.encode()), (1, text.encode()), (2, b"!"), (2, b"!"), (2, b"other")])
+
+
+def test_cut_texts_keep_whole_characters_and_all_columns(spark):
+    passage, columns = prose(Random(0), 40), "doc_id long, text string, repeats int, row int"
+    # The two characters before the passage end with the same byte, and those behind it start with the same three.
+    first, second = (1, f"é{passage}🙂", 1, 2), (2, f"ũ{passage}🙃", 3, 4)
+    others = [(None, passage, 5, 6), (3, None, None, None), (4, "", 7, 8)]
+    assert_same_rows(
+        without_repeated_strings(spark.createDataFrame([first, second, second, *others], columns)),
+        [first, (2, "ũ🙃", 3, 4), (2, "ũ🙃", 3, 4), (None, "", 5, 6), *others[1:]],
+    )
+    assert without_repeated_strings(spark.createDataFrame([], columns)).isEmpty()
