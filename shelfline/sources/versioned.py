@@ -13,7 +13,9 @@ A table has one writer at a time. Nothing is deleted here; ``unused_folders`` sa
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ from shelfline.sources import files
 Progress = Mapping[str, int | str]
 
 _MAX_BUCKETS = 256
+WRITES_PER_MERGE = 16
 
 
 class VersionedTable:
@@ -158,6 +161,10 @@ class BucketedTable(VersionedTable):
     """A versioned table in parts by a hash of ``keys``, and perhaps by day, so that a merge rewrites what it touches.
 
     A new table gets a bucket for each core of the cluster, up to a limit, and keeps that number for good.
+
+    A stream adds to the same parts over and over. So whenever a part has ``WRITES_PER_MERGE`` folders of one
+    *tier*, they are rewritten as one of the next. Both the files of a part and the rewrites of a row then
+    grow only with the logarithm of the number of writes.
     """
 
     def __init__(
@@ -183,13 +190,29 @@ class BucketedTable(VersionedTable):
         """The rows of the given parts. No other folder is listed or opened."""
         return self._scan([folder for folder in self._folders if Part.named(folder) in parts])
 
+    def append(self, frame: DataFrame, progress: Progress | None = None) -> None:
+        """Add all rows of ``frame`` or, after a stop, none."""
+        self.replace_parts(frame, set(), progress)
+
     def replace_parts(self, frame: DataFrame, parts: set[Part], progress: Progress | None = None) -> None:
         """Give up the stored rows of ``parts`` and add those of ``frame``, whatever their parts, in one commit."""
         kept = [folder for folder in self._folders if Part.named(folder) not in parts]
-        self._commit(kept + self._write(frame), progress)
-
-    def _write(self, frame: DataFrame) -> list[str]:
-        folder = _new_folder()
+        self._commit(self._merge_small(kept + self._write(frame)), progress)
+
+    def _merge_small(self, folders: list[str]) -> list[str]:
+        """Folders with the same rows, in which no part has a full tier."""
+        for tier in count():
+            of_tier = [folder for folder in folders if _tier_of_folder(folder) == tier]
+            per_part = Counter(map(Part.named, of_tier))
+            due = {folder for folder in of_tier if per_part[Part.named(folder)] >= WRITES_PER_MERGE}
+            if not due:
+                break
+            merged = self._write(self._scan(sorted(due)), tier + 1)
+            folders = [folder for folder in folders if folder not in due] + merged
+        return folders
+
+    def _write(self, frame: DataFrame, tier: int = 0) -> list[str]:
+        folder = f"{_new_folder()}-{tier}"
         gathered = frame.select(*self.schema.names, self.part().alias("part")).hint("rebalance", "part")
         gathered.write.partitionBy("part").parquet(f"{self.root}/data/{folder}")
         return self._subfolders(folder)
@@ -200,5 +223,9 @@ def _new_folder() -> str:
     return f"write=w{uuid.uuid4().hex}"
 
 
+def _tier_of_folder(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
 def _day_of_folder(folder: str) -> dt.date:
     return dt.date.fromisoformat(folder.rpartition("=")[2])

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfline.schemas import BIGINT, DATE, TEXT, struct_of
-from shelfline.sources import files
+from shelfline.sources import files, versioned
 from shelfline.sources.increments import IncrementTable
 from shelfline.sources.lake import Lake
 from shelfline.sources.loads import split_into_loads
@@ -19,6 +19,7 @@ from shelfline.sources.tables import read_undeclared
 from shelfline.sources.warehouse import JdbcWarehouse, RowCountMismatch, embedded_warehouse
 from tests.compare import assert_same_rows, rows, values
 from tests.landed import day, frame, stats_row
+from tests.stops import stopping_at
 
 NOTES = struct_of(id=BIGINT, text=TEXT)
 DATED = struct_of(id=BIGINT, snapshot_date=DATE)
@@ -60,6 +61,29 @@ def test_replacing_days_touches_no_other_day(lake):
     assert table.read_days([day(0)]).inputFiles() == first_day_files
 
 
+def test_many_small_writes_to_a_part_are_merged_and_other_parts_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 3)
+    table = versioned.BucketedTable(spark, str(tmp_path), DATED, ["id"], "snapshot_date")
+    table.append(frame(DATED, [(1, day(0))]))
+    quiet_files, file_counts = set(table.read().inputFiles()), []
+    for _ in range(10):
+        table.append(frame(DATED, [(1, day(1))]))
+        file_counts.append(len(set(table.read().inputFiles()) - quiet_files))
+    assert file_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows(table.read()) == [(1, day(0))] + [(1, day(1))] * 10
+
+
+def test_a_stop_while_small_writes_are_merged_leaves_the_table_as_it_was(lake, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
+    lake.bucketed("notes", NOTES, "id").append(frame(NOTES, [(1, "a")]), {"load": 1})
+    with stopping_at(versioned.BucketedTable, "_scan"):
+        lake.bucketed("notes", NOTES, "id").append(frame(NOTES, [(1, "b")]), {"load": 2})
+    reopened = lake.bucketed("notes", NOTES, "id")
+    assert (rows(reopened.read()), reopened.progress["load"]) == ([(1, "a")], 1)
+    reopened.append(frame(NOTES, [(1, "b")]), {"load": 2})
+    assert (rows(reopened.read()), len(reopened.read().inputFiles())) == ([(1, "a"), (1, "b")], 1)
+
+
 def test_an_increment_that_is_written_again_adds_no_row_twice(spark, tmp_path):
     table = IncrementTable(spark, str(tmp_path / "table"), NOTES)
     for number in (0, 1, 1):

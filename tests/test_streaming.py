@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfline import crosscheck
+from shelfline.sources import versioned
 from shelfline.sources.tables import table_path
 from shelfline.streaming.details_load import DetailsLoad
 from shelfline.streaming.market_watch import PublisherTotals, RecordLowPrices
@@ -41,7 +42,8 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_increments_and_a_failure_after_the_write_change_nothing(name, deliver, tmp_path):
+def test_shuffled_increments_and_a_failure_after_the_write_change_nothing(name, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
     job_type = JOBS[name]
     table, apply = OddTables(seed=3).tables()[job_type.source], job_type.apply
 
