@@ -3,16 +3,26 @@
 A stage is a function of the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns they were given, whatever those are called. Null,
 empty and very long texts, null ids, repeated rows and empty tables are treated as each operator states.
+
+As a script, it takes the folder of the corpus tables and an output folder, and goes on where it last stopped.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, decontamination, lines, simhash, toxicity
 from shelfline.llm.corpus import read_corpus_table, read_documents
 from shelfline.llm.queries import production_toxicity_model, production_vocabulary
+from shelfline.session import build_session
+from shelfline.sources import files
 from shelfline.sources.scratch import materialize, release
 
+log = logging.getLogger("shelfline.corpus_pipeline")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted to the folder's labelled documents scores 0.5 or more. Texts without words stay."""
@@ -67,3 +77,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's result under ``out_dir``, and return their folders by stage.
+
+    A stage writes a new folder and then names it in ``<out_dir>/<stage>/finished``. A run that was stopped,
+    even with its whole application, thus goes on at the first stage without that note. Nothing is deleted,
+    and finished stages don't notice changed tables, so give every corpus an ``out_dir`` of its own.
+    """
+    docs, folders = read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        root = f"{out_dir}/{name}"
+        if not files.exists(spark, f"{root}/finished"):
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{root}/{attempt}")
+            files.write_text(spark, f"{root}/_{attempt}", attempt)
+            files.publish(spark, f"{root}/_{attempt}", f"{root}/finished")
+        attempt = files.read_text(spark, f"{root}/finished")
+        folders[name] = f"{root}/{attempt}"
+        docs = spark.read.parquet(folders[name])
+        log.info("%s left %d documents in %s", name, docs.count(), folders[name])
+    return folders
+
+
+def main() -> None:
+    """Run or resume the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode what is left as token ids.")
+    parser.add_argument("--data", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages, shared by the executors")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_into(build_session("shelfline corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
