@@ -7,12 +7,13 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfline.llm import bpe
 from shelfline.llm.queries import production_vocabulary
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, values
 from tests.llm.texts import documents, prose
 
 RANDOM = Random(1)
@@ -52,6 +53,23 @@ def test_only_what_is_clean_and_new_is_encoded(spark, folder):
     assert_same_rows(corpus_pipeline.run(spark, folder), expected)
 
 
+def test_a_stopped_run_goes_on_behind_its_finished_stages(spark, folder, tmp_path, monkeypatch):
+    stages = dict(corpus_pipeline.STAGES)
+
+    def run_with_failing(*names: str) -> dict[str, str]:
+        failing = dict.fromkeys(names, lambda _, docs, __: docs.where(F.raise_error("stopped").cast("boolean")))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | failing).items()))
+        return corpus_pipeline.run_into(spark, folder, str(tmp_path))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with_failing("simhash_near_dedup")
+    folders = run_with_failing("toxicity", "line_dedup")
+    assert list(folders) == list(stages)
+    encoded = spark.read.parquet(folders["bpe_encoding_and_decoding"])
+    assert values(encoded, "doc_id") == [*range(len(CLEAN)), 299, 301, 302, 305]
+    assert run_with_failing(*stages) == folders
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_passes_on_clean_rows_with_any_columns(spark, folder, stage):
     docs = documents(spark, [*CLEAN[:3], (None, OWN), (7, None)]).withColumns(
