@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfline.functions.columns import ColumnOrName, as_column
-from shelfline.llm.corpus import utf8
+from shelfline.llm.corpus import utf8, whole_row
 from shelfline.llm.hashing import mix
 from shelfline.operators.ordering import number_rows
 from shelfline.sources.scratch import materialize, release
@@ -123,8 +123,12 @@ def shard_manifest(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Dat
 def write_shards(docs: DataFrame, tree: Sequence[Shard], path: str, seed: int = 0) -> None:
     """Write the documents to the new folder ``path``, with a subfolder of Parquet files per shard.
 
-    A large shard is written by many tasks, as files of consecutive ids. A column ``shard`` is replaced.
+    A large shard is written by many tasks, as files of consecutive ids, and so is a flood of rows with one
+    id or none. A column ``shard`` is replaced.
     """
-    order = ["shard", F.asc_nulls_last("doc_id")]
+    order = ["row.shard", F.asc_nulls_last("row.doc_id")]
     placed = docs.withColumn("shard", shard_of("doc_id", tree, seed))
-    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+    # The input partition tells equal ids apart. Unlike a random salt, it is the same when a task is repeated.
+    ranged = placed.select(whole_row(), F.spark_partition_id().alias("origin")).repartitionByRange(*order, "origin")
+    ordered = ranged.select("row.*").sortWithinPartitions("shard", F.asc_nulls_last("doc_id"))
+    ordered.write.partitionBy("shard").parquet(path)

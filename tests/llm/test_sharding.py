@@ -68,3 +68,11 @@ def test_written_shards_hold_what_the_manifest_says(spark, tmp_path):
 def test_a_tree_that_cannot_hold_rows_is_refused(tree):
     with pytest.raises(ValueError):
         shard_of("id", tree)
+
+
+def test_a_flood_of_rows_without_id_is_written_by_several_tasks(spark, as_if_large, tmp_path):
+    flood = spark.range(0, 600, 1, 6).selectExpr("cast(null as bigint) as doc_id", "'a' as text", "id as origin")
+    write_shards(flood, even_tree(4), str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(row.origin for row in stored.collect()) == list(range(600))
+    assert stored.select("shard").distinct().count() == 1 < len(stored.inputFiles())
