@@ -54,8 +54,9 @@ class WordSplitter:
             steps = [normalizers.NFC()] * self.composes + [normalizers.Lowercase()] * self.lowers
             normalized = normalizers.Sequence(steps).normalize_str(text)
             return [word for word, _ in self.defining_split.pre_tokenize_str(normalized)]
-        if self.composes:
-            text = unicodedata.normalize("NFC", text)
+        if self.composes and not unicodedata.is_normalized("NFC", text):
+            # Python's own normalization takes quadratic time to sort a long pile of combining marks.
+            text = normalizers.NFC().normalize_str(text)
         if self.lowers:
             # Tokenizers lower each character by itself, so a capital sigma never becomes a final one.
             text = text.replace("Σ", "σ").lower()

@@ -29,6 +29,8 @@ TRICKY = [
     "x<|endoftext|>y <|ENDOFTEXT|> <|startoftext|><|endoftext|>",
     "aaaaaaa " + "a" * 5001 + " " + "=" * 999,
     "ẹ᫁ \U00011935\U00011930 ࢏",
+    # Made up for the test: a letter under a pile of combining marks, which normalization has to sort.
+    "a" + "\u0301\u0316" * 100_000,
     prose(Random(1), 60_000),
 ]
 
