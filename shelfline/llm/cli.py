@@ -69,10 +69,13 @@ def identify_languages(docs: DataFrame, options: Options) -> DataFrame:
     return language.identify_languages(docs, model, options.segments)
 
 
-@_command(labels=_path("a table of doc_id and toxic, which is 0 or 1"))
+@_command(labels={"help": "a table of doc_id and toxic, which is 0 or 1 (default: learn from the input's spans)"})
 def train_toxicity(docs: DataFrame, options: Options) -> None:
-    """Fit a toxicity model to the labelled documents."""
-    model = toxicity.train_toxicity_model(docs, docs.sparkSession.read.parquet(options.labels))
+    """Fit a toxicity model to labelled documents, or to texts with marked spans."""
+    if options.labels:
+        model = toxicity.train_toxicity_model(docs, docs.sparkSession.read.parquet(options.labels))
+    else:
+        model = toxicity.train_on_spans(docs)
     model_files.save_toxicity_model(docs.sparkSession, model, options.output)
 
 

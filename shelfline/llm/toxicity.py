@@ -1,9 +1,10 @@
 """Toxicity scores and offending spans from a conditional random field over words.
 
-The field learns from labelled tokens. As labels come per document, the tokens get theirs from *cues*:
-words and affixes that toxic documents use at many times the rate of clean ones. In a toxic document the
-words with a cue are toxic, and in a clean one none are. The field's marginals then add up to the
-expected number of toxic words of a text, which a logistic curve turns into its score.
+The field learns from labelled tokens. Where annotators have marked spans, those label the tokens. Where
+labels come per document, the tokens get theirs from *cues*: words and affixes that toxic documents use at
+many times the rate of clean ones. In a toxic document the words with a cue are toxic, and in a clean one
+none are. The field's marginals then add up to the expected number of toxic words of a text, which a
+logistic curve turns into its score.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.llm import crf, ragged
@@ -22,6 +23,7 @@ from shelfline.llm.hashing import mix
 from shelfline.operators.latest import top_per_group
 
 THRESHOLD = 0.5
+TEXTS_PER_CLASS, MAX_TEXT_BYTES = 3000, 1 << 15
 _BATCH_BYTES = 1 << 18
 # A cue is at least so many times as frequent in toxic documents as in clean ones.
 _CUE_RATIO = 10
@@ -139,23 +141,27 @@ def _calibrate(summaries: Sequence[np.ndarray], is_toxic: np.ndarray) -> np.ndar
     return coefficients
 
 
+def _fit(tagged: Sequence[tuple[crf.Tokens, np.ndarray]], is_toxic: np.ndarray) -> ToxicityModel:
+    """Fit the field to batches of tokens and their tags, and calibrate its scores on their texts."""
+    tagger = crf.fit_tagger(tagged)
+    summaries = [_summary(tokens, tagger.marginals(tokens)[0])[1] for tokens, _ in tagged]
+    return ToxicityModel(tagger, _calibrate(summaries, is_toxic))
+
+
 def fit_toxicity_model(texts: Sequence[str], is_toxic: np.ndarray) -> ToxicityModel:
-    """Label the tokens of some texts, fit the field to them and calibrate its scores."""
+    """Label the tokens of some texts by their cues, and fit a model to them."""
     kept = _unlike_earlier(texts, is_toxic)
     batches, is_toxic = list(_batches([texts[row] for row in kept])), is_toxic[kept]
     cued = _cued_words(batches, is_toxic) if any(len(tokens.words) for _, tokens in batches) else []
-    tagger = crf.fit_tagger(
-        [
-            (tokens, np.isin(tokens.hashes, cued)[tokens.words] & np.repeat(is_toxic[part], tokens.counts))
-            for part, tokens in batches
-        ]
-    )
-    summaries = [_summary(tokens, tagger.marginals(tokens)[0])[1] for _, tokens in batches]
-    return ToxicityModel(tagger, _calibrate(summaries, is_toxic))
+    tagged = [
+        (tokens, np.isin(tokens.hashes, cued)[tokens.words] & np.repeat(is_toxic[part], tokens.counts))
+        for part, tokens in batches
+    ]
+    return _fit(tagged, is_toxic)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, texts_per_class: int = 3000, max_bytes: int = 1 << 15
+    docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS, max_bytes: int = MAX_TEXT_BYTES
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
@@ -166,6 +172,36 @@ def train_toxicity_model(
     return fit_toxicity_model(*_sample(docs, labels, texts_per_class, max_bytes))
 
 
+def _in_spans(tokens: crf.Tokens, annotated: Sequence[Row]) -> np.ndarray:
+    """Whether each token has a character in one of the ``spans`` of its text."""
+    marks = [np.zeros(len(row.text), bool) for row in annotated]
+    for marked, row in zip(marks, annotated):
+        for span in row.spans:
+            marked[span.start : span.end] = True
+    marked_before = ragged.offsets_of(np.concatenate(marks))
+    starts = np.repeat(ragged.offsets_of([*map(len, marks)])[:-1], tokens.counts) + tokens.starts
+    return marked_before[starts + tokens.lengths] > marked_before[starts]
+
+
+def train_on_spans(
+    annotated: DataFrame, texts_per_class: int = TEXTS_PER_CLASS, max_bytes: int = MAX_TEXT_BYTES
+) -> ToxicityModel:
+    """Fit a model on a bounded sample of rows with a ``text`` and its toxic ``spans``, as ``score_toxicity`` has them.
+
+    A text is toxic if it has a span. Of the distinct rows with texts of up to ``max_bytes``, up to
+    ``texts_per_class`` toxic and clean ones are drawn by hash. Null texts and spans that are null, empty or
+    start below 0 are ignored. Spans may overlap, and a word counts if any of it is marked.
+    """
+    sound = F.filter("spans", lambda span: (span.start >= 0) & (span.start < span.end))
+    short = annotated.where(F.octet_length("text") <= max_bytes)
+    distinct = short.select("text", F.coalesce(sound, F.array()).alias("spans")).distinct()
+    is_toxic, drawn = F.size("spans") > 0, distinct.withColumn("draw", F.xxhash64("text", "spans"))
+    sample = [row for side in (is_toxic, ~is_toxic) for row in drawn.where(side).orderBy("draw").take(texts_per_class)]
+    sample.sort(key=lambda row: row.draw)
+    tagged = [(tokens, _in_spans(tokens, sample[part])) for part, tokens in _batches([row.text for row in sample])]
+    return _fit(tagged, np.array([bool(row.spans) for row in sample], bool))
+
+
 def _judge(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
     tokens = crf.tokenize([text.decode(errors="replace") for text in texts.to_pylist()])
     marginals, _ = model.tagger.marginals(tokens)

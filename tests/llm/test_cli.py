@@ -4,6 +4,7 @@ The texts, the insult "blorg", the address and the key are made up for the tests
 """
 
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from shelfline.llm import cli, language, toxicity
 from shelfline.llm.queries import SURROGATE_KEY_SETTING
+from shelfline.llm.ragged import SPANS
 from tests.compare import assert_same_rows, rows
 from tests.llm.texts import by_id, prose
 
@@ -63,6 +65,12 @@ def test_a_stored_toxicity_model_answers_like_a_fresh_one(spark, table, run):
     assert_same_rows(spark.read.parquet(run("drop-toxic", path, "--model", model)), LATIN)
 
 
+def test_without_labels_a_toxicity_model_learns_from_spans(spark, table, run):
+    marked = [(text, [found.span() for found in re.finditer("blorg", text)]) for _, text, _ in LATIN + TOXIC[:20]]
+    model = run("train-toxicity", table("marked", marked, f"text string, spans {SPANS}"))
+    assert_same_rows(spark.read.parquet(run("drop-toxic", table("docs", LATIN + TOXIC), "--model", model)), LATIN)
+
+
 def test_cleaning_commands_feed_each_other_and_keep_all_columns(spark, table, run):
     passage, long_text, question = prose(RANDOM, 30), prose(RANDOM, 5000), prose(RANDOM, 14)
     texts = ["a\nb\nc", "a\nb\nc\nd", f"<{passage}>", f"({passage})", long_text, long_text.title(), question]

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from shelfline.llm import crf
-from shelfline.llm.toxicity import score_toxicity, train_toxicity_model, without_toxic
+from shelfline.llm.ragged import SPANS
+from shelfline.llm.toxicity import score_toxicity, train_on_spans, train_toxicity_model, without_toxic
 from tests.compare import values
 from tests.llm.texts import by_id, documents, prose
 
@@ -69,3 +70,23 @@ def test_odd_and_innocent_texts_are_clean(spark, model):
 def test_a_model_that_saw_nothing_toxic_keeps_everything(spark, labels):
     docs = documents(spark, [(1, "ba de blorg"), (2, "")])
     assert without_toxic(docs, train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))).count() == 2
+
+
+def test_marked_spans_teach_a_phrase_whose_words_are_harmless_apart(spark):
+    random, schema = Random(3), f"text string, spans {SPANS}"
+
+    def insult() -> tuple[str, list[tuple[int, int]]]:
+        opening = f"{prose(random, 9)} 🙂 "
+        return f"{opening}green turnip {prose(random, 9)}", [(len(opening), len(opening) + len("green turnip"))]
+
+    def harmless() -> tuple[str, list]:
+        return f"{prose(random, 6)} green {prose(random, 6)} turnip {prose(random, 6)}", []
+
+    odd = [(None, [(0, 3)]), ("", None), ("ba", [None, (None, 2), (2, 1), (-1, 1)]), ("ugh", [(0, 2), (1, 99)])]
+    examples = [make() for make in (insult, harmless) * 200]
+    model = train_on_spans(spark.createDataFrame([*examples, *odd, *odd], schema))
+    texts, spans = zip(*(make() for make in (insult, harmless) * 10))
+    found = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [(row.spans, row.score >= 0.5) for row in found] == [(marked, bool(marked)) for marked in spans]
+    untaught = train_on_spans(spark.createDataFrame([], schema))
+    assert score_toxicity(documents(spark, [(1, texts[0])]), untaught).first().score < 0.5
