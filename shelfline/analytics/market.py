@@ -1,14 +1,19 @@
 """Rankings and breakdowns of the catalog by genre, publisher, playtime and release."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.feeds import catalog
 from shelfline.functions.text import owners_band, text_flag, whole_number
+from shelfline.operators.frames import small_frame
 from shelfline.operators.joins import lookup
 from shelfline.operators.latest import top_per_group
 from shelfline.operators.ordering import exact_median
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import materialize, release
 from shelfline.sources.tables import Tables, read_table, read_tables
 
 
@@ -67,6 +72,51 @@ def publisher_shares(stats: DataFrame) -> DataFrame:
     )
 
 
+def _merit(chart: str) -> Column:
+    """One number that never rises down a chart: the value, with ``ccu`` as its fraction. Null if it has no place."""
+    return F.when(F.col(chart) > 0, F.col(chart) + F.log1p(F.greatest("ccu", F.lit(0))) / 64)
+
+
+def _chart_bars(rows: DataFrame, charts: Sequence[str], apps: int) -> DataFrame:
+    """Per day, as ``<chart>_bar``, a merit that rows of more than ``apps`` apps reach; null if few have any.
+
+    Apps are hashed into twice as many lots, and the bar is the middle one of the lots' best merits.
+    """
+    lot = F.pmod(F.xxhash64("appid"), F.lit(2 * apps + 1))
+    best = rows.groupBy("snapshot_date", lot).agg(*[F.max(_merit(chart)).alias(chart) for chart in charts])
+    bars = [F.get(F.sort_array(F.collect_list(chart), asc=False), apps).alias(f"{chart}_bar") for chart in charts]
+    return best.groupBy("snapshot_date").agg(*bars)
+
+
+def _contenders(rows: DataFrame, charts: Sequence[str], size: int) -> DataFrame:
+    """``daily_stats`` of at least those apps that are among the first ``size`` of a chart on that day.
+
+    Only apps with a row that clears a bar are shuffled. If ``size`` of them still clear it with their last
+    received row, no other app can have a place. A day on which corrections leave fewer is taken whole.
+    """
+    columns = ["name", "ccu", *charts]
+    measured = _chart_bars(rows, charts, 2 * size)
+    days = [day for day in measured.collect() if any(day[1:])]
+    if not days:
+        return catalog.daily_stats(rows, *columns)
+
+    # The bars have one row per day, so the calendar bounds them.
+    bars = F.broadcast(small_frame(rows.sparkSession, days, measured.schema))
+    clears = {chart: _merit(chart) >= F.zeroifnull(f"{chart}_bar") for chart in charts}
+    cleared = rows.join(bars, "snapshot_date", "left").where(reduce(or_, clears.values()))
+    app_days = materialize(cleared.select(*catalog.APP_DAY).distinct())
+    apps = materialize(catalog.daily_stats(catalog.narrow_to(rows, app_days), *columns))
+    release(app_days)
+
+    is_short = [F.max(f"{chart}_bar").isNotNull() & (F.count_if(clears[chart]) < size) for chart in charts]
+    verdicts = apps.join(bars, "snapshot_date").groupBy("snapshot_date").agg(reduce(or_, is_short)).collect()
+    short_days = [day for day, short in verdicts if short]
+    if not short_days:
+        return apps
+    is_whole = F.col("snapshot_date").isin(short_days)
+    return apps.where(~is_whole.eqNullSafe(True)).unionByName(catalog.daily_stats(rows.where(is_whole), *columns))
+
+
 def top_charts(stats: DataFrame, size: int = 100) -> DataFrame:
     """Each day's leading apps by playtime in the last two weeks, playtime ever, and owners."""
     charts = {
@@ -74,7 +124,7 @@ def top_charts(stats: DataFrame, size: int = 100) -> DataFrame:
         "forever": F.col("average_forever"),
         "owned": owners_band("owners")["low"],
     }
-    apps = catalog.daily_stats(stats, "name", "ccu", *[value.alias(chart) for chart, value in charts.items()])
+    apps = _contenders(stats.where(F.isnotnull("appid")).withColumns(charts), list(charts), size)
     entries = apps.unpivot([*catalog.APP_DAY, "name", "ccu"], list(charts), "chart", "chart_value")
     order = [F.desc("chart_value"), F.desc_nulls_last("ccu"), "appid"]
     leaders = top_per_group(entries.where("chart_value > 0"), ["snapshot_date", "chart"], order, size, "chart_pos")

@@ -5,6 +5,8 @@ pre-aggregating shuffle of just the columns asked for. After ``daily_stats`` an
 most, so a window over an app is bounded by the calendar however skewed the stored rows are.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +18,13 @@ from shelfline.functions.nested import read_strict
 from shelfline.functions.text import is_gap, whole_number
 from shelfline.operators.latest import latest_per_key
 from shelfline.schemas import BIGINT, FLAG, INT, TEXT, struct_of
+from shelfline.sources.scratch import materialize
 
 APP_DAY = ["appid", "snapshot_date"]
 RECENCY = ["snapshot_date", "record_id"]
 
+_BROADCAST_APP_DAYS = 250_000
+
 
 def daily_stats(stats: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``columns`` of the last received stats row of each app and day."""
@@ -33,6 +38,31 @@ def newest_stats(stats: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return latest_per_key(rows, ["appid"], RECENCY).drop("record_id").withColumnRenamed("snapshot_date", "stats_date")
 
 
+def narrow_to(stats: DataFrame, app_days: DataFrame) -> DataFrame:
+    """At least the rows of ``app_days``, which is read twice, picked out of ``stats`` without shuffling it.
+
+    As many days as fit into one broadcast are cut down to their wanted apps. The days that want the most apps
+    stay whole, as do rows without a day. So an app keeps either all its rows of a day or none.
+    """
+    day = F.col("snapshot_date")
+    wanted = app_days.where(day.isNotNull()).groupBy(day).count().collect()
+    sizes = sorted((apps, date) for date, apps in wanted)
+    fitting = sum(total <= _BROADCAST_APP_DAYS for total in accumulate(apps for apps, _ in sizes))
+    days = [date for _, date in sizes]
+    is_cut, is_whole = day.isin(days[:fitting]), day.isin(days[fitting:]) | day.isNull()
+    picked = stats.where(is_cut).join(F.broadcast(app_days.where(is_cut)), APP_DAY, "left_semi")
+    return stats.where(is_whole).unionByName(picked)
+
+
+def narrow_to_last_days(stats: DataFrame) -> DataFrame:
+    """At least the rows of each app's last day, which give the same ``newest_stats`` as the whole history.
+
+    In a large history a task sees only a day or two, and so would send on nearly all its rows as winners.
+    """
+    last_days = stats.where(F.isnotnull("appid")).groupBy("appid").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return narrow_to(stats, materialize(last_days))
+
+
 def app_timeline() -> WindowSpec:
     """An app's rows in date order, for frames with one row per app and date."""
     return Window.partitionBy("appid").orderBy("snapshot_date")

@@ -2,7 +2,8 @@
 
 import datetime as dt
 import json
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from shelfline.functions.columns import ColumnOrName
 
 _SMALL_FILE_ROWS = 10_000
 _REPEATS_AT_ONCE = 10_000
+_FEW_FILES_PER_TASK = 4
+_OPEN_FILES_PER_TASK = 64
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -54,6 +57,34 @@ def in_few_files(frame: DataFrame, max_rows: int) -> DataFrame:
     return frame.repartition(files) if 4 * files < shuffle_partitions(frame.sparkSession) else frame
 
 
+def _with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The frame in a copy of its session, so that ``settings`` reach no job that runs beside it."""
+    spark, view = frame.sparkSession, f"shelfline_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def for_daily_write(frame: DataFrame) -> DataFrame:
+    """Prepare scanned rows, in any order, for a write into folders by ``snapshot_date``.
+
+    Left alone, Spark sorts all rows of a task by day, which takes many times the memory of the files they came
+    from. Here a task keeps a file open for each of its days instead, so nothing is sorted or shuffled. Only
+    where that would take too many or tiny files are the rows gathered by day; Spark splits the days that are large.
+    """
+    files = frame.groupBy(F.spark_partition_id().alias("task"), "snapshot_date").count()
+    tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    are_tiny = (F.avg("files") > _FEW_FILES_PER_TASK) & (F.sum("rows") < F.sum("files") * _SMALL_FILE_ROWS)
+    if tasks.agg(are_tiny | (F.max("files") >= _OPEN_FILES_PER_TASK)).first()[0]:
+        return frame.hint("rebalance", "snapshot_date")
+    return _with_settings(frame, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)})
+
+
 def distinct_days(frame: DataFrame, day: ColumnOrName = "snapshot_date") -> list[dt.date]:
     """The dates that occur, oldest first. The calendar bounds their number, whatever the row count."""
     return sorted(row[0] for row in frame.select(day).distinct().collect())

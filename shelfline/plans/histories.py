@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.feeds.detail_responses import REQUEST, as_history_rows, last_answers
 from shelfline.feeds.stats_pages import CRAWL, CrawlRule, decode_crawls
 from shelfline.functions.dates import week_start
-from shelfline.operators.frames import distinct_days, stack
+from shelfline.operators.frames import distinct_days, for_daily_write, stack
 from shelfline.operators.joins import lookup, without
 from shelfline.schemas import LANDED_TABLES
 from shelfline.sources.lake import Lake
@@ -33,15 +33,12 @@ def is_decoded() -> Column:
 
 
 def _import(landed: DataFrame, history: DatedTable, replaced_by: Sequence[str] = ()) -> None:
-    """Make the landed rows the stored ones of their days, except those that a decoded row has ``replaced_by`` key.
-
-    The rows may lie in any order, so they are gathered by day first; Spark splits the days that are large.
-    """
+    """Make the landed rows the stored ones of their days, except those that a decoded row has ``replaced_by`` key."""
     loads = new_or_grown(split_into_loads(landed, F.col("snapshot_date"), "record_id"), history.progress, _STORED)
     if days := [load.day for load in loads]:
         stored, decoded = landed.where(F.col("snapshot_date").isin(days)), history.read_days(days).where(is_decoded())
         rows = stack([decoded, without(stored, decoded, replaced_by) if replaced_by else stored])
-        history.replace_days(rows.hint("rebalance", "snapshot_date"), days, extents(loads, _STORED))
+        history.replace_days(for_daily_write(rows), days, extents(loads, _STORED))
 
 
 def import_stats(stats: DataFrame, history: DatedTable) -> None:

@@ -47,7 +47,8 @@ def tag_dimension_rows(details: DataFrame) -> DataFrame:
 def app_overview(stats: DataFrame, details: DataFrame) -> DataFrame:
     """One row per app in the stats feed. Child values are folded into the row, so no join multiplies it."""
     band = owners_band("owners")
-    figures = catalog.newest_stats(stats, "name", "publisher", "ccu", "owners", "price", "positive", "negative").select(
+    last = catalog.narrow_to_last_days(stats)
+    figures = catalog.newest_stats(last, "name", "publisher", "ccu", "owners", "price", "positive", "negative").select(
         "appid",
         "name",
         "publisher",
