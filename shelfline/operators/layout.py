@@ -73,7 +73,8 @@ class DailyLayout:
         scatter = F.when(is_numbered, F.hash("record_id")).otherwise(F.hash(*frame.columns))
         filed = planned.select(*frame.columns, (F.col("_first_file") + F.pmod(scatter, "_files")).alias("_file"))
 
-        in_file = Window.partitionBy("snapshot_date", "_file").orderBy("record_id")
-        is_copy = (F.col("record_id") == F.lag("record_id").over(in_file)).eqNullSafe(True)
+        # Spark holds all rows of a window beside the sorted ones, so a window spans one record and not its file.
+        copies = Window.partitionBy("snapshot_date", "_file", "record_id").orderBy("record_id")
+        is_copy = F.lag("record_id").over(copies).isNotNull()
         marked = filed.repartitionById(max(file_count, 1), "_file").withColumn("_is_copy", is_copy)
         return marked.where("not _is_copy").select(*frame.columns)

@@ -14,6 +14,7 @@ from shelfline.feeds.detail_responses import last_answers
 from shelfline.feeds.stats_pages import decode_crawls
 from shelfline.operators.concurrency import for_each
 from shelfline.operators.joins import lookup
+from shelfline.operators.layout import DailyLayout
 from shelfline.operators.ordering import number_rows
 from shelfline.reports import REPORTS
 from shelfline.sources.tables import read_table
@@ -71,6 +72,13 @@ def test_a_timeline_is_shuffled_once_by_app_and_day_and_once_by_app(report, tabl
     assert plan_of(report(table("app_stats"))).count("Exchange") == 2
 
 
+def test_copies_are_dropped_in_one_shuffle_without_buffering_a_whole_file(table):
+    stats = table("app_stats")
+    plan = plan_of(DailyLayout(stats).arrange(stats))
+    assert re.search(r"Window .*\], \[snapshot_date#\d+, _file#\d+, record_id#\d+L\], \[", plan)
+    assert len(re.findall(r"\bExchange", plan)) == 1
+
+
 def test_a_flood_of_equal_rows_is_numbered_in_several_tasks(spark, as_if_large):
     flood = spark.range(0, 9000, 1, 9).select(F.lit(1).alias("team"), (F.col("id") * 0).alias("item"))
     stored = number_rows(flood, ["team"], ["item"], "pos").inputFiles()
