stats_validate_quarantine: shuffle the history once

Symptom: Validating 39 MB of stats wrote and read 805 MB of shuffle.
Evidence: Whole rows moved twice, 364 MB to join the corrected app days and 396 MB to lay out the files; finding those app days took 44 MB more.
Fix: Deal a day's rows to its files by app, so one shuffle drops copies and finds superseded records. Only apps too crowded for one file are still spread and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 638 s, shuffle 3.99 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3969 -> 2705 s, shuffle 50.29 -> 21.01 GB, spill 40.48 -> 43.38 GB, read 3.25 -> 2.84 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 1812 -> 2147 MB; with hot keys, at 1 GB of input CPU 657 -> 677 s, shuffle 3.95 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.12 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,6 @@
 """Arranging stored records for a write by day: each record once, in few large files, with one shuffle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import small_frame
@@ -26,16 +26,24 @@ def _records_per_day(frame: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_day(frame: DataFrame) -> DataFrame:
+def _bucket(key: str | None) -> Column:
+    """The hash bucket of a row's ``key``, or of its id if it has none."""
+    return F.pmod(F.xxhash64(F.coalesce(key, "record_id") if key else "record_id"), F.lit(_PROBE_BUCKETS))
+
+
+def _rows_per_day(frame: DataFrame, key: str | None = None) -> DataFrame:
     """Like ``_records_per_day`` with copies counted, from a few counters per task and day.
 
-    A flood shows as a hash bucket of the ids that is fuller than chance allows.
+    A flood of one id or ``key`` shows as a hash bucket that is fuller than chance allows: one of the ``full_buckets``.
     """
-    bucket = F.pmod(F.xxhash64("record_id"), F.lit(_PROBE_BUCKETS))
-    even_share = F.sum("count") / _PROBE_BUCKETS
-    is_flooded = F.max("count") > even_share + 5 * F.sqrt(even_share) + _HARMLESS_COPIES / 2
-    buckets = frame.groupBy("snapshot_date", bucket).count()
-    return buckets.groupBy("snapshot_date").agg(F.sum("count").alias("records"), is_flooded.alias("is_flooded"))
+    even_share = F.sum("count").over(Window.partitionBy("snapshot_date")) / _PROBE_BUCKETS
+    is_full = F.col("count") > even_share + 5 * F.sqrt(even_share) + _HARMLESS_COPIES / 2
+    buckets = frame.groupBy("snapshot_date", _bucket(key).alias("bucket")).count().withColumn("is_full", is_full)
+    return buckets.groupBy("snapshot_date").agg(
+        F.sum("count").alias("records"),
+        F.bool_or("is_full").alias("is_flooded"),
+        F.collect_list(F.when(F.col("is_full"), F.col("bucket"))).alias("full_buckets"),
+    )
 
 
 class DailyLayout:
@@ -44,20 +52,32 @@ class DailyLayout:
     Rows with the same ``record_id`` are copies; rows without one are all different records. Counts that
     needn't be ``exact`` include the copies, which is far cheaper and can only make the files smaller. Unless
     ``rows_per_file`` is given, files are as large as they can be with every core still having one to write.
+
+    The rows of a day that share a value in the bigint column ``key`` go to the same file. Values with too many
+    rows for that, and a few others with them, meet the condition ``is_crowded`` and are spread over the files.
     """
 
-    def __init__(self, frame: DataFrame, rows_per_file: int | None = None, exact: bool = True):
-        days = (_records_per_day(frame) if exact else _rows_per_day(frame)).collect()
+    def __init__(self, frame: DataFrame, rows_per_file: int | None = None, exact: bool = True, key: str | None = None):
+        if key and exact:
+            raise ValueError("a layout by key is planned from row counts; pass exact=False")
+        days = (_records_per_day(frame) if exact else _rows_per_day(frame, key)).collect()
         self.records_per_day = {day.snapshot_date: day.records for day in days}
         self.is_flooded = any(day.is_flooded for day in days)
+        self._keys, self.is_crowded = [key] if key else [], F.lit(False)
+        if key and self.is_flooded:
+            dates = [day.snapshot_date for day in days if day.is_flooded]
+            buckets = sorted({bucket for day in days for bucket in day.full_buckets})
+            self.is_crowded = F.col("snapshot_date").isin(dates) & _bucket(key).isin(buckets)
+            self.is_flooded = any(day.is_flooded for day in _rows_per_day(frame.where(self.is_crowded)).collect())
         rows_per_core = sum(self.records_per_day.values()) // frame.sparkSession.sparkContext.defaultParallelism
         self._rows_per_file = rows_per_file or min(max(rows_per_core, _FEWEST_ROWS_PER_FILE), ROWS_PER_FILE)
 
-    def arrange(self, frame: DataFrame) -> DataFrame:
+    def arrange(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
         """The counted rows, to which columns may have been added, without copies and a partition per file.
 
         Copies go to the same file and are dropped there. Only a flood of them is merged beforehand,
-        which takes a second shuffle.
+        which takes a second shuffle. ``aggregates`` are added as columns. They span the rows that share a
+        day and key or, where the key is null or crowded, only the copies of a record.
         """
         is_numbered = F.isnotnull("record_id")
         if self.is_flooded:
@@ -70,11 +90,15 @@ class DailyLayout:
             file_count += files
         # The plan has one row per day, so the calendar bounds it.
         planned = frame.join(F.broadcast(small_frame(frame.sparkSession, plan, _DAY_FILES)), "snapshot_date")
-        scatter = F.when(is_numbered, F.hash("record_id")).otherwise(F.hash(*frame.columns))
+        unit = F.coalesce(*[F.when(~self.is_crowded, F.col(key)) for key in self._keys], "record_id")
+        scatter = F.when(unit.isNotNull(), F.hash(unit)).otherwise(F.hash(*frame.columns))
         filed = planned.select(*frame.columns, (F.col("_first_file") + F.pmod(scatter, "_files")).alias("_file"))
 
-        # Spark holds all rows of a window beside the sorted ones, so a window spans one record and not its file.
-        copies = Window.partitionBy("snapshot_date", "_file", "record_id").orderBy("record_id")
-        is_copy = F.lag("record_id").over(copies).isNotNull()
-        marked = filed.repartitionById(max(file_count, 1), "_file").withColumn("_is_copy", is_copy)
-        return marked.where("not _is_copy").select(*frame.columns)
+        # Spark holds all rows of a window beside the sorted ones, so a window spans one unit and not its file.
+        together = Window.partitionBy(*self._keys, "snapshot_date", "_file", unit if self._keys else "record_id")
+        copies = together.orderBy("record_id")
+        whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_copy = (F.lag("record_id").over(copies) == F.col("record_id")).eqNullSafe(True)
+        added = {"_is_copy": is_copy, **{name: aggregate.over(whole) for name, aggregate in aggregates.items()}}
+        marked = filed.repartitionById(max(file_count, 1), "_file").withColumns(added)
+        return marked.where("not _is_copy").select(*frame.columns, *aggregates)
