@@ -1,6 +1,7 @@
 """Rankings and breakdowns of the catalog by genre, publisher, playtime and release."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,9 @@ from shelfline.operators.ordering import exact_median
 from shelfline.sources.scratch import materialize, release
 from shelfline.sources.tables import Tables, read_table, read_tables
 
+CHARTS = ("two_weeks", "forever", "owned")
+CHART_SIZE = 100
+
 
 def genre_market(stats: DataFrame, details: DataFrame) -> DataFrame:
     """Per genre: its apps, their audience and median price, and how well critics and players agree."""
@@ -72,6 +76,12 @@ def publisher_shares(stats: DataFrame) -> DataFrame:
     )
 
 
+def _chart_rows(stats: DataFrame) -> DataFrame:
+    """The rows that name an app, with their value in each chart as a column."""
+    values = [F.col("average_2weeks"), F.col("average_forever"), owners_band("owners")["low"]]
+    return stats.where(F.isnotnull("appid")).withColumns(dict(zip(CHARTS, values)))
+
+
 def _merit(chart: str) -> Column:
     """One number that never rises down a chart: the value, with ``ccu`` as its fraction. Null if it has no place."""
     return F.when(F.col(chart) > 0, F.col(chart) + F.log1p(F.greatest("ccu", F.lit(0))) / 64)
@@ -88,27 +98,66 @@ def _chart_bars(rows: DataFrame, charts: Sequence[str], apps: int) -> DataFrame:
     return best.groupBy("snapshot_date").agg(*bars)
 
 
-def _contenders(rows: DataFrame, charts: Sequence[str], size: int) -> DataFrame:
+def _measure_bars(rows: DataFrame, size: int) -> DataFrame | None:
+    """The bars for charts of ``size`` places, ready to be joined; None if no day has any."""
+    measured = _chart_bars(rows, CHARTS, 2 * size)
+    days = [day for day in measured.collect() if any(day[1:])]
+    # The bars have one row per day, so the calendar bounds them.
+    return F.broadcast(small_frame(rows.sparkSession, days, measured.schema)) if days else None
+
+
+def _clears(chart: str) -> Column:
+    return _merit(chart) >= F.zeroifnull(f"{chart}_bar")
+
+
+def _with_chart_day(rows: DataFrame, bars: DataFrame | None) -> DataFrame:
+    """Add ``chart_day``: the row's day if it clears one of that day's bars, else null."""
+    if bars is None:
+        return rows.withColumn("chart_day", F.lit(None).cast("date"))
+    chart_day = F.when(reduce(or_, map(_clears, CHARTS)), F.col("snapshot_date"))
+    return rows.join(bars, "snapshot_date", "left").withColumn("chart_day", chart_day)
+
+
+@dataclass(frozen=True)
+class AppTally:
+    """The chart ``bars`` of a stats history, and its rows counted by app.
+
+    ``app_days`` has a row for each ``chart_day`` on which an app clears a bar, and one for all the app's other
+    stats. Each tells how many ``rows`` it stands for and their last ``snapshot_date``.
+    """
+
+    bars: DataFrame | None
+    app_days: DataFrame
+
+
+def tally_apps(stats: DataFrame, size: int = CHART_SIZE) -> AppTally:
+    """Set the bars, then find the charts' contenders and every app's last day and row count in a single scan."""
+    rows = _chart_rows(stats)
+    bars = _measure_bars(rows, size)
+    app_days = _with_chart_day(rows, bars).groupBy("appid", "chart_day").agg(
+        F.max("snapshot_date").alias("snapshot_date"), F.count("*").alias("rows")
+    )
+    return AppTally(bars, materialize(app_days))
+
+
+def _contenders(rows: DataFrame, size: int, tally: AppTally | None) -> DataFrame:
     """``daily_stats`` of at least those apps that are among the first ``size`` of a chart on that day.
 
     Only apps with a row that clears a bar are shuffled. If ``size`` of them still clear it with their last
     received row, no other app can have a place. A day on which corrections leave fewer is taken whole.
     """
-    columns = ["name", "ccu", *charts]
-    measured = _chart_bars(rows, charts, 2 * size)
-    days = [day for day in measured.collect() if any(day[1:])]
-    if not days:
+    columns = ["name", "ccu", *CHARTS]
+    bars = tally.bars if tally else _measure_bars(rows, size)
+    if bars is None:
         return catalog.daily_stats(rows, *columns)
 
-    # The bars have one row per day, so the calendar bounds them.
-    bars = F.broadcast(small_frame(rows.sparkSession, days, measured.schema))
-    clears = {chart: _merit(chart) >= F.zeroifnull(f"{chart}_bar") for chart in charts}
-    cleared = rows.join(bars, "snapshot_date", "left").where(reduce(or_, clears.values()))
-    app_days = materialize(cleared.select(*catalog.APP_DAY).distinct())
+    marked = tally.app_days if tally else _with_chart_day(rows, bars)
+    cleared = marked.where(F.isnotnull("chart_day")).select(*catalog.APP_DAY)
+    app_days = cleared if tally else materialize(cleared.distinct())
     apps = materialize(catalog.daily_stats(catalog.narrow_to(rows, app_days), *columns))
     release(app_days)
 
-    is_short = [F.max(f"{chart}_bar").isNotNull() & (F.count_if(clears[chart]) < size) for chart in charts]
+    is_short = [F.max(f"{chart}_bar").isNotNull() & (F.count_if(_clears(chart)) < size) for chart in CHARTS]
     verdicts = apps.join(bars, "snapshot_date").groupBy("snapshot_date").agg(reduce(or_, is_short)).collect()
     short_days = [day for day, short in verdicts if short]
     if not short_days:
@@ -117,15 +166,13 @@ def _contenders(rows: DataFrame, charts: Sequence[str], size: int) -> DataFrame:
     return apps.where(~is_whole.eqNullSafe(True)).unionByName(catalog.daily_stats(rows.where(is_whole), *columns))
 
 
-def top_charts(stats: DataFrame, size: int = 100) -> DataFrame:
-    """Each day's leading apps by playtime in the last two weeks, playtime ever, and owners."""
-    charts = {
-        "two_weeks": F.col("average_2weeks"),
-        "forever": F.col("average_forever"),
-        "owned": owners_band("owners")["low"],
-    }
-    apps = _contenders(stats.where(F.isnotnull("appid")).withColumns(charts), list(charts), size)
-    entries = apps.unpivot([*catalog.APP_DAY, "name", "ccu"], list(charts), "chart", "chart_value")
+def top_charts(stats: DataFrame, size: int = CHART_SIZE, tally: AppTally | None = None) -> DataFrame:
+    """Each day's leading apps by playtime in the last two weeks, playtime ever, and owners.
+
+    A ``tally`` of the same stats saves two of the three scans.
+    """
+    apps = _contenders(_chart_rows(stats), size, tally)
+    entries = apps.unpivot([*catalog.APP_DAY, "name", "ccu"], list(CHARTS), "chart", "chart_value")
     order = [F.desc("chart_value"), F.desc_nulls_last("ccu"), "appid"]
     leaders = top_per_group(entries.where("chart_value > 0"), ["snapshot_date", "chart"], order, size, "chart_pos")
     return leaders.select("snapshot_date", "chart", "chart_pos", "appid", "name", "chart_value")

@@ -54,12 +54,14 @@ def narrow_to(stats: DataFrame, app_days: DataFrame) -> DataFrame:
     return stats.where(is_whole).unionByName(picked)
 
 
-def narrow_to_last_days(stats: DataFrame) -> DataFrame:
+def narrow_to_last_days(stats: DataFrame, app_days: DataFrame | None = None) -> DataFrame:
     """At least the rows of each app's last day, which give the same ``newest_stats`` as the whole history.
 
     In a large history a task sees only a day or two, and so would send on nearly all its rows as winners.
+    Given ``app_days`` that include each app's last one, the history isn't scanned to find those.
     """
-    last_days = stats.where(F.isnotnull("appid")).groupBy("appid").agg(F.max("snapshot_date").alias("snapshot_date"))
+    seen = stats if app_days is None else app_days
+    last_days = seen.where(F.isnotnull("appid")).groupBy("appid").agg(F.max("snapshot_date").alias("snapshot_date"))
     return narrow_to(stats, materialize(last_days))
 
 

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.analytics.market import top_charts
+from shelfline.analytics.market import CHARTS, tally_apps, top_charts
 from shelfline.feeds.catalog import is_stub, with_appid
 from shelfline.operators.concurrency import for_each
+from shelfline.operators.frames import stack
 from shelfline.plans import histories
 from shelfline.plans.marts import write_app_overview
 from shelfline.sources.lake import Lake
 from shelfline.sources.tables import Tables, read_table, read_tables
 
 _INPUTS = ("app_stats", "stats_pages", "app_details", "detail_payloads")
-_CHARTS = ("two_weeks", "forever", "owned")
 
 
 def refresh_dashboard(data_dir: Tables, lake: Lake) -> list[DataFrame]:
-    """Update both histories, then overwrite and return the tables ``app_overview`` and ``daily_top_charts``."""
+    """Update both histories, then overwrite and return the tables ``app_overview`` and ``daily_top_charts``.
+
+    They are followed by the tally that both are picked by, whose ``rows`` add up to each app's in the stats history.
+    """
     snapshots, pages, records, responses = read_tables(lake.spark, data_dir, *_INPUTS)
     stats, details = lake.stats_history(), lake.details_history()
 
@@ -30,27 +33,28 @@ def refresh_dashboard(data_dir: Tables, lake: Lake) -> list[DataFrame]:
 
     for_each(lake.spark, [update_stats, update_details], lambda update: update())
     figures = stats.read()
+    tally = tally_apps(figures)
     writes = [
-        lambda: write_app_overview(figures, details.read(), lake),
-        lambda: lake.overwrite("daily_top_charts", top_charts(figures)),
+        lambda: write_app_overview(figures, details.read(), lake, tally.app_days),
+        lambda: lake.overwrite("daily_top_charts", top_charts(figures, tally=tally)),
     ]
-    return for_each(lake.spark, writes, lambda write: write())
+    return [*for_each(lake.spark, writes, lambda write: write()), tally.app_days]
 
 
 def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard before and after the responses land; per app, its overview, history and chart places."""
     tables, lake = {name: read_table(spark, data_dir, name) for name in _INPUTS}, Lake.scratch(spark)
     refresh_dashboard(tables | {name: tables[name].where("false") for name in ("stats_pages", "detail_payloads")}, lake)
-    overview, charts = refresh_dashboard(tables, lake)
+    overview, charts, in_stats = refresh_dashboard(tables, lake)
 
-    stats = lake.stats_history()
-    in_stats = stats.read().groupBy("appid").agg(F.count("*").alias("stats_rows"))
-    in_details = with_appid(lake.details_history().read()).groupBy("appid").agg(
-        F.max(F.when(~is_stub(), F.col("snapshot_date"))).alias("details_date"), F.count("*").alias("details_rows")
+    in_details = with_appid(lake.details_history().read()).select(
+        "appid", F.when(~is_stub(), F.col("snapshot_date")).alias("details_date"), F.lit(True).alias("is_details")
+    )
+    latest = charts.where(F.col("snapshot_date") == max(lake.stats_history().days(), default=None))
+    per_app = stack([in_stats, in_details, latest]).groupBy("appid").agg(
+        F.max("details_date").alias("details_date"),
+        F.sum("rows").alias("stats_rows"),
+        F.count("is_details").alias("details_rows"),
+        *[F.max(F.when(F.col("chart") == chart, F.col("chart_pos"))).alias(f"{chart}_pos") for chart in CHARTS],
     )
-    places = {f"{chart}_pos": F.max(F.when(F.col("chart") == chart, F.col("chart_pos"))) for chart in _CHARTS}
-    latest = charts.where(F.col("snapshot_date") == max(stats.days(), default=None))
-    placed = latest.groupBy("appid").agg(*[place.alias(name) for name, place in places.items()])
-    described = overview.join(in_stats, "appid").join(in_details, "appid", "left").join(placed, "appid", "left")
-    counts = ["stats_rows", F.zeroifnull("details_rows").alias("details_rows")]
-    return described.select(*overview.columns, "details_date", *counts, *places)
+    return overview.join(per_app, "appid")

@@ -44,10 +44,13 @@ def tag_dimension_rows(details: DataFrame) -> DataFrame:
     )
 
 
-def app_overview(stats: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per app in the stats feed. Child values are folded into the row, so no join multiplies it."""
+def app_overview(stats: DataFrame, details: DataFrame, app_days: DataFrame | None = None) -> DataFrame:
+    """One row per app in the stats feed. Child values are folded into the row, so no join multiplies it.
+
+    ``app_days`` of the same stats, with each app's last day among them, save a scan.
+    """
     band = owners_band("owners")
-    last = catalog.narrow_to_last_days(stats)
+    last = catalog.narrow_to_last_days(stats, app_days)
     figures = catalog.newest_stats(last, "name", "publisher", "ccu", "owners", "price", "positive", "negative").select(
         "appid",
         "name",
@@ -77,9 +80,11 @@ def write_tag_dimensions(details: DataFrame, lake: Lake) -> DataFrame:
     return lake.overwrite("tag_dimensions", tag_dimension_rows(details), "tag_kind")
 
 
-def write_app_overview(stats: DataFrame, details: DataFrame, lake: Lake) -> DataFrame:
+def write_app_overview(
+    stats: DataFrame, details: DataFrame, lake: Lake, app_days: DataFrame | None = None
+) -> DataFrame:
     """Overwrite the table ``app_overview`` and return it."""
-    return lake.overwrite("app_overview", app_overview(stats, details))
+    return lake.overwrite("app_overview", app_overview(stats, details, app_days))
 
 
 def tag_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

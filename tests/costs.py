@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
-    """The rows that all stages shuffled, and the most bytes that the tasks of a writing stage held together."""
+    """The rows that all stages read and shuffled, and the most bytes that a writing stage's tasks held together."""
 
+    read_rows: int = 0
     shuffled_rows: int = 0
     write_memory: int = 0
 
@@ -31,6 +32,7 @@ def measuring(spark: SparkSession) -> Iterator[Costs]:
             stages.append(context.statusStore().lastStageAttempt(number))
     assert len(stages) >= len(jobs) > 0
     for stage in stages:
+        costs.read_rows += stage.inputRecords()
         costs.shuffled_rows += stage.shuffleWriteRecords()
         if stage.outputRecords():
             costs.write_memory = max(costs.write_memory, stage.peakExecutionMemory())

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.analytics.market import top_charts
+from shelfline.analytics.market import tally_apps, top_charts
 from shelfline.feeds import catalog
 from shelfline.operators.frames import for_daily_write, stack
+from shelfline.plans.dashboard import refresh_dashboard
 from shelfline.plans.histories import import_stats
 from shelfline.plans.marts import app_overview
-from shelfline.schemas import APP_STATS
+from shelfline.schemas import APP_STATS, LANDED_TABLES
 from tests.compare import assert_same_rows, rows
 from tests.costs import measuring
 from tests.landed import MONDAY, day, frame, stats_row
@@ -95,3 +96,41 @@ def test_charts_are_exact_when_leaders_are_corrected_tied_or_few(monkeypatch, br
         top_charts(frame("app_stats", stats * 2), size=2).select("snapshot_date", "chart_pos", "appid"),
         [(date, *place) for date, appids in leaders.items() for place in enumerate(appids, 1)],
     )
+
+
+def test_a_refresh_makes_both_tables_and_the_row_counts_from_four_scans(spark, lake):
+    apps, days = 10_000, 20
+    # One app leaves the catalog on each day, so the overview can skip none.
+    stats = history(spark, apps, days, tasks=2).where(F.datediff("snapshot_date", F.lit(MONDAY)) <= F.col("appid"))
+    import_stats(stats, lake.stats_history())
+    with measuring(spark) as costs:
+        refreshed = refresh_dashboard({name: frame(name, []) for name in LANDED_TABLES}, lake)
+    assert costs.read_rows < 5 * apps * days
+    overview, charts, tally = refreshed
+    assert_same_rows(overview.select("appid", "stats_date"), [(n, day(min(n, days - 1))) for n in range(apps)])
+    assert_same_rows(tally.groupBy("appid").sum("rows"), [(n, min(n + 1, days)) for n in range(apps)])
+    assert charts.count() == 2 * 100 * days
+
+
+@pytest.mark.parametrize("size", [2, 500], ids=["with bars", "without bars"])
+def test_a_tally_changes_no_row_for_copies_corrections_or_null_keys(size):
+    apps = range(1, 61)
+    records = [
+        *(stats_row(appid, on, average_2weeks=appid) for appid in apps for on in (0, 1)),
+        *(stats_row(appid, average_2weeks=0) for appid in apps[10:]),
+        stats_row(60, on=1, average_2weeks=None),
+        stats_row(5, on=2, average_2weeks=1),
+        *(stats_row(appid, snapshot_date=None, average_2weeks=appid) for appid in (1, 99)),
+        stats_row(None, on=3, average_2weeks=1000),
+    ]
+    stats, details = frame("app_stats", records * 2), frame("app_details", [])
+    tally = tally_apps(stats, size)
+    assert rows(top_charts(stats, size, tally)) == rows(top_charts(stats, size))
+    assert rows(app_overview(stats, details, tally.app_days)) == rows(app_overview(stats, details))
+    counted = stats.where("appid is not null").groupBy("appid").count()
+    assert rows(tally.app_days.groupBy("appid").sum("rows")) == rows(counted)
+
+
+def test_a_refresh_without_any_rows_gives_empty_tables(lake):
+    refreshed = refresh_dashboard({name: frame(name, []) for name in LANDED_TABLES}, lake)
+    assert [table.count() for table in refreshed] == [0, 0, 0]
