@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,17 +70,31 @@ def _with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def for_daily_write(frame: DataFrame) -> DataFrame:
+def daily_files(frame: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per file that an unshuffled write by day would make: its ``rows``, ``aggregates`` and ``number`` in its task."""
+    task = F.spark_partition_id().alias("task")
+    files = frame.groupBy(task, "snapshot_date").agg(F.count("*").alias("rows"), *aggregates)
+    return files.withColumn("number", F.row_number().over(Window.partitionBy("task").orderBy("snapshot_date")))
+
+
+def is_scattered() -> Column:
+    """An aggregate over ``daily_files``: whether they would be too many or tiny."""
+    files, tasks = F.count("number"), F.count_if(F.col("number") == 1)
+    are_tiny = (files > tasks * _FEW_FILES_PER_TASK) & (F.sum("rows") < files * _SMALL_FILE_ROWS)
+    return are_tiny | (F.max("number") >= _OPEN_FILES_PER_TASK)
+
+
+def for_daily_write(frame: DataFrame, scattered: bool | None = None) -> DataFrame:
     """Prepare scanned rows, in any order, for a write into folders by ``snapshot_date``.
 
     Left alone, Spark sorts all rows of a task by day, which takes many times the memory of the files they came
     from. Here a task keeps a file open for each of its days instead, so nothing is sorted or shuffled. Only
     where that would take too many or tiny files are the rows gathered by day; Spark splits the days that are large.
+    Finding that out takes a scan, unless the caller has measured whether the rows are so ``scattered``.
     """
-    files = frame.groupBy(F.spark_partition_id().alias("task"), "snapshot_date").count()
-    tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
-    are_tiny = (F.avg("files") > _FEW_FILES_PER_TASK) & (F.sum("rows") < F.sum("files") * _SMALL_FILE_ROWS)
-    if tasks.agg(are_tiny | (F.max("files") >= _OPEN_FILES_PER_TASK)).first()[0]:
+    if scattered is None:
+        scattered = daily_files(frame).agg(is_scattered()).first()[0]
+    if scattered:
         return frame.hint("rebalance", "snapshot_date")
     return _with_settings(frame, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)})
 

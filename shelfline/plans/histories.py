@@ -9,13 +9,13 @@ Each step commits the extent of its input along with the rows, and passes over d
 import datetime as dt
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.feeds.detail_responses import REQUEST, as_history_rows, last_answers
 from shelfline.feeds.stats_pages import CRAWL, CrawlRule, decode_crawls
 from shelfline.functions.dates import week_start
-from shelfline.operators.frames import distinct_days, for_daily_write, stack
+from shelfline.operators.frames import daily_files, distinct_days, for_daily_write, is_scattered, stack
 from shelfline.operators.joins import lookup, without
 from shelfline.schemas import LANDED_TABLES
 from shelfline.sources.lake import Lake
@@ -34,11 +34,18 @@ def is_decoded() -> Column:
 
 def _import(landed: DataFrame, history: DatedTable, replaced_by: Sequence[str] = ()) -> None:
     """Make the landed rows the stored ones of their days, except those that a decoded row has ``replaced_by`` key."""
-    loads = new_or_grown(split_into_loads(landed, F.col("snapshot_date"), "record_id"), history.progress, _STORED)
+    files, measured = None, Observation()
+    if not history.version:
+        # A first import writes all rows as they are scanned, so the scan that finds its loads also plans its files.
+        files = daily_files(landed, F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+        files = files.observe(measured, is_scattered().alias("scattered"))
+    landed_loads = split_into_loads(landed, F.col("snapshot_date"), "record_id", files)
+    loads = new_or_grown(landed_loads, history.progress, _STORED)
     if days := [load.day for load in loads]:
         stored, decoded = landed.where(F.col("snapshot_date").isin(days)), history.read_days(days).where(is_decoded())
         rows = stack([decoded, without(stored, decoded, replaced_by) if replaced_by else stored])
-        history.replace_days(for_daily_write(rows), days, extents(loads, _STORED))
+        scattered = None if files is None else measured.get["scattered"]
+        history.replace_days(for_daily_write(rows, scattered), days, extents(loads, _STORED))
 
 
 def import_stats(stats: DataFrame, history: DatedTable) -> None:

@@ -35,13 +35,17 @@ def in_any(loads: Sequence[Load]) -> Column:
     return _any_of([load.condition for load in loads])
 
 
-def split_into_loads(table: DataFrame, day: Column, receipt: str) -> list[Load]:
+def split_into_loads(table: DataFrame, day: Column, receipt: str, parts: DataFrame | None = None) -> list[Load]:
     """One load per value of the date expression ``day``, oldest first, from a scan of two columns.
 
     Parquet can't skip data by a computed date. But rows land roughly in the order of their ``receipt``
     numbers, so each condition also names the load's range of those, which the scan does skip by.
+    ``parts`` of the days, each with its ``rows`` and their ``first`` and ``last`` number, stand in for the scan.
     """
-    spans = table.groupBy(day).agg(F.count("*"), F.min(receipt), F.max(receipt)).collect()
+    if parts is None:
+        spans = table.groupBy(day).agg(F.count("*"), F.min(receipt), F.max(receipt)).collect()
+    else:
+        spans = parts.groupBy(day).agg(F.sum("rows"), F.min("first"), F.max("last")).collect()
     return [
         Load(date, f"{rows}{_UP_TO}{last}", F.col(receipt).between(first, last) & (day == date))
         for date, rows, first, last in sorted(spans)

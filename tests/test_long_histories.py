@@ -11,7 +11,7 @@ from shelfline.plans.dashboard import refresh_dashboard
 from shelfline.plans.histories import import_stats
 from shelfline.plans.marts import app_overview
 from shelfline.schemas import APP_STATS, LANDED_TABLES
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, values
 from tests.costs import measuring
 from tests.landed import MONDAY, day, frame, stats_row
 
@@ -45,6 +45,29 @@ def test_an_import_gathers_rows_that_would_make_many_tiny_files(spark, lake, day
     assert (stored.count(), len(stored.inputFiles())) == (30 * days, days)
 
 
+def test_a_first_import_finds_its_loads_and_plans_its_files_in_one_scan(spark, lake):
+    with measuring(spark) as costs:
+        import_stats(history(spark, apps=500, days=6, tasks=4), lake.stats_history())
+    assert costs.read_rows == 2 * 500 * 6
+
+
+def test_later_imports_go_on_from_the_first_one_despite_copies_and_null_ids(lake):
+    records = [stats_row(1), stats_row(None), stats_row(2, record_id=None), stats_row(3, on=1)] * 2
+    versions = []
+    for landed in ([], records, records, [*records, stats_row(4, on=1)]):
+        import_stats(frame("app_stats", landed).repartition(3), lake.stats_history())
+        versions.append(lake.stats_history().version)
+    assert versions == [0, 1, 1, 2]
+    assert values(lake.stats_history().read(), "appid") == [1, 1, 2, 2, 3, 3, 4, None, None]
+
+
+@pytest.mark.parametrize("days, files_a_day", [(4, 4), (5, 1)])
+def test_a_later_import_plans_its_files_like_a_first_one(spark, lake, days, files_a_day):
+    for total in (days, 2 * days):
+        import_stats(history(spark, apps=30, days=total, tasks=1).repartition(4, "appid"), lake.stats_history())
+        assert len(lake.stats_history().read().inputFiles()) == total * files_a_day
+
+
 def test_a_daily_write_takes_over_the_settings_of_the_session_and_changes_none(spark, as_if_large):
     before = spark.conf.getAll
     prepared = for_daily_write(history(spark, apps=5, days=2, tasks=1))
