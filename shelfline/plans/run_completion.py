@@ -18,6 +18,7 @@ from shelfline.plans.details_job import BATCH, details_table_name, load_details_
 from shelfline.plans.histories import import_details, is_decoded
 from shelfline.schemas import INT, struct_of
 from shelfline.sources.lake import Lake
+from shelfline.sources.scratch import materialize_counted, release
 from shelfline.sources.tables import Tables, read_table, read_tables
 from shelfline.sources.warehouse import Warehouse
 
@@ -41,13 +42,8 @@ class RunCompletion(Sittings):
         """
         lists, resume_log, details, responses = read_tables(self.spark, data_dir, *_INPUTS)
         import_details(details, self.history)
-        finished = latest_checkpoints(resume_log).where(F.col("run_state") == "finished").select(*RUN)
-        unstarted = without(_entries(lists), finished.union(self.checkpoints().select(*RUN)), RUN)
-        entries, stored = self._number(unstarted).union(self.remaining()), self.history.read().where(~is_decoded())
-        # A collector may also settle entries after they were saved here. Those are neither due nor waiting.
-        entries = _flagged(_flagged(entries, finished, RUN, "is_finished"), stored, BATCH.names, "is_stored")
-        entries = _flagged(entries, weekly_answers(responses), REQUEST, "is_answered")
-        is_open, is_answered = ~F.col("is_finished") & ~F.col("is_stored"), F.col("is_answered")
+        entries = _flagged(self._queue(lists, resume_log), weekly_answers(responses), REQUEST, "is_answered")
+        is_open, is_answered = F.col("is_open"), F.col("is_answered")
         self._sit(entries.withColumns({"due": is_open & is_answered, "waits": is_open & ~is_answered}), responses)
 
         week = max(map(monday_of, self.history.days()), default=None)
@@ -84,6 +80,26 @@ class RunCompletion(Sittings):
         resuming = self.remaining().groupBy(*RUN).agg(F.min("batch_num").alias("resume_batch"))
         return lookup(batches, resuming, RUN, "left")
 
+    def _queue(self, lists: DataFrame, resume_log: DataFrame) -> DataFrame:
+        """The saved entries and those of new runs that a pass needs, each with whether it ``is_open``."""
+        finished = latest_checkpoints(resume_log).where(F.col("run_state") == "finished").select(*RUN)
+        # A collector may also settle entries after they were saved here. Those are neither due nor waiting.
+        entries = _flagged(self.remaining(), finished, RUN, "is_finished").withColumn("is_saved", F.lit(True))
+
+        # Numbering reads its input twice, so it gets the entries of new runs as a stage, and only if there are any.
+        known = finished.union(self.checkpoints().select(*RUN))
+        unstarted, size = materialize_counted(without(_entries(lists), known, RUN))
+        if size:
+            new = self._number(unstarted).withColumns({"is_finished": F.lit(False), "is_saved": F.lit(False)})
+            entries = entries.unionByName(new)
+        release(unstarted)
+
+        entries = _flagged(entries, self.history.read().where(~is_decoded()), BATCH.names, "is_stored")
+        is_open = ~F.col("is_finished") & ~F.col("is_stored")
+        # One entry of each stored batch is enough for a new run's checkpoint to tell where the run ends.
+        starts_batch = (F.col("list_pos") - 1) % self.batch_size == 0
+        return entries.where(is_open | F.col("is_saved") | starts_batch).select(*QUEUE.names, is_open.alias("is_open"))
+
     def _number(self, entries: DataFrame) -> DataFrame:
         numbered = number_rows(entries, RUN, ["appid"], "list_pos")
         return numbered.withColumn("batch_num", batch_of("list_pos", self.batch_size).cast("int")).select(*QUEUE.names)
